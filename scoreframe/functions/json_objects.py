@@ -1,0 +1,61 @@
+"""Reading JSON objects whose keys and value types are not known in advance.
+
+``from_json`` into a map of strings can't tell ``7`` from ``"7"``, rounds long numbers and
+ignores whatever follows the object. So every scalar is first rewritten as a *tagged* string:
+the number ``7`` becomes ``7:`` and the string ``"7"`` becomes ``:7``. Booleans, arrays and
+objects keep their JSON text. The functions below read tagged values back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from scoreframe.functions.numbers import whole_value
+
+_BETWEEN_SCALARS = r'[^"0-9N-]*+'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN"
+# A number in the place of a key stays bare, so that the parser rejects it.
+_NEXT_SCALAR = rf'\G({_BETWEEN_SCALARS})(?:({_NUMBER})(?!\s*+:)|"({_STRING_BODY})")'
+_TAGGED_SCALAR = '$1"$2:$3"'
+_TAGGED_NAN = "NaN:"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def object_members(document: Column) -> Column:
+    """Return the top-level ``(key, value)`` pairs in order, both tagged, repeats included.
+
+    The result is null unless the document is exactly one JSON object. A bare NaN is allowed.
+    """
+    # The document is parsed in an array that ends with its own hash. Finding the hash in second
+    # place proves that the object was followed by nothing else.
+    seal = F.xxhash64(document).cast("string")
+    tagged = F.regexp_replace(document, _NEXT_SCALAR, _TAGGED_SCALAR)
+    sealed = F.concat(F.lit("["), tagged, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT)
+    return F.transform(
+        F.array(parsed),
+        lambda objects: F.when(F.get(objects, 1)["seal"] == seal, F.map_entries(F.get(objects, 0))),
+    )[0]
+
+
+def is_null(value: Column) -> Column:
+    """Tell whether a tagged value is null or a bare NaN."""
+    return value.isNull() | (value == _TAGGED_NAN)
+
+
+def string_value(value: Column) -> Column:
+    """Return the text of a tagged string, and null for any other value."""
+    return F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+
+
+def number_value(value: Column) -> Column:
+    """Return a tagged number as a double, and null for any other value."""
+    is_number = value.endswith(":") & (value != _TAGGED_NAN)
+    return F.when(is_number, F.substring_index(value, ":", 1).try_cast("double"))
+
+
+def whole_number_value(column: str) -> Column:
+    """Return the 64-bit integer that the tagged number or string in ``column`` spells, or null."""
+    return F.expr(whole_value(f"regexp_replace({column}, '^([^:]*):', '$1')"))
