@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -17,6 +17,11 @@ def number(name: str) -> Column:
     return F.expr(as_number(name))
 
 
+def number_array(expressions: Iterable[str]) -> Column:
+    """Return any number of SQL expressions as an array of doubles."""
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<DOUBLE>)")
+
+
 def constant_array(values: Sequence[Any], element_type: str) -> Column:
     """Return ``values`` as one array literal, handed to the JVM in a single call."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -6,19 +6,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreframe.functions.sql_text import quoted
 from scoreframe.operators.rebalancing import COPIES, Rebalanced
-from scoreframe.runtime import map_concurrently, shared_folder, shuffle_width
+from scoreframe.runtime import checkpointed, map_concurrently, shuffle_width
 
 FEATURES = "#features"
 """The column in which rows carry their features: an array of numbers, null where missing."""
 
+INPUT = "#input"
+"""The same features in the form that the trees read; see :func:`as_examples`."""
+
 MAX_ROUNDS = 10_000
 
 # Boosting runs a job per tree level, so a task should have enough rows to be worth starting
@@ -30,10 +32,8 @@ _LABEL = "#label"
 _VECTOR = "#vector"
 _PROBABILITY = "#probability"
 
-# MLlib takes neither null nor infinity. Values are held within +-1e38 and missing ones are put
-# far below, where one split can tell them from every real value, 0 included.
-_MISSING = -3.4e38
-_LARGEST = 1e38
+_LARGEST = "1e38F"
+_MISSING = "-3.4e38F"
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,21 @@ class BoostingSettings:
             raise ValueError(f"patience must be at least 1, not {self.patience}.")
 
 
+def model_input(features: str = FEATURES) -> Column:
+    """Turn features into the finite numbers that MLlib insists on.
+
+    Null, NaN and infinite values are put far below all others, where one split can tell them from
+    every real value, 0 included. Single precision halves the size, and hides the last-bit noise
+    of sums that were added up in another order.
+    """
+    return F.expr(f"transform(CAST({quoted(features)} AS ARRAY<FLOAT>), x -> IF(abs(x) < {_LARGEST}, x, {_MISSING}))")
+
+
+def as_examples(rows: DataFrame) -> DataFrame:
+    """Replace the features by the model input, for rows that are fitted on or scored many times."""
+    return rows if INPUT in rows.columns else rows.withColumn(INPUT, model_input()).drop(FEATURES)
+
+
 class BoostedTrees:
     """A fitted model. It scores tables and streams alike, inside the JVM and without a shuffle."""
 
@@ -99,8 +114,9 @@ class BoostedTrees:
         return self._model.getNumTrees
 
     def score(self, rows: DataFrame, name: str, features: str = FEATURES) -> DataFrame:
-        """Add the probability of class 1 as column ``name``."""
-        scored = self._model.transform(_with_vector(rows, features))
+        """Add the probability of class 1, as column ``name``, to examples or to rows with ``features``."""
+        values = F.col(INPUT) if INPUT in rows.columns else model_input(features)
+        scored = self._model.transform(rows.withColumn(_VECTOR, array_to_vector(values)))
         return scored.withColumn(name, vector_to_array(F.col(_PROBABILITY))[1]).drop(_VECTOR, _PROBABILITY)
 
     def losses(self, examples: DataFrame) -> list[float]:
@@ -145,18 +161,14 @@ def fit_trees(
     Redrawn rows weigh more instead of being repeated. Rows are laid out by ``key`` first, so the
     model doesn't depend on how the input was ordered or partitioned.
     """
-    weighted = draw.weighted()
-    spark = weighted.sparkSession
-    shared_folder(spark)
-    laid_out = weighted.repartition(_task_count(spark, draw.distinct_rows), key).sortWithinPartitions(key)
-    training = _examples(laid_out, label).persist(StorageLevel.MEMORY_AND_DISK)
+    weighted = as_examples(draw.weighted())
+    tasks = _task_count(weighted.sparkSession, draw.distinct_rows)
+    training = checkpointed(_labelled(weighted.repartition(tasks, key).sortWithinPartitions(key), label))
     learner = _learner(settings, draw.distinct_rows)
-    try:
-        if held_out is None:
-            return Fit(BoostedTrees(learner.setMaxIter(settings.round_limit).fit(training)), [], [])
-        return _fit_until_stopped(learner, training, _examples(held_out.withColumn(COPIES, F.lit(1)), label), settings)
-    finally:
-        training.unpersist()
+    if held_out is None:
+        return Fit(BoostedTrees(learner.setMaxIter(settings.round_limit).fit(training)), [], [])
+    once_each = as_examples(held_out).withColumn(COPIES, F.lit(1))
+    return _fit_until_stopped(learner, training, _labelled(once_each, label), settings)
 
 
 def split_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -203,11 +215,5 @@ def _task_count(spark: SparkSession, rows: int) -> int:
     return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
-def _examples(rows: DataFrame, label: str) -> DataFrame:
-    return _with_vector(rows, FEATURES).select(F.col(label).alias(_LABEL), COPIES, _VECTOR)
-
-
-def _with_vector(rows: DataFrame, features: str) -> DataFrame:
-    """Add MLlib's input. Single precision hides the last-bit noise of sums added in another order."""
-    value = f"IF(x IS NULL OR isnan(x), {_MISSING}, least(greatest(x, {-_LARGEST}), {_LARGEST}))"
-    return rows.withColumn(_VECTOR, array_to_vector(F.expr(f"transform({quoted(features)}, x -> double(float({value})))")))
+def _labelled(examples: DataFrame, label: str) -> DataFrame:
+    return examples.select(F.col(label).alias(_LABEL), COPIES, array_to_vector(F.col(INPUT)).alias(_VECTOR))

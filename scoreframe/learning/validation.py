@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreframe.learning.boosting import FEATURES, BoostedTrees, BoostingSettings, Fit, fit_trees, split_counts
+from scoreframe.learning.boosting import FEATURES, BoostedTrees, BoostingSettings, Fit, as_examples, fit_trees, split_counts
 from scoreframe.operators.label_metrics import predicted_label
 from scoreframe.operators.profiling import fingerprint
 from scoreframe.operators.rebalancing import Balance, Rebalanced
@@ -59,7 +59,7 @@ class Folds:
     @classmethod
     def deal(cls, examples: DataFrame, key: str, label: str, protocol: Protocol, output: Output) -> Folds:
         """Store ``examples`` by fold, unless ``output`` holds the same ones dealt in the same way."""
-        examples = examples.select(key, label, F.col(FEATURES).cast("array<float>"))
+        examples = as_examples(examples.select(key, label, FEATURES))
         dealing = [protocol.folds, protocol.fold_seed]
         version = output.latest()
         if not (
@@ -81,7 +81,8 @@ class Folds:
 
     def fit(self, fold: int, protocol: Protocol) -> Fit:
         """Fit a model on the other folds, rebalanced, and stop it early on this one."""
-        draw = protocol.training_draw(self.shuffled, fold)
+        other_folders = replace(self.shuffled, rows=self.shuffled.rows.where(F.col(FOLD) != fold))
+        draw = protocol.training_draw(other_folders, fold)
         return fit_trees(draw, self.key, self.shuffled.label, protocol.boosting, self.held_out(fold))
 
     def predictions(self, fits: Mapping[int, Fit]) -> DataFrame:

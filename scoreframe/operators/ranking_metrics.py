@@ -132,11 +132,7 @@ def threshold_counts(rows: DataFrame, label: str, score: str, by: Sequence[str]
     Ties merge before the shuffle, and the running totals are spread over ranges of scores.
     """
     value = number(score)
-    steps = rows.groupBy(*by, value.alias("threshold")).agg(
-        F.count(F.when(F.col(label) == 1, value)).alias("positives"),
-        F.count(F.when(F.col(label) == 0, value)).alias("negatives"),
-    )
-    return _accumulate(steps, by, quantile_edges(rows, value))
+    return _count_in_ranges(rows, label, value, by, quantile_edges(rows, value))
 
 
 def class_sketches(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -171,15 +167,17 @@ def approximate_roc_grid(
 
 def _counts_of_sketches(sketches: DataFrame, by: Sequence[str]) -> ThresholdCounts:
     classes = sketches.select(*by, F.posexplode(F.array("negative_scores", "positive_scores")).alias("#label", "#all"))
-    steps = (
-        classes.select(*by, "#label", F.explode("#all").alias("threshold"))
-        .groupBy(*by, "threshold")
-        .agg(F.count_if(F.col("#label") == 1).alias("positives"), F.count_if(F.col("#label") == 0).alias("negatives"))
-    )
-    return _accumulate(steps, by, edges=[])
+    points = classes.select(*by, "#label", F.explode_outer("#all").alias("#score"))
+    return _count_in_ranges(points, "#label", F.col("#score"), by, edges=[])
 
 
-def _accumulate(steps: DataFrame, by: Sequence[str], edges: Sequence[float]) -> ThresholdCounts:
+def _count_in_ranges(
+    rows: DataFrame, label: str, score: Column, by: Sequence[str], edges: Sequence[float]
+) -> ThresholdCounts:
+    steps = rows.groupBy(*by, score.alias("threshold")).agg(
+        F.count(F.when(F.col(label) == 1, score)).alias("positives"),
+        F.count(F.when(F.col(label) == 0, score)).alias("negatives"),
+    )
     threshold = F.col("threshold")
     totals = running_totals(steps, by, -threshold, -range_number(threshold, edges), ["positives", "negatives"])
     flagged = {"positives_so_far": "true_pos", "negatives_so_far": "false_pos"}

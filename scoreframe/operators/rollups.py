@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from scoreframe.functions.columns import number_array
 from scoreframe.functions.names import clean_name, distinct_names
 from scoreframe.functions.sql_text import as_number, quoted, text_literal
 from scoreframe.operators.shaping import melt_array
@@ -93,7 +94,7 @@ class Summary:
 
     def melted(self, *keep: str) -> DataFrame:
         """Return one row per key and feature: the key, ``feature``, ``value`` and ``keep``."""
-        values = F.expr(f"array({', '.join(map(quoted, self.columns.values()))})")
+        values = number_array(map(quoted, self.columns.values()))
         melted = melt_array(self.rows, [self.key, *keep], values, feature=self.features)
         return melted.select(self.key, "feature", "value", *keep)
 

@@ -47,9 +47,10 @@ def running_totals(
     total) and ``a_next`` (the amount of the following row).
     """
     placed = steps.withColumn(_PIECE, F.struct(range_of.alias(_RANGE), *by))
+    # min_by skips a null order, which comes first only in a piece that has no other row.
+    firsts = (F.coalesce(F.min_by(amount, order), F.sum(amount)).alias(amount) for amount in amounts)
     pieces = placed.groupBy(_PIECE).agg(
-        *(F.sum(amount).alias(amount) for amount in amounts),
-        F.min_by(F.struct(*amounts), order).alias("#first"),
+        *(F.sum(amount).alias(amount) for amount in amounts), F.struct(*firsts).alias("#first")
     )
     across = Window.partitionBy(*(F.col(_PIECE)[name] for name in by)).orderBy(F.col(_PIECE)[_RANGE])
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructType
 
-from scoreframe.functions.columns import constant_array
+from scoreframe.functions.columns import constant_array, number_array
 from scoreframe.functions.sql_text import as_number, quoted
 
 
@@ -63,8 +63,7 @@ def melt_array(
 
 def melt_numbers(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """Melt numeric columns into their ``name`` and a double ``value``, NaN becoming null."""
-    values = F.expr(f"CAST(array({', '.join(map(as_number, columns))}) AS ARRAY<DOUBLE>)")
-    return melt_array(rows, keep, values, **{name: columns})
+    return melt_array(rows, keep, number_array(map(as_number, columns)), **{name: columns})
 
 
 def melt_texts(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreframe.functions.columns import constant_array, number_array
 from scoreframe.functions.sql_text import as_number, quoted
 from scoreframe.learning.boosting import FEATURES
 from scoreframe.operators.codes import encode, fit_codes
@@ -95,16 +96,13 @@ class FormEncoding:
         return replace(self, median=median, codes=codes)
 
     def apply(self, forms: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Return the columns ``keep`` and then every field as a number; missing or absent is 0."""
+        """Return the columns ``keep`` and the fields as features; a missing or absent one is 0."""
         present = set(forms.columns)
         if DAYS_EMPLOYED in present:
             forms = forms.withColumn(DAYS_EMPLOYED, repaired_employment(self.median))
         coded = encode(forms, self.codes, [field for field in self.categorical if field in present])
-        numbers = (
-            f"{f'coalesce({as_number(field)}, 0)' if field in present else '0D'} AS {quoted(field)}"
-            for field in self.fields
-        )
-        return coded.selectExpr(*map(quoted, keep), *numbers)
+        numbers = (f"coalesce({as_number(field)}, 0)" if field in present else "0" for field in self.fields)
+        return coded.select(*keep, number_array(numbers).alias(FEATURES))
 
 
 @dataclass(frozen=True)
@@ -150,33 +148,28 @@ class Preparation:
         History that an applicant lacks stays null. A feature that the input lacks altogether
         is 0, and input columns that are no feature are dropped.
         """
-        return self._assembled(self._joined(self._encoded(forms, keep), history), keep)
+        return self._assembled(self._joined(self.encoding.apply(forms, [APPLICANT, *keep]), history), keep)
 
     def prepare_repeated(self, forms: DataFrame, history: History, keep: Sequence[str] = ()) -> DataFrame:
         """Like :meth:`prepare`, for forms in which an applicant may occur any number of times."""
         per_applicant = self._joined(forms.select(APPLICANT).distinct(), history)
-        return self._assembled(lookup(self._encoded(forms, keep), per_applicant, APPLICANT), keep)
-
-    def _slots(self, block: str) -> dict[str, str]:
-        """Name a working column for each feature of a block after its position in the contract."""
-        return {one.name: f"#{position}" for position, one in enumerate(self.contract) if one.block == block}
+        return self._assembled(lookup(self.encoding.apply(forms, [APPLICANT, *keep]), per_applicant, APPLICANT), keep)
 
-    def _encoded(self, forms: DataFrame, keep: Sequence[str]) -> DataFrame:
-        encoded = self.encoding.apply(forms, [APPLICANT, *keep])
-        return encoded.toDF(APPLICANT, *keep, *self._slots(APPLICATION_BLOCK).values())
+    @property
+    def _history_features(self) -> dict[str, list[str]]:
+        return {block: names for block, names in self.contract.blocks.items() if block != APPLICATION_BLOCK}
 
     def _joined(self, applicants: DataFrame, history: History) -> DataFrame:
-        for block, summary in history.blocks.items():
-            wanted = (
-                f"{quoted(summary.columns[name])} AS {quoted(slot)}"
-                for name, slot in self._slots(block).items()
-                if name in summary.columns
-            )
-            applicants = applicants.join(summary.rows.selectExpr(APPLICANT, *wanted), APPLICANT, "left")
+        """Attach each block as one array. Joining hundreds of columns would be too wide for code generation."""
+        for block, names in self._history_features.items():
+            summary = history.blocks[block]
+            values = number_array(quoted(summary.columns[name]) if name in summary.columns else "0" for name in names)
+            applicants = applicants.join(summary.rows.select(APPLICANT, values.alias(f"#{block}")), APPLICANT, "left")
         return applicants
 
     def _assembled(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        present = set(rows.columns)
-        slots = (slot for block in self.contract.blocks for slot in self._slots(block).values())
-        values = ", ".join(quoted(slot) if slot in present else "0D" for slot in slots)
-        return rows.select(APPLICANT, *keep, F.expr(f"array({values})").alias(FEATURES))
+        blocks = (
+            F.coalesce(f"#{block}", constant_array([None] * len(names), "double"))
+            for block, names in self._history_features.items()
+        )
+        return rows.select(APPLICANT, *keep, F.concat(FEATURES, *blocks).alias(FEATURES))

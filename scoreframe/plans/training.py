@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreframe.learning.boosting import Fit, fit_trees
+from scoreframe.learning.boosting import Fit, as_examples, fit_trees
 from scoreframe.learning.validation import CrossValidation, Folds, Protocol, save_fit
 from scoreframe.operators.rebalancing import Balance, Rebalanced
 from scoreframe.operators.sampling import Shuffled, holdout_sizes, shuffle_classes
@@ -112,8 +112,8 @@ class Holdout:
         return cls(shuffle_classes(applicants, APPLICANT, TARGET, seed), share)
 
     def stored(self, output: Output) -> Holdout:
-        """Write the rows out, so that several fits don't each prepare them again."""
-        return replace(self, shuffled=replace(self.shuffled, rows=output.write(self.shuffled.rows)))
+        """Write the rows out as examples, so that fitting and scoring don't each prepare them again."""
+        return replace(self, shuffled=replace(self.shuffled, rows=output.write(as_examples(self.shuffled.rows))))
 
     @property
     def test_sizes(self) -> tuple[int, int]:

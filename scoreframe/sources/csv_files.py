@@ -17,7 +17,8 @@ from scoreframe.operators.profiling import fingerprint
 from scoreframe.operators.shaping import nan_to_null, text_columns
 from scoreframe.sources.files import Folder
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Quotes are doubled and nothing else escapes. Left unset, the escape of the escape is NUL.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 _STRICT_READ = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
 # With a fixed line separator, carriage returns inside quoted text are left alone.
 _EXPORT_WRITE = {
