@@ -1,46 +1,63 @@
 """Strict reading of numbers from text.
 
-Spark's own casts are too forgiving for validation (``1d`` and ``Infinity`` are doubles) and
-too strict for hand-made files (``7.0`` is no integer).
+A number is decimal, with an optional sign, exponent and surrounding spaces. Spark's own casts are
+too forgiving for validation (``1d`` and ``Infinity`` are doubles) and too strict for hand-made
+files (``7.0`` is no integer).
 """
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal, InvalidOperation
+
 from scoreframe.functions.sql_text import text_literal
 
-DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-DIGITS = r"\A *+[+-]?[0-9]++ *+\z"
-_SIGNIFICANT_DIGITS = r"\A[^1-9eE]*+([0-9]*[1-9])?"
+DECIMAL = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *"
+DIGITS = r" *[+-]?\d+ *"
+_SIGNIFICANT_DIGITS = r"\A[^1-9eE]*+(\d*[1-9])?"
 
 
-def decimal_value(text: str) -> str:
-    """Return SQL for the double that the SQL expression ``text`` spells, or null.
+def whole_number(text: str) -> int | None:
+    """Return the 64-bit integer that ``text`` spells as any decimal number, or None."""
+    if not re.fullmatch(DECIMAL, text, re.ASCII):
+        return None
+    try:
+        number = Decimal(text)
+    except InvalidOperation:
+        return None
+    return int(number) if -(2**63) <= number < 2**63 and number == number.to_integral_value() else None
 
-    A sign, an exponent and surrounding spaces are allowed.
-    """
-    return f"IF({text} RLIKE {text_literal(DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
+
+def decimal_value(text: str) -> str:
+    """Return SQL for the double that the SQL expression ``text`` spells, or null."""
+    return f"IF({_matches(text, DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def digits_value(text: str) -> str:
     """Return SQL for the 64-bit integer that ``text`` spells in plain digits, or null."""
-    return f"IF({text} RLIKE {text_literal(DIGITS)}, try_cast({text} AS BIGINT), NULL)"
+    return f"IF({_matches(text, DIGITS)}, try_cast({text} AS BIGINT), NULL)"
 
 
 def whole_value(text: str) -> str:
-    """Return SQL for the 64-bit integer that ``text`` spells as any decimal number, or null.
+    """Return SQL for :func:`whole_number`: ``7``, ``7.0`` and ``0.7e1`` are all 7.
 
-    ``7``, ``7.0`` and ``0.7e1`` are all 7. A number is whole if rounding it keeps all its
-    significant digits, which stays exact where a double would not.
+    A number is whole if rounding it keeps all its significant digits, a test that stays exact
+    where a double would not.
     """
     rounded = f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)"
     return f"""CASE
-        WHEN {text} RLIKE {text_literal(DIGITS)} THEN try_cast({text} AS BIGINT)
-        WHEN NOT {text} RLIKE {text_literal(DECIMAL)} THEN NULL
+        WHEN {_matches(text, DIGITS)} THEN try_cast({text} AS BIGINT)
+        WHEN NOT {_matches(text, DECIMAL)} THEN NULL
         WHEN {_significant_digits(text)} = '' THEN 0
         WHEN abs(try_cast({text} AS DOUBLE)) NOT BETWEEN 1 AND 1e19 THEN NULL
         WHEN {_significant_digits(text)} = {_significant_digits(f"string({rounded})")} THEN {rounded}
     END"""
 
 
+def _matches(text: str, pattern: str) -> str:
+    whole_text = text_literal(rf"\A{pattern}\z")
+    return f"({text} RLIKE {whole_text})"
+
+
 def _significant_digits(text: str) -> str:
     return f"regexp_extract(replace({text}, '.', ''), {text_literal(_SIGNIFICANT_DIGITS)}, 1)"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.functions.columns import constant_array
-from scoreframe.functions.json_objects import is_null, number_value, string_value
+from scoreframe.functions.payloads import null_keys, numbers_under, scalars_under
 from scoreframe.functions.sql_text import quoted, text_literal
 from scoreframe.learning.boosting import FEATURES
 from scoreframe.operators.codes import UNSEEN, encode
@@ -17,25 +17,24 @@ from scoreframe.plans.features import FeatureContract
 from scoreframe.plans.model import RiskModel
 from scoreframe.runtime import checkpointed
 from scoreframe.sources.outputs import Output
-from scoreframe.sources.requests import KEYS, OK, distinct_requests, member, parse_requests, rejected_payload
+from scoreframe.sources.requests import OK, distinct_requests, only_ok, parse_requests, rejected_payload
 from scoreframe.sources.schemas import APPLICANT
 
 ANSWER_SCHEMA = "request_id bigint, status string, customer_id bigint, score double, payload string"
 
 
-def payload_features(contract: FeatureContract) -> Column:
-    """Return the features of a parsed request.
+def prepare_requests(requests: DataFrame, contract: FeatureContract, name: str = FEATURES) -> DataFrame:
+    """Parse requests and force each into the model's features.
 
     A number stays as it is and true is 1. Anything else is 0: text, null and an absent key alike.
     """
-    values = F.transform(constant_array(contract.request_keys, "string"), member)
-    return F.transform(values, lambda value: F.coalesce(number_value(value), value.eqNullSafe("true").cast("double")))
+    return parse_requests(requests, name, numbers_under(contract.request_keys))
 
 
-def melted_payload_features(parsed: DataFrame, contract: FeatureContract) -> DataFrame:
-    """Return ``request_id, position, clean_name, value`` for every feature of every request."""
-    features = parsed.select("request_id", F.posexplode(payload_features(contract)).alias("index", "value"))
-    index = F.col("index")
+def melted_request_features(deliveries: DataFrame, contract: FeatureContract) -> DataFrame:
+    """Return ``request_id, position, clean_name, value`` for every distinct 'ok' request and feature."""
+    prepared = only_ok(prepare_requests(distinct_requests(deliveries), contract))
+    features, index = prepared.select("request_id", F.posexplode(FEATURES).alias("index", "value")), F.col("index")
     name = constant_array(contract.clean_names, "string")[index]
     return features.select("request_id", (index + 1).alias("position"), name.alias("clean_name"), "value")
 
@@ -45,9 +44,8 @@ def answer_requests(requests: DataFrame, model: RiskModel, *keep: str) -> DataFr
 
     A request that can't be scored gets no score and keeps its payload, for its caller to look into.
     """
-    parsed = parse_requests(requests).withColumn(FEATURES, payload_features(model.preparation.contract))
+    scored = model.trees.score(prepare_requests(requests, model.preparation.contract), "score")
     score = F.when(F.col("status") == OK, F.col("score")).alias("score")
-    scored = model.trees.score(parsed, "score")
     return scored.select("request_id", "status", "customer_id", score, rejected_payload(), *keep)
 
 
@@ -64,41 +62,40 @@ def validate_requests(deliveries: DataFrame, output: Output) -> DataFrame:
 
     The folders of requests that are not 'ok' are the quarantine: their rows keep the payload.
     """
-    key_count = F.array_size(F.array_distinct(KEYS)).alias("key_count")
-    verdicts = distinct_requests(deliveries).select(
-        "request_id", "deliveries", "customer_id", key_count, rejected_payload(), "status"
+    verdicts = parse_requests(distinct_requests(deliveries)).select(
+        "request_id", "deliveries", "customer_id", "key_count", rejected_payload(), "status"
     )
     return output.write(verdicts, partition_by=["status"])
 
 
-def key_coverage(parsed: DataFrame, contract: FeatureContract) -> DataFrame:
+def key_coverage(deliveries: DataFrame, contract: FeatureContract) -> DataFrame:
     """Return ``name, known, sent, sent_null, absent`` for every feature and every key in 'ok' requests."""
     name = F.col("name")
-    sent = parsed.select("*", F.explode(F.array_distinct(KEYS)).alias("name")).select(
-        name, F.lit(False).alias("known"), is_null(member(name)).alias("empty")
-    )
-    features = [(feature, True, None) for feature in contract.clean_names]
-    tally = checkpointed(
-        sent.unionByName(small_table(parsed.sparkSession, features, "name string, known boolean, empty boolean"))
-        .groupBy(name)
-        .agg(F.bool_or("known").alias("known"), F.expr("count_if(NOT empty) AS sent"), F.count_if("empty").alias("sent_null"))
+    parsed = only_ok(parse_requests(distinct_requests(deliveries), "keys", null_keys()))
+    sent = parsed.select(F.explode("keys").alias("name", "is_null"), F.lit(False).alias("known"))
+    features = small_table(
+        deliveries.sparkSession,
+        [(feature, None, True) for feature in contract.clean_names],
+        "name string, is_null boolean, known boolean",
     )
+    figures = ("bool_or(known) AS known", "count_if(NOT is_null) AS sent", "count_if(is_null) AS sent_null")
+    tally = checkpointed(sent.unionByName(features).groupBy(name).agg(*map(F.expr, figures)))
     # Every request that is 'ok' has sent the applicant id.
     requests = sum(row["sent"] for row in tally.where(name == APPLICANT).collect())
     return tally.where(name != APPLICANT).withColumn("absent", requests - F.col("sent") - F.col("sent_null"))
 
 
-def translate_categories(parsed: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return ``request_id, column_name, code, source``: the labels in requests as training's codes.
+def translate_categories(deliveries: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return ``request_id, column_name, code, source``: the labels in 'ok' requests as training's codes.
 
     ``source`` is 'label', 'unseen' (code -1), 'number' (a ready-made code) or 'default' (code 0).
     """
-    rows = with_computed_once(parsed, "#sent", F.transform(constant_array(columns, "string"), member))
-    labels = [string_value(F.col("#sent")[index]).alias(column) for index, column in enumerate(columns)]
-    coded = encode(rows.select("request_id", "#sent", *labels), codes, columns)
+    parsed = only_ok(parse_requests(distinct_requests(deliveries), "#sent", scalars_under(columns)))
+    labels = (f"`#sent`[{index}].text AS {quoted(column)}" for index, column in enumerate(columns))
+    coded = encode(parsed.selectExpr("request_id", "`#sent`", *labels), codes, columns)
     pairs = F.arrays_zip(F.col("#sent").alias("sent"), F.array(*map(quoted, columns)).alias("code"))
-    sent, code = F.col("value.sent"), F.col("value.code")
-    is_text, given = string_value(sent).isNotNull(), number_value(sent)
+
+    is_text, given, code = F.col("value.sent.text").isNotNull(), F.col("value.sent.number"), F.col("value.code")
     source = F.when(is_text, F.when(code == UNSEEN, "unseen").otherwise("label")).when(given.isNotNull(), "number")
     return melt_array(coded, ["request_id"], pairs, column_name=columns).select(
         "request_id",
@@ -125,9 +122,8 @@ def serving_skew(prepared: DataFrame, model: RiskModel) -> DataFrame:
     ``changed`` counts the features that lose their value on the way.
     """
     contract = model.preparation.contract
-    applicants = with_computed_once(prepared, FEATURES, F.col(FEATURES))
-    requests = parse_requests(with_computed_once(applicants, "payload", as_payload(contract)))
-    both = with_computed_once(requests, "#served", payload_features(contract))
+    requests = with_computed_once(prepared, "payload", as_payload(contract))
+    both = prepare_requests(requests, contract, "#served")
     scored = model.trees.score(model.trees.score(both, "batch_score"), "record_score", "#served")
     agreements = F.zip_with(FEATURES, "#served", lambda batch, served: batch.eqNullSafe(served))
     return scored.select(

@@ -113,8 +113,8 @@ def bureau_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None =
     encoded, indicators = one_hot(Inputs(spark, data_dir)[BUREAU], history.BUREAU_SHARE_PREFIXES)
     legend = small_table(spark, map(astuple, indicators), "column_name string, source_column string, value string")
     stored = (Output(spark, output_dir) / "bureau_one_hot").write_all({"credits": encoded, "legend": legend})
-    digits = F.expr(f"array_join(array({', '.join(quoted(one.column) for one in indicators)}), '')")
-    return stored["credits"].select(CREDIT, APPLICANT, digits.alias("indicators"))
+    digits = ", ".join(f"IF({quoted(one.column)} = 1, '1', '0')" for one in indicators)
+    return stored["credits"].selectExpr(CREDIT, APPLICANT, f"concat({digits}) AS indicators")
 
 
 def indicator_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from scoreframe.queries.matrices import category_codes, contract_of
 from scoreframe.queries.models import QUICK
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output
-from scoreframe.sources.requests import distinct_requests, only_ok
 from scoreframe.sources.schemas import APPLICATION_TRAIN, SCORING_REQUESTS
 
 
@@ -27,20 +26,20 @@ def request_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
 def request_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features callers send, leave null or omit, and which of their keys the model ignores."""
     inputs = Inputs(spark, data_dir)
-    return serving.key_coverage(_scorable(inputs), contract_of(inputs))
+    return serving.key_coverage(inputs[SCORING_REQUESTS], contract_of(inputs))
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Force each request into the model's features: numbers pass, all else is 0, and extras are dropped."""
     inputs = Inputs(spark, data_dir)
-    return serving.melted_payload_features(_scorable(inputs), contract_of(inputs))
+    return serving.melted_request_features(inputs[SCORING_REQUESTS], contract_of(inputs))
 
 
 def request_category_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Translate the category labels in requests into the saved codes, so callers need not know them."""
     inputs = Inputs(spark, data_dir)
     saved = category_codes(spark, data_dir, output_dir)
-    return serving.translate_categories(_scorable(inputs), saved, text_columns(inputs[APPLICATION_TRAIN]))
+    return serving.translate_categories(inputs[SCORING_REQUESTS], saved, text_columns(inputs[APPLICATION_TRAIN]))
 
 
 def answer_from_saved_model(
@@ -59,7 +58,3 @@ def record_scoring(
     output = Output(spark, output_dir)
     train_scoring_model(TrainingSet.build(Inputs(spark, data_dir)), protocol, output)
     return answer_from_saved_model(spark, data_dir, output.path, output.path)
-
-
-def _scorable(inputs: Inputs) -> DataFrame:
-    return only_ok(distinct_requests(inputs[SCORING_REQUESTS]))

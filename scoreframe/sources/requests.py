@@ -1,12 +1,11 @@
-"""Scoring requests: JSON payloads from callers, parsed row by row in a table or a stream."""
+"""Scoring requests: JSON payloads from callers, parsed without a shuffle in a table or a stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreframe.functions.json_objects import object_members, whole_number_value
-from scoreframe.functions.names import cleaned
+from scoreframe.functions.payloads import Extract, key_count, read_payloads
 from scoreframe.operators.shaping import with_computed_once
 from scoreframe.sources.schemas import APPLICANT
 
@@ -14,29 +13,22 @@ OK = "ok"
 MALFORMED = "malformed"
 NO_ID = "no_id"
 
-KEYS = "#keys"
-"""The cleaned top-level keys of a parsed request, last first; null if it is malformed."""
 
-_MEMBERS = "#members"
-
-
-def parse_requests(requests: DataFrame) -> DataFrame:
-    """Add ``status`` and ``customer_id``, and make :func:`member` usable on the rows.
+def parse_requests(requests: DataFrame, name: str = "key_count", extract: Extract | None = None) -> DataFrame:
+    """Add ``status``, ``customer_id`` and, as ``name``, an extract of the payload or its number of keys.
 
     A ``payload`` that is not exactly one JSON object is 'malformed'. One without a whole 64-bit
     number under the applicant id (``7``, ``7.0`` and ``"7"`` all do) has 'no_id'.
     """
-    parsed = with_computed_once(requests, _MEMBERS, F.reverse(object_members(F.col("payload"))))
-    parsed = with_computed_once(parsed, KEYS, F.transform(F.col(_MEMBERS)["key"], cleaned))
-    parsed = with_computed_once(parsed, "#id", member(F.lit(APPLICANT)))
-    parsed = with_computed_once(parsed, "customer_id", whole_number_value("`#id`"))
-    status = F.when(F.col(KEYS).isNull(), MALFORMED).when(F.col("customer_id").isNull(), NO_ID).otherwise(OK)
-    return parsed.drop("#id").withColumn("status", status)
+    read = with_computed_once(requests, "#read", read_payloads(F.col("payload"), APPLICANT, extract or key_count()))
+    reading = F.col("#read")
+    status = F.when(reading.isNull(), MALFORMED).when(reading["id"].isNull(), NO_ID).otherwise(OK)
+    return read.withColumns({"status": status, "customer_id": reading["id"], name: reading["extracted"]}).drop("#read")
 
 
-def member(key: Column) -> Column:
-    """Return the tagged value under a cleaned key, the last if it is repeated; null if absent."""
-    return F.get(F.col(_MEMBERS), (F.array_position(F.col(KEYS), key) - 1).cast("int"))["value"]
+def distinct_requests(deliveries: DataFrame) -> DataFrame:
+    """Keep each request once, with its number of ``deliveries``, so that its copies aren't parsed."""
+    return deliveries.groupBy("request_id", "payload").agg(F.count("*").alias("deliveries"))
 
 
 def only_ok(parsed: DataFrame) -> DataFrame:
@@ -47,8 +39,3 @@ def only_ok(parsed: DataFrame) -> DataFrame:
 def rejected_payload() -> Column:
     """Return the payload of a request that can't be scored, and null for the others."""
     return F.when(F.col("status") != OK, F.col("payload")).alias("payload")
-
-
-def distinct_requests(deliveries: DataFrame) -> DataFrame:
-    """Parse each request once, however many ``deliveries`` it had."""
-    return parse_requests(deliveries.groupBy("request_id", "payload").agg(F.count("*").alias("deliveries")))

@@ -5,7 +5,9 @@ Spark's CSV reader needs one header for all files, so these are split and typed
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.functions.columns import constant_array
@@ -107,8 +109,9 @@ def inferred_types(uploads: DataFrame) -> DataFrame:
 def _with_header(uploads: DataFrame) -> DataFrame:
     """Add each file's cleaned, lower-cased header names. Stray quotes are only more dirt to clean."""
     first_line = F.substring_index(F.coalesce("content", F.lit("")), "\n", 1)
-    names = F.coalesce(split_fields(first_line), F.split(first_line, ","))
-    return with_computed_once(uploads, "header", F.transform(names, lambda name: F.lower(cleaned(name))))
+    files = with_computed_once(uploads, "header", F.translate(first_line, ascii_uppercase, ascii_lowercase))
+    names = F.coalesce(split_fields(F.col("header")), F.split("header", ","))
+    return with_computed_once(files, "header", F.transform(names, cleaned))
 
 
 def _fields_of_lines(files: DataFrame) -> DataFrame:
@@ -116,13 +119,14 @@ def _fields_of_lines(files: DataFrame) -> DataFrame:
 
     Lines are dealt out in blocks before the costly parsing, so one huge file keeps all tasks busy.
     """
+    texts = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
     lines = (
-        files.select("*", F.posexplode(F.split("content", "\r?\n")).alias("line_no", "text"))
+        files.select("*", F.size("header").alias("width"), F.posexplode(texts).alias("line_no", "text"))
         .drop("content")
         .where("line_no > 0 AND text != ''")
         .withColumn("line_no", F.col("line_no") + 1)
         .repartition("file_id", F.expr(f"line_no DIV {LINES_PER_BLOCK}"))
     )
     split = with_computed_once(lines, "split", split_fields(F.col("text")))
-    fields = F.when(F.size("split") == F.size("header"), F.transform("split", missing_to_null))
+    fields = F.when(F.size("split") == F.col("width"), F.transform("split", missing_to_null))
     return with_computed_once(split, "fields", fields)

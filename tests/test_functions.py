@@ -5,7 +5,6 @@ import io
 import json
 from bisect import bisect_right
 from datetime import datetime
-from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 
 from scoreframe.functions.columns import percent_text, range_number
 from scoreframe.functions.csv_lines import split_fields
-from scoreframe.functions.json_objects import is_null, number_value, object_members, string_value
 from scoreframe.functions.names import clean_name, distinct_names, find_clashes, joined_names
-from scoreframe.functions.numbers import decimal_value, whole_value
+from scoreframe.functions.numbers import decimal_value, whole_number, whole_value
+from scoreframe.functions.payloads import key_count, read_payloads, scalars_under
 from scoreframe.functions.stamps import auc_stamp, batch_export_name, labelled_export_name
 from scoreframe.operators.shaping import small_table
 from tests import brute_force
@@ -82,6 +81,7 @@ def test_numbers_are_read_exactly(spark, texts):
     numbers = map(brute_force.as_decimal, texts)
     expected = [(None if number is None else float(number), brute_force.as_whole(number)) for number in numbers]
     assert evaluate(spark, texts, F.expr(decimal_value("text")), F.expr(whole_value("text"))) == expected
+    assert list(map(whole_number, texts)) == [whole for _, whole in expected]
 
 
 @given(st.lists(st.lists(st.text('a é,"\\', max_size=5), min_size=1, max_size=5), min_size=30))
@@ -100,26 +100,27 @@ json_values = st.recursive(
 )
 
 
-@given(st.lists(st.dictionaries(json_texts, json_values, max_size=4), min_size=20), st.booleans())
+@given(st.lists(st.dictionaries(st.sampled_from("abc"), json_values), min_size=20), st.booleans())
 @in_batches
 def test_members_keep_their_json_types(spark, objects, escaped):
-    def reading(key, value):
-        missing = value is None or value != value
-        is_number = isinstance(value, (int, float)) and not isinstance(value, bool) and not missing
-        text, number = value if isinstance(value, str) else None, float(Decimal(repr(value))) if is_number else None
-        return {"key": key, "text": text, "number": number, "missing": missing}
-
-    readings = F.transform(
-        object_members(F.col("text")),
-        lambda member: F.struct(
-            string_value(member["key"]).alias("key"),
-            string_value(member["value"]).alias("text"),
-            number_value(member["value"]).alias("number"),
-            is_null(member["value"]).alias("missing"),
-        ),
-    )
+    def scalar(value):
+        is_number = isinstance(value, (int, float)) and not isinstance(value, bool) and value == value
+        return {"text": value if isinstance(value, str) else None, "number": float(value) if is_number else None}
+
+    scalars = read_payloads(F.col("text"), "id", scalars_under(["b", "a"]))["extracted"]
     documents = [json.dumps(members, ensure_ascii=escaped) for members in objects]
-    assert evaluate(spark, documents, readings) == [([reading(*pair) for pair in one.items()],) for one in objects]
+    assert evaluate(spark, documents, scalars) == [([scalar(one.get(key)) for key in "ba"],) for one in objects]
+
+
+def test_hostile_payloads_do_not_stop_the_job(spark):
+    # Made up to trip a parser: endless nesting, half a surrogate pair and absurd numbers.
+    hostile = ['{"a":' * 100_000, '{"id": 1, "a": "\\ud800"}', f'{{"id": 1e{"9" * 30}, "a": {"9" * 5000}}}']
+    readings = evaluate(spark, hostile, read_payloads(F.col("text"), "id", scalars_under(["a"])))
+    assert readings == [
+        (None,),
+        ({"id": 1, "extracted": [{"text": "\\ud800", "number": None}]},),
+        ({"id": None, "extracted": [{"text": None, "number": float("inf")}]},),
+    ]
 
 
 def test_any_damage_to_an_object_is_judged_as_by_a_strict_parser(spark):
@@ -131,5 +132,5 @@ def test_any_damage_to_an_object_is_judged_as_by_a_strict_parser(spark):
         for filler in ("", '"', "1", "0", ",", ":", "\\", "]", "}", "-", ".", "e", " ", "'", "NaN")
         for lost in (0, 1, 2, 3)
     ]
-    verdicts = evaluate(spark, damaged, "text", object_members(F.col("text")).isNull())
+    verdicts = evaluate(spark, damaged, "text", read_payloads(F.col("text"), "a", key_count()).isNull())
     assert verdicts == [(text, brute_force.read_payload(text)[0] == "malformed") for text in damaged]
