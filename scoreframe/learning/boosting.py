@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreframe.functions.columns import constant_array
 from scoreframe.functions.sql_text import quoted
 from scoreframe.operators.rebalancing import COPIES, Rebalanced
 from scoreframe.runtime import checkpointed, map_concurrently, shuffle_width
@@ -114,10 +115,15 @@ class BoostedTrees:
         return self._model.getNumTrees
 
     def score(self, rows: DataFrame, name: str, features: str = FEATURES) -> DataFrame:
-        """Add the probability of class 1, as column ``name``, to examples or to rows with ``features``."""
-        values = F.col(INPUT) if INPUT in rows.columns else model_input(features)
-        scored = self._model.transform(rows.withColumn(_VECTOR, array_to_vector(values)))
-        return scored.withColumn(name, vector_to_array(F.col(_PROBABILITY))[1]).drop(_VECTOR, _PROBABILITY)
+        """Add the probability of class 1, as column ``name``, to examples or to rows with ``features``.
+
+        A row whose whole array is null gets null, where MLlib would stop the job.
+        """
+        source, values = (INPUT, F.col(INPUT)) if INPUT in rows.columns else (features, model_input(features))
+        vector = array_to_vector(F.coalesce(values, constant_array([0] * self.feature_count, "float")))
+        probability = F.when(F.col(source).isNotNull(), vector_to_array(F.col(_PROBABILITY))[1])
+        scored = self._model.transform(rows.withColumn(_VECTOR, vector))
+        return scored.withColumn(name, probability).drop(_VECTOR, _PROBABILITY)
 
     def losses(self, examples: DataFrame) -> list[float]:
         """Return the mean natural log loss after each round, which is half of MLlib's logistic loss."""

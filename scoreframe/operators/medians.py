@@ -8,24 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.functions.columns import constant_array, number
-from scoreframe.functions.sql_text import as_number, text_literal
+from scoreframe.functions.sql_text import as_number
 from scoreframe.operators.running import range_count, running_totals
 from scoreframe.operators.shaping import small_table
+from scoreframe.runtime import run_concurrently
 
-# A quantile sketch of this accuracy is off by at most one rank in this many.
-SKETCH_ACCURACY = 10_000
+# By how large a share of the values a sketched quantile may miss its rank.
+RANK_ERROR = 0.0002
 
 _RESULT = "column_name string, filled bigint, median double"
 
 
-def approximate_medians(rows: DataFrame, columns: Sequence[str], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Return ``column_name, filled, median`` from one scan, within ``1 / accuracy`` of the middle rank."""
-    summaries = (
-        f"""named_struct('column_name', {text_literal(column)}, 'filled', count({as_number(column)}),
-                         'median', percentile_approx({as_number(column)}, 0.5, {accuracy}))"""
-        for column in columns
+def approximate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = RANK_ERROR) -> DataFrame:
+    """Return ``column_name``, the exact number of values ``filled`` and a sketched ``median``. No row is shuffled."""
+    sizes, middles = run_concurrently(
+        rows.sparkSession,
+        rows.selectExpr(*(f"count({as_number(column)})" for column in columns)).first,
+        lambda: _sketched_quantiles(rows, columns, [0.5], rank_error),
     )
-    return rows.selectExpr(f"array({', '.join(summaries)}) AS medians").select(F.inline("medians"))
+    medians = (middle[0] if middle else None for middle in middles)
+    return small_table(rows.sparkSession, zip(columns, sizes, medians), _RESULT)
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -35,11 +37,8 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     middle with a sketch, and a second pulls every value into its bracket. That leaves the middle
     ranks as they were, yet all but a sliver of the rows now merge before the shuffle.
     """
-    margin = 2 / SKETCH_ACCURACY
-    levels = f"array({0.5 - margin}, {0.5 + margin})"
-    sketches = (f"percentile_approx({as_number(column)}, {levels}, {SKETCH_ACCURACY})" for column in columns)
-    brackets = dict(zip(columns, rows.selectExpr(*sketches).first()))
-    filled = {column: bracket for column, bracket in brackets.items() if bracket}
+    brackets = _sketched_quantiles(rows, columns, [0.5 - 2 * RANK_ERROR, 0.5 + 2 * RANK_ERROR], RANK_ERROR)
+    filled = {column: bracket for column, bracket in zip(columns, brackets) if bracket}
     empty = small_table(rows.sparkSession, [(name, 0, None) for name in columns if name not in filled], _RESULT)
     return _medians_within(rows, filled).unionByName(empty) if filled else empty
 
@@ -55,6 +54,14 @@ def replace_placeholders(column: str, placeholders: Sequence[float], replacement
     return F.when(value.isin(*placeholders), F.lit(replacement).cast("double")).otherwise(value)
 
 
+def _sketched_quantiles(
+    rows: DataFrame, columns: Sequence[str], levels: list[float], rank_error: float
+) -> list[list[float]]:
+    """``approxQuantile`` merges the tasks' sketches in a tree; ``percentile_approx`` would use one task."""
+    names = [f"column_{position}" for position in range(len(columns))]
+    return rows.selectExpr(*map(as_number, columns)).toDF(*names).approxQuantile(names, levels, rank_error)
+
+
 def _medians_within(rows: DataFrame, brackets: dict[str, list[float]]) -> DataFrame:
     position, value = F.col("position"), F.col("value")
     low, high = (constant_array(ends, "double")[position] for ends in zip(*brackets.values()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.functions.sql_text import quoted, text_literal
@@ -33,6 +33,23 @@ def missing_shares(rows: DataFrame, columns: Sequence[str], max_share: float = M
     )
 
 
+def profile_array(rows: DataFrame, values: Column, labels: DataFrame) -> DataFrame:
+    """Describe each element of an array of numbers, in the row of ``labels`` with its ``position`` from 1.
+
+    Adds ``row_count, filled, min_value, mean_value, max_value`` and the population ``deviation``.
+    """
+    elements = rows.select(F.posexplode(values).alias("index", "value"))
+    figures = elements.groupBy(F.expr("index + 1 AS position")).agg(
+        F.count("*").alias("row_count"),
+        F.count("value").alias("filled"),
+        F.min("value").alias("min_value"),
+        F.avg("value").alias("mean_value"),
+        F.max("value").alias("max_value"),
+        F.stddev_pop("value").alias("deviation"),
+    )
+    return labels.join(figures, "position", "left").fillna(0, ["row_count", "filled"])
+
+
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """Keep each distinct row once, with its number of copies. NaN equals null, which equals null."""
     return nan_to_null(rows).groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(name))

@@ -18,6 +18,7 @@ from scoreframe.operators.running import quantile_edges, running_totals
 
 SKETCH_POINTS = 1_000
 SKETCH_ACCURACY = 10_000
+SKETCH_SHARDS = 128
 
 _IS_HIGHEST = "true_pos + false_pos = positives + negatives"
 
@@ -97,16 +98,13 @@ class ThresholdCounts:
         Every group also gets the end point of precision 1 and recall 0, with a null threshold.
         """
         points = self.rows.where(f"true_pos - positives < positives_in_all OR {_IS_HIGHEST}")
-        return (
-            self._from_origin(points, "NULL", keep_own="positives_in_all > 0")
-            .selectExpr(
-                *self.by,
-                "true_pos",
-                "false_pos",
-                "threshold",
-                "coalesce(try_divide(true_pos, true_pos + false_pos), 1) AS precision",
-                "coalesce(try_divide(true_pos, positives_in_all), 0) AS recall",
-            )
+        return self._from_origin(points, "NULL", keep_own="positives_in_all > 0").selectExpr(
+            *self.by,
+            "true_pos",
+            "false_pos",
+            "threshold",
+            "coalesce(try_divide(true_pos, true_pos + false_pos), 1) AS precision",
+            "coalesce(try_divide(true_pos, positives_in_all), 0) AS recall",
         )
 
     def best_f1(self) -> DataFrame:
@@ -132,52 +130,48 @@ def threshold_counts(rows: DataFrame, label: str, score: str, by: Sequence[str]
     Ties merge before the shuffle, and the running totals are spread over ranges of scores.
     """
     value = number(score)
-    return _count_in_ranges(rows, label, value, by, quantile_edges(rows, value))
-
-
-def class_sketches(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce each group, in one scan, to its exact class sizes and evenly spaced scores of each class."""
-    levels = constant_array([(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)], "double")
-    aggregates = []
-    for name, value in (("positive", 1), ("negative", 0)):
-        scores = F.when(F.col(label) == value, number(score))
-        aggregates += [
-            F.count(scores).alias(f"{name}s"),
-            F.percentile_approx(scores, levels, SKETCH_ACCURACY).alias(f"{name}_scores"),
-        ]
-    return rows.groupBy(*by).agg(*aggregates)
+    steps = rows.groupBy(*by, value.alias("threshold")).agg(
+        F.count(F.when(F.col(label) == 1, value)).alias("positives"),
+        F.count(F.when(F.col(label) == 0, value)).alias("negatives"),
+    )
+    return _accumulated(steps, by, quantile_edges(rows, value))
 
 
 def approximate_auc(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """Return exact ``positives`` and ``negatives``, and an ``auc`` within 0.0012 of the exact one.
-
-    A sketch is off by at most 0.0006 in the share of its class below any score, and the errors
-    of the two classes add up.
-    """
-    sized = class_sketches(rows, label, score, by).withColumn("#sizes", F.struct("positives", "negatives"))
-    return _counts_of_sketches(sized, [*by, "#sizes"]).summary().select(*by, "#sizes.*", "auc")
+    """Return exact ``positives`` and ``negatives``, and an ``auc`` within 0.0012 of the exact one."""
+    sizes = (f"{name} DIV {SKETCH_POINTS} AS {name}" for name in ("positives", "negatives"))
+    return _sketched_counts(rows, label, score, by).summary().selectExpr(*by, *sizes, "auc")
 
 
 def approximate_roc_grid(
     rows: DataFrame, label: str, score: str, by: Sequence[str] = (), intervals: int = 100
 ) -> DataFrame:
-    """Return :meth:`ThresholdCounts.roc_grid` from one scan, within 0.0006 of the exact curve."""
-    return _counts_of_sketches(class_sketches(rows, label, score, by), by).roc_grid(intervals)
-
+    """Return :meth:`ThresholdCounts.roc_grid` within 0.0006 of the exact curve in both coordinates."""
+    return _sketched_counts(rows, label, score, by).roc_grid(intervals)
 
-def _counts_of_sketches(sketches: DataFrame, by: Sequence[str]) -> ThresholdCounts:
-    classes = sketches.select(*by, F.posexplode(F.array("negative_scores", "positive_scores")).alias("#label", "#all"))
-    points = classes.select(*by, "#label", F.explode_outer("#all").alias("#score"))
-    return _count_in_ranges(points, "#label", F.col("#score"), by, edges=[])
 
+def _sketched_counts(rows: DataFrame, label: str, score: str, by: Sequence[str]) -> ThresholdCounts:
+    """Stand in for each class with evenly spaced quantiles, every count being ``SKETCH_POINTS`` times too large.
 
-def _count_in_ranges(
-    rows: DataFrame, label: str, score: Column, by: Sequence[str], edges: Sequence[float]
-) -> ThresholdCounts:
-    steps = rows.groupBy(*by, score.alias("threshold")).agg(
-        F.count(F.when(F.col(label) == 1, score)).alias("positives"),
-        F.count(F.when(F.col(label) == 0, score)).alias("negatives"),
+    The share of a class below any score is then off by at most half a point's spacing plus the
+    sketch's own error. Classes are sketched in shards, so no task merges the sketches of all others.
+    """
+    levels = constant_array([(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)], "double")
+    sharded = rows.select(
+        *by, label, number(score).alias("#score"), (F.spark_partition_id() % SKETCH_SHARDS).alias("#shard")
     )
+    sketches = sharded.groupBy(*by, label, "#shard").agg(
+        F.count("#score").alias("#size"), F.percentile_approx("#score", levels, SKETCH_ACCURACY).alias("#points")
+    )
+    points = sketches.withColumn("threshold", F.explode_outer("#points"))
+    steps = points.groupBy(*by, "threshold").agg(
+        F.sum(F.when(F.col(label) == 1, F.col("#size")).otherwise(0)).alias("positives"),
+        F.sum(F.when(F.col(label) == 0, F.col("#size")).otherwise(0)).alias("negatives"),
+    )
+    return _accumulated(steps, by, edges=[])
+
+
+def _accumulated(steps: DataFrame, by: Sequence[str], edges: Sequence[float]) -> ThresholdCounts:
     threshold = F.col("threshold")
     totals = running_totals(steps, by, -threshold, -range_number(threshold, edges), ["positives", "negatives"])
     flagged = {"positives_so_far": "true_pos", "negatives_so_far": "false_pos"}

@@ -20,7 +20,8 @@ from pyspark.sql.types import NumericType, StructType
 from scoreframe.functions.columns import number_array
 from scoreframe.functions.names import clean_name, distinct_names
 from scoreframe.functions.sql_text import as_number, quoted, text_literal
-from scoreframe.operators.shaping import melt_array
+from scoreframe.operators.profiling import profile_array
+from scoreframe.operators.shaping import melt_array, small_table
 
 
 class Total(NamedTuple):
@@ -94,10 +95,18 @@ class Summary:
 
     def melted(self, *keep: str) -> DataFrame:
         """Return one row per key and feature: the key, ``feature``, ``value`` and ``keep``."""
-        values = number_array(map(quoted, self.columns.values()))
-        melted = melt_array(self.rows, [self.key, *keep], values, feature=self.features)
+        melted = melt_array(self.rows, [self.key, *keep], self.values(self.features), feature=self.features)
         return melted.select(self.key, "feature", "value", *keep)
 
+    def values(self, features: Sequence[str]) -> Column:
+        """Return ``features`` as one array. One that the summary lacks is 0, like the share of an unseen category."""
+        return number_array(quoted(self.columns[name]) if name in self.columns else "0" for name in features)
+
+    def profile(self) -> DataFrame:
+        """Describe every ``feature`` over all keys; see :func:`profile_array`."""
+        labels = small_table(self.rows.sparkSession, enumerate(self.features, start=1), "position int, feature string")
+        return profile_array(self.rows, self.values(self.features), labels)
+
 
 class Rollup:
     """Measures to compute per key. One spelled like an earlier one is left out."""

@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreframe.functions.columns import constant_array
 from scoreframe.runtime import checkpointed, shuffle_width
 
 RANGES_PER_TASK = 4
@@ -32,9 +31,8 @@ def range_count(rows: DataFrame) -> int:
 def quantile_edges(rows: DataFrame, value: Column) -> list[float]:
     """Return ascending values that cut ``value`` into ranges with about equally many rows."""
     ranges = range_count(rows)
-    levels = constant_array([edge / ranges for edge in range(1, ranges)], "double")
-    (edges,) = rows.agg(F.percentile_approx(value, levels, 4 * ranges)).first()
-    return sorted(set(edges or ()))
+    levels = [edge / ranges for edge in range(1, ranges)]
+    return sorted(set(rows.select(value.alias("value")).approxQuantile("value", levels, 0.25 / ranges)))
 
 
 def running_totals(

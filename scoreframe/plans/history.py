@@ -22,7 +22,7 @@ from scoreframe.operators.rollups import (
     mean_of,
     share_measures,
 )
-from scoreframe.operators.shaping import small_table, stack, text_columns
+from scoreframe.operators.shaping import stack, text_columns
 from scoreframe.runtime import map_concurrently, run_concurrently
 from scoreframe.sources import schemas
 from scoreframe.sources.inputs import Inputs
@@ -210,17 +210,10 @@ class History:
 
     def catalogue(self) -> DataFrame:
         """Return ``block, feature, applicants, filled, min_value, mean_value, max_value``."""
-        values = stack(summary.melted().withColumn("block", F.lit(block)) for block, summary in self.blocks.items())
-        figures = values.groupBy("block", "feature").agg(
-            F.count("*").alias("applicants"),
-            F.count("value").alias("filled"),
-            F.min("value").alias("min_value"),
-            F.avg("value").alias("mean_value"),
-            F.max("value").alias("max_value"),
+        profiles = stack(summary.profile().withColumn("block", F.lit(block)) for block, summary in self.blocks.items())
+        return profiles.selectExpr(
+            "block", "feature", "row_count AS applicants", "filled", "min_value", "mean_value", "max_value"
         )
-        names = [(block, feature) for block, summary in self.blocks.items() for feature in summary.features]
-        every_feature = small_table(values.sparkSession, names, "block string, feature string")
-        return every_feature.join(figures, ["block", "feature"], "left").fillna(0, ["applicants", "filled"])
 
 
 def refresh_history(inputs: Inputs, output: Output) -> History:

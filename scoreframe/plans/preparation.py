@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.functions.columns import constant_array, number_array
-from scoreframe.functions.sql_text import as_number, quoted
+from scoreframe.functions.sql_text import as_number
 from scoreframe.learning.boosting import FEATURES
 from scoreframe.operators.codes import encode, fit_codes
 from scoreframe.operators.joins import lookup
@@ -49,8 +49,24 @@ def form_fields(forms: DataFrame) -> list[str]:
 
 def sparse_fields(forms: DataFrame) -> list[str]:
     """List the fields that are too often missing to train on."""
-    profile = missing_shares(forms, form_fields(forms)).collect()
-    return [field["column_name"] for field in profile if field["dropped"]]
+    return _dropped_in(missing_shares(forms, form_fields(forms)))
+
+
+def save_drop_list(forms: DataFrame, output: Output) -> DataFrame:
+    """Store how much of each field is missing, with the list of the sparse ones; return the former."""
+    version = output.draft()
+    profile = version.write(missing_shares(forms, form_fields(forms)))
+    version.commit(dropped=_dropped_in(profile))
+    return profile
+
+
+def load_drop_list(output: Output) -> list[str]:
+    """Read the list that :func:`save_drop_list` stored."""
+    return output.current().facts["dropped"]
+
+
+def _dropped_in(profile: DataFrame) -> list[str]:
+    return [field["column_name"] for field in profile.where("dropped").collect()]
 
 
 def form_codes(forms: DataFrame) -> DataFrame:
@@ -163,8 +179,8 @@ class Preparation:
         """Attach each block as one array. Joining hundreds of columns would be too wide for code generation."""
         for block, names in self._history_features.items():
             summary = history.blocks[block]
-            values = number_array(quoted(summary.columns[name]) if name in summary.columns else "0" for name in names)
-            applicants = applicants.join(summary.rows.select(APPLICANT, values.alias(f"#{block}")), APPLICANT, "left")
+            packed = summary.rows.select(APPLICANT, summary.values(names).alias(f"#{block}"))
+            applicants = applicants.join(packed, APPLICANT, "left")
         return applicants
 
     def _assembled(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreframe.functions.columns import constant_array
+from scoreframe.functions.columns import constant_array, number_array
 from scoreframe.functions.payloads import null_keys, numbers_under, scalars_under
 from scoreframe.functions.sql_text import quoted, text_literal
 from scoreframe.learning.boosting import FEATURES
@@ -15,6 +15,7 @@ from scoreframe.operators.codes import UNSEEN, encode
 from scoreframe.operators.shaping import melt_array, small_table, with_computed_once
 from scoreframe.plans.features import FeatureContract
 from scoreframe.plans.model import RiskModel
+from scoreframe.plans.preparation import Preparation
 from scoreframe.runtime import checkpointed
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.requests import OK, distinct_requests, only_ok, parse_requests, rejected_payload
@@ -31,6 +32,28 @@ def prepare_requests(requests: DataFrame, contract: FeatureContract, name: str =
     return parse_requests(requests, name, numbers_under(contract.request_keys))
 
 
+def prepare_requests_as_trained(requests: DataFrame, preparation: Preparation) -> DataFrame:
+    """Parse requests into features that mean what they meant at training.
+
+    Form fields get the saved codes and median, though a number still passes as a ready-made code.
+    History that is not sent as a number stays missing. A feature whose clean name belongs to an
+    earlier one is fed by its column name.
+    """
+    contract, encoding = preparation.contract, preparation.encoding
+    keys = [column if key is None else key for key, column in zip(contract.request_keys, contract.columns)]
+    parsed = parse_requests(requests, "#sent", scalars_under(keys))
+
+    form, ready_made = [], []
+    for index, field in enumerate(encoding.fields):
+        is_text = field in encoding.categorical
+        form.append(f"`#sent`[{index}].{'text' if is_text else 'number'} AS {quoted(field)}")
+        ready_made.append(f"`#sent`[{index}].number" if is_text else "NULL")
+    encoded = encoding.apply(parsed.selectExpr("*", *form), parsed.columns)
+    fields = F.zip_with(number_array(ready_made), FEATURES, lambda code, value: F.coalesce(code, value))
+    history = F.slice(F.col("#sent")["number"], len(form) + 1, len(contract))
+    return encoded.withColumn(FEATURES, F.concat(fields, history)).drop("#sent")
+
+
 def melted_request_features(deliveries: DataFrame, contract: FeatureContract) -> DataFrame:
     """Return ``request_id, position, clean_name, value`` for every distinct 'ok' request and feature."""
     prepared = only_ok(prepare_requests(distinct_requests(deliveries), contract))
@@ -39,20 +62,25 @@ def melted_request_features(deliveries: DataFrame, contract: FeatureContract) ->
     return features.select("request_id", (index + 1).alias("position"), name.alias("clean_name"), "value")
 
 
-def answer_requests(requests: DataFrame, model: RiskModel, *keep: str) -> DataFrame:
+def answer_requests(requests: DataFrame, model: RiskModel, *keep: str, as_trained: bool = False) -> DataFrame:
     """Answer every row of a table or a stream without a shuffle, carrying the columns ``keep`` along.
 
     A request that can't be scored gets no score and keeps its payload, for its caller to look into.
+    ``as_trained`` chooses :func:`prepare_requests_as_trained` over :func:`prepare_requests`.
     """
-    scored = model.trees.score(prepare_requests(requests, model.preparation.contract), "score")
+    if as_trained:
+        prepared = prepare_requests_as_trained(requests, model.preparation)
+    else:
+        prepared = prepare_requests(requests, model.preparation.contract)
+    scored = model.trees.score(prepared, "score")
     score = F.when(F.col("status") == OK, F.col("score")).alias("score")
     return scored.select("request_id", "status", "customer_id", score, rejected_payload(), *keep)
 
 
-def write_answers(requests: DataFrame, model: RiskModel, output: Output) -> DataFrame:
+def write_answers(answers: DataFrame, output: Output) -> DataFrame:
     """Replace ``output`` with the answers as JSON lines, and return them as read back."""
     version = output.draft()
-    answer_requests(requests, model).write.json(version.path_of("answers"), ignoreNullFields=False)
+    answers.write.json(version.path_of("answers"), ignoreNullFields=False)
     version.commit()
     return output.spark.read.schema(ANSWER_SCHEMA).json(version.path_of("answers"))
 

@@ -16,7 +16,7 @@ from scoreframe.operators.sampling import Shuffled, holdout_sizes, shuffle_class
 from scoreframe.plans.features import FeatureContract
 from scoreframe.plans.history import History
 from scoreframe.plans.model import publish_model
-from scoreframe.plans.preparation import FormEncoding, Preparation
+from scoreframe.plans.preparation import FormEncoding, Preparation, form_fields, sparse_fields
 from scoreframe.runtime import run_concurrently
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output
@@ -65,6 +65,14 @@ class TrainingSet:
         return Folds.deal(self.rows, APPLICANT, TARGET, protocol, output / "folds")
 
 
+def contract_of(inputs: Inputs) -> FeatureContract:
+    """Work out the contract of :meth:`TrainingSet.build` without learning the median and the codes."""
+    history, sparse = run_concurrently(
+        inputs.spark, lambda: History.summarize(inputs), lambda: sparse_fields(inputs[APPLICATION_TRAIN])
+    )
+    return FeatureContract.of(form_fields(inputs[APPLICATION_TRAIN].drop(*sparse)), history)
+
+
 def save_matrix(prepared: DataFrame, preparation: Preparation, output: Output) -> DataFrame:
     """Store prepared rows with one column per feature, beside their preparation, and read them back."""
     version = output.draft()
@@ -133,8 +141,18 @@ class Holdout:
         return Rebalanced(self.shuffled.without_holdout(self.share), balance, seed)
 
     def fit(self, protocol: Protocol) -> Fit:
-        """Fit on the rebalanced train side up to the round limit; the test side plays no part."""
-        return fit_trees(self.training_draw(protocol.balance, protocol.draw_seed), APPLICANT, TARGET, protocol.boosting)
+        """Fit on the whole rebalanced train side; the test side plays no part.
+
+        If the round limit leaves room to stop early, a trial fit on most of the train side first
+        finds the number of rounds that suits the rest of it.
+        """
+        settings = protocol.boosting
+        if settings.round_limit > settings.patience:
+            side = self.shuffled.without_holdout(self.share)
+            rest = side.rows.where(side.fold(protocol.folds) == 1)
+            trial = fit_trees(protocol.training_draw(side, 1), APPLICANT, TARGET, settings, rest)
+            settings = replace(settings, round_limit=trial.trees.rounds)
+        return fit_trees(self.training_draw(protocol.balance, protocol.draw_seed), APPLICANT, TARGET, settings)
 
 
 def train_with_holdout(training: TrainingSet, protocol: Protocol, output: Output) -> Holdout:

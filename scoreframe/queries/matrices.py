@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scoreframe.operators.codes import compare_codes
 from scoreframe.plans.dashboard import readable_attributes
-from scoreframe.plans.features import FeatureContract
+from scoreframe.plans.evaluation import drift_between
 from scoreframe.plans.history import History
 from scoreframe.plans.preparation import (
     DAYS_EMPLOYED,
@@ -20,24 +20,31 @@ from scoreframe.plans.preparation import (
     Preparation,
     employment_median,
     form_codes,
-    form_fields,
+    load_drop_list,
     repaired_employment,
-    sparse_fields,
 )
-from scoreframe.plans.training import TrainingSet, save_matrix
-from scoreframe.runtime import map_concurrently, run_concurrently
+from scoreframe.plans.training import HISTORY, TrainingSet, contract_of, save_matrix
+from scoreframe.queries.quality import SPARSE_COLUMNS
+from scoreframe.runtime import map_concurrently
 from scoreframe.sources.inputs import Inputs, stack_splits
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import APPLICANT, APPLICATION_TABLES, APPLICATION_TEST, APPLICATION_TRAIN
 
 
 def training_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop: Sequence[str] | None = None,
+    drop_list_dir: str | None = None,
 ) -> DataFrame:
     """Store the table that the model trains on, with the dropped fields, median, codes and feature names.
 
-    ``drop`` names the fields to leave out instead of the sparse ones; an unknown name is an error.
+    The fields that are sparse now are left out, unless others are named: in ``drop``, or in the list
+    that ``sparse_columns`` stored in ``drop_list_dir``. An unknown name is an error.
     """
+    if drop_list_dir:
+        drop = [*(drop or ()), *load_drop_list(Output(spark, drop_list_dir) / SPARSE_COLUMNS)]
     training = TrainingSet.build(Inputs(spark, data_dir), drop=drop)
     stored = training.stored(Output(spark, output_dir) / "training_matrix")
     return stored.preparation.contract.melted(stored.rows)
@@ -59,6 +66,14 @@ def scoring_matrix_saved_state(spark: SparkSession, data_dir: str, output_dir: s
     return saved.contract.melted(saved.prepare(inputs[APPLICATION_TEST], history))
 
 
+def feature_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show for every model feature how far the new applicants are from those the model learned on."""
+    inputs = Inputs(spark, data_dir)
+    training = TrainingSet.build(inputs, Output(spark, output_dir) / HISTORY)
+    new = training.preparation.prepare(inputs[APPLICATION_TEST], training.history)
+    return drift_between(training.rows, new, training.preparation.contract)
+
+
 def feature_contract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ordered, cleaned feature names that training and every kind of scoring share."""
     table = contract_of(Inputs(spark, data_dir)).table(spark)
@@ -92,13 +107,6 @@ def display_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_own_median(Inputs(spark, data_dir), readable_attributes)
 
 
-def contract_of(inputs: Inputs) -> FeatureContract:
-    """Work out the feature contract without computing any feature."""
-    forms = inputs[APPLICATION_TRAIN]
-    history, sparse = run_concurrently(inputs.spark, lambda: History.summarize(inputs), lambda: sparse_fields(forms))
-    return FeatureContract.of([field for field in form_fields(forms) if field not in sparse], history)
-
-
 def _saved_preparation(inputs: Inputs, output: Output) -> tuple[Preparation, History]:
     training = TrainingSet.build(inputs)
     training.preparation.save(output / "preparation")

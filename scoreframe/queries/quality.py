@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreframe.operators.medians import approximate_medians, exact_medians
-from scoreframe.operators.profiling import audit_keys, count_copies, missing_shares
+from scoreframe.operators.profiling import audit_keys, count_copies
 from scoreframe.operators.shaping import numeric_columns, stack
-from scoreframe.plans.preparation import form_fields
+from scoreframe.plans.preparation import save_drop_list
 from scoreframe.runtime import map_concurrently
 from scoreframe.sources.csv_files import write_csv
 from scoreframe.sources.inputs import Inputs, stack_splits
@@ -27,6 +27,8 @@ from scoreframe.sources.schemas import (
     TableSchema,
 )
 
+SPARSE_COLUMNS = "sparse_columns"
+
 
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each input's shape, and the repeated, keyless and orphaned rows that would skew the features."""
@@ -53,7 +55,7 @@ def distinct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure how much of each form field is missing, and store the list of those too empty to train on."""
     forms = Inputs(spark, data_dir)[APPLICATION_TRAIN]
-    return (Output(spark, output_dir) / "sparse_columns").write(missing_shares(forms, form_fields(forms)))
+    return save_drop_list(forms, Output(spark, output_dir) / SPARSE_COLUMNS)
 
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:

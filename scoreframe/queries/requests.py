@@ -8,8 +8,8 @@ from scoreframe.learning.validation import Protocol
 from scoreframe.operators.shaping import text_columns
 from scoreframe.plans import serving
 from scoreframe.plans.model import RiskModel
-from scoreframe.plans.training import MODEL, TrainingSet, train_scoring_model
-from scoreframe.queries.matrices import category_codes, contract_of
+from scoreframe.plans.training import MODEL, TrainingSet, contract_of, train_scoring_model
+from scoreframe.queries.matrices import category_codes
 from scoreframe.queries.models import QUICK
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output
@@ -43,12 +43,15 @@ def request_category_codes(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def answer_from_saved_model(
-    spark: SparkSession, data_dir: str, trained_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, trained_dir: str, output_dir: str | None = None, as_trained: bool = False
 ) -> DataFrame:
-    """Write a JSON answer for every delivery of a request, from the model saved in ``trained_dir``."""
+    """Write a JSON answer for every delivery of a request, from the model saved in ``trained_dir``.
+
+    Text and missing values count as 0, or with ``as_trained`` mean what they meant at training.
+    """
     model = RiskModel.load(Output(spark, trained_dir) / MODEL)
-    deliveries = Inputs(spark, data_dir)[SCORING_REQUESTS]
-    return serving.write_answers(deliveries, model, Output(spark, output_dir) / "answers").drop("payload")
+    answers = serving.answer_requests(Inputs(spark, data_dir)[SCORING_REQUESTS], model, as_trained=as_trained)
+    return serving.write_answers(answers, Output(spark, output_dir) / "answers").drop("payload")
 
 
 def record_scoring(
@@ -58,3 +61,12 @@ def record_scoring(
     output = Output(spark, output_dir)
     train_scoring_model(TrainingSet.build(Inputs(spark, data_dir)), protocol, output)
     return answer_from_saved_model(spark, data_dir, output.path, output.path)
+
+
+def record_scoring_saved_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, protocol: Protocol = QUICK
+) -> DataFrame:
+    """Like ``record_scoring``, but with the saved codes and median, and missing history left missing."""
+    output = Output(spark, output_dir)
+    train_scoring_model(TrainingSet.build(Inputs(spark, data_dir)), protocol, output)
+    return answer_from_saved_model(spark, data_dir, output.path, output.path, as_trained=True)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,13 +17,37 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# No result depends on these.
+RECOMMENDED_SETTINGS = {
+    # Generated methods beyond this size are never compiled by the JVM; wide tables can reach it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every fit checkpoints its training rows, which are of no use once it is done.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def start_session(master: str | None = None, settings: dict[str, Any] | None = None) -> SparkSession:
     """Return a session; without ``master`` the cluster is the one ``spark-submit`` names."""
     builder = SparkSession.builder.appName("scoreframe")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})}).getOrCreate()
+    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

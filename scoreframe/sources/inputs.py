@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +21,21 @@ _SUFFIXES = (_PARQUET_SUFFIX, ".csv", ".csv.gz")
 class Inputs:
     """Tables kept as ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files.
 
-    File and column names may be in any case. ``schemas`` replaces the built-in schema of the
-    same name, for a lender whose exports have other columns.
+    File and column names may be in any case. A lender whose exports have other columns adds a
+    ``schemas.json`` that changes attributes of the built-in :class:`TableSchema`, by table name::
+
+        {"previous_application": {"required": ["sk_id_prev", "sk_id_curr"]}}
     """
 
-    def __init__(self, spark: SparkSession, path: str, schemas: Iterable[TableSchema] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._schemas = {schema.name: schema for schema in schemas}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: TableSchema) -> DataFrame:
         """Return a table, after checking that it has the columns the jobs need."""
         if table.name not in self._opened:
-            self._opened[table.name] = self._open(self._schemas.get(table.name, table))
+            self._opened[table.name] = self._open(replace(table, **self._schema_changes.get(table.name, {})))
         return self._opened[table.name]
 
     def open(self, *tables: TableSchema) -> list[DataFrame]:
@@ -48,6 +50,11 @@ class Inputs:
     def _file_names(self) -> dict[str, str]:
         return {name.lower(): name for name in self._folder.names()}
 
+    @cached_property
+    def _schema_changes(self) -> dict[str, dict]:
+        name = self._file_names.get("schemas.json")
+        return json.loads(self._folder.read_text(name)) if name else {}
+
     def _open(self, table: TableSchema) -> DataFrame:
         suffix = next((suffix for suffix in _SUFFIXES if table.name + suffix in self._file_names), None)
         if suffix is None:

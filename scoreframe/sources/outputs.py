@@ -8,7 +8,8 @@ An output is a folder of numbered versions::
 
 A version counts once its manifest is there, and readers take the newest one that counts. So a
 job that stops halfway leaves the earlier version readable, and tables written into one version
-always agree with each other. Expiring old versions is left to the storage's retention rules.
+always agree with each other. Tables that grow load by load, or batch by batch, use the same
+layout, but there every version adds rows and readers take them all.
 """
 
 from __future__ import annotations
@@ -84,6 +85,7 @@ class Output:
         """Use ``path``, or without one a new folder in the session's shared folder."""
         self.spark = spark
         self.folder = Folder(spark, path or new_work_folder(spark))
+        self._known = range(0)
 
     def __truediv__(self, name: str) -> Output:
         return Output(self.spark, (self.folder / name).path)
@@ -95,11 +97,11 @@ class Output:
 
     def draft(self) -> Version:
         """Start the next version. An output has one writer at a time."""
-        return Version(self._version_folder(max(self._numbers(), default=0) + 1))
+        return Version(self._version_folder(self._numbers().stop))
 
     def versions(self) -> Iterator[Version]:
         """Yield the committed versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in reversed(self._numbers()):
             folder = self._version_folder(number)
             if (folder / MANIFEST).exists():
                 yield Version.open(folder)
@@ -137,9 +139,14 @@ class Output:
         """Read a table of the newest committed version."""
         return self.current().read(table)
 
-    def _numbers(self) -> list[int]:
-        matches = map(_VERSION_NAME.fullmatch, self.folder.names())
-        return [int(match[1]) for match in matches if match]
+    def _numbers(self) -> range:
+        """List the folder once and then only look ahead, since a stream adds a version per batch."""
+        if not self._known:
+            listed = [int(match[1]) for match in map(_VERSION_NAME.fullmatch, self.folder.names()) if match]
+            self._known = range(min(listed, default=1), max(listed, default=0) + 1)
+        while self._version_folder(self._known.stop).exists():
+            self._known = range(self._known.start, self._known.stop + 1)
+        return self._known
 
     def _version_folder(self, number: int) -> Folder:
         return self.folder / f"v{number:06d}"

@@ -7,9 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scoreframe.runtime import session_settings
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import TableSchema
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # State grows with the applicants and requests, so it is kept on disk unless the session says otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,31 +31,32 @@ def arriving(spark: SparkSession, inbox: str, table: TableSchema, files_per_batc
 
 
 def start(writer: DataStreamWriter, output: Output, every: str | None) -> StreamingQuery:
-    """Start or resume a stream. It looks for files at an interval such as '1 minute', or without one
-    works off those that are there and stops.
+    """Start or resume a stream.
+
+    It looks for files at an interval such as '1 minute', or without one works off those that are
+    there and stops.
     """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", (output / "progress").path).start()
 
 
-def start_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], output: Output, every: str | None
-) -> StreamingQuery:
+def start_batches(rows: DataFrame, handle: BatchHandler, output: Output, every: str | None) -> StreamingQuery:
     """Start a stream without state that passes every batch, with its number, to ``handle``."""
     return start(rows.writeStream.foreachBatch(handle), output, every)
 
 
 def start_updates(
-    aggregate: DataFrame, handle: Callable[[DataFrame, int], None], output: Output, every: str | None
+    aggregate: DataFrame, handle: BatchHandler, output: Output, every: str | None, state_partitions: int | None
 ) -> StreamingQuery:
-    """Start a running aggregate that passes the groups each batch changed to ``handle``."""
+    """Start a running aggregate that passes the groups each batch changed to ``handle``.
+
+    Its first start fixes the number of ``state_partitions`` for good, by default at the session's
+    number of shuffle partitions. Every batch commits each of them, changed or not.
+    """
     conf = aggregate.sparkSession.conf
-    unset = [name for name in _STATE_ON_DISK if conf.get(name, None) is None]
-    for name in unset:
-        conf.set(name, _STATE_ON_DISK[name])
-    try:
+    settings = {name: conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    # A stream takes its own copy of the settings as it starts.
+    with session_settings(aggregate.sparkSession, settings):
         return start(aggregate.writeStream.outputMode("update").foreachBatch(handle), output, every)
-    finally:
-        # The stream has its own copy of the settings by now.
-        for name in unset:
-            conf.unset(name)

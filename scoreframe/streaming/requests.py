@@ -65,7 +65,7 @@ class HourlyTraffic:
         self._output = output
         self._table = AggregateTable(output / "traffic", "hour_start")
 
-    def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, requests: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Start or resume counting."""
         # date_trunc would pass through the session's time zone and lose the hour that summer time skips.
         hour_start = "make_timestamp_ntz(year(sent_at), month(sent_at), day(sent_at), hour(sent_at), 0, 0)"
@@ -79,7 +79,7 @@ class HourlyTraffic:
                 *(F.count_if(F.col("status") == status).alias(status) for status in (OK, MALFORMED, NO_ID)),
             )
         )
-        return start_updates(counts, self._table.update, self._output, every)
+        return start_updates(counts, self._table.update, self._output, every, state_partitions)
 
     def read(self) -> DataFrame:
         """Return ``hour_start, requests, ok, malformed, no_id``."""

@@ -11,6 +11,7 @@ from scoreframe.learning.search import Dimension, next_position, search_settings
 from scoreframe.learning.validation import TREES, CrossValidation, Folds, Protocol, load_fit
 from scoreframe.operators.rebalancing import Balance, Rebalanced
 from scoreframe.operators.sampling import shuffle_classes
+from scoreframe.plans.training import Holdout
 from scoreframe.sources.outputs import Output
 from tests.support import assert_same_rows, rank_auc, records
 
@@ -76,6 +77,16 @@ def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(spark, t
     assert log_loss(saved, draw.rows()) == pytest.approx(fit.train_losses[best - 1])
 
 
+def test_a_long_single_fit_chooses_its_round_without_the_test_side(spark):
+    holdout = Holdout.split(examples(spark).withColumnsRenamed({"id": "sk_id_curr", "label": "target"}))
+    blinded = F.when(holdout.side() == "train", F.col(FEATURES)).otherwise(F.expr("array(0D, 0D, 0D)"))
+    blind = replace(holdout, shuffled=replace(holdout.shuffled, rows=holdout.shuffled.rows.withColumn(FEATURES, blinded)))
+    protocol = Protocol(BoostingSettings(round_limit=200, patience=2, learning_rate=0.5, max_depth=2))
+    seeing, unseeing = holdout.fit(protocol).trees, blind.fit(protocol).trees
+    assert seeing.rounds == unseeing.rounds < 200
+    assert log_loss(seeing, examples(spark)) == log_loss(unseeing, examples(spark))
+
+
 def test_every_example_is_scored_once_by_a_model_that_learned_the_signal(validation):
     ids, labels, _, scores, predicted = zip(*records(validation.predictions()))
     assert sorted(ids) == list(range(900))

@@ -3,6 +3,8 @@
 import json
 import shutil
 import statistics
+from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -17,8 +19,8 @@ from scoreframe.plans.model import RiskModel
 from scoreframe.plans.preparation import Preparation
 from scoreframe.plans.run import ScoredApplicants
 from scoreframe.plans.scoring import with_prediction
-from scoreframe.plans.serving import serving_skew
-from scoreframe.queries import matrices, models, quality, result_sql, sampling, scoring, uploads
+from scoreframe.plans.serving import prepare_requests_as_trained, serving_skew
+from scoreframe.queries import matrices, models, quality, requests, result_sql, sampling, scoring, uploads
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import APPLICATION_TEST
@@ -66,7 +68,11 @@ def test_matrices_have_the_columns_of_the_contract(spark, lender_dir, trained):
 
 
 def test_a_supplied_drop_list_replaces_the_sparse_fields(spark, awkward_dir, output):
-    sparse = [name for (name,) in records(quality.sparse_columns(spark, awkward_dir).where("dropped").select("column_name"))]
+    profile = quality.sparse_columns(spark, awkward_dir, output.path)
+    sparse = [name for name, *_, dropped in records(profile) if dropped]
+    matrices.training_matrix(spark, awkward_dir, output.path, drop=["amt_credit"], drop_list_dir=output.path)
+    assert Preparation.load(output / "training_matrix").encoding.dropped == ["amt_credit", *sparse]
+
     matrices.training_matrix(spark, awkward_dir, output.path, drop=["days_employed"])
     encoding = Preparation.load(output / "training_matrix").encoding
     assert encoding.dropped == ["days_employed"] and sparse and set(sparse) < set(encoding.fields)
@@ -159,6 +165,12 @@ def test_evaluation_can_be_recomputed_from_the_predictions(spark, lender_dir, tr
         assert (trained / "evaluation").read(table).select("fold").distinct().count() == 6
 
 
+def test_score_bands_hold_every_applicant(spark, lender_dir, trained, held_out):
+    bands = models.score_bands(spark, lender_dir, trained.path).toPandas().sort_values("band")
+    assert (bands.applicants.sum(), bands.defaults.sum()) == (held_out.count(), held_out.where("target = 1").count())
+    assert bands.default_rate.iloc[0] < bands.default_rate.iloc[-1]
+
+
 def test_learning_curve_and_early_stopping_agree(spark, lender_dir, trained):
     stops = records(models.early_stopping(spark, lender_dir, trained.path))
     curves = models.learning_curve(spark, lender_dir, trained.path).toPandas().set_index("round_no").groupby("fold")
@@ -236,6 +248,29 @@ def test_a_request_that_loses_nothing_scores_like_the_batch(spark, trained, mode
     assert set(records(skew.select("changed", "gap"))) == {(0, 0.0)}
 
 
+def test_requests_prepared_as_trained_have_the_features_of_the_batch(spark, lender_dir, trained, model):
+    preparation, fields = model.preparation, model.preparation.encoding.fields
+    batch = records(preparation.prepare(Inputs(spark, lender_dir)[APPLICATION_TEST], History.load(trained / "history")))
+    forms = {form["sk_id_curr"]: form for form in brute_force.read_rows(lender_dir, "application_test")}
+    keys = [key or column for key, column in zip(preparation.contract.request_keys, preparation.contract.columns)]
+    payloads = []
+    for applicant, features in batch:
+        codes = {field: code for field, code in zip(fields, features) if field in preparation.encoding.categorical}
+        for form in (forms[applicant], forms[applicant] | codes):
+            values = [*(form[field] for field in fields), *features[len(fields) :]]
+            payloads.append((json.dumps(dict(zip(keys, values), sk_id_curr=applicant)),))
+    served = prepare_requests_as_trained(small_table(spark, payloads, "payload string"), preparation)
+    assert Counter(map(repr, records(served.select("customer_id", FEATURES)))) == Counter(map(repr, batch * 2))
+
+
+@pytest.mark.parametrize("job", [requests.record_scoring, requests.record_scoring_saved_state])
+def test_scores_of_requests_rise_with_the_agency_score_they_carry(spark, lender_dir, trained, job):
+    sent = {number: members.get("ext_risk_2") for number, members in brute_force.scorable_requests(lender_dir).items()}
+    answers = records(job(spark, lender_dir, trained.path).where("status = 'ok'").select("request_id", "score"))
+    pairs = [(score, float(sent[number])) for number, score in answers if isinstance(sent[number], Decimal)]
+    assert statistics.correlation(*zip(*pairs)) > 0.1
+
+
 def test_uploaded_forms_score_like_the_same_applicants_in_a_batch(spark, lender_dir, trained, model):
     forms = uploads.upload_ingest(spark, lender_dir)
     prepared = model.preparation.prepare(forms, History.load(trained / "history"), ["file_id", "line_no"])

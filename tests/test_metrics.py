@@ -6,7 +6,7 @@ import pytest
 from scoreframe.operators.label_metrics import class_report, confusion_cells, outcome_counts, with_label_metrics
 from scoreframe.operators.ranking_metrics import approximate_auc, approximate_roc_grid, threshold_counts
 from scoreframe.operators.shaping import small_table
-from scoreframe.plans.evaluation import fold_areas, top_features
+from scoreframe.plans.evaluation import default_rates_by_band, fold_areas, top_features
 from scoreframe.queries import metrics
 from tests.support import assert_same_rows, rank_auc, records
 
@@ -99,6 +99,14 @@ def test_spread_over_folds_skips_folds_with_one_class(spark):
     )
 
 
+def test_default_rates_by_band(spark):
+    predictions = small_table(spark, [(0, 0.0), (0, 0.2), (0, 0.5), (1, 0.7), (1, 1.0)], "target int, prediction double")
+    assert_same_rows(
+        default_rates_by_band(predictions, 4),
+        [(1, 0.25, 2, 0, 0.1, 0, 0.4, 0), (3, 0.75, 2, 1, 0.6, 0.5, 0.8, 0.25), (4, 1, 1, 1, 1, 1, 1, 0.4)],
+    )
+
+
 def test_top_features_rank_by_mean_and_then_by_name(spark):
     splits = {("b", "x"): (1, 3), ("a", "y"): (4, 0), ("a", "z"): (9, 0), ("a", "w"): (0, 0)}
     rows = [(fold, *name, count) for name, counts in splits.items() for fold, count in enumerate(counts, start=1)]

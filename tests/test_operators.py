@@ -15,7 +15,8 @@ from scoreframe.operators.profiling import audit_keys, fingerprint, missing_shar
 from scoreframe.operators.running import number_rows, running_totals
 from scoreframe.operators.shaping import drop_columns, small_table
 from scoreframe.plans.history import summarize_bureau
-from tests.support import assert_same_rows, records, session_settings
+from scoreframe.runtime import session_settings
+from tests.support import assert_same_rows, records
 
 NAN, INFINITY = float("nan"), float("inf")
 AS_ON_LARGE_DATA = {

@@ -7,14 +7,15 @@ from pathlib import Path
 
 from scoreframe.learning.boosting import FEATURES
 from scoreframe.operators.shaping import small_table
-from scoreframe.queries import matrices, requests, result_sql
+from scoreframe.plans.training import contract_of
+from scoreframe.queries import requests, result_sql
 from scoreframe.sources.inputs import Inputs
 from tests import brute_force
 from tests.support import assert_same_rows, records, run_sql
 
 
 def clean_names(spark, data_dir):
-    return matrices.contract_of(Inputs(spark, data_dir)).clean_names
+    return contract_of(Inputs(spark, data_dir)).clean_names
 
 
 def test_validation_and_quarantine(spark, data_dir, output):

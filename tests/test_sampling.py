@@ -10,8 +10,9 @@ from scoreframe.learning.validation import Protocol
 from scoreframe.operators.rebalancing import Balance, Rebalanced
 from scoreframe.operators.sampling import PLACE, holdout_sizes, sample_exact, shuffle_classes
 from scoreframe.queries import sampling
+from scoreframe.runtime import session_settings
 from tests import brute_force
-from tests.support import assert_same_rows, rank_auc, records, session_settings
+from tests.support import assert_same_rows, rank_auc, records
 
 
 def labelled(spark, zeros, ones):

@@ -62,6 +62,15 @@ def test_absent_tables_and_columns_are_named(spark, tmp_path):
         inputs[schemas.BUREAU]
 
 
+def test_a_lender_with_other_columns_says_which_are_required(spark, tmp_path):
+    (tmp_path / "previous_application.csv").write_text("SK_ID_PREV,SK_ID_CURR,RATE,SHOP\n1,7,0.5,a\n2,7,NA,b\n")
+    (tmp_path / "schemas.json").write_text('{"previous_application": {"required": ["sk_id_prev", "sk_id_curr"]}}')
+    assert_same_rows(
+        history.previous_application_features(spark, str(tmp_path)),
+        [(7, "sk_id_prev", 2), (7, "rate", 0.5), (7, "shop_a", 0.5), (7, "shop_b", 0.5)],
+    )
+
+
 def test_outside_credits_survive_a_csv_round_trip(spark, data_dir):
     rows = brute_force.read_rows(data_dir, "bureau")
     expected = [tuple(None if value == "" or value != value else value for value in row.values()) for row in rows]

@@ -11,6 +11,7 @@ from scoreframe.operators.shaping import nan_to_null, small_table
 from scoreframe.plans.history import summarize_installments
 from scoreframe.plans.serving import answer_requests
 from scoreframe.queries import result_sql
+from scoreframe.runtime import session_settings
 from scoreframe.sources import schemas
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Version
@@ -21,7 +22,7 @@ from scoreframe.streaming.requests import Answers, EnrichedRequests, HourlyTraff
 from scoreframe.streaming.sinks import KeyedTable
 from tests import brute_force
 from tests.awkward import write_table
-from tests.support import assert_same_rows, records, run_sql, session_settings
+from tests.support import assert_same_rows, records, run_sql
 
 
 @pytest.fixture

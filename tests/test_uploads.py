@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from scoreframe.plans.ingest import UploadedForms
 from scoreframe.queries import uploads
+from scoreframe.runtime import session_settings
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.schemas import APPLICATION_UPLOADS
 from scoreframe.sources.uploads import LINES_PER_BLOCK, parse_lines
 from tests import brute_force
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 
 
 def accepted(data_dir):
