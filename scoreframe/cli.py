@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame
 
 from scoreframe.learning.boosting import MAX_ROUNDS, BoostingSettings
 from scoreframe.learning.validation import Protocol
-from scoreframe.queries import history, matrices, metrics, models, ongoing, quality, requests, sampling, scoring, uploads
+from scoreframe.queries import (
+    history,
+    matrices,
+    metrics,
+    models,
+    ongoing,
+    quality,
+    requests,
+    sampling,
+    scoring,
+    uploads,
+)
 from scoreframe.runtime import start_session
 
 _JOB_MODULES = (scoring, models, history, matrices, quality, sampling, metrics, uploads, requests, ongoing)

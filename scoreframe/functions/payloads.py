@@ -1,8 +1,8 @@
 """Reading JSON payloads whose keys and value types are not known in advance.
 
-This is the one place where rows pass through Python, in Arrow batches. ``from_json`` can't clean
-keys, tell ``7`` from ``"7"`` in a map or notice text after the object, and making up for that with
-expressions costs several times as much as the standard library's parser does.
+Payloads pass through Python, in Arrow batches. ``from_json`` can't clean keys, tell ``7`` from
+``"7"`` in a map or notice text after the object, and making up for that with expressions costs
+several times as much as the standard library's parser does.
 """
 
 from __future__ import annotations

@@ -159,22 +159,35 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int | N
     return best, None
 
 
-def fit_trees(
-    draw: Rebalanced, key: str, label: str, settings: BoostingSettings, held_out: DataFrame | None = None
-) -> Fit:
-    """Boost trees on a draw of rows, stopping early if ``held_out`` rows are given.
+class Booster:
+    """Fits trees on one draw of rows, under any number of settings.
 
-    Redrawn rows weigh more instead of being repeated. Rows are laid out by ``key`` first, so the
-    model doesn't depend on how the input was ordered or partitioned.
+    Redrawn rows weigh more instead of being repeated. The rows are laid out by ``key`` and
+    checkpointed, so a model depends neither on the layout of the input nor on an executor's life.
+    With ``held_out`` rows, fits stop early.
     """
-    weighted = as_examples(draw.weighted())
-    tasks = _task_count(weighted.sparkSession, draw.distinct_rows)
-    training = checkpointed(_labelled(weighted.repartition(tasks, key).sortWithinPartitions(key), label))
-    learner = _learner(settings, draw.distinct_rows)
-    if held_out is None:
-        return Fit(BoostedTrees(learner.setMaxIter(settings.round_limit).fit(training)), [], [])
-    once_each = as_examples(held_out).withColumn(COPIES, F.lit(1))
-    return _fit_until_stopped(learner, training, _labelled(once_each, label), settings)
+
+    def __init__(self, draw: Rebalanced, key: str, label: str, held_out: DataFrame | None = None) -> None:
+        weighted = as_examples(draw.weighted())
+        self._spark = weighted.sparkSession
+        self._size = draw.distinct_rows
+        laid_out = weighted.repartition(_task_count(self._spark, self._size), key).sortWithinPartitions(key)
+        self._training = checkpointed(_labelled(laid_out, label, F.col(COPIES)))
+        self._held_out = None if held_out is None else _labelled(as_examples(held_out), label, F.lit(1))
+
+    def fit(self, settings: BoostingSettings) -> Fit:
+        """Fit a model. MLlib has no patience and can't resume, so ever longer ones are fitted until one stalls."""
+        learner = _learner(settings, self._size)
+        if self._held_out is None:
+            return Fit(BoostedTrees(learner.setMaxIter(settings.round_limit).fit(self._training)), [], [])
+        budget = settings.patience
+        while True:
+            budget = min(2 * budget, settings.round_limit)
+            trees = BoostedTrees(learner.setMaxIter(budget).fit(self._training))
+            train_losses, valid_losses = map_concurrently(self._spark, trees.losses, [self._training, self._held_out])
+            best, stopped = stopping_point(valid_losses, settings.patience)
+            if stopped or budget == settings.round_limit:
+                return Fit(trees.up_to(self._spark, best), train_losses[:stopped], valid_losses[:stopped])
 
 
 def split_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -184,21 +197,6 @@ def split_counts(spark: SparkSession, path: str) -> DataFrame:
     return splits.groupBy(F.expr("nodeData.split.featureIndex + 1 AS position")).agg(F.count("*").alias("importance"))
 
 
-def _fit_until_stopped(
-    learner: GBTClassifier, training: DataFrame, held_out: DataFrame, settings: BoostingSettings
-) -> Fit:
-    """MLlib has no patience and can't resume a fit, so fit ever longer models until one has stalled."""
-    spark = training.sparkSession
-    budget = settings.patience
-    while True:
-        budget = min(2 * budget, settings.round_limit)
-        trees = BoostedTrees(learner.setMaxIter(budget).fit(training))
-        train_losses, valid_losses = map_concurrently(spark, trees.losses, [training, held_out])
-        best, stopped = stopping_point(valid_losses, settings.patience)
-        if stopped or budget == settings.round_limit:
-            return Fit(trees.up_to(spark, best), train_losses[:stopped], valid_losses[:stopped])
-
-
 def _learner(settings: BoostingSettings, rows: int) -> GBTClassifier:
     learner = GBTClassifier(
         featuresCol=_VECTOR,
@@ -221,5 +219,6 @@ def _task_count(spark: SparkSession, rows: int) -> int:
     return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
-def _labelled(examples: DataFrame, label: str) -> DataFrame:
-    return examples.select(F.col(label).alias(_LABEL), COPIES, array_to_vector(F.col(INPUT)).alias(_VECTOR))
+def _labelled(examples: DataFrame, label: str, copies: Column) -> DataFrame:
+    vector = array_to_vector(F.col(INPUT))
+    return examples.select(F.col(label).alias(_LABEL), copies.alias(COPIES), vector.alias(_VECTOR))

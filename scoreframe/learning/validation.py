@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreframe.learning.boosting import FEATURES, BoostedTrees, BoostingSettings, Fit, as_examples, fit_trees, split_counts
+from scoreframe.learning.boosting import (
+    FEATURES,
+    BoostedTrees,
+    Booster,
+    BoostingSettings,
+    Fit,
+    as_examples,
+    split_counts,
+)
 from scoreframe.operators.label_metrics import predicted_label
 from scoreframe.operators.profiling import fingerprint
 from scoreframe.operators.rebalancing import Balance, Rebalanced
@@ -54,7 +63,8 @@ class Folds:
 
     shuffled: Shuffled
     key: str
-    version: Version
+    identity: str
+    """What tells this dealing from any other, so that results on it can be recognised."""
 
     @classmethod
     def deal(cls, examples: DataFrame, key: str, label: str, protocol: Protocol, output: Output) -> Folds:
@@ -72,18 +82,23 @@ class Folds:
                 raise ValueError(f"Can't deal {sum(shuffled.sizes)} examples into {protocol.folds} folds.")
             version = output.draft()
             version.write(shuffled.rows.withColumn(FOLD, shuffled.fold(protocol.folds)), partition_by=[FOLD])
-            version.commit(dealing=dealing, class_sizes=shuffled.sizes)
-        return cls(Shuffled(version.read(), label, tuple(version.facts["class_sizes"])), key, version)
+            version.commit(dealing=dealing, class_sizes=shuffled.sizes, identity=uuid.uuid4().hex)
+        stored = Shuffled(version.read(), label, tuple(version.facts["class_sizes"]))
+        return cls(stored, key, version.facts["identity"])
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads the examples."""
+        return self.shuffled.rows.sparkSession
 
     def held_out(self, fold: int) -> DataFrame:
         """Return the examples of one fold."""
         return self.shuffled.rows.where(F.col(FOLD) == fold)
 
-    def fit(self, fold: int, protocol: Protocol) -> Fit:
-        """Fit a model on the other folds, rebalanced, and stop it early on this one."""
-        other_folders = replace(self.shuffled, rows=self.shuffled.rows.where(F.col(FOLD) != fold))
-        draw = protocol.training_draw(other_folders, fold)
-        return fit_trees(draw, self.key, self.shuffled.label, protocol.boosting, self.held_out(fold))
+    def booster(self, fold: int, protocol: Protocol) -> Booster:
+        """Get ready to fit on the other folds, rebalanced, and to stop early on this one."""
+        other_folds = replace(self.shuffled, rows=self.shuffled.rows.where(F.col(FOLD) != fold))
+        return Booster(protocol.training_draw(other_folds, fold), self.key, self.shuffled.label, self.held_out(fold))
 
     def predictions(self, fits: Mapping[int, Fit]) -> DataFrame:
         """Score each fold with the model that never saw it: ``prediction`` and ``predicted_label``."""
@@ -135,7 +150,7 @@ class CrossValidation:
 
         A fold that an earlier run finished on the same examples and settings is loaded instead.
         """
-        recipe = {"examples": folds.version.folder.path, "protocol": repr(protocol)}
+        recipe = {"examples": folds.identity, "protocol": repr(protocol)}
 
         def fit_or_load(fold: int) -> tuple[Fit, Version]:
             place = output / f"fold_{fold}"
@@ -145,7 +160,7 @@ class CrossValidation:
                 return load_fit(saved), saved
             class_sizes = protocol.training_draw(folds.shuffled, fold).stage_sizes
             log.info("Fold %d trains on classes of %s", fold, class_sizes)
-            fit = folds.fit(fold, protocol)
+            fit = folds.booster(fold, protocol).fit(protocol.boosting)
             return fit, save_fit(fit, feature_names, place, recipe=recipe, class_sizes=class_sizes)
 
         numbers = list(only or protocol.fold_numbers)
@@ -193,4 +208,4 @@ class CrossValidation:
         )
 
     def _table(self, records: list[tuple], ddl: str) -> DataFrame:
-        return small_table(self.folds.version.folder.spark, records, ddl)
+        return small_table(self.folds.spark, records, ddl)

@@ -97,7 +97,8 @@ class BalanceFeatureStore:
         fresh = Rollup(APPLICANT, means_over_credits(per_credit)).summarize(lookup(held, per_credit.rows, CREDIT))
         applicants = fresh.rows.withColumn("refreshed", F.lit(True))
         if earlier:
-            others = _widened(_applicants_of(earlier), fresh).join(held.select(APPLICANT).distinct(), APPLICANT, "left_anti")
+            stored = _widened(_applicants_of(earlier), fresh)
+            others = stored.join(held.select(APPLICANT).distinct(), APPLICANT, "left_anti")
             applicants = applicants.unionByName(others.withColumn("refreshed", F.lit(False)))
         version.write(applicants, "applicants")
         version.commit(deliveries=[*_deliveries(earlier), delivery], statuses=statuses, features=fresh.features)

@@ -31,6 +31,9 @@ from scoreframe.sources.schemas import APPLICANT, CREDIT, LOAN
 
 log = logging.getLogger(__name__)
 
+HISTORY = "history"
+"""Where a run keeps the history features, below its output folder."""
+
 # How history features are named. A share is its column's prefix followed by the category; the
 # text columns of previous applications use their own name and an underscore.
 BUREAU_SHARE_PREFIXES = {"credit_active": "ca__", "credit_currency": "cu__", "credit_type": "ty__"}
@@ -122,7 +125,8 @@ def summarize_pos(balances: DataFrame) -> Summary:
 def summarize_cards(statements: DataFrame) -> Summary:
     """Summarise every applicant's monthly card statements."""
     shares = share_measures(vocabulary(statements, list(CARD_SHARE_PREFIXES)), CARD_SHARE_PREFIXES)
-    return Rollup(APPLICANT, column_measures(statements.schema, APPLICANT, LOAN, CARD_PREFIX) + shares).summarize(statements)
+    figures = column_measures(statements.schema, APPLICANT, LOAN, CARD_PREFIX)
+    return Rollup(APPLICANT, figures + shares).summarize(statements)
 
 
 def summarize_installments(payments: DataFrame) -> Summary:
@@ -157,7 +161,9 @@ def _bureau_categories(credits: DataFrame, balances: DataFrame) -> list[Categori
     )
 
 
-def _summarize_credits(credits: DataFrame, balances: DataFrame, categories: Categories, statuses: Categories) -> Summary:
+def _summarize_credits(
+    credits: DataFrame, balances: DataFrame, categories: Categories, statuses: Categories
+) -> Summary:
     per_credit = balance_rollup(statuses).summarize(balances)
     measures = [
         *column_measures(credits.schema, APPLICANT, CREDIT),
@@ -218,7 +224,7 @@ class History:
 
 def refresh_history(inputs: Inputs, output: Output) -> History:
     """Rebuild the stored history features in ``output/history`` and report all shapes beside them."""
-    history = History.summarize(inputs).save(output / "history")
+    history = History.summarize(inputs).save(output / HISTORY)
     tables = {table.name: inputs[table] for table in schemas.HISTORY_TABLES}
     tables |= {f"history/{block}": summary.rows for block, summary in history.blocks.items()}
     for shape in (output / "history_shapes").write(table_shapes(tables)).collect():

@@ -9,6 +9,9 @@ from scoreframe.learning.validation import load_fit
 from scoreframe.plans.preparation import Preparation
 from scoreframe.sources.outputs import Output, Version
 
+MODEL = "model"
+"""Where a run keeps its models, below its output folder."""
+
 
 @dataclass(frozen=True)
 class RiskModel:

@@ -9,13 +9,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreframe.learning.boosting import Fit, as_examples, fit_trees
+from scoreframe.learning.boosting import Booster, Fit, as_examples
 from scoreframe.learning.validation import CrossValidation, Folds, Protocol, save_fit
 from scoreframe.operators.rebalancing import Balance, Rebalanced
 from scoreframe.operators.sampling import Shuffled, holdout_sizes, shuffle_classes
 from scoreframe.plans.features import FeatureContract
 from scoreframe.plans.history import History
-from scoreframe.plans.model import publish_model
+from scoreframe.plans.model import MODEL, publish_model
 from scoreframe.plans.preparation import FormEncoding, Preparation, form_fields, sparse_fields
 from scoreframe.runtime import run_concurrently
 from scoreframe.sources.inputs import Inputs
@@ -25,10 +25,6 @@ from scoreframe.sources.schemas import APPLICANT, APPLICATION_TRAIN, TARGET
 HOLDOUT_SHARE = Fraction(33, 100)
 HOLDOUT_SEED = 2
 
-# The outputs of a training run that scoring reads.
-HISTORY = "history"
-MODEL = "model"
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -39,7 +35,9 @@ class TrainingSet:
     history: History
 
     @classmethod
-    def build(cls, inputs: Inputs, history_output: Output | None = None, drop: Sequence[str] | None = None) -> TrainingSet:
+    def build(
+        cls, inputs: Inputs, history_output: Output | None = None, drop: Sequence[str] | None = None
+    ) -> TrainingSet:
         """Learn the preparation and plan the rows, leaving out sparse fields or those in ``drop``.
 
         Give ``history_output`` if scoring will need the history features too. Without it they
@@ -85,7 +83,9 @@ def save_matrix(prepared: DataFrame, preparation: Preparation, output: Output) -
     return preparation.contract.from_columns(matrix)
 
 
-def train(training: TrainingSet, protocol: Protocol, output: Output, only: Iterable[int] | None = None) -> CrossValidation:
+def train(
+    training: TrainingSet, protocol: Protocol, output: Output, only: Iterable[int] | None = None
+) -> CrossValidation:
     """Cross-validate, and publish the last fold's model as the scoring model in ``output/model``.
 
     A rerun into the same ``output`` keeps the folds and fits only those that are unfinished.
@@ -150,9 +150,9 @@ class Holdout:
         if settings.round_limit > settings.patience:
             side = self.shuffled.without_holdout(self.share)
             rest = side.rows.where(side.fold(protocol.folds) == 1)
-            trial = fit_trees(protocol.training_draw(side, 1), APPLICANT, TARGET, settings, rest)
+            trial = Booster(protocol.training_draw(side, 1), APPLICANT, TARGET, rest).fit(settings)
             settings = replace(settings, round_limit=trial.trees.rounds)
-        return fit_trees(self.training_draw(protocol.balance, protocol.draw_seed), APPLICANT, TARGET, settings)
+        return Booster(self.training_draw(protocol.balance, protocol.draw_seed), APPLICANT, TARGET).fit(settings)
 
 
 def train_with_holdout(training: TrainingSet, protocol: Protocol, output: Output) -> Holdout:

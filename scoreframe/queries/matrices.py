@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scoreframe.operators.codes import compare_codes
 from scoreframe.plans.dashboard import readable_attributes
 from scoreframe.plans.evaluation import drift_between
-from scoreframe.plans.history import History
+from scoreframe.plans.history import HISTORY, History
 from scoreframe.plans.preparation import (
     DAYS_EMPLOYED,
     UNKNOWN_EMPLOYMENT,
@@ -23,7 +23,7 @@ from scoreframe.plans.preparation import (
     load_drop_list,
     repaired_employment,
 )
-from scoreframe.plans.training import HISTORY, TrainingSet, contract_of, save_matrix
+from scoreframe.plans.training import TrainingSet, contract_of, save_matrix
 from scoreframe.queries.quality import SPARSE_COLUMNS
 from scoreframe.runtime import map_concurrently
 from scoreframe.sources.inputs import Inputs, stack_splits

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreframe.plans.deliveries import BalanceFeatureStore, PosFeatureStore
-from scoreframe.plans.history import History
-from scoreframe.plans.model import RiskModel
-from scoreframe.plans.training import HISTORY, MODEL
+from scoreframe.plans.history import HISTORY, History
+from scoreframe.plans.model import MODEL, RiskModel
 from scoreframe.sources import schemas
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output

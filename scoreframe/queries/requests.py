@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreframe.learning.validation import Protocol
 from scoreframe.operators.shaping import text_columns
 from scoreframe.plans import serving
-from scoreframe.plans.model import RiskModel
-from scoreframe.plans.training import MODEL, TrainingSet, contract_of, train_scoring_model
+from scoreframe.plans.model import MODEL, RiskModel
+from scoreframe.plans.training import TrainingSet, contract_of, train_scoring_model
 from scoreframe.queries.matrices import category_codes
 from scoreframe.queries.models import QUICK
 from scoreframe.sources.inputs import Inputs

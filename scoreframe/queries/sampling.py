@@ -33,7 +33,9 @@ def stratified_holdout(spark: SparkSession, data_dir: str, seed: int = HOLDOUT_S
     return holdout.shuffled.rows.select(APPLICANT, TARGET, holdout.side())
 
 
-def applicant_sample(spark: SparkSession, data_dir: str, size: int = EXTRACT_ROWS, seed: int = EXTRACT_SEED) -> DataFrame:
+def applicant_sample(
+    spark: SparkSession, data_dir: str, size: int = EXTRACT_ROWS, seed: int = EXTRACT_SEED
+) -> DataFrame:
     """Draw exactly 25,000 applicants from the labelled and the new ones together, or all if there are fewer."""
     applicants = Inputs(spark, data_dir).applicants()
     sample = sample_exact(nan_to_null(applicants), APPLICANT_KEYS, size, seed)

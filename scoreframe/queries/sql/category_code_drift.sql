@@ -5,5 +5,6 @@ SELECT
     test_code = train_code AS agrees, own.applicants
 FROM form_codes own
 LEFT JOIN form_codes trained
-    ON trained.split = 'train' AND trained.column_name = own.column_name AND trained.value IS NOT DISTINCT FROM own.value
+    ON trained.split = 'train' AND trained.column_name = own.column_name
+    AND trained.value IS NOT DISTINCT FROM own.value
 WHERE own.split = 'test'

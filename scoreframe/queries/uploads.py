@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreframe.learning.validation import Protocol
-from scoreframe.plans.history import History
+from scoreframe.plans.history import HISTORY, History
 from scoreframe.plans.ingest import UploadedForms
-from scoreframe.plans.model import RiskModel
+from scoreframe.plans.model import MODEL, RiskModel
 from scoreframe.plans.scoring import score_uploaded_forms
-from scoreframe.plans.training import HISTORY, MODEL, TrainingSet, train_scoring_model
+from scoreframe.plans.training import TrainingSet, train_scoring_model
 from scoreframe.queries.models import QUICK
 from scoreframe.runtime import run_concurrently
 from scoreframe.sources.inputs import Inputs

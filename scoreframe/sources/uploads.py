@@ -41,7 +41,8 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     lines = with_computed_once(lines, "form", in_form_order)
 
     texts = {column: f"form[{index}]" for index, column in enumerate(FORM_COLUMNS)}
-    typed = lines.selectExpr("*", *(f"{_READERS[FORM_TYPES[column]](text)} AS {column}" for column, text in texts.items()))
+    values = (f"{_READERS[FORM_TYPES[column]](text)} AS {column}" for column, text in texts.items())
+    typed = lines.selectExpr("*", *values)
     unreadable = " OR ".join(
         f"({column} IS NULL AND {text} IS NOT NULL)" for column, text in texts.items() if FORM_TYPES[column] != "string"
     )

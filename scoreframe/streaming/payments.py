@@ -22,7 +22,9 @@ class PaymentFeatures:
         self._output = output
         self._table = AggregateTable(output / "features", APPLICANT)
 
-    def start(self, payments: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, payments: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Start or resume the updates."""
         summary = installment_rollup(payments.schema).summarize(payments)
         return start_updates(summary.rows, self._table.update, self._output, every, state_partitions)

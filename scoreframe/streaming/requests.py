@@ -6,6 +6,9 @@ where it stopped, without losing or doubling a row. No request is ever too late.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,13 +68,16 @@ class HourlyTraffic:
         self._output = output
         self._table = AggregateTable(output / "traffic", "hour_start")
 
-    def start(self, requests: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Start or resume counting."""
         # date_trunc would pass through the session's time zone and lose the hour that summer time skips.
         hour_start = "make_timestamp_ntz(year(sent_at), month(sent_at), day(sent_at), hour(sent_at), 0, 0)"
         counts = (
             parse_requests(requests)
             .selectExpr("request_id", f"{hour_start} AS hour_start", "status")
+            .transform(_without_nearby_copies)
             .dropDuplicates(["request_id"])
             .groupBy("hour_start")
             .agg(
@@ -112,3 +118,16 @@ class EnrichedRequests:
     def read(self) -> DataFrame:
         """Return ``request_id, customer_id`` and the features, null for a customer without history."""
         return appended_rows(self._enriched)
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    A stream's ``dropDuplicates`` shuffles every row, so a flood of one request would swamp one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

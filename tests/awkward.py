@@ -96,7 +96,7 @@ def write_awkward_tables(folder):
         return [{name: dice.choice(values) for name, values in options.items()} for _ in range(count)]
 
     for table, ids in ((schemas.APPLICATION_TRAIN, applicants[:70]), (schemas.APPLICATION_TEST, applicants[65:])):
-        unseen = {"code_gender": ["new", None, "0"]} if table is schemas.APPLICATION_TEST else {"code_gender": ["0", "F"]}
+        unseen = {"code_gender": ["new", None, "0"] if table is schemas.APPLICATION_TEST else ["0", "F"]}
         forms = rows(table, len(ids), wall_material=[None, None, "Brick"], ext_risk_1=[None, float("nan")], **unseen)
         write_table(folder, table, dice.sample([form | {"sk_id_curr": id_} for form, id_ in zip(forms, ids)], len(ids)))
 

@@ -5,8 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from scoreframe.plans.model import RiskModel
-from scoreframe.plans.training import MODEL
+from scoreframe.plans.model import MODEL, RiskModel
 from scoreframe.queries.scoring import credit_scoring_run
 from scoreframe.runtime import start_session
 from scoreframe.sources.outputs import Output

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from scoreframe.learning.boosting import FEATURES, BoostedTrees, BoostingSettings, fit_trees, stopping_point
+from scoreframe.learning.boosting import FEATURES, BoostedTrees, Booster, BoostingSettings, stopping_point
 from scoreframe.learning.search import Dimension, next_position, search_settings
 from scoreframe.learning.validation import TREES, CrossValidation, Folds, Protocol, load_fit
 from scoreframe.operators.rebalancing import Balance, Rebalanced
@@ -29,7 +29,8 @@ def draw_of(rows):
 
 
 def cross_validate(rows, output, protocol=SMALL, only=None):
-    return CrossValidation.run(Folds.deal(rows, "id", "label", protocol, output / "folds"), NAMES, protocol, output, only)
+    folds = Folds.deal(rows, "id", "label", protocol, output / "folds")
+    return CrossValidation.run(folds, NAMES, protocol, output, only)
 
 
 def log_loss(trees, rows):
@@ -58,7 +59,7 @@ def test_round_limit_is_checked():
 @pytest.mark.parametrize("missing", ["NULL", "double('NaN')"])
 def test_missing_differs_from_zero(spark, missing):
     rows = examples(spark, f"IF(label = 1, {missing}, -(id % 2))")
-    scored = fit_trees(draw_of(rows), "id", "label", SMALL.boosting).trees.score(rows, "p")
+    scored = Booster(draw_of(rows), "id", "label").fit(SMALL.boosting).trees.score(rows, "p")
     assert scored.where("int(p > 0.5) != label").isEmpty()
 
 
@@ -66,7 +67,7 @@ def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(spark, t
     rows = examples(spark)
     draw, held_out = draw_of(rows.where("id < 600")), rows.where("id >= 600")
     settings = BoostingSettings(round_limit=200, patience=2, learning_rate=0.2, max_depth=2)
-    fit = fit_trees(draw, "id", "label", settings, held_out)
+    fit = Booster(draw, "id", "label", held_out).fit(settings)
 
     best = fit.trees.rounds
     assert 2 * settings.patience < len(fit.valid_losses) == len(fit.train_losses) == best + settings.patience < 200
@@ -80,7 +81,9 @@ def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(spark, t
 def test_a_long_single_fit_chooses_its_round_without_the_test_side(spark):
     holdout = Holdout.split(examples(spark).withColumnsRenamed({"id": "sk_id_curr", "label": "target"}))
     blinded = F.when(holdout.side() == "train", F.col(FEATURES)).otherwise(F.expr("array(0D, 0D, 0D)"))
-    blind = replace(holdout, shuffled=replace(holdout.shuffled, rows=holdout.shuffled.rows.withColumn(FEATURES, blinded)))
+    blind = replace(
+        holdout, shuffled=replace(holdout.shuffled, rows=holdout.shuffled.rows.withColumn(FEATURES, blinded))
+    )
     protocol = Protocol(BoostingSettings(round_limit=200, patience=2, learning_rate=0.5, max_depth=2))
     seeing, unseeing = holdout.fit(protocol).trees, blind.fit(protocol).trees
     assert seeing.rounds == unseeing.rounds < 200

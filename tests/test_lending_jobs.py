@@ -100,7 +100,8 @@ def test_whole_run_scores_every_applicant_once_also_when_run_again(spark, lender
 
     auc = rank_auc(*zip(*records(all_scores.where("split = 'train'").select("label", "prediction"))))
     assert auc > 0.65
-    assert new_scores(all_scores).join(forms, "sk_id_curr").dropna(subset="ext_risk_2").corr("prediction", "ext_risk_2") > 0
+    with_agency_score = new_scores(all_scores).join(forms, "sk_id_curr").dropna(subset="ext_risk_2")
+    assert with_agency_score.corr("prediction", "ext_risk_2") > 0
     exports = ["test_score_2025-04-01-06-30", f"train_score_{auc_stamp(float(auc))}_2025-04-01-06-30"]
     assert (trained / "exports").folder.names() == exports
     assert len((trained / "model" / "fold_1").committed()) == 1
@@ -110,7 +111,9 @@ def test_whole_run_copes_with_awkward_tables(spark, awkward_dir, output):
     scores = scoring.credit_scoring_run(spark, awkward_dir, output.path)
     attributes = run_sql(result_sql("display_attributes"), awkward_dir)
     assert scores.where("prediction BETWEEN 0 AND 1").count() == len(attributes)
-    assert_same_rows(scoring.dashboard_extract(spark, awkward_dir, output.path).drop("prediction", "target"), attributes)
+    assert_same_rows(
+        scoring.dashboard_extract(spark, awkward_dir, output.path).drop("prediction", "target"), attributes
+    )
     assert scoring.serving_skew_check(spark, awkward_dir, output.path).dropna().count() == 27
     accepted = sum(form is not None for *_, form in brute_force.upload_lines(awkward_dir))
     assert uploads.score_uploads_from_saved_model(spark, awkward_dir, output.path).dropna().count() == accepted
@@ -131,7 +134,9 @@ def test_a_model_under_other_feature_names_is_refused(spark, trained_dir, tmp_pa
         RiskModel.load(Output(spark, str(copy)))
 
 
-def test_dashboard_extract_is_a_sample_with_scores_attributes_and_features(spark, lender_dir, trained, all_scores, output):
+def test_dashboard_extract_is_a_sample_with_scores_attributes_and_features(
+    spark, lender_dir, trained, all_scores, output
+):
     scored = ScoredApplicants.build(Inputs(spark, lender_dir), models.QUICK, trained)
     extract = scored.write_extract(output, size=300)
     keys = extract.select("split", "sk_id_curr")
@@ -154,7 +159,9 @@ def test_evaluation_can_be_recomputed_from_the_predictions(spark, lender_dir, tr
     report = models.model_evaluation_report(spark, lender_dir, trained.path).toPandas().set_index("fold").sort_index()
     predictions = held_out.toPandas()
     for fold, rows in [(0, predictions), *predictions.groupby("fold")]:
-        outcomes = [((rows.target == truth) & (rows.predicted_label == guess)).sum() for truth in (0, 1) for guess in (0, 1)]
+        outcomes = [
+            ((rows.target == truth) & (rows.predicted_label == guess)).sum() for truth in (0, 1) for guess in (0, 1)
+        ]
         assert list(report.loc[fold, "true_neg":"true_pos"]) == outcomes
         assert report.auc[fold] == pytest.approx(rank_auc(rows.target, rows.prediction))
         precisions = [rows.target[rows.prediction >= own].mean() for own in rows.prediction[rows.target == 1]]
@@ -187,7 +194,9 @@ def test_importances_cover_every_feature_and_the_report_keeps_the_top(spark, len
     means = importances.groupby(["block", "feature"]).importance.mean()
     ranking = sorted(means.items(), key=lambda item: (-item[1], item[0]))[:30]
     report = models.importance_report(spark, lender_dir, trained.path).drop("fold", "importance")
-    assert_same_rows(report, [(rank, *name, mean, rank <= 15) for rank, (name, mean) in enumerate(ranking, start=1)] * 5)
+    assert_same_rows(
+        report, [(rank, *name, mean, rank <= 15) for rank, (name, mean) in enumerate(ranking, start=1)] * 5
+    )
     assert ("application", "ext_risk_2") in dict(ranking[:15])
 
 
@@ -195,8 +204,8 @@ def test_shared_holdout_shows_its_overlap(spark, lender_dir, trained, held_out,
     report = models.holdout_evaluation(spark, lender_dir, trained.path).toPandas().set_index("fold")
     test_side = sampling.stratified_holdout(spark, lender_dir).where("side = 'test'").select("sk_id_curr")
     prepared = model.preparation.contract.from_columns((trained / "training_matrix").read())
-    rows = with_prediction(prepared, model.trees).join(test_side, "sk_id_curr").select("target", "predicted_label").toPandas()
-    assert (report.true_pos[5], report.false_pos[5]) == tuple(rows.predicted_label[rows.target == c].sum() for c in (1, 0))
+    rows = with_prediction(prepared.join(test_side, "sk_id_curr"), model.trees).drop(FEATURES).toPandas()
+    assert [report.false_pos[5], report.true_pos[5]] == list(rows.groupby("target").predicted_label.sum())
     assert report.overlap[5] == held_out.join(test_side, "sk_id_curr").where("fold != 5").count()
     assert report.overlap.sum() == 4 * len(rows) and set(report.test_1) == {rows.target.sum()}
     assert (report.recall > report.false_pos / report.test_0).all()
@@ -224,7 +233,9 @@ def test_ensemble_averages_the_folds(spark, lender_dir, trained):
     last_fold = scoring.score_from_saved_model(spark, lender_dir, trained.path, refit=False)
     assert_same_rows(scores.select("sk_id_curr", "prediction_5"), last_fold.drop("target"))
     for _, *folds, mean, spread, label in records(scores):
-        assert (mean, spread, label) == pytest.approx((statistics.mean(folds), statistics.pstdev(folds), int(mean > 0.5)))
+        assert (mean, spread, label) == pytest.approx(
+            (statistics.mean(folds), statistics.pstdev(folds), int(mean > 0.5))
+        )
 
 
 def test_serving_skew_counts_the_values_a_request_loses(spark, lender_dir, trained, model, all_scores):

@@ -73,7 +73,8 @@ def test_ties_and_empty_classes(spark, rows, summary, roc_points, precision_poin
 def test_estimates_stay_within_their_bounds(spark, score):
     noisy = spark.range(0, 300_000, 1, 6).selectExpr("*", "int(id % 13 = 0) AS label", "abs(hash(id)) / 2e9 AS noise")
     rows = noisy.selectExpr("label", f"{score} AS score")
-    assert approximate_auc(rows, "label", "score").first()["auc"] == pytest.approx(rank_auc(*zip(*records(rows))), abs=0.0012)
+    exact_auc = rank_auc(*zip(*records(rows)))
+    assert approximate_auc(rows, "label", "score").first()["auc"] == pytest.approx(exact_auc, abs=0.0012)
 
     exact = np.array(sorted(records(threshold_counts(rows, "label", "score").roc_points().select("fpr", "tpr"))))
     _, fpr, tpr = np.array(sorted(records(approximate_roc_grid(rows, "label", "score")))).T
@@ -100,7 +101,9 @@ def test_spread_over_folds_skips_folds_with_one_class(spark):
 
 
 def test_default_rates_by_band(spark):
-    predictions = small_table(spark, [(0, 0.0), (0, 0.2), (0, 0.5), (1, 0.7), (1, 1.0)], "target int, prediction double")
+    predictions = small_table(
+        spark, [(0, 0.0), (0, 0.2), (0, 0.5), (1, 0.7), (1, 1.0)], "target int, prediction double"
+    )
     assert_same_rows(
         default_rates_by_band(predictions, 4),
         [(1, 0.25, 2, 0, 0.1, 0, 0.4, 0), (3, 0.75, 2, 1, 0.6, 0.5, 0.8, 0.25), (4, 1, 1, 1, 1, 1, 1, 0.4)],

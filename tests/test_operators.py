@@ -80,7 +80,9 @@ def test_running_totals_equal_one_window_per_group(spark):
     in_order = Window.partitionBy("side").orderBy(F.asc_nulls_last("step"))
     whole = Window.partitionBy("side")
     assert_same_rows(
-        totals, steps.select("*", F.sum("size").over(in_order), F.sum("size").over(whole), F.lead("size").over(in_order))
+        totals, steps.select(
+            "*", F.sum("size").over(in_order), F.sum("size").over(whole), F.lead("size").over(in_order)
+        )
     )
 
 

@@ -22,14 +22,17 @@ def test_validation_and_quarantine(spark, data_dir, output):
     deliveries = brute_force.requests(data_dir)
     copies = Counter(row["request_id"] for row in deliveries)
     distinct = {row["request_id"]: row for row in deliveries}
+    key_counts = {number: len(row["members"]) for number, row in distinct.items() if row["members"] is not None}
     expected = [
-        (number, copies[number], row["status"], row["customer_id"], None if row["members"] is None else len(row["members"]))
+        (number, copies[number], row["status"], row["customer_id"], key_counts.get(number))
         for number, row in distinct.items()
     ]
     assert_same_rows(requests.request_validation(spark, data_dir, output.path), expected)
 
     quarantine = (output / "request_verdicts").read().where("status != 'ok'").select("request_id", "payload")
-    assert_same_rows(quarantine, [(number, row["payload"]) for number, row in distinct.items() if row["status"] != "ok"])
+    assert_same_rows(
+        quarantine, [(number, row["payload"]) for number, row in distinct.items() if row["status"] != "ok"]
+    )
 
 
 def test_features_of_requests(spark, data_dir):
@@ -53,7 +56,9 @@ def test_key_coverage(spark, data_dir):
 
 
 def test_labels_become_the_saved_codes(spark, data_dir):
-    codes = {(column, value): code for column, code, value, *_ in records(run_sql(result_sql("category_codes"), data_dir))}
+    codes = {
+        (column, value): code for column, code, value, *_ in records(run_sql(result_sql("category_codes"), data_dir))
+    }
 
     def translate(column, sent):
         if isinstance(sent, str):

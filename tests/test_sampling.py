@@ -49,8 +49,9 @@ def test_the_order_depends_on_the_seed_but_not_on_the_layout(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "50"}):
         assert places(rows.repartition(3).sortWithinPartitions(F.desc("id")), 1) == first
     other = places(rows, 2)
-    assert rank_auc([int(place < 1000) for *_, place in first], range(2000)) == pytest.approx(0.5, abs=0.05)
-    assert rank_auc([int(place < 1000) for *_, place in first], [row[2] for row in other]) == pytest.approx(0.5, abs=0.05)
+    in_first_half = [int(place < 1000) for *_, place in first]
+    assert rank_auc(in_first_half, range(2000)) == pytest.approx(0.5, abs=0.05)
+    assert rank_auc(in_first_half, [place for *_, place in other]) == pytest.approx(0.5, abs=0.05)
 
 
 def test_leaving_a_fold_out_renumbers_the_rest(spark):

@@ -107,7 +107,9 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_leaves_it(spark, output):
         output.read()
     output.write(spark.range(3))
     with pytest.raises(JOB_FAILURES):
-        output.write_all({"rows": spark.range(9), "more": spark.range(1).selectExpr("string(raise_error('stop')) AS x")})
+        output.write_all(
+            {"rows": spark.range(9), "more": spark.range(1).selectExpr("string(raise_error('stop')) AS x")}
+        )
     assert output.read().count() == 3
     output.write(spark.range(2))
     assert output.read().count() == 2

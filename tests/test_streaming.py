@@ -67,7 +67,8 @@ def test_every_delivery_is_answered_once(spark, data_dir, model, output, deliver
 def test_latest_scores(spark, data_dir, model, output, deliver):
     job = LatestScores(output)
     deliver(schemas.SCORING_REQUESTS, lambda requests: job.start(requests, model))
-    answers = answer_requests(Inputs(spark, data_dir)[schemas.SCORING_REQUESTS], model, "sent_at").where("status = 'ok'")
+    deliveries = Inputs(spark, data_dir)[schemas.SCORING_REQUESTS]
+    answers = answer_requests(deliveries, model, "sent_at").where("status = 'ok'")
     in_order = sorted(records(answers.select("sent_at", "request_id", "customer_id", "score")))
     latest = {customer: (customer, request, sent_at, score) for sent_at, request, customer, score in in_order}
     assert_same_rows(job.read(), latest.values())
@@ -106,7 +107,9 @@ def test_the_latest_form_of_each_applicant_wins(spark, data_dir, output, deliver
     deliver(schemas.APPLICATION_UPLOADS, lambda uploads: job.start(uploads, known))
 
     current, rejected = {form[0]: (*form, None, None) for form in records(nan_to_null(known))}, []
-    lines = sorted(brute_force.upload_lines(data_dir), key=lambda line: (line[0]["sent_at"], line[0]["file_id"], line[1]))
+    lines = sorted(
+        brute_force.upload_lines(data_dir), key=lambda line: (line[0]["sent_at"], line[0]["file_id"], line[1])
+    )
     for upload, line_no, text, outcome, form in lines:
         if form:
             current[form[0]] = (*form, upload["file_id"], line_no)
