@@ -35,7 +35,10 @@ TREES = "trees"
 
 @dataclass(frozen=True)
 class Protocol:
-    """How a model is trained and validated."""
+    """How a model is trained and validated.
+
+    ``fold_seed`` decides who lands in which fold, and ``draw_seed`` who is redrawn or thinned out.
+    """
 
     boosting: BoostingSettings = field(default_factory=BoostingSettings)
     balance: Balance = field(default_factory=Balance)

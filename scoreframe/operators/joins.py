@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from scoreframe.operators.shaping import small_table
 from scoreframe.runtime import shuffle_width
 
+# A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
+
+# The most keys that are ever broadcast: with their number of salts, and as a filter.
 MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_KEYS = 200_000
 
@@ -47,17 +51,18 @@ def matching(rows: DataFrame, others: DataFrame, key: str, hot_key_rows: int = H
     return lookup(rows, keys, key, hot_key_rows).where(F.col("#found")).drop("#found")
 
 
-def narrow_to_keys(table: DataFrame, wanted: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Spare a later join or aggregate the rows of ``table`` whose key is not in ``wanted``.
+def key_filter(wanted: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS) -> Callable[[DataFrame], DataFrame]:
+    """Return a filter that spares a later join or aggregate the rows whose key is not in ``wanted``.
 
-    Up to ``limit`` keys are broadcast, so that ``table`` is filtered where it is read. With
-    more, it is returned whole and the later step does the same work by shuffling.
+    Up to ``limit`` keys are broadcast, so that a table is filtered where it is read. With more,
+    the filter leaves the table whole and the later step does the same work by shuffling.
     """
     keys = wanted.select(key).distinct()
     few = keys.limit(limit + 1).toArrow()
     if len(few) > limit:
-        return table
-    return table.join(F.broadcast(table.sparkSession.createDataFrame(few, keys.schema)), key, "left_semi")
+        return lambda table: table
+    known = F.broadcast(wanted.sparkSession.createDataFrame(few, keys.schema))
+    return lambda table: table.join(known, key, "left_semi")
 
 
 def _hot_keys(rows: DataFrame, key: str, hot_key_rows: int) -> DataFrame | None:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from scoreframe.functions.columns import constant_array, number, range_number
 from scoreframe.operators.running import quantile_edges, running_totals
 
+# A sketch stands in for a class with this many quantiles, each off by at most one rank in
+# SKETCH_ACCURACY. Up to SKETCH_SHARDS of them are made side by side.
 SKETCH_POINTS = 1_000
 SKETCH_ACCURACY = 10_000
 SKETCH_SHARDS = 128

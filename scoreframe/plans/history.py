@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreframe.operators.indicators import vocabulary
-from scoreframe.operators.joins import lookup, narrow_to_keys
+from scoreframe.operators.joins import key_filter, lookup
 from scoreframe.operators.profiling import table_shapes
 from scoreframe.operators.rollups import (
     Measure,
@@ -137,7 +137,7 @@ def summarize_installments(payments: DataFrame) -> Summary:
 def preview_bureau(credits: DataFrame, balances: DataFrame, applicants: int) -> Summary:
     """Return :func:`summarize_bureau` for the smallest ids, without summarising anybody else."""
     theirs = credits.where(_is_among_first(credits, applicants))
-    their_balances = narrow_to_keys(balances, theirs, CREDIT)
+    their_balances = balances.transform(key_filter(theirs, CREDIT))
     return _summarize_credits(theirs, their_balances, *_bureau_categories(credits, balances))
 
 
@@ -214,6 +214,11 @@ class History:
         )
         return History({block: replace(summary, rows=stored[block]) for block, summary in self.blocks.items()})
 
+    def narrowed_to(self, forms: DataFrame) -> History:
+        """Keep a small batch of forms from shuffling the stored history of everybody else."""
+        narrow = key_filter(forms, APPLICANT)
+        return History({block: replace(summary, rows=narrow(summary.rows)) for block, summary in self.blocks.items()})
+
     def catalogue(self) -> DataFrame:
         """Return ``block, feature, applicants, filled, min_value, mean_value, max_value``."""
         profiles = stack(summary.profile().withColumn("block", F.lit(block)) for block, summary in self.blocks.items())

@@ -22,6 +22,7 @@ from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import APPLICANT, APPLICATION_TRAIN, TARGET
 
+# The share of the labelled applicants that is set aside for testing, and the seed that picks them.
 HOLDOUT_SHARE = Fraction(33, 100)
 HOLDOUT_SEED = 2
 

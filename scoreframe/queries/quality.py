@@ -10,7 +10,7 @@ from scoreframe.operators.profiling import audit_keys, count_copies
 from scoreframe.operators.shaping import numeric_columns, stack
 from scoreframe.plans.preparation import save_drop_list
 from scoreframe.runtime import map_concurrently
-from scoreframe.sources.csv_files import write_csv
+from scoreframe.sources.csv_files import read_export, write_csv
 from scoreframe.sources.inputs import Inputs, stack_splits
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import (
@@ -68,14 +68,14 @@ def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_payment_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median of every payment figure in a single scan."""
+    """Estimate the median of every payment figure, without shuffling a row."""
     payments = Inputs(spark, data_dir)[INSTALLMENTS_PAYMENTS]
     return approximate_medians(payments, numeric_columns(payments, without=[APPLICANT, LOAN]))
 
 
 def bureau_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the outside credits, free-text notes included, as CSV and return what reads back."""
-    version = (Output(spark, output_dir) / "bureau_export").draft()
-    exported = write_csv(Inputs(spark, data_dir)[BUREAU], version.path_of("bureau.csv"))
+    credits, version = Inputs(spark, data_dir)[BUREAU], (Output(spark, output_dir) / "bureau_export").draft()
+    write_csv(credits, version.path_of("bureau.csv"))
     version.commit()
-    return exported
+    return read_export(spark, version.path_of("bureau.csv"), credits.schema)

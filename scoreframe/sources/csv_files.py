@@ -69,14 +69,13 @@ def infer_types(fields: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {column: type_of_width[width] for column, width in zip(columns, widths)}
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write UTF-8 CSV files with headers to a new folder and return them as read back.
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write UTF-8 CSV files with headers to a new folder.
 
     Null, NaN and empty text are all written as an empty field. Every other value, however
-    awkward its quotes, spaces or line breaks, reads back unchanged.
+    awkward its quotes, spaces or line breaks, comes back from :func:`read_export` unchanged.
     """
     _as_exported(rows).write.options(**_EXPORT_WRITE).csv(path)
-    return read_export(rows.sparkSession, path, rows.schema)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

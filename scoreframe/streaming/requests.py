@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreframe.operators.joins import lookup, narrow_to_keys
+from scoreframe.operators.joins import key_filter, lookup
 from scoreframe.operators.rollups import Summary
 from scoreframe.plans.model import RiskModel
 from scoreframe.plans.serving import ANSWER_SCHEMA, answer_requests
@@ -106,7 +106,7 @@ class EnrichedRequests:
         def enrich(batch: DataFrame, batch_no: int) -> None:
             batch.persist()
             try:
-                wanted = narrow_to_keys(by_customer, batch, "customer_id")
+                wanted = by_customer.transform(key_filter(batch, "customer_id"))
                 enriched = lookup(batch, wanted, "customer_id").select(*batch.columns, *features.columns.values())
                 append_batch(self._enriched, enriched, batch_no)
             finally:

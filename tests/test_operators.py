@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoreframe.operators.codes import encode, fit_codes
 from scoreframe.operators.indicators import Indicator, one_hot, vocabulary
-from scoreframe.operators.joins import lookup, matching, narrow_to_keys
+from scoreframe.operators.joins import key_filter, lookup, matching
 from scoreframe.operators.medians import approximate_medians, exact_median, exact_medians, replace_placeholders
 from scoreframe.operators.profiling import audit_keys, fingerprint, missing_shares
 from scoreframe.operators.running import number_rows, running_totals
@@ -70,8 +70,8 @@ def test_matching_is_a_semi_join(spark, skewed):
 
 def test_narrowing_filters_by_few_keys_and_leaves_many_to_the_join(spark):
     table, wanted = spark.range(100), spark.range(5)
-    assert narrow_to_keys(table, wanted, "id", limit=5).count() == 5
-    assert narrow_to_keys(table, wanted, "id", limit=4).count() == 100
+    assert table.transform(key_filter(wanted, "id", limit=5)).count() == 5
+    assert table.transform(key_filter(wanted, "id", limit=4)).count() == 100
 
 
 def test_running_totals_equal_one_window_per_group(spark):

@@ -10,6 +10,7 @@ from scoreframe.operators.shaping import small_table
 from scoreframe.plans.training import contract_of
 from scoreframe.queries import requests, result_sql
 from scoreframe.sources.inputs import Inputs
+from scoreframe.sources.requests import parse_requests
 from tests import brute_force
 from tests.support import assert_same_rows, records, run_sql
 
@@ -18,6 +19,23 @@ def clean_names(spark, data_dir):
     return contract_of(Inputs(spark, data_dir)).clean_names
 
 
+def test_verdicts_worked_out_by_hand(spark):
+    # Made-up payloads, most of them broken on purpose.
+    verdicts = [
+        ('{"sk_id_curr": 7.0, "a": NaN}', "ok", 7, 2),
+        ('{"sk_id_curr": 1, "sk_id_ curr": "7", "a": {"b": 1}}', "ok", 7, 2),
+        ('{"sk_id_curr": 9007199254740993.0}', "ok", 2**53 + 1, 1),
+        ('{"sk_id_curr": 9223372036854775808}', "no_id", None, 1),
+        ('{"SK_ID_CURR": 7, "a": {"sk_id_curr": 7}}', "no_id", None, 2),
+        ('{"sk_id_curr": true}', "no_id", None, 1),
+        ('{"sk_id_curr": 7} {}', "malformed", None, None),
+        ('{"sk_id_curr": 7, "a": Infinity}', "malformed", None, None),
+        ('[{"sk_id_curr": 7}]', "malformed", None, None),
+        (None, "malformed", None, None),
+    ]
+    assert records(parse_requests(small_table(spark, [row[:1] for row in verdicts], "payload string"))) == verdicts
+
+
 def test_validation_and_quarantine(spark, data_dir, output):
     deliveries = brute_force.requests(data_dir)
     copies = Counter(row["request_id"] for row in deliveries)

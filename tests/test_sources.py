@@ -84,7 +84,9 @@ awkward_texts = st.text('a ,"\\\r\n\t#\x00﻿é', min_size=1, max_size=5)
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 def test_any_text_and_number_survive_a_csv_round_trip(spark, tmp_path_factory, rows):
     table = small_table(spark, rows, "first string, figure double, last string")
-    assert sorted(records(write_csv(table, str(tmp_path_factory.mktemp("trip") / "out")))) == sorted(rows)
+    path = str(tmp_path_factory.mktemp("trip") / "out")
+    write_csv(table, path)
+    assert sorted(records(read_export(spark, path, table.schema))) == sorted(rows)
 
 
 def test_an_export_with_other_headers_is_refused(spark, tmp_path):
