@@ -1,7 +1,8 @@
 """Jobs that keep stored results current: streams over an inbox of Parquet files, and monthly merges.
 
 A stream works off the files that are there and stops, or with ``every`` (such as '1 minute') keeps
-looking for more. Run on the same ``output_dir``, each job goes on from where it was.
+looking for more. Run on the same ``output_dir``, each job goes on from where it was. A stream with
+state keeps the ``state_partitions`` of its first start, by default the session's shuffle partitions.
 """
 
 from __future__ import annotations
@@ -38,10 +39,12 @@ def track_latest_scores(
     return job.read()
 
 
-def track_request_traffic(spark: SparkSession, inbox: str, output_dir: str, every: str | None = None) -> DataFrame:
+def track_request_traffic(
+    spark: SparkSession, inbox: str, output_dir: str, every: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Keep hourly counts of the arriving requests and their failures."""
     job = HourlyTraffic(Output(spark, output_dir))
-    job.start(arriving(spark, inbox, schemas.SCORING_REQUESTS), every).awaitTermination()
+    job.start(arriving(spark, inbox, schemas.SCORING_REQUESTS), every, state_partitions).awaitTermination()
     return job.read()
 
 
@@ -55,10 +58,12 @@ def enrich_arriving_requests(
     return job.read()
 
 
-def track_payment_features(spark: SparkSession, inbox: str, output_dir: str, every: str | None = None) -> DataFrame:
+def track_payment_features(
+    spark: SparkSession, inbox: str, output_dir: str, every: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Keep every applicant's payment features current as payments arrive."""
     job = PaymentFeatures(Output(spark, output_dir))
-    job.start(arriving(spark, inbox, schemas.INSTALLMENTS_PAYMENTS), every).awaitTermination()
+    job.start(arriving(spark, inbox, schemas.INSTALLMENTS_PAYMENTS), every, state_partitions).awaitTermination()
     return job.read()
 
 

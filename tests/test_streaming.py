@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -84,6 +85,21 @@ def test_hourly_traffic_in_a_time_zone_with_summer_time(spark, data_dir, output,
     assert_same_rows(job.read(), [(hour, sum(statuses), *statuses) for hour, statuses in per_hour.items()])
 
 
+def test_a_flood_of_one_request_is_thinned_out_before_it_reaches_the_state(spark, output, tmp_path):
+    flood = [{"request_id": 1, "sent_at": datetime(2025, 3, 3, 9, 30), "payload": "{}"}] * 30_000
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    write_table(inbox, schemas.SCORING_REQUESTS, flood)
+    job = HourlyTraffic(output)
+    stream = job.start(arriving(spark, str(inbox), schemas.SCORING_REQUESTS), state_partitions=2)
+    stream.awaitTermination()
+
+    assert records(job.read()) == [(datetime(2025, 3, 3, 9), 1, 0, 0, 1)]
+    (seen_ids,) = (state for state in stream.lastProgress.stateOperators if state.operatorName == "dedupe")
+    assert seen_ids.customMetrics["numDroppedDuplicateRows"] < 10
+    assert (seen_ids.numShufflePartitions, spark.conf.get("spark.sql.shuffle.partitions")) == (2, "8")
+
+
 def test_requests_get_the_stored_payment_features(spark, data_dir, output, deliver):
     job, payments = EnrichedRequests(output), Inputs(spark, data_dir)[schemas.INSTALLMENTS_PAYMENTS]
     deliver(schemas.SCORING_REQUESTS, lambda requests: job.start(requests, summarize_installments(payments)))
