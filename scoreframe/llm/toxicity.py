@@ -53,7 +53,7 @@ class ToxicitySettings:
     max_cues: int = 20_000
     min_documents: int = 2
     min_lift: float = 3.0
-    penalty: float = 0.1
+    penalty: float = 0.2
     steps: int = 600
 
 
