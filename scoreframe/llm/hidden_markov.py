@@ -233,7 +233,7 @@ def _choose_alphabet(words: DataFrame, tokens: int, settings: MarkovSettings) ->
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"symbol": _symbols_of(batch["word"], frequent), "count": batch["count"]})
+            yield pa.record_batch({"symbol": symbols_of(batch["word"], frequent), "count": batch["count"]})
 
     sums = words.mapInArrow(weigh, "symbol long, count long").groupBy("symbol").agg(F.expr("sum(count + 1)")).toArrow()
     weights = np.zeros(1 + _CLASSES + len(frequent))
@@ -243,7 +243,8 @@ def _choose_alphabet(words: DataFrame, tokens: int, settings: MarkovSettings) ->
     return Alphabet(frequent, weights)
 
 
-def _symbols_of(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+def symbols_of(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    """Return the symbol of each word: its own if it is frequent, or else the class of its ending."""
     data, offsets = flat_bytes(words)
     data, lengths = np.append(data, np.uint8(0)), np.diff(offsets)
     ending = np.zeros(len(words), np.int64)
@@ -274,7 +275,7 @@ def _encode(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", _SLICE_BYTES):
             distinct, which, offsets = _distinct_words(pc.ascii_lower(batch["text"]))
-            symbols = _symbols_of(distinct, alphabet.frequent).astype("<u2")[which]
+            symbols = symbols_of(distinct, alphabet.frequent).astype("<u2")[which]
             ended = binary_array(np.insert(symbols, offsets[1:], _END), offsets + np.arange(len(offsets)))
             places = np.flatnonzero(symbols <= _CLASSES)
             rare = pc.binary_join(list_array(distinct.take(which[places]), np.searchsorted(places, offsets)), b" ")

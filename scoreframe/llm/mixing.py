@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.llm.arrays import ranges, scramble
@@ -124,11 +124,12 @@ class Mix:
         """Measure and pack the documents and draw all slots. No text is shuffled for this."""
         spark = documents.sparkSession
         place = F.xxhash64(F.lit(settings.seed), column(key), column(source), whole_text(text))
+        others = ((F.lit("") if name == text else column(name)).alias(name) for name in documents.columns)
         corpus = documents.select(
             F.struct(place.alias("place"), column(key).alias("id")).alias("document"),
             column(source).cast("string").alias("source"),
             whole_text(text).alias("text"),
-            F.struct(*map(column, documents.columns)).alias("original"),
+            F.struct(*others).alias("others"),
         )
         size = F.regexp_count("text", F.lit(WORD)).cast("long")
         measured = stored(corpus.select("document", "source", size.alias("size")).distinct())
@@ -174,7 +175,7 @@ class Mix:
     def blocks(self) -> DataFrame:
         """Return the mix to train on: ``shard, slot, source``, the block's ``words`` and the ``ids`` they are from."""
         uses = self.pieces().groupBy("document").agg(F.collect_list(F.struct("*")).alias("uses"))
-        cut = uses.join(self.corpus, "document").select(words_of(F.col("text")).alias("words"), "uses")
+        cut = uses.join(self._distinct_corpus(), "document").select(words_of(F.col("text")).alias("words"), "uses")
         cut = cut.select("words", F.inline("uses")).withColumn("words", F.expr("slice(words, first_word + 1, n_words)"))
         parts = F.array_sort(F.collect_list(F.struct("document", "words"))).alias("parts")
         blocks = cut.groupBy("shard", "slot", "source_number").agg(parts).join(self.sources, "source_number")
@@ -187,11 +188,14 @@ class Mix:
         """
         spans = F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
         epochs = self.pieces().repartition("document").groupBy("document", "epoch").agg(spans)
-        used = epochs.join(self.corpus, "document").withColumn("words", words_of(F.col("text")))
+        used = epochs.join(self._distinct_corpus(), "document").withColumn("words", words_of(F.col("text")))
         used = used.withColumn("taken", F.expr("flatten(transform(spans, s -> slice(words, s.first_word + 1, s.n_words)))"))
         text = F.expr("IF(size(taken) = size(words), text, array_join(taken, ' '))")
-        names = self.corpus.schema["original"].dataType.names
-        return used.select(*((text if name == self.text else F.col("original")[name]).alias(name) for name in names))
+        names = self.corpus.schema["others"].dataType.names
+        return used.select(*((text if name == self.text else F.col("others")[name]).alias(name) for name in names))
+
+    def _distinct_corpus(self) -> DataFrame:
+        return self.corpus.repartition("document").dropDuplicates(["document"])
 
 
 class _Schedule:
