@@ -12,6 +12,7 @@ from scoreframe.functions.sql_text import quoted
 from scoreframe.operators.joins import lookup
 from scoreframe.operators.running import number_rows
 from scoreframe.operators.shaping import melt_texts
+from scoreframe.runtime import checkpointed
 
 UNSEEN = -1
 MAX_INLINE_CODES = 256
@@ -25,7 +26,7 @@ def fit_codes(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """
     values = melt_texts(rows, [order], columns, "column_name").groupBy("column_name", "value")
     levels = values.agg(F.min(order).alias("first_id"), F.count("*").alias("row_count"))
-    return number_rows(levels, ["column_name"], ["first_id", "value"], "code")
+    return checkpointed(number_rows(levels, ["column_name"], ["first_id", "value"], "code"))
 
 
 def compare_codes(codes: DataFrame, saved: DataFrame) -> DataFrame:

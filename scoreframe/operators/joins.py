@@ -11,26 +11,33 @@ from pyspark.sql import functions as F
 from scoreframe.operators.shaping import small_table
 from scoreframe.runtime import shuffle_width
 
-# A key with more rows than this is spread over several tasks.
+# A key with fewer rows than this is never worth spreading over several tasks.
 HOT_KEY_ROWS = 100_000
 
-# The most keys that are ever broadcast: with their number of salts, and as a filter.
-MAX_SALTED_KEYS = 10_000
+# The most keys that are ever broadcast as a filter.
 MAX_BROADCAST_KEYS = 200_000
 
+_SALTS_PER_TASK = 4
+_SAMPLED_ROWS_PER_HOT_KEY = 200
+
 _SALT = "#salt"
 _SALTS = "#salts"
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS, sizes: DataFrame | None = None
+) -> DataFrame:
     """Add to each row the columns that ``table`` has for its key, or nulls if it has none.
 
     Adaptive execution can't split a skewed join whose other side is a fresh aggregate, so this
-    one salts for itself. A key with more than ``hot_key_rows`` rows is spread over several
-    tasks, each with its own copy of the key's row in ``table``. Null keys match nothing and
-    are spread too.
+    one salts for itself. A key is hot if it has over ``hot_key_rows`` rows and over a quarter of
+    what an even split gives a task. It is spread over several tasks, each with its own copy of
+    the key's row in ``table``. Null keys match nothing and are spread too.
+
+    A caller that knows each key's ``size`` passes them as ``sizes``. Otherwise they are estimated
+    from a thin sample of the key column, which affects the plan and never the rows.
     """
-    hot = _hot_keys(rows, key, hot_key_rows)
+    hot = _hot_keys(_estimated_sizes(rows, key, hot_key_rows) if sizes is None else sizes, key, hot_key_rows)
     if hot is None:
         return rows.join(table, key, "left")
 
@@ -65,16 +72,20 @@ def key_filter(wanted: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS) ->
     return lambda table: table.join(known, key, "left_semi")
 
 
-def _hot_keys(rows: DataFrame, key: str, hot_key_rows: int) -> DataFrame | None:
-    """Return the heaviest keys with the number of tasks each needs, or None if no key is hot.
+def _estimated_sizes(rows: DataFrame, key: str, hot_key_rows: int) -> DataFrame:
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
+    return rows.select(key).sample(share, seed=0).groupBy(key).agg((F.count("*") / share).alias("size"))
+
+
+def _hot_keys(sizes: DataFrame, key: str, hot_key_rows: int) -> DataFrame | None:
+    """Return all hot keys with the number of tasks each needs, or None if there is none.
 
-    A key that misses the list holds under a ten-thousandth of the rows and is joined unsalted.
+    Each holds more than one part in ``most`` of all rows, so there are fewer than ``most`` of them.
     """
-    spark = rows.sparkSession
-    sizes = rows.groupBy(key).agg(F.count("*").alias("#size")).where(F.col("#size") > hot_key_rows)
-    heaviest = sizes.orderBy(F.desc("#size")).take(MAX_SALTED_KEYS)
+    most = _SALTS_PER_TASK * shuffle_width(sizes.sparkSession)
+    heaviest = sizes.where(F.col("size") > hot_key_rows).select(key, "size").orderBy(F.desc("size")).take(most)
     if not heaviest:
         return None
-    most = 4 * shuffle_width(spark)
-    salts = [(value, min(math.ceil(size / hot_key_rows), most)) for value, size in heaviest]
-    return small_table(spark, salts, f"`#hot` {rows.schema[key].dataType.simpleString()}, `{_SALTS}` int")
+    per_salt = max(hot_key_rows, sizes.agg(F.sum("size")).first()[0] / most)
+    salts = [(value, math.ceil(size / per_salt)) for value, size in heaviest]
+    return small_table(sizes.sparkSession, salts, f"`#hot` {sizes.schema[key].dataType.simpleString()}, `{_SALTS}` int")

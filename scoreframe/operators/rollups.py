@@ -21,7 +21,10 @@ from scoreframe.functions.columns import number_array
 from scoreframe.functions.names import clean_name, distinct_names
 from scoreframe.functions.sql_text import as_number, quoted, text_literal
 from scoreframe.operators.profiling import profile_array
-from scoreframe.operators.shaping import melt_array, small_table
+from scoreframe.operators.shaping import melt_array, melt_texts, small_table
+
+# Up to so many categories are each counted by an aggregate of their own, in the rollup's one shuffle.
+MAX_INLINE_SHARES = 128
 
 
 class Total(NamedTuple):
@@ -29,6 +32,8 @@ class Total(NamedTuple):
 
     name: str
     aggregate: str
+    category: tuple[str, str] | None = None
+    """The column and value, if the aggregate counts the rows that hold it."""
 
 
 class Measure(NamedTuple):
@@ -54,7 +59,7 @@ def share_of(column: str, value: str, feature: str) -> Measure:
     """The share of rows that hold exactly ``value``, among all rows, null ones included."""
     digest = hashlib.sha256(value.encode()).hexdigest()[:16]
     matches = f"count(IF({quoted(column)} = {text_literal(value)}, 1, NULL))"
-    return Measure(feature, Total(f"rows_{column}_{digest}", matches), Total("rows", "count(*)"))
+    return Measure(feature, Total(f"rows_{column}_{digest}", matches, (column, value)), Total("rows", "count(*)"))
 
 
 def column_measures(schema: StructType, key: str, counted: str, prefix: str = "") -> list[Measure]:
@@ -117,17 +122,23 @@ class Rollup:
             by_feature.setdefault(measure.feature, measure)
         self.key = key
         self.features = list(by_feature)
-        self._measures = list(by_feature.values())
-        self._totals = dict(total for one in self._measures for total in (one.total, one.weight) if total)
+        self.measures = list(by_feature.values())
+        self._totals = {total.name: total for one in self.measures for total in (one.total, one.weight) if total}
 
     def summarize(self, rows: DataFrame) -> Summary:
-        """Compute the features of ``rows`` with one shuffle."""
+        """Compute the features of ``rows``."""
         return self.finish(self.totals(rows))
 
     def totals(self, rows: DataFrame) -> DataFrame:
         """Reduce a table or a stream to its totals per key. Rows without a key belong to nobody."""
-        aggregates = (F.expr(f"{aggregate} AS {quoted(name)}") for name, aggregate in self._totals.items())
-        return rows.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(*aggregates)
+        keyed = rows.where(F.col(self.key).isNotNull())
+        shares = [total for total in self._totals.values() if total.category]
+        if len(shares) <= MAX_INLINE_SHARES or rows.isStreaming:
+            return self._aggregated(keyed, self._totals.values())
+        others = self._aggregated(keyed, [total for total in self._totals.values() if not total.category])
+        spread = (f"coalesce(`#counts`[{place}], 0) AS {quoted(total.name)}" for place, total in enumerate(shares))
+        counted = others.join(self._category_counts(keyed, shares), self.key, "left")
+        return counted.selectExpr(*map(quoted, others.columns), *spread)
 
     def add_totals(self, earlier: DataFrame, later: DataFrame, *also: Column) -> DataFrame:
         """Add up two tables of totals, computing the aggregates ``also`` on the way.
@@ -140,9 +151,20 @@ class Rollup:
     def finish(self, totals: DataFrame, *keep: str) -> Summary:
         """Turn totals into features, carrying the columns ``keep`` along."""
         columns = map(quoted, _column_names(self.key, self.features))
-        values = (f"{_value_of(measure)} AS {column}" for measure, column in zip(self._measures, columns))
+        values = (f"{_value_of(measure)} AS {column}" for measure, column in zip(self.measures, columns))
         return Summary(totals.selectExpr(quoted(self.key), *values, *map(quoted, keep)), self.key, self.features)
 
+    def _aggregated(self, rows: DataFrame, totals: Iterable[Total]) -> DataFrame:
+        return rows.groupBy(self.key).agg(*(F.expr(f"{one.aggregate} AS {quoted(one.name)}") for one in totals))
+
+    def _category_counts(self, rows: DataFrame, shares: Sequence[Total]) -> DataFrame:
+        """Count only the categories a key has, into a map by their place, so a row's cost doesn't grow with them."""
+        places = [(*total.category, place) for place, total in enumerate(shares)]
+        known = small_table(rows.sparkSession, places, "column_name string, value string, place int")
+        values = melt_texts(rows, [self.key], sorted({column for column, *_ in places}), "column_name")
+        counts = values.join(F.broadcast(known), ["column_name", "value"]).groupBy(self.key, "place").count()
+        return counts.groupBy(self.key).agg(F.expr("map_from_entries(collect_list(struct(place, count))) AS `#counts`"))
+
 
 def _column_names(key: str, features: Sequence[str]) -> list[str]:
     return distinct_names([clean_name(feature) for feature in features], [key])

@@ -8,16 +8,13 @@ to work out what the range starts from.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreframe.runtime import checkpointed, shuffle_width
 
 RANGES_PER_TASK = 4
-MAX_LOCALLY_NUMBERED = 20_000
 
 _PIECE = "#piece"
 _RANGE = "#range"
@@ -77,25 +74,12 @@ def running_totals(
     return local.join(surroundings, _PIECE).select(*steps.columns, *map(F.expr, totals))
 
 
-def number_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, local_limit: int = MAX_LOCALLY_NUMBERED
-) -> DataFrame:
+def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 by the ``order`` columns, as the int column ``name``.
 
     The result has ``by``, then ``name``, then the other columns.
-
-    Meant for aggregated tables, such as lists of categories, which are usually tiny: up to
-    ``local_limit`` rows are numbered at once and the result lives in the plan. Larger tables
-    are numbered range by range.
     """
     others = rows.drop(*by).columns
-    few = rows.select(*by, *others).limit(local_limit + 1).toArrow()
-    if len(few) <= local_limit:
-        ordered = few.sort_by([(column, "ascending") for column in (*by, *order)], null_placement="at_start")
-        groups = groupby(ordered.select(by).to_pylist())
-        numbers = [number for _, members in groups for number, _ in enumerate(members)]
-        return rows.sparkSession.createDataFrame(ordered.add_column(len(by), name, pa.array(numbers, pa.int32())))
-
     # Range bounds come from a sample, so they are fixed by a checkpoint before being read twice.
     ranged = checkpointed(rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
     totals = running_totals(ranged.withColumn(name, F.lit(1)), by, F.struct(*order), F.col(_RANGE), [name])

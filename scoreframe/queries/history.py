@@ -17,7 +17,7 @@ from scoreframe.operators.joins import lookup
 from scoreframe.operators.running import number_rows
 from scoreframe.operators.shaping import nan_to_null, small_table, stack
 from scoreframe.plans import history
-from scoreframe.runtime import run_concurrently
+from scoreframe.runtime import checkpointed, run_concurrently
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import (
@@ -89,8 +89,9 @@ def applicant_history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_with_applicant_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write on every payment how many payments with a loan id its applicant has."""
     payments = nan_to_null(Inputs(spark, data_dir)[INSTALLMENTS_PAYMENTS])
-    counts = payments.groupBy(APPLICANT).agg(F.count(LOAN).alias("applicant_rows"))
-    return lookup(payments, counts, APPLICANT).select(*payments.columns, "applicant_rows")
+    counted = payments.groupBy(APPLICANT).agg(F.count(LOAN).alias("applicant_rows"), F.count("*").alias("size"))
+    counts = checkpointed(counted)
+    return lookup(payments, counts.drop("size"), APPLICANT, sizes=counts).select(*payments.columns, "applicant_rows")
 
 
 def summary_preview(spark: SparkSession, data_dir: str, applicants: int = 5) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -14,7 +15,7 @@ from scoreframe.operators.medians import approximate_medians, exact_median, exac
 from scoreframe.operators.profiling import audit_keys, fingerprint, missing_shares
 from scoreframe.operators.running import number_rows, running_totals
 from scoreframe.operators.shaping import drop_columns, small_table
-from scoreframe.plans.history import summarize_bureau
+from scoreframe.plans.history import summarize_bureau, summarize_previous
 from scoreframe.runtime import session_settings
 from tests.support import assert_same_rows, records
 
@@ -63,6 +64,21 @@ def test_lookup_spreads_hot_and_null_keys_and_loses_nothing(spark, skewed):
         assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 500
 
 
+def test_lookup_takes_the_sizes_of_keys_from_its_caller(spark, skewed):
+    table, sizes = spark.range(1500).selectExpr("id AS key", "-id AS figure"), skewed.groupBy("key").count()
+    joined = lookup(skewed, table, "key", hot_key_rows=50, sizes=sizes.withColumnRenamed("count", "size"))
+    assert_same_rows(joined, skewed.join(table, "key", "left"))
+
+
+def test_shares_of_hundreds_of_categories(spark):
+    rows = [(number, number % 7 or None, f"p{number % 300}" if number % 11 else None) for number in range(1000)]
+    table = small_table(spark, [*rows, (0, 9, None)], "sk_id_prev bigint, sk_id_curr bigint, purpose string")
+    sizes, held = Counter(key for _, key, _ in rows), Counter(row[1:] for row in rows)
+    purposes = {purpose for *_, purpose in rows} - {None}
+    expected = [(key, f"purpose_{one}", held[key, one] / (sizes[key] or 1)) for key in (*range(1, 7), 9) for one in purposes]
+    assert_same_rows(summarize_previous(table).melted().where("feature != 'sk_id_prev'"), expected)
+
+
 def test_matching_is_a_semi_join(spark, skewed):
     others = skewed.where("key IS NULL OR key < 100")
     assert_same_rows(matching(skewed, others, "key", hot_key_rows=50), skewed.join(others, "key", "left_semi"))
@@ -86,12 +102,11 @@ def test_running_totals_equal_one_window_per_group(spark):
     )
 
 
-@pytest.mark.parametrize("local_limit", [0, 1000])
-def test_rows_are_numbered_in_code_point_order_however_many(spark, local_limit):
+def test_rows_are_numbered_in_code_point_order(spark):
     words = ["", "B", "a", "é", "￮", "😀", *(f"😀{number:03d}" for number in range(60))]
     expected = [(side, number, word) for side in "xy" for number, word in enumerate([None, *words])]
     rows = small_table(spark, [(side, word) for side, _, word in reversed(expected)], "side string, word string")
-    assert_same_rows(number_rows(rows, ["side"], ["word"], "number", local_limit), expected)
+    assert_same_rows(number_rows(rows, ["side"], ["word"], "number"), expected)
 
 
 @pytest.mark.parametrize(
