@@ -8,6 +8,7 @@ several times as much as the standard library's parser does.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from functools import cache
 from typing import Any, NamedTuple
@@ -28,6 +29,8 @@ cloudpickle.register_pickle_by_value(scoreframe.functions)
 Members = dict[str, Any]
 """An object's values by cleaned key. A number is the ``bytes`` that spell it, so it loses no digit."""
 
+_STRING_BRACKET_OR_REST = re.compile(r'"(?:[^"\\]|\\.)*"?|[][{}]|[^][{}"]+', re.DOTALL)
+
 
 class Extract(NamedTuple):
     """What to take from the members of every payload, and its type."""
@@ -104,14 +107,32 @@ def members_reader() -> Callable[[str | None], Members | None]:
 
     def read(payload: str | None) -> Members | None:
         try:
-            members = decoder.decode(payload or "")
-        except (ValueError, RecursionError):
+            members = _decode_at_any_depth(decoder, payload or "")
+        except ValueError:
             return None
         return members if isinstance(members, dict) else None
 
     return read
 
 
+def _decode_at_any_depth(decoder: json.JSONDecoder, text: str) -> Any:
+    """Decode JSON. If it is nested too deeply for that, check and empty its inner values from the inside out."""
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        levels: list[list[str]] = [[]]
+        for token in _STRING_BRACKET_OR_REST.findall(text):
+            if token in ("[", "{"):
+                levels.append([])
+            levels[-1].append(token)
+            if token in ("]", "}") and len(levels) > 2:
+                decoder.decode("".join(levels.pop()))
+                levels[-1].append("[]")
+        if len(levels) != 2:
+            raise ValueError("The brackets of this JSON don't close exactly one value.") from None
+        return decoder.decode("".join(levels[0] + levels[1]))
+
+
 def _nan_as_null(word: str) -> None:
     if word != "NaN":
         raise ValueError(f"{word} is not JSON.")

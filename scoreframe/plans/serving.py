@@ -89,11 +89,10 @@ def validate_requests(deliveries: DataFrame, output: Output) -> DataFrame:
     """Store the verdict on each distinct request in a folder per status, and return it.
 
     The folders of requests that are not 'ok' are the quarantine: their rows keep the payload.
+    Copies are merged after parsing, so no accepted payload is shuffled.
     """
-    verdicts = parse_requests(distinct_requests(deliveries)).select(
-        "request_id", "deliveries", "customer_id", "key_count", rejected_payload(), "status"
-    )
-    return output.write(verdicts, partition_by=["status"])
+    verdicts = parse_requests(deliveries).groupBy("request_id", "customer_id", "key_count", rejected_payload(), "status")
+    return output.write(verdicts.agg(F.count("*").alias("deliveries")), partition_by=["status"])
 
 
 def key_coverage(deliveries: DataFrame, contract: FeatureContract) -> DataFrame:

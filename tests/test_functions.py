@@ -15,7 +15,7 @@ from scoreframe.functions.columns import percent_text, range_number
 from scoreframe.functions.csv_lines import split_fields
 from scoreframe.functions.names import clean_name, distinct_names, find_clashes, joined_names
 from scoreframe.functions.numbers import decimal_value, whole_number, whole_value
-from scoreframe.functions.payloads import key_count, read_payloads, scalars_under
+from scoreframe.functions.payloads import key_count, members_reader, read_payloads, scalars_under
 from scoreframe.functions.stamps import auc_stamp, batch_export_name, labelled_export_name
 from scoreframe.operators.shaping import small_table
 from tests import brute_force
@@ -134,3 +134,13 @@ def test_any_damage_to_an_object_is_judged_as_by_a_strict_parser(spark):
     ]
     verdicts = evaluate(spark, damaged, "text", read_payloads(F.col("text"), "a", key_count()).isNull())
     assert verdicts == [(text, brute_force.read_payload(text)[0] == "malformed") for text in damaged]
+
+
+@pytest.mark.parametrize(
+    ("core", "tail", "valid"),
+    [('"]\\"}"', "", True), ("1,", "", False), ("{]", "", False), ('"open', "", False), ("1", "}", False), ("1", "{}", False)],
+)
+def test_payloads_are_judged_at_any_depth(core, tail, valid):
+    nested = '[{"k": ' * 20_000 + f"[{core}]" + "}]" * 20_000
+    members = members_reader()(f'{{"a b": 7, "deep": {nested}}}{tail}')
+    assert members == ({"ab": b"7", "deep": []} if valid else None)
