@@ -4,32 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scoreframe.operators.shaping import stack
 from scoreframe.runtime import run_concurrently
-from scoreframe.sources.outputs import Output, read_together
-from scoreframe.sources.uploads import OUTCOME, accepted_forms, parse_lines, rejected_lines
+from scoreframe.sources.outputs import Output
+from scoreframe.sources.uploads import accepted_forms, parse_lines, rejected_lines
 
 
 class UploadedForms:
-    """Every load is one version of ``output``, with the lines of its files in a folder per outcome."""
+    """Every load is one version of ``output``, with its files and the outcome of each of their lines."""
 
     def __init__(self, output: Output) -> None:
         self._output = output
 
     def load(self, uploads: DataFrame) -> UploadedForms:
         """Add the files whose ``file_id`` was not loaded before. A load counts whole or not at all."""
-        earlier = list(self._output.versions())
-        if earlier:
-            uploads = uploads.join(read_together(earlier, "files"), "file_id", "left_anti")
+        if self._output.latest():
+            uploads = uploads.join(self._output.read_additions("files"), "file_id", "left_anti")
             if uploads.isEmpty():
                 return self
         version = self._output.draft()
         run_concurrently(
             self._output.spark,
-            lambda: version.write(parse_lines(uploads), "lines", partition_by=[OUTCOME]),
+            lambda: version.write(parse_lines(uploads), "lines"),
             lambda: version.write(uploads.select("file_id"), "files"),
         )
-        version.commit()
+        self._output.commit_addition(version)
         return self
 
     def forms(self) -> DataFrame:
@@ -41,4 +39,4 @@ class UploadedForms:
         return rejected_lines(self._lines())
 
     def _lines(self) -> DataFrame:
-        return stack(version.read("lines") for version in self._output.committed())
+        return self._output.read_additions("lines")

@@ -9,7 +9,7 @@ An output is a folder of numbered versions::
 A version counts once its manifest is there, and readers take the newest one that counts. So a
 job that stops halfway leaves the earlier version readable, and tables written into one version
 always agree with each other. Tables that grow load by load, or batch by batch, use the same
-layout, but there every version adds rows and readers take them all.
+layout, but there every version adds rows, and the newest manifest says which versions count.
 """
 
 from __future__ import annotations
@@ -64,20 +64,22 @@ class Version:
 
     def read(self, table: str = ONLY_TABLE) -> DataFrame:
         """Read one table of this version."""
-        return read_together([self], table)
+        return self.read_like(table, [self.path_of(table)])
+
+    def read_like(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """Read, in one scan, folders of files that have the columns of one of this version's tables."""
+        return self.folder.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*paths)
+
+    @property
+    def number(self) -> int:
+        """Where this version stands among those of its output."""
+        return int(self.folder.path.rpartition("/v")[2])
 
     def path_of(self, name: str) -> str:
         """Return the path of a table or other artefact of this version."""
         return (self.folder / name).path
 
 
-def read_together(versions: Sequence[Version], table: str = ONLY_TABLE) -> DataFrame:
-    """Read the same table of several versions in one scan."""
-    schema = StructType.fromJson(versions[0].schemas[table])
-    reader = versions[0].folder.spark.read.schema(schema)
-    return reader.parquet(*(version.path_of(table) for version in versions))
-
-
 class Output:
     """A named place for results. ``output / "name"`` is another one below it."""
 
@@ -118,9 +120,26 @@ class Output:
         return version
 
     def committed(self) -> list[Version]:
-        """Return all committed versions, for outputs in which each adds rows. There must be one."""
+        """Return all committed versions, newest first. There must be one."""
         return list(self.versions()) or [self.current()]
 
+    def commit_addition(self, version: Version, **facts: Any) -> None:
+        """Commit a version that adds its rows to the earlier ones, noting them all as runs of numbers."""
+        earlier = self.latest()
+        runs = earlier.facts["additions"] if earlier else []
+        first = runs.pop()[0] if runs and runs[-1][1] == version.number else version.number
+        version.commit(additions=[*runs, [first, version.number + 1]], **facts)
+
+    def read_additions(self, table: str = ONLY_TABLE) -> DataFrame:
+        """Read a table of all versions that added rows, with one manifest and one scan however many they are."""
+        newest = self.current()
+        numbers = (number for run in newest.facts["additions"] for number in range(*run))
+        return newest.read_like(table, [self.path_in(number, table) for number in numbers])
+
+    def path_in(self, number: int, table: str = ONLY_TABLE) -> str:
+        """Return where a table of the version with this number lies."""
+        return (self._version_folder(number) / table).path
+
     def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **facts: Any) -> DataFrame:
         """Replace the output with one table and return that table as read back."""
         version = self.draft()

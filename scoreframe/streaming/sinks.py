@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreframe.sources.outputs import Output, Version, read_together
+from scoreframe.sources.outputs import ONLY_TABLE, Output, Version
 
-MAX_PENDING_CHANGES = 32
+MAX_PENDING = 32
+BUCKETS = 64
 
 _BATCH = "batch_no"
+_BUCKET = "key_bucket"
 
 
 class KeyedTable:
     """One row per key: of all rows upserted for it, the one that is highest in ``order``.
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. Readers
-    resolve the pending changes, and every ``max_pending`` upserts fold them into a new snapshot.
+    resolve the pending changes, and over ``max_pending`` of them are folded into the snapshot. That is
+    kept in ``buckets`` by a hash of the key, of which only those with changes are written anew. A table
+    keeps the number of buckets that it was started with. The newest manifest says where everything is.
     """
 
-    def __init__(self, output: Output, key: str, order: Sequence[str], max_pending: int = MAX_PENDING_CHANGES) -> None:
+    def __init__(
+        self, output: Output, key: str, order: Sequence[str], max_pending: int = MAX_PENDING, buckets: int = BUCKETS
+    ) -> None:
         self._output = output
         self._key = key
         self._order = order
         self._max_pending = max_pending
+        self._empty = {"changes": [], "snapshot": {}, "buckets": buckets}
 
     def exists(self) -> bool:
         """Tell whether anything has been upserted yet."""
@@ -33,24 +40,32 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace the rows of known ones, unless those are higher in order."""
-        parts = self._live_parts()
-        if len(parts) > self._max_pending:
-            self._output.write(self._winners(rows.unionByName(read_together(parts))), snapshot=True)
-        else:
-            self._output.write(self._winners(rows), snapshot=not parts)
+        latest, version = self._output.latest(), self._output.draft()
+        layout = latest.facts if latest else self._empty
+        version.write(self._winners(rows))
+        version.commit(**layout | {"changes": [*layout["changes"], version.number]})
+        if len(version.facts["changes"]) > self._max_pending:
+            self._fold(version)
 
     def read(self) -> DataFrame:
         """Return the current row of every key."""
-        parts = self._live_parts()
-        return self._winners(read_together(parts)) if len(parts) > 1 else self._output.read()
-
-    def _live_parts(self) -> list[Version]:
-        parts = []
-        for version in self._output.versions():
-            parts.append(version)
-            if version.facts["snapshot"]:
-                break
-        return parts
+        latest = self._output.current()
+        rows = self._changes_and(latest, latest.facts["snapshot"])
+        return self._winners(rows) if latest.facts["changes"] else rows
+
+    def _fold(self, latest: Version) -> None:
+        bucket = F.pmod(F.xxhash64(self._key), F.lit(latest.facts["buckets"])).cast("string")
+        touched = [name for (name,) in self._changes_and(latest, []).select(bucket).distinct().collect()]
+        version = self._output.draft()
+        folded = self._winners(self._changes_and(latest, touched)).withColumn(_BUCKET, bucket)
+        version.write(folded, partition_by=[_BUCKET])
+        snapshot = latest.facts["snapshot"] | dict.fromkeys(touched, version.number)
+        version.commit(**latest.facts | {"changes": [], "snapshot": snapshot})
+
+    def _changes_and(self, latest: Version, buckets: Iterable[str]) -> DataFrame:
+        snapshot, path_in = latest.facts["snapshot"], self._output.path_in
+        folded = [f"{path_in(snapshot[name])}/{_BUCKET}={name}" for name in buckets if name in snapshot]
+        return latest.read_like(ONLY_TABLE, [*map(path_in, latest.facts["changes"]), *folded]).drop(_BUCKET)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         others = rows.drop(self._key).columns
@@ -78,9 +93,12 @@ def append_batch(output: Output, rows: DataFrame, batch_no: int) -> DataFrame:
     last = output.latest()
     if last and last.facts[_BATCH] == batch_no:
         return last.read()
-    return output.write(rows, **{_BATCH: batch_no})
+    version = output.draft()
+    stored = version.write(rows)
+    output.commit_addition(version, **{_BATCH: batch_no})
+    return stored
 
 
 def appended_rows(output: Output) -> DataFrame:
     """Return all rows that :func:`append_batch` added."""
-    return read_together(output.committed())
+    return output.read_additions()

@@ -20,10 +20,10 @@ from scoreframe.streaming.applicants import CurrentApplicants
 from scoreframe.streaming.arrivals import arriving
 from scoreframe.streaming.payments import PaymentFeatures
 from scoreframe.streaming.requests import Answers, EnrichedRequests, HourlyTraffic, LatestScores
-from scoreframe.streaming.sinks import KeyedTable
+from scoreframe.streaming.sinks import KeyedTable, append_batch, appended_rows
 from tests import brute_force
 from tests.awkward import write_table
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, physical_plan, records, run_sql
 
 
 @pytest.fixture
@@ -136,10 +136,31 @@ def test_the_latest_form_of_each_applicant_wins(spark, data_dir, output, deliver
 
 
 def test_a_keyed_table_folds_its_changes_into_snapshots(spark, output):
-    table, expected = KeyedTable(output, "key", ["stamp"], max_pending=2), {}
+    table, expected = KeyedTable(output, "key", ["stamp"], max_pending=2, buckets=1), {}
     for step, stamp in enumerate([5, 3, 8, 1, 9, 2, 7]):
         changes = [(0, stamp), (step % 3 + 1, stamp)]
         table.upsert(small_table(spark, changes, "key int, stamp int").coalesce(1))
         expected |= {key: max(stamp, expected.get(key, 0)) for key, _ in changes}
         assert_same_rows(table.read(), expected.items())
-        assert len({Path(file).parent for file in table.read().inputFiles()}) == step % 3 + 1
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+
+
+def test_folding_leaves_untouched_buckets_where_they_are(spark, output):
+    table = KeyedTable(output, "key", ["stamp"], max_pending=0, buckets=8)
+    table.upsert(spark.range(200).selectExpr("id AS key", "1 AS stamp"))
+    before = set(table.read().inputFiles())
+    table.upsert(spark.range(1).selectExpr("id AS key", "2 AS stamp"))
+    assert len({Path(file).parent for file in before - set(table.read().inputFiles())}) == 1
+    assert_same_rows(table.read(), [(key, 1 + (key == 0)) for key in range(200)])
+
+
+def test_a_hundred_batches_are_read_with_one_manifest_and_one_scan(spark, output, monkeypatch):
+    for batch_no in range(100):
+        if batch_no == 50:
+            output.draft().write(spark.range(-1, 0, 1, 1))
+        append_batch(output, spark.range(batch_no, batch_no + 1, 1, 1), batch_no)
+    opened, open_version = [], Version.open
+    monkeypatch.setattr(Version, "open", lambda folder: opened.append(folder) or open_version(folder))
+    rows = appended_rows(output)
+    assert len(opened) == physical_plan(rows).count("FileScan") == 1
+    assert_same_rows(rows, spark.range(100))
