@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -21,7 +20,7 @@ MAX_CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     # Generated methods beyond this size are never compiled by the JVM; wide tables can reach it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Every fit checkpoints its training rows, which are of no use once it is done.
+    # A fit checkpoints its training rows after every forest, and only ever reads the latest.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -53,15 +52,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
 
-    A cluster must name it in ``spark.checkpoint.dir``. Only a local session, whose executors
-    share one disk, falls back on a temporary folder.
+    It is the one named in ``spark.checkpoint.dir``, or without that a folder in the session's
+    warehouse. On a cluster, a warehouse on the local disk won't do.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scoreframe_work"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="scoreframe-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

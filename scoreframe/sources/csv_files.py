@@ -16,6 +16,7 @@ from scoreframe.functions.sql_text import quoted
 from scoreframe.operators.profiling import fingerprint
 from scoreframe.operators.shaping import nan_to_null, text_columns
 from scoreframe.sources.files import Folder
+from scoreframe.sources.outputs import Output
 
 # Quotes are doubled and nothing else escapes. Left unset, the escape of the escape is NUL.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
@@ -36,10 +37,13 @@ def read_csv(
     """Read a CSV file, or a folder of them with one header, into cleaned lower-case columns.
 
     Columns named in ``types`` get that type, and a value that doesn't fit stops the job. The
-    types of all others are inferred, at the cost of one more pass. ``NA``, ``null`` and the
-    other spellings of a missing value become null.
+    types of all others are inferred, from a copy of the parsed fields in the shared folder.
+    ``NA``, ``null`` and the other spellings of a missing value become null.
+
+    With ``multiline``, quoted text may hold line breaks. Files are still read in parallel pieces
+    unless one of them really does.
     """
-    raw = spark.read.options(**_STRICT_READ, multiLine=multiline).csv(path)
+    raw = spark.read.options(**_STRICT_READ, multiLine=multiline and _has_open_quote(spark, path)).csv(path)
     names = [clean_name(header).lower() for header in raw.columns]
     clashing = [header for header, clash in zip(raw.columns, find_clashes(names)) if clash]
     if clashing:
@@ -49,7 +53,10 @@ def read_csv(
         *(f"IF({field} IN ({spellings}), NULL, {field}) AS {field}" for field in map(quoted, names))
     )
     declared = dict(types or {})
-    inferred = infer_types(fields, [name for name in names if name not in declared])
+    undeclared = [name for name in names if name not in declared]
+    if undeclared:
+        fields = Output(spark).write(fields)
+    inferred = infer_types(fields, undeclared)
     return fields.selectExpr(*(_typed(name, (declared | inferred)[name]) for name in names))
 
 
@@ -101,6 +108,11 @@ def publish_csv(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
     return published
 
 
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    """Quotes come in pairs, so a line with an odd number of them ends or starts inside a field."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _as_exported(rows: DataFrame) -> DataFrame:
     without_empty_text = {name: F.expr(f"nullif({quoted(name)}, '')") for name in text_columns(rows)}
     return nan_to_null(rows).withColumns(without_empty_text)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from dataclasses import replace
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreframe.operators.profiling import fingerprint
 from scoreframe.runtime import map_concurrently
 from scoreframe.sources.csv_files import read_csv
 from scoreframe.sources.files import Folder
+from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import APPLICATION_TABLES, TableSchema
 
 _PARQUET_SUFFIX = ".parquet"
@@ -21,6 +25,7 @@ _SUFFIXES = (_PARQUET_SUFFIX, ".csv", ".csv.gz")
 class Inputs:
     """Tables kept as ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files.
 
+    A CSV table is parsed once, when it is first needed, into Parquet in the session's shared folder.
     File and column names may be in any case. A lender whose exports have other columns adds a
     ``schemas.json`` that changes attributes of the built-in :class:`TableSchema`, by table name::
 
@@ -31,11 +36,13 @@ class Inputs:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._opened: dict[str, DataFrame] = {}
+        self._opening: dict[str, Lock] = defaultdict(Lock)
 
     def __getitem__(self, table: TableSchema) -> DataFrame:
         """Return a table, after checking that it has the columns the jobs need."""
-        if table.name not in self._opened:
-            self._opened[table.name] = self._open(replace(table, **self._schema_changes.get(table.name, {})))
+        with self._opening[table.name]:
+            if table.name not in self._opened:
+                self._opened[table.name] = self._open(replace(table, **self._schema_changes.get(table.name, {})))
         return self._opened[table.name]
 
     def open(self, *tables: TableSchema) -> list[DataFrame]:
@@ -46,6 +53,11 @@ class Inputs:
         """Stack the labelled (``split`` is 'train') and the new ('test') applicants."""
         return stack_splits(*self.open(*APPLICATION_TABLES))
 
+    def signature(self, *tables: TableSchema) -> str:
+        """Return what changes whenever a file of these tables does, from their listing alone."""
+        files = self.spark.read.format("binaryFile").load(list(map(self._path_of, tables)), recursiveFileLookup=True)
+        return repr((fingerprint(files.drop("content")), self._schema_changes))
+
     @cached_property
     def _file_names(self) -> dict[str, str]:
         return {name.lower(): name for name in self._folder.names()}
@@ -55,16 +67,19 @@ class Inputs:
         name = self._file_names.get("schemas.json")
         return json.loads(self._folder.read_text(name)) if name else {}
 
-    def _open(self, table: TableSchema) -> DataFrame:
+    def _path_of(self, table: TableSchema) -> str:
         suffix = next((suffix for suffix in _SUFFIXES if table.name + suffix in self._file_names), None)
         if suffix is None:
             raise FileNotFoundError(f"{self._folder.path} has no {table.name} as Parquet or CSV.")
-        path = (self._folder / self._file_names[table.name + suffix]).path
-        if suffix == _PARQUET_SUFFIX:
+        return (self._folder / self._file_names[table.name + suffix]).path
+
+    def _open(self, table: TableSchema) -> DataFrame:
+        path = self._path_of(table)
+        if path.lower().endswith(_PARQUET_SUFFIX):
             rows = self.spark.read.parquet(path)
             rows = rows.toDF(*(column.lower() for column in rows.columns))
         else:
-            rows = read_csv(self.spark, path, table.types, table.multiline)
+            rows = Output(self.spark).write(read_csv(self.spark, path, table.types, table.multiline))
         absent = [column for column in table.required if column not in rows.columns]
         if absent:
             raise ValueError(f"Table {table.name} lacks the columns {', '.join(absent)} ({path}).")

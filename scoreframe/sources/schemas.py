@@ -18,7 +18,7 @@ class TableSchema:
     ddl: str
     required: tuple[str, ...]
     multiline: bool = False
-    """Whether text may hold line breaks. A CSV file of such a table can't be read in pieces."""
+    """Whether text may hold line breaks. CSV files in which it does can't be read in pieces."""
 
     @property
     def types(self) -> dict[str, str]:
