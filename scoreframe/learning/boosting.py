@@ -1,20 +1,28 @@
-"""Gradient-boosted trees for a binary label, with missing values and early stopping."""
+"""Gradient-boosted trees for a binary label, with missing values and early stopping.
+
+MLlib's own booster can't be continued and knows no patience, and it passes over the rows once per level of
+every tree. So boosting is a loop around MLlib's forest instead. Each forest is a run of consecutive rounds:
+its trees are grown in the same passes, on resampled rows, towards the Newton step of the log loss at the
+scores so far. No tree is grown twice, and the result is an ordinary MLlib boosted-tree model.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreframe.functions.columns import constant_array
 from scoreframe.functions.sql_text import quoted
 from scoreframe.operators.rebalancing import COPIES, Rebalanced
-from scoreframe.runtime import checkpointed, map_concurrently, shuffle_width
+from scoreframe.runtime import checkpointed, shuffle_width
 
 FEATURES = "#features"
 """The column in which rows carry their features: an array of numbers, null where missing."""
@@ -24,14 +32,20 @@ INPUT = "#input"
 
 MAX_ROUNDS = 10_000
 
-# Boosting runs a job per tree level, so a task should have enough rows to be worth starting
+# A forest runs a job per tree level, so a task should have enough rows to be worth starting
 # and few enough for them to stay cached.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 500_000
 
 _LABEL = "#label"
 _VECTOR = "#vector"
 _PROBABILITY = "#probability"
+_LOG_ODDS = "#log_odds"
+_STEP = "#step"
+_WEIGHT = "#weight"
+
+# A row that the model is sure of still has this much curvature, which bounds its Newton step.
+_MIN_CURVATURE = 0.01
 
 _LARGEST = "1e38F"
 _MISSING = "-3.4e38F"
@@ -44,19 +58,24 @@ class BoostingSettings:
     Attributes:
         round_limit: The most boosting rounds, one tree each.
         patience: Rounds in a row without a lower held-out loss after which boosting stops.
-        learning_rate: The weight of every tree after the first.
+        learning_rate: The weight of every tree.
+        forest_step: How much of a Newton step the trees of a forest take together, before gradients are
+            computed anew. At the learning rate or below, that is after every tree.
         max_depth: Depth 5 allows 32 leaves.
-        min_leaf_rows: The fewest rows in a leaf, unless that is over a twentieth of all rows.
+        min_leaf_rows: The fewest rows in a leaf.
+        min_leaf_curvature: The least sum of ``p * (1 - p)`` over a leaf's rows, copies included.
         feature_share: The share of the features that a split chooses from.
-        row_share: The share of the rows that a tree sees.
+        row_share: How many rows a tree draws, with replacement, as a share of all.
         max_bins: Into how many ranges a feature is cut to look for splits.
     """
 
     round_limit: int = MAX_ROUNDS
     patience: int = 100
     learning_rate: float = 0.03
+    forest_step: float = 0.75
     max_depth: int = 5
-    min_leaf_rows: int = 158
+    min_leaf_rows: int = 20
+    min_leaf_curvature: float = 39.3259775
     feature_share: float = 0.9497036
     row_share: float = 1.0
     max_bins: int = 32
@@ -68,15 +87,21 @@ class BoostingSettings:
         if self.patience < 1:
             raise ValueError(f"patience must be at least 1, not {self.patience}.")
 
+    @property
+    def forest_rounds(self) -> int:
+        """How many rounds are grown at once."""
+        return max(1, round(self.forest_step / self.learning_rate))
+
 
 def model_input(features: str = FEATURES) -> Column:
     """Turn features into the finite numbers that MLlib insists on.
 
-    Null, NaN and infinite values are put far below all others, where one split can tell them from
-    every real value, 0 included. Single precision halves the size, and hides the last-bit noise
-    of sums that were added up in another order.
+    Null and NaN are put far below all others, where one split can tell them from every real value,
+    0 included. Huge and infinite values stay at their end of the scale. Single precision halves the
+    size, and hides the last-bit noise of sums that were added up in another order.
     """
-    return F.expr(f"transform(CAST({quoted(features)} AS ARRAY<FLOAT>), x -> IF(abs(x) < {_LARGEST}, x, {_MISSING}))")
+    finite = f"IF(x IS NULL OR isnan(x), {_MISSING}, greatest(-{_LARGEST}, least(x, {_LARGEST})))"
+    return F.expr(f"transform(CAST({quoted(features)} AS ARRAY<FLOAT>), x -> {finite})")
 
 
 def as_examples(rows: DataFrame) -> DataFrame:
@@ -90,6 +115,27 @@ class BoostedTrees:
     def __init__(self, model: GBTClassificationModel) -> None:
         self._model = model
 
+    @classmethod
+    def of(
+        cls, spark: SparkSession, forests: Sequence[RandomForestRegressionModel], rounds: int, settings: BoostingSettings
+    ) -> BoostedTrees:
+        """Join the first ``rounds`` trees of forests into one model, which only MLlib's JVM classes can do."""
+        java, gateway = spark._jvm, spark.sparkContext._gateway
+        trees = gateway.new_array(java.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+        for first, forest in zip(range(0, rounds, settings.forest_rounds), forests):
+            taken = min(settings.forest_rounds, rounds - first)
+            java.System.arraycopy(forest._java_obj.trees(), 0, trees, first, taken)
+        # MLlib's trees add up to half the log-odds.
+        weights = gateway.new_array(java.double, rounds)
+        java.java.util.Arrays.fill(weights, settings.learning_rate / 2)
+        joined = java.org.apache.spark.ml.classification.GBTClassificationModel
+        model = GBTClassificationModel(joined(f"gbtc_{uuid.uuid4().hex}", trees, weights, forests[0].numFeatures, 2))
+        grown_with = ("featuresCol", "maxDepth", "minInstancesPerNode", "featureSubsetStrategy", "subsamplingRate")
+        parameters = {name: forests[0].getOrDefault(name) for name in grown_with}
+        parameters |= {"stepSize": settings.learning_rate, "labelCol": _LABEL, "weightCol": COPIES}
+        parameters |= {"probabilityCol": _PROBABILITY, "predictionCol": "", "rawPredictionCol": ""}
+        return cls(model.copy({model.getParam(name): value for name, value in parameters.items()}))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         """Read a model that :meth:`save` wrote."""
@@ -114,6 +160,11 @@ class BoostedTrees:
         """How many trees the model has."""
         return self._model.getNumTrees
 
+    @property
+    def learning_rate(self) -> float:
+        """What a leaf adds to the log-odds, over its value."""
+        return self._model.getStepSize()
+
     def score(self, rows: DataFrame, name: str, features: str = FEATURES) -> DataFrame:
         """Add the probability of class 1, as column ``name``, to examples or to rows with ``features``.
 
@@ -129,21 +180,19 @@ class BoostedTrees:
         """Return the mean natural log loss after each round, which is half of MLlib's logistic loss."""
         return [loss / 2 for loss in self._model.evaluateEachIteration(examples)]
 
-    def up_to(self, spark: SparkSession, rounds: int) -> BoostedTrees:
-        """Return the model as it was after ``rounds`` rounds. Only MLlib's JVM classes can cut one."""
-        if rounds >= self.rounds:
-            return self
-        whole, mllib = self._model._java_obj, spark._jvm.org.apache.spark.ml
-        leading = whole.trees()[:rounds], whole.treeWeights()[:rounds]
-        cut = mllib.classification.GBTClassificationModel(whole.uid(), *leading, whole.numFeatures(), 2)
-        return BoostedTrees(GBTClassificationModel._from_java(whole.copyValues(cut, mllib.param.ParamMap())))
+    def leaf_rows(self, examples: DataFrame) -> DataFrame:
+        """Return the ``row_count``, copies included, of each ``tree`` and ``leaf``; leaves count in preorder from 0."""
+        placed = self._model.copy({self._model.leafCol: "#leaves"}).transform(examples)
+        visits = placed.select(F.posexplode(vector_to_array(F.col("#leaves"))).alias("tree", "leaf"), COPIES)
+        return visits.groupBy("tree", F.col("leaf").cast("int").alias("leaf")).agg(F.sum(COPIES).alias("row_count"))
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model as of its best round, and the losses of every round up to the one that stopped it."""
+    """A model as of its best round, its training rows per leaf, and the losses of every round that was run."""
 
     trees: BoostedTrees
+    leaf_rows: DataFrame
     train_losses: Sequence[float]
     valid_losses: Sequence[float]
 
@@ -170,48 +219,80 @@ class Booster:
     def __init__(self, draw: Rebalanced, key: str, label: str, held_out: DataFrame | None = None) -> None:
         weighted = as_examples(draw.weighted())
         self._spark = weighted.sparkSession
-        self._size = draw.distinct_rows
-        laid_out = weighted.repartition(_task_count(self._spark, self._size), key).sortWithinPartitions(key)
+        laid_out = weighted.repartition(_task_count(self._spark, draw.distinct_rows), key).sortWithinPartitions(key)
         self._training = checkpointed(_labelled(laid_out, label, F.col(COPIES)))
         self._held_out = None if held_out is None else _labelled(as_examples(held_out), label, F.lit(1))
 
     def fit(self, settings: BoostingSettings) -> Fit:
-        """Fit a model. MLlib has no patience and can't resume, so ever longer ones are fitted until one stalls."""
-        learner = _learner(settings, self._size)
-        if self._held_out is None:
-            return Fit(BoostedTrees(learner.setMaxIter(settings.round_limit).fit(self._training)), [], [])
-        budget = settings.patience
-        while True:
-            budget = min(2 * budget, settings.round_limit)
-            trees = BoostedTrees(learner.setMaxIter(budget).fit(self._training))
-            train_losses, valid_losses = map_concurrently(self._spark, trees.losses, [self._training, self._held_out])
-            best, stopped = stopping_point(valid_losses, settings.patience)
-            if stopped or budget == settings.round_limit:
-                return Fit(trees.up_to(self._spark, best), train_losses[:stopped], valid_losses[:stopped])
+        """Grow forests until patience runs out or the round limit is reached."""
+        forests, valid_losses = [], []
+        best, stopped = (settings.round_limit if self._held_out is None else 1), None
+        for forest, rounds in self._forests(settings):
+            forests.append(forest)
+            may_stop = rounds >= min(best + settings.patience, settings.round_limit)
+            if may_stop and self._held_out is not None:
+                valid_losses = BoostedTrees.of(self._spark, forests, rounds, settings).losses(self._held_out)
+                best, stopped = stopping_point(valid_losses, settings.patience)
+                if stopped:
+                    break
+        kept, run = (BoostedTrees.of(self._spark, forests, end, settings) for end in (best, stopped or rounds))
+        return Fit(kept, kept.leaf_rows(self._training), run.losses(self._training), valid_losses[:stopped])
+
+    def _forests(self, settings: BoostingSettings) -> Iterator[tuple[RandomForestRegressionModel, int]]:
+        """Yield forest after forest, each with the number of rounds so far."""
+        rows = self._training.withColumn(_LOG_ODDS, F.lit(0.0))
+        for before in range(0, settings.round_limit, settings.forest_rounds):
+            size = min(settings.forest_rounds, settings.round_limit - before)
+            forest = _grow_forest(rows, size, settings.seed * MAX_ROUNDS + before, settings)
+            yield forest, before + size
+            advanced = F.col(_LOG_ODDS) + settings.learning_rate * size * F.col("prediction")
+            rows = checkpointed(forest.transform(rows).withColumn(_LOG_ODDS, advanced).drop("prediction"))
+
+
+def tree_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved model as ``tree, node, value``, and of a split ``feature, threshold, left, right``.
+
+    Nodes count in preorder from 0, and the children of a leaf are -1.
+    """
+    split = "struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
+    node = f"struct<id: int, prediction: double, leftChild: int, rightChild: int, split: {split}>"
+    return spark.read.schema(f"treeID int, nodeData {node}").parquet(f"{path}/data").selectExpr(
+        "treeID AS tree",
+        "nodeData.id AS node",
+        "nodeData.prediction AS value",
+        "nodeData.split.featureIndex AS feature",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+    )
 
 
 def split_counts(spark: SparkSession, path: str) -> DataFrame:
     """Count the splits of a saved model per feature: ``position`` from 1, and ``importance``."""
-    nodes = spark.read.schema("nodeData struct<leftChild: int, split: struct<featureIndex: int>>")
-    splits = nodes.parquet(f"{path}/data").where("nodeData.leftChild >= 0")
-    return splits.groupBy(F.expr("nodeData.split.featureIndex + 1 AS position")).agg(F.count("*").alias("importance"))
-
-
-def _learner(settings: BoostingSettings, rows: int) -> GBTClassifier:
-    learner = GBTClassifier(
+    splits = tree_nodes(spark, path).where(F.col("left") >= 0)
+    return splits.groupBy(F.expr("feature + 1 AS position")).agg(F.count("*").alias("importance"))
+
+
+def _grow_forest(rows: DataFrame, size: int, seed: int, settings: BoostingSettings) -> RandomForestRegressionModel:
+    """Least squares on each row's Newton step, weighted by its curvature, is second-order boosting."""
+    chance = 1 / (1 + F.exp(-F.col(_LOG_ODDS)))
+    curvature = F.greatest(chance * (1 - chance), F.lit(_MIN_CURVATURE))
+    targets = rows.withColumns({_STEP: (F.col(_LABEL) - chance) / curvature, _WEIGHT: F.col(COPIES) * curvature})
+    leaf_share = settings.min_leaf_curvature / targets.agg(F.sum(_WEIGHT)).first()[0]
+    leaf_limit = {"minWeightFractionPerNode": leaf_share} if leaf_share < 0.5 else {"minInfoGain": math.inf}
+    return RandomForestRegressor(
         featuresCol=_VECTOR,
-        labelCol=_LABEL,
-        weightCol=COPIES,
-        predictionCol="",
-        stepSize=settings.learning_rate,
+        labelCol=_STEP,
+        weightCol=_WEIGHT,
+        numTrees=size,
         maxDepth=settings.max_depth,
-        minInstancesPerNode=max(1, min(settings.min_leaf_rows, rows // 20)),
+        minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=str(float(settings.feature_share)),
         subsamplingRate=settings.row_share,
         maxBins=settings.max_bins,
-        seed=settings.seed,
-    )
-    return learner.setProbabilityCol(_PROBABILITY).setRawPredictionCol("")
+        seed=seed,
+        **leaf_limit,
+    ).fit(targets)
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:

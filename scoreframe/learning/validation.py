@@ -22,7 +22,7 @@ from scoreframe.learning.boosting import (
 from scoreframe.operators.label_metrics import predicted_label
 from scoreframe.operators.profiling import fingerprint
 from scoreframe.operators.rebalancing import Balance, Rebalanced
-from scoreframe.operators.sampling import PLACE, Shuffled, shuffle_classes
+from scoreframe.operators.sampling import Shuffled, shuffle_classes
 from scoreframe.operators.shaping import small_table, stack
 from scoreframe.runtime import map_concurrently
 from scoreframe.sources.outputs import Output, Version
@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 FOLD = "fold"
 TREES = "trees"
+LEAF_ROWS = "leaf_rows"
 
 
 @dataclass(frozen=True)
@@ -70,16 +71,17 @@ class Folds:
     """What tells this dealing from any other, so that results on it can be recognised."""
 
     @classmethod
-    def deal(cls, examples: DataFrame, key: str, label: str, protocol: Protocol, output: Output) -> Folds:
-        """Store ``examples`` by fold, unless ``output`` holds the same ones dealt in the same way."""
+    def deal(
+        cls, examples: DataFrame, key: str, label: str, protocol: Protocol, output: Output, source: str | None = None
+    ) -> Folds:
+        """Store ``examples`` by fold, unless ``output`` holds the same ones dealt in the same way.
+
+        A ``source`` names what they are made from. Without one they are computed, and known by a checksum.
+        """
         examples = as_examples(examples.select(key, label, FEATURES))
-        dealing = [protocol.folds, protocol.fold_seed]
+        dealing = [protocol.folds, protocol.fold_seed, source or str(fingerprint(examples))]
         version = output.latest()
-        if not (
-            version
-            and version.facts["dealing"] == dealing
-            and fingerprint(version.read().drop(PLACE, FOLD)) == fingerprint(examples)
-        ):
+        if not (version and version.facts["dealing"] == dealing):
             shuffled = shuffle_classes(examples, key, label, protocol.fold_seed)
             if sum(shuffled.sizes) < protocol.folds:
                 raise ValueError(f"Can't deal {sum(shuffled.sizes)} examples into {protocol.folds} folds.")
@@ -111,9 +113,10 @@ class Folds:
 
 
 def save_fit(fit: Fit, feature_names: Sequence[str], output: Output, **facts: object) -> Version:
-    """Replace ``output`` with a model, its ordered feature names and its losses."""
+    """Replace ``output`` with a model, its ordered feature names, its rows per leaf and its losses."""
     version = output.draft()
     fit.trees.save(output.spark, version.path_of(TREES))
+    version.write(fit.leaf_rows, LEAF_ROWS)
     return version.commit(
         identity=fit.trees.identity,
         feature_names=list(feature_names),
@@ -128,7 +131,7 @@ def load_fit(version: Version) -> Fit:
     trees = BoostedTrees.load(version.folder.spark, version.path_of(TREES))
     if trees.identity != version.facts["identity"] or trees.feature_count != len(version.facts["feature_names"]):
         raise ValueError(f"The model and the feature names in {version.folder.path} don't belong together.")
-    return Fit(trees, version.facts["train_losses"], version.facts["valid_losses"])
+    return Fit(trees, version.read(LEAF_ROWS), version.facts["train_losses"], version.facts["valid_losses"])
 
 
 @dataclass(frozen=True)

@@ -88,9 +88,9 @@ class Rebalanced:
         kept = self._source.rows.where(self.kept())
         if self._rare_after == self._rare:
             return kept.withColumn(COPIES, F.lit(1).cast("bigint")).drop(PLACE)
-        label = self._source.label
         extra = self._redraws().groupBy(PLACE).agg(F.count("*").alias(COPIES))
-        counted = kept.join(extra.withColumn(label, F.lit(self._minority)), [label, PLACE], "left")
+        minority = kept.where(self._in_minority()).join(extra, PLACE, "left")
+        counted = minority.unionByName(kept.where(~self._in_minority()), allowMissingColumns=True)
         copies = F.coalesce(COPIES, F.lit(0)) + 1
         return counted.select(*kept.drop(PLACE).columns, copies.alias(COPIES))
 

@@ -61,7 +61,7 @@ class Shuffled:
         rows = self.rows.where(~self.in_holdout(share)).withColumn(PLACE, F.col(PLACE) - self.by_class(*held))
         return Shuffled(rows, self.label, (self.sizes[0] - held[0], self.sizes[1] - held[1]))
 
-    def by_class(self, for_0: int, for_1: int) -> Column:
+    def by_class(self, for_0: int | None, for_1: int | None) -> Column:
         """Return the number that belongs to each row's class."""
         return F.when(F.col(self.label) == 1, for_1).otherwise(for_0).cast("bigint")
 
@@ -80,6 +80,17 @@ def shuffle_classes(rows: DataFrame, key: str, label: str, seed: int) -> Shuffle
     return Shuffled(placed, label, (zeros[-1], ones[-1]))
 
 
+def holdout_condition(shuffled: Shuffled, key: str, seed: int, share: Fraction) -> Column:
+    """Return :meth:`Shuffled.in_holdout` as a condition on key and label alone, for rows shuffled with ``seed``.
+
+    A wide table can then be filtered where it is read, after only its keys were put in order.
+    """
+    ticket = F.xxhash64(F.lit(seed), key)
+    held = shuffled.rows.where(shuffled.in_holdout(share))
+    last = dict(held.groupBy(shuffled.label).agg(F.max(ticket)).collect())
+    return ticket <= shuffled.by_class(last.get(0), last.get(1))
+
+
 def holdout_sizes(sizes: tuple[int, int], share: Fraction) -> tuple[int, int]:
     """Split ``share`` of all rows, rounded up, between the classes in proportion to their sizes.
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreframe.functions.names import clean_name, distinct_names, find_clashes, joined_names
 from scoreframe.functions.sql_text import quoted
 from scoreframe.learning.boosting import FEATURES
 from scoreframe.operators.shaping import melt_array, small_table
-from scoreframe.plans.history import History
+from scoreframe.plans.history import COUNT_FEATURES, History
 from scoreframe.sources.schemas import APPLICANT, TARGET
 
 APPLICATION_BLOCK = "application"
@@ -62,6 +62,11 @@ class FeatureContract:
         first = {name: position for position, name in reversed(list(enumerate(self.clean_names)))}
         return [name if first[name] == position else None for position, name in enumerate(self.clean_names)]
 
+    def history_counts(self) -> list[Column]:
+        """Return, of a prepared applicant, the row count in each history block; null where the block lacks them."""
+        counts = (place for place, feature in enumerate(self) if COUNT_FEATURES.get(feature.block) == feature.name)
+        return [F.col(FEATURES)[place] for place in counts]
+
     def table(self, spark: SparkSession) -> DataFrame:
         """Return ``position, block, feature, clean_name, clash, column_name``, counting from 1."""
         return small_table(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ from scoreframe.operators.shaping import stack, text_columns
 from scoreframe.runtime import map_concurrently, run_concurrently
 from scoreframe.sources import schemas
 from scoreframe.sources.inputs import Inputs
-from scoreframe.sources.outputs import Output
+from scoreframe.sources.outputs import Output, Version
 from scoreframe.sources.schemas import APPLICANT, CREDIT, LOAN
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,17 @@ HISTORY_COUNTS = {
     "installment_rows": (schemas.INSTALLMENTS_PAYMENTS, LOAN),
 }
 
+# The feature of each block that counts an applicant's rows.
+COUNT_FEATURES = {
+    "bureau": CREDIT,
+    "previous": LOAN,
+    "pos": LOAN,
+    "card": CARD_PREFIX + LOAN,
+    "installments": INSTALLMENT_PREFIX + LOAN,
+}
+
 Categories = Mapping[str, Sequence[str]]
+Tables = Inputs | Mapping[schemas.TableSchema, DataFrame]
 
 
 def balance_rollup(statuses: Categories) -> Rollup:
@@ -69,6 +80,24 @@ def balance_rollup(statuses: Categories) -> Rollup:
     )
 
 
+def credit_rollup(credits: StructType, categories: Categories) -> Rollup:
+    """Describe an applicant's outside credits, without their months, by count, means and category shares."""
+    shares = share_measures(categories, BUREAU_SHARE_PREFIXES)
+    return Rollup(APPLICANT, column_measures(credits, APPLICANT, CREDIT) + shares)
+
+
+def previous_rollup(applications: StructType, categories: Categories) -> Rollup:
+    """Describe an applicant's earlier applications by count, means and category shares."""
+    shares = share_measures(categories, _own_prefixes(categories))
+    return Rollup(APPLICANT, column_measures(applications, APPLICANT, LOAN) + shares)
+
+
+def card_rollup(statements: StructType, statuses: Categories) -> Rollup:
+    """Describe an applicant's card statements by row count, means and status shares."""
+    shares = share_measures(statuses, CARD_SHARE_PREFIXES)
+    return Rollup(APPLICANT, column_measures(statements, APPLICANT, LOAN, CARD_PREFIX) + shares)
+
+
 def pos_rollup(balances: StructType, statuses: Categories) -> Rollup:
     """Describe an applicant's shop and cash loan months by row count, means and status shares."""
     return Rollup(APPLICANT, column_measures(balances, APPLICANT, LOAN) + share_measures(statuses, POS_SHARE_PREFIXES))
@@ -81,10 +110,10 @@ def installment_rollup(payments: StructType) -> Rollup:
 
 def previous_share_prefixes(applications: DataFrame) -> dict[str, str]:
     """Treat every text column of the previous applications as a category."""
-    return {column: f"{column}_" for column in text_columns(applications, without=[APPLICANT, LOAN])}
+    return _own_prefixes(text_columns(applications, without=[APPLICANT, LOAN]))
 
 
-def share_prefixes(inputs: Inputs) -> dict[schemas.TableSchema, dict[str, str]]:
+def share_prefixes(inputs: Tables) -> dict[schemas.TableSchema, dict[str, str]]:
     """Return the category columns of every history table, with the prefixes of their shares."""
     return {
         schemas.BUREAU: BUREAU_SHARE_PREFIXES,
@@ -95,6 +124,37 @@ def share_prefixes(inputs: Inputs) -> dict[schemas.TableSchema, dict[str, str]]:
     }
 
 
+def history_categories(tables: Tables) -> dict[str, Categories]:
+    """Return, by table name, the values of each category column in table order."""
+    prefixes = share_prefixes(tables)
+
+    def categories_of(table: schemas.TableSchema) -> tuple[str, Categories]:
+        return table.name, vocabulary(tables[table], [name for name in tables[table].columns if name in prefixes[table]])
+
+    return dict(map_concurrently(tables[schemas.BUREAU].sparkSession, categories_of, prefixes))
+
+
+def table_rollups(tables: Tables, categories: Mapping[str, Categories]) -> dict[schemas.TableSchema, Rollup]:
+    """Return how each of the six tables is rolled up by itself."""
+    with_shares = {
+        schemas.BUREAU: credit_rollup,
+        schemas.PREVIOUS_APPLICATION: previous_rollup,
+        schemas.POS_CASH_BALANCE: pos_rollup,
+        schemas.CREDIT_CARD_BALANCE: card_rollup,
+    }
+    return {table: rollup(tables[table].schema, categories[table.name]) for table, rollup in with_shares.items()} | {
+        schemas.BUREAU_BALANCE: balance_rollup(categories[schemas.BUREAU_BALANCE.name]),
+        schemas.INSTALLMENTS_PAYMENTS: installment_rollup(tables[schemas.INSTALLMENTS_PAYMENTS].schema),
+    }
+
+
+def history_features(tables: Tables) -> dict[str, list[str]]:
+    """Name the features of each block, reading nothing but the categories."""
+    rollups = table_rollups(tables, history_categories(tables))
+    features = {block: rollups[table].features for block, table in BLOCK_TABLES.items()}
+    return features | {"bureau": list(dict.fromkeys(features["bureau"] + rollups[schemas.BUREAU_BALANCE].features))}
+
+
 def means_over_credits(per_credit: Summary) -> list[Measure]:
     """Average every feature of the credits; one month of history weighs as much as sixty."""
     return [mean_of(column, feature) for feature, column in per_credit.columns.items()]
@@ -112,9 +172,8 @@ def summarize_bureau(credits: DataFrame, balances: DataFrame) -> Summary:
 
 def summarize_previous(applications: DataFrame) -> Summary:
     """Summarise every applicant's earlier applications, with shares for all text columns."""
-    prefixes = previous_share_prefixes(applications)
-    shares = share_measures(vocabulary(applications, list(prefixes)), prefixes)
-    return Rollup(APPLICANT, column_measures(applications.schema, APPLICANT, LOAN) + shares).summarize(applications)
+    categories = vocabulary(applications, list(previous_share_prefixes(applications)))
+    return previous_rollup(applications.schema, categories).summarize(applications)
 
 
 def summarize_pos(balances: DataFrame) -> Summary:
@@ -124,9 +183,7 @@ def summarize_pos(balances: DataFrame) -> Summary:
 
 def summarize_cards(statements: DataFrame) -> Summary:
     """Summarise every applicant's monthly card statements."""
-    shares = share_measures(vocabulary(statements, list(CARD_SHARE_PREFIXES)), CARD_SHARE_PREFIXES)
-    figures = column_measures(statements.schema, APPLICANT, LOAN, CARD_PREFIX)
-    return Rollup(APPLICANT, figures + shares).summarize(statements)
+    return card_rollup(statements.schema, vocabulary(statements, list(CARD_SHARE_PREFIXES))).summarize(statements)
 
 
 def summarize_installments(payments: DataFrame) -> Summary:
@@ -147,6 +204,10 @@ def preview_previous(applications: DataFrame, applicants: int) -> Summary:
     return replace(summary, rows=summary.rows.where(_is_among_first(applications, applicants)))
 
 
+def _own_prefixes(columns: Iterable[str]) -> dict[str, str]:
+    return {column: f"{column}_" for column in columns}
+
+
 def _is_among_first(rows: DataFrame, applicants: int) -> Column:
     smallest = rows.select(APPLICANT).dropna().distinct().orderBy(APPLICANT).take(applicants)
     return F.col(APPLICANT).isin([applicant for (applicant,) in smallest])
@@ -165,11 +226,7 @@ def _summarize_credits(
     credits: DataFrame, balances: DataFrame, categories: Categories, statuses: Categories
 ) -> Summary:
     per_credit = balance_rollup(statuses).summarize(balances)
-    measures = [
-        *column_measures(credits.schema, APPLICANT, CREDIT),
-        *share_measures(categories, BUREAU_SHARE_PREFIXES),
-        *means_over_credits(per_credit),
-    ]
+    measures = [*credit_rollup(credits.schema, categories).measures, *means_over_credits(per_credit)]
     return Rollup(APPLICANT, measures).summarize(lookup(credits, per_credit.rows, CREDIT))
 
 
@@ -182,12 +239,16 @@ _BLOCKS: dict[str, tuple[Callable[..., Summary], tuple[schemas.TableSchema, ...]
     "installments": (summarize_installments, (schemas.INSTALLMENTS_PAYMENTS,)),
 }
 
+BLOCK_TABLES = {block: tables[0] for block, (_, tables) in _BLOCKS.items()}
+"""The table whose applicants have a row in each block."""
+
 
 @dataclass(frozen=True)
 class History:
-    """The history features of all applicants, by block."""
+    """The history features of all applicants, by block. Stored ones have an ``identity``."""
 
     blocks: Mapping[str, Summary]
+    identity: str | None = None
 
     @classmethod
     def summarize(cls, inputs: Inputs) -> History:
@@ -199,20 +260,39 @@ class History:
 
         return cls(dict(zip(_BLOCKS, map_concurrently(inputs.spark, summarize_block, _BLOCKS))))
 
+    @classmethod
+    def stored(cls, inputs: Inputs, output: Output) -> History:
+        """Return the history in ``output``, building it first unless it was built from these very files."""
+        source, version = inputs.signature(*schemas.HISTORY_TABLES), output.latest()
+        if version and version.facts.get("source") == source:
+            return cls.read_from(version)
+        return cls.summarize(inputs).save(output, source=source)
+
     @classmethod
     def load(cls, output: Output) -> History:
-        """Read the tables that :meth:`save` wrote."""
-        version = output.current()
-        features = version.facts["features"]
-        return cls({block: Summary(version.read(block), APPLICANT, names) for block, names in features.items()})
+        """Read the tables that were last saved or merged in ``output``."""
+        return cls.read_from(output.current())
 
-    def save(self, output: Output) -> History:
+    def save(self, output: Output, **facts: object) -> History:
         """Replace the stored tables and return them, so later jobs don't read raw history again."""
-        stored = output.write_all(
-            {block: summary.rows for block, summary in self.blocks.items()},
-            features={block: summary.features for block, summary in self.blocks.items()},
-        )
-        return History({block: replace(summary, rows=stored[block]) for block, summary in self.blocks.items()})
+        version = output.draft()
+        stored = self.write_to(version)
+        version.commit(**facts)
+        return stored
+
+    @classmethod
+    def read_from(cls, version: Version) -> History:
+        """Read what :meth:`write_to` stored."""
+        features = version.facts["features"].items()
+        blocks = {block: Summary(version.read(block), APPLICANT, names) for block, names in features}
+        return cls(blocks, version.facts.get("identity"))
+
+    def write_to(self, version: Version) -> History:
+        """Store the five tables in a version, and return them as read back."""
+        version.write_all({block: summary.rows for block, summary in self.blocks.items()})
+        version.facts["features"] = {block: summary.features for block, summary in self.blocks.items()}
+        version.facts["identity"] = uuid.uuid4().hex
+        return self.read_from(version)
 
     def narrowed_to(self, forms: DataFrame) -> History:
         """Keep a small batch of forms from shuffling the stored history of everybody else."""
@@ -229,7 +309,7 @@ class History:
 
 def refresh_history(inputs: Inputs, output: Output) -> History:
     """Rebuild the stored history features in ``output/history`` and report all shapes beside them."""
-    history = History.summarize(inputs).save(output / HISTORY)
+    history = History.summarize(inputs).save(output / HISTORY, source=inputs.signature(*schemas.HISTORY_TABLES))
     tables = {table.name: inputs[table] for table in schemas.HISTORY_TABLES}
     tables |= {f"history/{block}": summary.rows for block, summary in history.blocks.items()}
     for shape in (output / "history_shapes").write(table_shapes(tables)).collect():

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from scoreframe.learning.boosting import BoostedTrees
-from scoreframe.learning.validation import load_fit
+from scoreframe.learning.boosting import BoostedTrees, tree_nodes
+from scoreframe.learning.explanations import Explainer
+from scoreframe.learning.validation import LEAF_ROWS, TREES, load_fit
 from scoreframe.plans.preparation import Preparation
 from scoreframe.sources.outputs import Output, Version
 
@@ -19,6 +20,7 @@ class RiskModel:
 
     preparation: Preparation
     trees: BoostedTrees
+    saved: Version
 
     @classmethod
     def load(cls, output: Output) -> RiskModel:
@@ -31,7 +33,12 @@ class RiskModel:
             or saved.facts["feature_names"] != preparation.contract.columns
         ):
             raise ValueError(f"The model and the feature names in {output.path} don't belong together.")
-        return cls(preparation, load_fit(saved).trees)
+        return cls(preparation, load_fit(saved).trees, saved)
+
+    def explainer(self) -> Explainer:
+        """Read what it takes to split this model's scores up by feature."""
+        nodes = tree_nodes(self.saved.folder.spark, self.saved.path_of(TREES))
+        return Explainer.of(nodes, self.saved.read(LEAF_ROWS), self.trees.learning_rate)
 
 
 def publish_model(preparation: Preparation, saved: Version, output: Output) -> None:

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.learning.boosting import Booster, Fit, as_examples
-from scoreframe.learning.validation import CrossValidation, Folds, Protocol, save_fit
+from scoreframe.learning.validation import FOLD, CrossValidation, Folds, Protocol, save_fit
 from scoreframe.operators.rebalancing import Balance, Rebalanced
 from scoreframe.operators.sampling import Shuffled, holdout_sizes, shuffle_classes
-from scoreframe.plans.features import FeatureContract
-from scoreframe.plans.history import History
-from scoreframe.plans.model import MODEL, publish_model
+from scoreframe.plans.features import APPLICATION_BLOCK, FeatureContract
+from scoreframe.plans.history import History, history_features
+from scoreframe.plans.model import MODEL, RiskModel, publish_model
 from scoreframe.plans.preparation import FormEncoding, Preparation, form_fields, sparse_fields
 from scoreframe.runtime import run_concurrently
 from scoreframe.sources.inputs import Inputs
@@ -29,11 +29,15 @@ HOLDOUT_SEED = 2
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The labelled applicants as ``rows`` of id, target and features, and how they were prepared."""
+    """The labelled applicants as ``rows`` of id, target and features, and how they were prepared.
+
+    ``source`` names the files and choices behind the rows, if their history is stored.
+    """
 
     rows: DataFrame
     preparation: Preparation
     history: History
+    source: str | None
 
     @classmethod
     def build(
@@ -41,19 +45,23 @@ class TrainingSet:
     ) -> TrainingSet:
         """Learn the preparation and plan the rows, leaving out sparse fields or those in ``drop``.
 
-        Give ``history_output`` if scoring will need the history features too. Without it they
-        are joined straight from their aggregates, which spares a shuffle.
+        Give ``history_output`` if scoring or a restart will need the history features too. Without it
+        they are joined straight from their aggregates, which spares a shuffle.
         """
-
-        def summarize() -> History:
-            history = History.summarize(inputs)
-            return history.save(history_output) if history_output else history
-
         history, encoding = run_concurrently(
-            inputs.spark, summarize, lambda: FormEncoding.fit(inputs[APPLICATION_TRAIN], drop)
+            inputs.spark,
+            lambda: History.stored(inputs, history_output) if history_output else History.summarize(inputs),
+            lambda: FormEncoding.fit(inputs[APPLICATION_TRAIN], drop),
         )
+        return cls.on_history(inputs, history, encoding)
+
+    @classmethod
+    def on_history(cls, inputs: Inputs, history: History, encoding: FormEncoding | None = None) -> TrainingSet:
+        """Join the labelled applicants to history features that are already there, reading no raw history."""
+        encoding = encoding or FormEncoding.fit(inputs[APPLICATION_TRAIN])
         preparation = Preparation(encoding, FeatureContract.of(encoding.fields, history))
-        return cls(preparation.prepare(inputs[APPLICATION_TRAIN], history, [TARGET]), preparation, history)
+        source = history.identity and repr((history.identity, inputs.signature(APPLICATION_TRAIN), encoding.fields))
+        return cls(preparation.prepare(inputs[APPLICATION_TRAIN], history, [TARGET]), preparation, history, source)
 
     def stored(self, output: Output) -> TrainingSet:
         """Write the matrix and its preparation out, and go on from what was written."""
@@ -61,15 +69,15 @@ class TrainingSet:
 
     def deal(self, protocol: Protocol, output: Output) -> Folds:
         """Store the rows by stratified fold in ``output/folds``."""
-        return Folds.deal(self.rows, APPLICANT, TARGET, protocol, output / "folds")
+        return Folds.deal(self.rows, APPLICANT, TARGET, protocol, output / "folds", self.source)
 
 
 def contract_of(inputs: Inputs) -> FeatureContract:
     """Work out the contract of :meth:`TrainingSet.build` without learning the median and the codes."""
-    history, sparse = run_concurrently(
-        inputs.spark, lambda: History.summarize(inputs), lambda: sparse_fields(inputs[APPLICATION_TRAIN])
+    features, sparse = run_concurrently(
+        inputs.spark, lambda: history_features(inputs), lambda: sparse_fields(inputs[APPLICATION_TRAIN])
     )
-    return FeatureContract.of(form_fields(inputs[APPLICATION_TRAIN].drop(*sparse)), history)
+    return FeatureContract({APPLICATION_BLOCK: form_fields(inputs[APPLICATION_TRAIN].drop(*sparse))} | features)
 
 
 def save_matrix(prepared: DataFrame, preparation: Preparation, output: Output) -> DataFrame:
@@ -97,9 +105,30 @@ def train(
     return validation
 
 
-def train_scoring_model(training: TrainingSet, protocol: Protocol, output: Output) -> None:
+def train_scoring_model(training: TrainingSet, protocol: Protocol, output: Output) -> CrossValidation:
     """Publish the same scoring model as :func:`train`, fitting only the last fold."""
-    train(training, protocol, output, only=[protocol.folds])
+    return train(training, protocol, output, only=[protocol.folds])
+
+
+def retrain(training: TrainingSet, protocol: Protocol, output: Output) -> DataFrame:
+    """Publish the scoring model, store its losses, and score all labelled applicants with it as loaded again.
+
+    A row also tells in how many history ``sources`` the applicant is, whether they were ``held_out``, and
+    where boosting stopped.
+    """
+    validation = train_scoring_model(training, protocol, output)
+    (output / "learning_curve").write(validation.learning_curve())
+    stop, model = validation.stopping_points().first(), RiskModel.load(output / MODEL)
+    sources = F.size(F.array_compact(F.array(*model.preparation.contract.history_counts()))).alias("sources")
+    scored = model.trees.score(training.rows, "prediction").select(APPLICANT, sources, "prediction")
+    return validation.folds.shuffled.rows.join(scored, APPLICANT).select(
+        APPLICANT,
+        TARGET,
+        "sources",
+        (F.col(FOLD) == protocol.folds).alias("held_out"),
+        "prediction",
+        *(F.lit(stop[name]).alias(name) for name in ("rounds_run", "best_round", "best_loss")),
+    )
 
 
 def save_held_out(validation: CrossValidation, output: Output) -> DataFrame:

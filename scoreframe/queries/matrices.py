@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from scoreframe.operators.codes import compare_codes
 from scoreframe.plans.dashboard import readable_attributes
-from scoreframe.plans.evaluation import drift_between
-from scoreframe.plans.history import HISTORY, History
+from scoreframe.plans.drift import drift_between_splits
+from scoreframe.plans.history import History
 from scoreframe.plans.preparation import (
     DAYS_EMPLOYED,
     UNKNOWN_EMPLOYMENT,
@@ -66,12 +66,11 @@ def scoring_matrix_saved_state(spark: SparkSession, data_dir: str, output_dir: s
     return saved.contract.melted(saved.prepare(inputs[APPLICATION_TEST], history))
 
 
-def feature_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every model feature how far the new applicants are from those the model learned on."""
     inputs = Inputs(spark, data_dir)
-    training = TrainingSet.build(inputs, Output(spark, output_dir) / HISTORY)
-    new = training.preparation.prepare(inputs[APPLICATION_TEST], training.history)
-    return drift_between(training.rows, new, training.preparation.contract)
+    training = TrainingSet.build(inputs)
+    return drift_between_splits(inputs.applicants(), training.preparation, training.history)
 
 
 def feature_contract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreframe.plans.deliveries import BalanceFeatureStore, PosFeatureStore
 from scoreframe.plans.history import HISTORY, History
 from scoreframe.plans.model import MODEL, RiskModel
+from scoreframe.plans.rescoring import merge_history, rescore
 from scoreframe.sources import schemas
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output
@@ -88,3 +89,14 @@ def merge_balance_delivery(spark: SparkSession, data_dir: str, delivery: str, ou
     store = BalanceFeatureStore(Output(spark, output_dir) / "balance_features")
     store.merge(*Inputs(spark, data_dir).open(schemas.BUREAU, schemas.BUREAU_BALANCE), delivery)
     return store.applicant_features()
+
+
+def merge_history_delivery(spark: SparkSession, data_dir: str, delivery: str, output_dir: str) -> DataFrame:
+    """Merge the six history tables of ``data_dir`` into the features that training and scoring load."""
+    return merge_history(Inputs(spark, data_dir), delivery, Output(spark, output_dir) / HISTORY).catalogue()
+
+
+def rescore_after_delivery(spark: SparkSession, data_dir: str, delivery: str, trained_dir: str) -> DataFrame:
+    """Merge the history of ``data_dir`` into ``trained_dir``, and rescore its new applicants without retraining."""
+    inputs = Inputs(spark, data_dir)
+    return rescore(inputs[schemas.APPLICATION_TEST], inputs, delivery, Output(spark, trained_dir))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreframe.learning.validation import Protocol
 from scoreframe.operators.shaping import text_columns
 from scoreframe.plans import serving
+from scoreframe.plans.history import HISTORY
 from scoreframe.plans.model import MODEL, RiskModel
 from scoreframe.plans.training import TrainingSet, contract_of, train_scoring_model
 from scoreframe.queries.matrices import category_codes
-from scoreframe.queries.models import QUICK
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import APPLICATION_TRAIN, SCORING_REQUESTS
@@ -55,18 +55,18 @@ def answer_from_saved_model(
 
 
 def record_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, protocol: Protocol = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, protocol: Protocol = Protocol()
 ) -> DataFrame:
     """Save the scoring model, then answer every request from its own payload with the saved files."""
     output = Output(spark, output_dir)
-    train_scoring_model(TrainingSet.build(Inputs(spark, data_dir)), protocol, output)
+    train_scoring_model(TrainingSet.build(Inputs(spark, data_dir), output / HISTORY), protocol, output)
     return answer_from_saved_model(spark, data_dir, output.path, output.path)
 
 
 def record_scoring_saved_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, protocol: Protocol = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, protocol: Protocol = Protocol()
 ) -> DataFrame:
     """Like ``record_scoring``, but with the saved codes and median, and missing history left missing."""
     output = Output(spark, output_dir)
-    train_scoring_model(TrainingSet.build(Inputs(spark, data_dir)), protocol, output)
+    train_scoring_model(TrainingSet.build(Inputs(spark, data_dir), output / HISTORY), protocol, output)
     return answer_from_saved_model(spark, data_dir, output.path, output.path, as_trained=True)

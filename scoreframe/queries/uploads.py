@@ -10,7 +10,6 @@ from scoreframe.plans.ingest import UploadedForms
 from scoreframe.plans.model import MODEL, RiskModel
 from scoreframe.plans.scoring import score_uploaded_forms
 from scoreframe.plans.training import TrainingSet, train_scoring_model
-from scoreframe.queries.models import QUICK
 from scoreframe.runtime import run_concurrently
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output
@@ -46,7 +45,7 @@ def score_uploads_from_saved_model(
 
 
 def upload_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, protocol: Protocol = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, protocol: Protocol = Protocol()
 ) -> DataFrame:
     """Save the scoring model, then take every uploaded form from raw file to score with the saved files."""
     output = Output(spark, output_dir)

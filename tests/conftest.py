@@ -10,7 +10,7 @@ from scoreframe.queries.scoring import credit_scoring_run
 from scoreframe.runtime import start_session
 from scoreframe.sources.outputs import Output
 from tests.awkward import write_awkward_tables
-from tests.support import RUN_TIME
+from tests.support import BRIEF, RUN_TIME
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +58,7 @@ def output(spark, tmp_path):
 def trained_dir(spark, lender_dir, tmp_path_factory):
     """The output folder of one whole run on the lender's tables."""
     folder = str(tmp_path_factory.mktemp("trained"))
-    credit_scoring_run(spark, lender_dir, folder, RUN_TIME)
+    credit_scoring_run(spark, lender_dir, folder, RUN_TIME, BRIEF)
     return folder
 
 

@@ -9,8 +9,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from scoreframe.learning.boosting import BoostingSettings
+from scoreframe.learning.validation import Protocol
+
 RUN_TIME = datetime(2025, 4, 1, 6, 30, 45)
 
+BRIEF = Protocol(BoostingSettings(round_limit=20, min_leaf_curvature=5))
+"""A short fit with small leaves, for tests of what is done with a model."""
+
 
 def records(table):
     """Return the rows of a Spark or Arrow table, or of any iterable, as tuples."""

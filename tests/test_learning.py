@@ -4,8 +4,10 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
+from scoreframe.learning import boosting
 from scoreframe.learning.boosting import FEATURES, BoostedTrees, Booster, BoostingSettings, stopping_point
 from scoreframe.learning.search import Dimension, next_position, search_settings
 from scoreframe.learning.validation import TREES, CrossValidation, Folds, Protocol, load_fit
@@ -16,7 +18,8 @@ from scoreframe.sources.outputs import Output
 from tests.support import assert_same_rows, rank_auc, records
 
 NAMES = ["signal", "noise", "constant"]
-SMALL = Protocol(BoostingSettings(round_limit=3, max_depth=2), folds=3)
+SMALL = Protocol(BoostingSettings(round_limit=3, max_depth=2, min_leaf_rows=10, min_leaf_curvature=0), folds=3)
+EAGER = replace(SMALL.boosting, round_limit=200, patience=2, learning_rate=0.2)
 
 
 def examples(spark, signal="label + hash(id) / 2e9"):
@@ -63,16 +66,35 @@ def test_missing_differs_from_zero(spark, missing):
     assert scored.where("int(p > 0.5) != label").isEmpty()
 
 
-def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(spark, tmp_path):
-    rows = examples(spark)
+def test_huge_values_stay_at_their_end_of_the_scale(spark, validation):
+    signals = "1e37, 1e39, double('inf'), -1e37, -1e39, double('-inf')"
+    rows = spark.sql(f"SELECT explode(array({signals})) AS x").withColumn(FEATURES, F.expr("array(x, 0D, 1D)"))
+    scores = [row.p for row in validation.fits[1].trees.score(rows, "p").collect()]
+    assert scores[0] == scores[1] == scores[2] > scores[3] == scores[4] == scores[5]
+
+
+def test_too_few_rows_for_two_leaves_give_one_score_for_all(spark):
+    trees = Booster(draw_of(examples(spark).where("id < 200")), "id", "label").fit(BoostingSettings(round_limit=3)).trees
+    assert trees.score(examples(spark), "p").select("p").distinct().count() == 1
+
+
+def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(spark, tmp_path, monkeypatch):
+    def counting(rows, size, *arguments):
+        grown.append(size)
+        return grow(rows, size, *arguments)
+
+    grow, grown, rows = boosting._grow_forest, [], examples(spark)
+    monkeypatch.setattr(boosting, "_grow_forest", counting)
     draw, held_out = draw_of(rows.where("id < 600")), rows.where("id >= 600")
-    settings = BoostingSettings(round_limit=200, patience=2, learning_rate=0.2, max_depth=2)
+    settings = replace(EAGER, min_leaf_rows=23)
     fit = Booster(draw, "id", "label", held_out).fit(settings)
 
     best = fit.trees.rounds
     assert 2 * settings.patience < len(fit.valid_losses) == len(fit.train_losses) == best + settings.patience < 200
     assert fit.valid_losses[best - 1] == min(fit.valid_losses)
     fit.trees.save(spark, str(tmp_path / "trees"))
+    assert sum(grown) < len(fit.valid_losses) + settings.forest_rounds
+    assert GBTClassificationModel.load(str(tmp_path / "trees")).trees[-1].getMinInstancesPerNode() == 23
     saved = BoostedTrees.load(spark, str(tmp_path / "trees"))
     assert log_loss(saved, held_out) == pytest.approx(fit.valid_losses[best - 1])
     assert log_loss(saved, draw.rows()) == pytest.approx(fit.train_losses[best - 1])
@@ -84,7 +106,7 @@ def test_a_long_single_fit_chooses_its_round_without_the_test_side(spark):
     blind = replace(
         holdout, shuffled=replace(holdout.shuffled, rows=holdout.shuffled.rows.withColumn(FEATURES, blinded))
     )
-    protocol = Protocol(BoostingSettings(round_limit=200, patience=2, learning_rate=0.5, max_depth=2))
+    protocol = Protocol(EAGER)
     seeing, unseeing = holdout.fit(protocol).trees, blind.fit(protocol).trees
     assert seeing.rounds == unseeing.rounds < 200
     assert log_loss(seeing, examples(spark)) == log_loss(unseeing, examples(spark))
@@ -98,7 +120,7 @@ def test_every_example_is_scored_once_by_a_model_that_learned_the_signal(validat
 
 
 def test_without_a_signal_held_out_scores_are_no_better_than_chance(spark, output):
-    eager = replace(SMALL, boosting=BoostingSettings(round_limit=3, min_leaf_rows=1))
+    eager = replace(SMALL, boosting=BoostingSettings(round_limit=3, min_leaf_rows=1, min_leaf_curvature=0))
     _, labels, _, scores, _ = zip(*records(cross_validate(examples(spark, "hash(id, 2)"), output, eager).predictions()))
     assert rank_auc(labels, scores) == pytest.approx(0.5, abs=0.1)
 

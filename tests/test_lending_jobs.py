@@ -4,6 +4,7 @@ import json
 import shutil
 import statistics
 from collections import Counter
+from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 
@@ -25,7 +26,7 @@ from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import APPLICATION_TEST
 from tests import brute_force
-from tests.support import RUN_TIME, assert_same_rows, rank_auc, records, run_sql
+from tests.support import BRIEF, RUN_TIME, assert_same_rows, rank_auc, records, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,7 @@ def held_out(trained):
 @pytest.fixture(scope="module")
 def all_scores(spark, lender_dir, trained_dir):
     """The result of running everything a second time into the same folder."""
-    return scoring.credit_scoring_run(spark, lender_dir, trained_dir, RUN_TIME)
+    return scoring.credit_scoring_run(spark, lender_dir, trained_dir, RUN_TIME, protocol=BRIEF)
 
 
 def new_scores(all_scores):
@@ -108,19 +109,19 @@ def test_whole_run_scores_every_applicant_once_also_when_run_again(spark, lender
 
 
 def test_whole_run_copes_with_awkward_tables(spark, awkward_dir, output):
-    scores = scoring.credit_scoring_run(spark, awkward_dir, output.path)
+    scores = scoring.credit_scoring_run(spark, awkward_dir, output.path, protocol=BRIEF)
     attributes = run_sql(result_sql("display_attributes"), awkward_dir)
     assert scores.where("prediction BETWEEN 0 AND 1").count() == len(attributes)
     assert_same_rows(
-        scoring.dashboard_extract(spark, awkward_dir, output.path).drop("prediction", "target"), attributes
+        scoring.dashboard_extract(spark, awkward_dir, output.path, protocol=BRIEF).drop("prediction", "target"), attributes
     )
-    assert scoring.serving_skew_check(spark, awkward_dir, output.path).dropna().count() == 27
+    assert scoring.serving_skew_check(spark, awkward_dir, output.path, protocol=BRIEF).dropna().count() == 27
     accepted = sum(form is not None for *_, form in brute_force.upload_lines(awkward_dir))
     assert uploads.score_uploads_from_saved_model(spark, awkward_dir, output.path).dropna().count() == accepted
 
 
 def test_batch_scoring_alone_gives_the_scores_of_the_whole_run(spark, lender_dir, all_scores):
-    assert sorted(records(scoring.batch_scoring(spark, lender_dir))) == sorted(records(new_scores(all_scores)))
+    assert sorted(records(scoring.batch_scoring(spark, lender_dir, protocol=BRIEF))) == sorted(records(new_scores(all_scores)))
 
 
 def test_a_model_under_other_feature_names_is_refused(spark, trained_dir, tmp_path):
@@ -137,7 +138,7 @@ def test_a_model_under_other_feature_names_is_refused(spark, trained_dir, tmp_pa
 def test_dashboard_extract_is_a_sample_with_scores_attributes_and_features(
     spark, lender_dir, trained, all_scores, output
 ):
-    scored = ScoredApplicants.build(Inputs(spark, lender_dir), models.QUICK, trained)
+    scored = ScoredApplicants.build(Inputs(spark, lender_dir), BRIEF, trained)
     extract = scored.write_extract(output, size=300)
     keys = extract.select("split", "sk_id_curr")
     assert keys.distinct().count() == extract.count() == 300
@@ -156,7 +157,8 @@ def test_dashboard_extract_is_a_sample_with_scores_attributes_and_features(
 
 
 def test_evaluation_can_be_recomputed_from_the_predictions(spark, lender_dir, trained, held_out):
-    report = models.model_evaluation_report(spark, lender_dir, trained.path).toPandas().set_index("fold").sort_index()
+    report = models.model_evaluation_report(spark, lender_dir, trained.path, protocol=BRIEF).toPandas()
+    report = report.set_index("fold").sort_index()
     predictions = held_out.toPandas()
     for fold, rows in [(0, predictions), *predictions.groupby("fold")]:
         outcomes = [
@@ -173,27 +175,27 @@ def test_evaluation_can_be_recomputed_from_the_predictions(spark, lender_dir, tr
 
 
 def test_score_bands_hold_every_applicant(spark, lender_dir, trained, held_out):
-    bands = models.score_bands(spark, lender_dir, trained.path).toPandas().sort_values("band")
+    bands = models.score_bands(spark, lender_dir, trained.path, protocol=BRIEF).toPandas().sort_values("band")
     assert (bands.applicants.sum(), bands.defaults.sum()) == (held_out.count(), held_out.where("target = 1").count())
     assert bands.default_rate.iloc[0] < bands.default_rate.iloc[-1]
 
 
 def test_learning_curve_and_early_stopping_agree(spark, lender_dir, trained):
-    stops = records(models.early_stopping(spark, lender_dir, trained.path))
-    curves = models.learning_curve(spark, lender_dir, trained.path).toPandas().set_index("round_no").groupby("fold")
+    stops = records(models.early_stopping(spark, lender_dir, trained.path, protocol=BRIEF))
+    curves = models.learning_curve(spark, lender_dir, trained.path, protocol=BRIEF).toPandas().set_index("round_no").groupby("fold")
     expected = [
-        (fold, 10, len(curve), curve.valid_loss.idxmin(), curve.valid_loss.min(), curve.valid_loss.iloc[-1])
+        (fold, 20, len(curve), curve.valid_loss.idxmin(), curve.valid_loss.min(), curve.valid_loss.iloc[-1])
         for fold, curve in curves
     ]
     assert stops == expected and all(curve.train_loss.is_monotonic_decreasing for _, curve in curves)
 
 
 def test_importances_cover_every_feature_and_the_report_keeps_the_top(spark, lender_dir, trained, model):
-    importances = models.feature_importance(spark, lender_dir, trained.path).toPandas()
+    importances = models.feature_importance(spark, lender_dir, trained.path, protocol=BRIEF).toPandas()
     assert len(importances) == 5 * len(model.preparation.contract)
     means = importances.groupby(["block", "feature"]).importance.mean()
     ranking = sorted(means.items(), key=lambda item: (-item[1], item[0]))[:30]
-    report = models.importance_report(spark, lender_dir, trained.path).drop("fold", "importance")
+    report = models.importance_report(spark, lender_dir, trained.path, protocol=BRIEF).drop("fold", "importance")
     assert_same_rows(
         report, [(rank, *name, mean, rank <= 15) for rank, (name, mean) in enumerate(ranking, start=1)] * 5
     )
@@ -201,7 +203,7 @@ def test_importances_cover_every_feature_and_the_report_keeps_the_top(spark, len
 
 
 def test_shared_holdout_shows_its_overlap(spark, lender_dir, trained, held_out, model):
-    report = models.holdout_evaluation(spark, lender_dir, trained.path).toPandas().set_index("fold")
+    report = models.holdout_evaluation(spark, lender_dir, trained.path, protocol=BRIEF).toPandas().set_index("fold")
     test_side = sampling.stratified_holdout(spark, lender_dir).where("side = 'test'").select("sk_id_curr")
     prepared = model.preparation.contract.from_columns((trained / "training_matrix").read())
     rows = with_prediction(prepared.join(test_side, "sk_id_curr"), model.trees).drop(FEATURES).toPandas()
@@ -212,12 +214,12 @@ def test_shared_holdout_shows_its_overlap(spark, lender_dir, trained, held_out,
 
 
 def test_single_fit_is_the_comparisons_fit_with_both_steps(spark, lender_dir):
-    scored = models.risk_model_fit(spark, lender_dir)
+    scored = models.risk_model_fit(spark, lender_dir, protocol=BRIEF)
     assert_same_rows(scored.select("sk_id_curr", "target", "side"), sampling.stratified_holdout(spark, lender_dir))
     rows = scored.toPandas()
     unseen, (zeros, ones) = rows[rows.side == "test"], rows[rows.side == "train"].target.value_counts()
 
-    report = models.rebalancing_comparison(spark, lender_dir).toPandas().set_index("strategy")
+    report = models.rebalancing_comparison(spark, lender_dir, protocol=BRIEF).toPandas().set_index("strategy")
     assert report.auc["both"] == pytest.approx(rank_auc(unseen.target, unseen.prediction))
     assert report.auc.min() > 0.65 and report.recall["both"] > report.recall["none"]
     assert dict(zip(report.index, zip(report.train_0, report.train_1))) == {
@@ -229,7 +231,7 @@ def test_single_fit_is_the_comparisons_fit_with_both_steps(spark, lender_dir):
 
 
 def test_ensemble_averages_the_folds(spark, lender_dir, trained):
-    scores = scoring.fold_ensemble_scoring(spark, lender_dir, trained.path)
+    scores = scoring.fold_ensemble_scoring(spark, lender_dir, trained.path, protocol=BRIEF)
     last_fold = scoring.score_from_saved_model(spark, lender_dir, trained.path, refit=False)
     assert_same_rows(scores.select("sk_id_curr", "prediction_5"), last_fold.drop("target"))
     for _, *folds, mean, spread, label in records(scores):
@@ -239,7 +241,7 @@ def test_ensemble_averages_the_folds(spark, lender_dir, trained):
 
 
 def test_serving_skew_counts_the_values_a_request_loses(spark, lender_dir, trained, model, all_scores):
-    skew = scoring.serving_skew_check(spark, lender_dir, trained.path)
+    skew = scoring.serving_skew_check(spark, lender_dir, trained.path, protocol=BRIEF)
     assert_same_rows(skew.select("sk_id_curr", "batch_score"), new_scores(all_scores).drop("target"))
     keys = model.preparation.contract.request_keys
     lost = [
@@ -277,7 +279,7 @@ def test_requests_prepared_as_trained_have_the_features_of_the_batch(spark, lend
 @pytest.mark.parametrize("job", [requests.record_scoring, requests.record_scoring_saved_state])
 def test_scores_of_requests_rise_with_the_agency_score_they_carry(spark, lender_dir, trained, job):
     sent = {number: members.get("ext_risk_2") for number, members in brute_force.scorable_requests(lender_dir).items()}
-    answers = records(job(spark, lender_dir, trained.path).where("status = 'ok'").select("request_id", "score"))
+    answers = records(job(spark, lender_dir, trained.path, protocol=BRIEF).where("status = 'ok'").select("request_id", "score"))
     pairs = [(score, float(sent[number])) for number, score in answers if isinstance(sent[number], Decimal)]
     assert statistics.correlation(*zip(*pairs)) > 0.1
 
@@ -285,7 +287,7 @@ def test_scores_of_requests_rise_with_the_agency_score_they_carry(spark, lender_
 def test_uploaded_forms_score_like_the_same_applicants_in_a_batch(spark, lender_dir, trained, model):
     forms = uploads.upload_ingest(spark, lender_dir)
     prepared = model.preparation.prepare(forms, History.load(trained / "history"), ["file_id", "line_no"])
-    scores = uploads.upload_scoring(spark, lender_dir, trained.path)
+    scores = uploads.upload_scoring(spark, lender_dir, trained.path, protocol=BRIEF)
     assert_same_rows(scores, with_prediction(prepared, model.trees).select(scores.columns))
     assert scores.count() == forms.count()
 
@@ -293,8 +295,13 @@ def test_uploaded_forms_score_like_the_same_applicants_in_a_batch(spark, lender_
 def test_stamped_export_of_an_agency_score(spark, data_dir):
     auc = {name: auc for name, *_, auc in records(run_sql(result_sql("roc_auc"), data_dir))}["ext_risk_2"]
     expected = [
-        (f"train_score_{auc_stamp(auc)}_2025-03-31-18-05", row["sk_id_curr"], row["ext_risk_2"], row["target"])
+        (f"train_score_{auc_stamp(auc)}_2025-04-01-06-30", row["sk_id_curr"], row["ext_risk_2"], row["target"])
         for row in brute_force.read_rows(data_dir, "application_train")
         if row["ext_risk_2"] is not None and row["ext_risk_2"] == row["ext_risk_2"]
     ]
-    assert_same_rows(scoring.stamped_score_export(spark, data_dir), expected)
+    assert_same_rows(scoring.stamped_score_export(spark, data_dir, run_time=RUN_TIME), expected)
+
+
+def test_an_export_is_stamped_with_the_present_unless_told_otherwise(spark, awkward_dir):
+    started = datetime.now(timezone.utc).strftime("%Y-%m-%d-%H-%M")
+    assert scoring.stamped_score_export(spark, awkward_dir).first().export_name[-16:] >= started

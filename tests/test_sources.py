@@ -10,12 +10,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from scoreframe.operators.shaping import nan_to_null, small_table
-from scoreframe.queries import history, quality
+from scoreframe.queries import history, quality, scoring
+from scoreframe.runtime import session_settings
 from scoreframe.sources import schemas
 from scoreframe.sources.csv_files import publish_csv, read_csv, read_export, write_csv
 from scoreframe.sources.inputs import Inputs
 from tests import brute_force
-from tests.support import assert_same_rows, records
+from tests.support import BRIEF, assert_same_rows, records
 
 JOB_FAILURES = (PySparkException, Py4JJavaError)
 
@@ -40,6 +41,34 @@ def test_csv_inputs_give_what_parquet_inputs_give(spark, lender_dir, csv_dir):
     assert_same_rows(history.history_feature_tables(spark, csv_dir), history.history_feature_tables(spark, lender_dir))
 
 
+def test_the_whole_run_parses_each_csv_once_and_keeps_line_breaks(spark, lender_dir, csv_dir, monkeypatch):
+    def noting(spark, path, *layout):
+        parsed[path] = [*parsed.get(path, []), read_csv(spark, path, *layout)]
+        return parsed[path][-1]
+
+    parsed = {}
+    monkeypatch.setattr("scoreframe.sources.inputs.read_csv", noting)
+    scores = scoring.credit_scoring_run(spark, csv_dir, protocol=BRIEF).where("prediction BETWEEN 0 AND 1")
+    assert_same_rows(scores.select("sk_id_curr"), Inputs(spark, lender_dir).applicants().select("sk_id_curr"))
+    assert [len(reads) for reads in parsed.values()] == [1] * 8
+
+    staged = Inputs(spark, csv_dir)[schemas.BUREAU]
+    notes = [row["creditor_note"] or "" for row in brute_force.read_rows(lender_dir, "bureau")]
+    broken = {note for note in notes if "\n" in note and "\r" not in note}
+    assert broken and broken <= {row.creditor_note for row in staged.collect()}
+    assert all(file.endswith(".parquet") for file in staged.inputFiles())
+
+
+@pytest.mark.parametrize(("note", "split"), [('say "hi", twice', True), ("two\nlines", False)])
+def test_a_csv_is_read_in_pieces_unless_a_field_spans_lines(spark, tmp_path, note, split):
+    with open(tmp_path / "t.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("id", "note"), *((number, note) for number in range(500))])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_csv(spark, str(tmp_path / "t.csv"), {"id": "bigint", "note": "string"}, multiline=True)
+        assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == split
+        assert_same_rows(rows, [(number, note) for number in range(500)])
+
+
 def test_undeclared_csv_columns_are_typed_by_their_values(spark, tmp_path):
     (tmp_path / "t.csv").write_text("﻿ID,Whole,Part, Word,Empty\r\n7.0,1,1,1,NA\r\n8,null,2e1,x,\r\n", "utf-8")
     rows = read_csv(spark, str(tmp_path / "t.csv"), {"id": "bigint"})
