@@ -6,6 +6,8 @@ on all that the stage before it kept. All but the last return the columns of ``d
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from scoreframe.llm.scratch import stored
 from scoreframe.llm.simhash import drop_near_duplicates
 from scoreframe.llm.substring_dedup import remove_repeated_windows
 from scoreframe.llm.text import column
+from scoreframe.runtime import start_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.corpus_dir).write.parquet(arguments.output_dir)

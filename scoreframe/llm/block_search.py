@@ -55,7 +55,9 @@ class Segment(NamedTuple):
         firsts = np.arange(0, len(ids), block_size)
         return cls(ids, vectors, np.maximum.reduceat(vectors, firsts), np.minimum.reduceat(vectors, firsts))
 
-    def search(self, query: np.ndarray, k: int, block_size: int, skip: int | None) -> tuple[np.ndarray, np.ndarray, int]:
+    def search(
+        self, query: np.ndarray, k: int, block_size: int, skip: int | None
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """Return the ids and scores of the best ``k`` but for id ``skip``, and how many blocks were scored."""
         bounds = self.maxima @ np.maximum(query, 0) + self.minima @ np.minimum(query, 0)
         waiting = np.argsort(-bounds)
@@ -130,10 +132,10 @@ class BlockIndex:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
         packed = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(batches)).alias("batch"))
-        packed = packed.agg(F.collect_list(F.struct("id", "vector")).alias("queries")).withColumn("lane", each_of(lanes))
+        packed = packed.agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
         segments = self.segments.withColumn("lane", F.pmod(F.xxhash64("first_id"), F.lit(lanes)))
         segments = segments.withColumn("batch", each_of(batches)).repartition(lanes, "batch", "lane")
-        tiles = segments.join(packed.hint("merge"), ["batch", "lane"])
+        tiles = segments.join(packed.withColumn("lane", each_of(lanes)).hint("merge"), ["batch", "lane"])
         search = partial(_search_tiles, k, self.block_size, skip_own_id)
         hits = tiles.mapInArrow(search, "query_id long, id long, score long")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
@@ -167,8 +169,8 @@ def _search_tiles(
         query_ids, queries = query_ids.to_numpy(), padded_matrix(vectors, max(width, _widest(vectors)))[:, :width]
         if (np.abs(queries.astype(float)) @ np.abs(segment.forward.astype(float)).max(axis=0)).max() >= 2.0**63:
             raise OverflowError("The inner products of these vectors may not fit in 64 bits.")
-        hits = [segment.search(one, k, block_size, own if skip_own_id else None) for own, one in zip(query_ids, queries)]
-        found, scores, _ = zip(*hits)
+        skipped = query_ids if skip_own_id else [None] * len(queries)
+        found, scores, _ = zip(*(segment.search(one, k, block_size, skip) for one, skip in zip(queries, skipped)))
         askers = np.repeat(query_ids, [len(one) for one in found])
         yield pa.record_batch({"query_id": askers, "id": np.concatenate(found), "score": np.concatenate(scores)})
 

@@ -64,14 +64,16 @@ def find_licenses(
     worded = texts.select("document", words_of(lowered, WORD).alias("words"))
 
     wanted = _grams(known, lengths).where(f"length = least({gram}, size(words)) AND hash IS NOT NULL")
-    hits = _grams(worded, lengths).join(F.broadcast(wanted.selectExpr("hash", "template", "place AS at")), "hash", "left")
+    positions = F.broadcast(wanted.selectExpr("hash", "template", "place AS at"))
+    hits = _grams(worded, lengths).join(positions, "hash", "left")
+    surroundings = f"slice(words, place + 1, {2 * gram + max_drift})"
     # A document's first gram stays even without a hit, so that one pass also reports documents without matches.
     votes = hits.where("template IS NOT NULL OR coalesce(place, 0) = 0").selectExpr(
         "document",
         "CAST(size(words) AS LONG) AS n_words",
         "template",
         "place - at AS diagonal",
-        f"IF(template IS NULL, NULL, struct(place, at, slice(words, place + 1, {2 * gram + max_drift}) AS seen)) AS hit",
+        f"IF(template IS NULL, NULL, struct(place, at, {surroundings} AS seen)) AS hit",
     )
     verified = _verify(_merge_diagonals(votes, known), known)
     found = verified.groupBy("document", "n_words").agg(F.array_sort(F.collect_list("match")).alias("matches"))
@@ -104,7 +106,8 @@ def _grams(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
 def _merge_diagonals(votes: DataFrame, known: DataFrame) -> DataFrame:
     """Gather the ``hits`` of each diagonal, and then of each band of neighbouring diagonals."""
     pair = ["document", "n_words", "template"]
-    diagonals = votes.distinct().repartition("document").groupBy(*pair, "diagonal").agg(F.collect_list("hit").alias("hits"))
+    votes = votes.repartition("document").distinct()
+    diagonals = votes.groupBy(*pair, "diagonal").agg(F.collect_list("hit").alias("hits"))
     diagonals = diagonals.join(F.broadcast(known.select("template", "drift")), "template", "left")
     ascending = Window.partitionBy(*pair).orderBy("diagonal")
     apart = diagonals.withColumn("apart", F.col("diagonal") - F.lag("diagonal").over(ascending) > F.col("drift"))

@@ -189,7 +189,8 @@ class Mix:
         spans = F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
         epochs = self.pieces().repartition("document").groupBy("document", "epoch").agg(spans)
         used = epochs.join(self._distinct_corpus(), "document").withColumn("words", words_of(F.col("text")))
-        used = used.withColumn("taken", F.expr("flatten(transform(spans, s -> slice(words, s.first_word + 1, s.n_words)))"))
+        stretches = "transform(spans, span -> slice(words, span.first_word + 1, span.n_words))"
+        used = used.withColumn("taken", F.flatten(F.expr(stretches)))
         text = F.expr("IF(size(taken) = size(words), text, array_join(taken, ' '))")
         names = self.corpus.schema["others"].dataType.names
         return used.select(*((text if name == self.text else F.col("others")[name]).alias(name) for name in names))
@@ -199,7 +200,7 @@ class Mix:
 
 
 class _Schedule:
-    """Fills the slots. Shards come in stretches with an even part of each source's draws, and a task fills a stretch."""
+    """Fills the slots. A task fills a stretch of shards, which has an even part of each source's draws."""
 
     def __init__(self, sizes: np.ndarray, words: np.ndarray, settings: MixSettings) -> None:
         self._sizes, self._words, self._settings = sizes, words, settings

@@ -145,7 +145,8 @@ class _Codec:
         opens = self._opens_word[ids]
         cut = _Cut.at(opens, ids, offsets)
         distinct, bounds = flat_bytes(cut.distinct)
-        words = _in_portions(list_array(distinct.view(np.int32), bounds // 4), self._tokenizer.decode_batch, pa.string())
+        spellings = list_array(distinct.view(np.int32), bounds // 4)
+        words = _in_portions(spellings, self._tokenizer.decode_batch, pa.string())
         data, bounds = flat_bytes(words.take(cut.which))
         texts = binary_array(data, bounds[cut.offsets])
         prefixed = np.append(opens, False)[offsets[:-1]] & self._prefix

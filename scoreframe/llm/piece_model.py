@@ -87,7 +87,8 @@ class PieceModel:
         tokenizer = Tokenizer(self._unigram(names, unknown) if self.algorithm == UNIGRAM else self._bpe(names, unknown))
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
         tokenizer.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()])
-        tokenizer.add_tokens([AddedToken(one.text, normalized=False) for one in self.pieces if one.kind == USER_DEFINED])
+        unbreakable = [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
+        tokenizer.add_tokens([AddedToken(text, normalized=False) for text in unbreakable])
         return tokenizer
 
     def without_normalizing(self) -> bytes:

@@ -131,7 +131,8 @@ def near_duplicate_vectors(
     distinct = stored(distinct.withColumn("row", F.monotonically_increasing_id()))
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
 
-    found = stored(_compare_in_leaves(distinct, Forest.plan(count, width or 1, threshold, settings), threshold, settings))
+    forest = Forest.plan(count, width or 1, threshold, settings)
+    found = stored(_compare_in_leaves(distinct, forest, threshold, settings))
     classes = (
         distinct.join(found.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
         .join(connected_components(found.where("node != other")), "node", "left")
@@ -177,7 +178,8 @@ def _compare_in_leaves(distinct: DataFrame, forest: Forest, threshold: float, se
     placed = stored(distinct.select("row", "vector").mapInArrow(route, "row long, leaf long"))
     crowded = placed.groupBy("leaf").agg(F.ceil(F.count("*") / settings.tile_size).alias("groups")).where("groups > 1")
     grouped = lookup(placed, crowded, "leaf").fillna({"groups": 1}).join(distinct.drop("digest"), "row")
-    tiled = grouped.selectExpr("*", "pmod(xxhash64(row), groups) AS group", "explode(sequence(0, groups - 1)) AS partner")
+    grouped = grouped.withColumn("group", F.expr("pmod(xxhash64(row), groups)"))
+    tiled = grouped.selectExpr("*", "explode(sequence(0, groups - 1)) AS partner")
     tiled = tiled.selectExpr("*", "least(group, partner) AS low", "greatest(group, partner) AS high")
     tiles = tiled.drop("groups", "partner").repartition(shuffle_width(distinct.sparkSession), "leaf", "low", "high")
     return tiles.groupBy("leaf", "low", "high").applyInArrow(compare, "row long, links long, node long, other long")

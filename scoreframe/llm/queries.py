@@ -34,6 +34,36 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX = MixSettings(volume=1.5, max_epochs=2)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+# What two of the reports return, in DuckDB's dialect and by brute force; the tests hold them to it.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS weights
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT asked.vec_id AS query_id, other.vec_id, list_inner_product(asked.weights, other.weights)::BIGINT AS score
+    FROM vectors asked JOIN vectors other ON asked.vec_id % 50 = 0 AND other.vec_id != asked.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+REPEATED_WORDS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+),
+words AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts),
+windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM words
+),
+starts AS (SELECT *, len(run) = 13 AND min(doc_id) OVER (PARTITION BY run) < doc_id AS repeats FROM windows),
+judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone FROM starts)
+SELECT
+    doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a corpus folder."""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from scoreframe.llm.arrays import changes, eight_bytes_at, flat_bytes, flat_lists, list_array, owners, scramble, slices
 from scoreframe.llm.scratch import stored
 from scoreframe.llm.text import column, find_words, text_slices, whole_text
+from scoreframe.operators.sampling import sample_exact
 from scoreframe.operators.shaping import stack
 from scoreframe.runtime import shuffle_width
 
@@ -104,7 +105,7 @@ class ToxicityModel:
         texts = documents.select(column(key).alias("id"), whole_text(text).alias("text"))
         marks = stored(marks.join(texts.select("id"), "id", "left_semi"))
         drawn = stack(
-            marks.where(F.col("toxic") == value).orderBy(F.xxhash64("id")).limit(settings.max_documents_per_label)
+            sample_exact(marks.where(F.col("toxic") == value), ["id"], settings.max_documents_per_label, seed=0)
             for value in (0, 1)
         )
         sample = texts.join(F.broadcast(drawn), "id").groupBy("text").agg(F.max("toxic").alias("toxic"))

@@ -22,19 +22,23 @@ def odd_rows():
     passage, story = prose(draw, 60), prose(draw, 300)
     texts = [prose(draw, draw.randrange(1, 120)) for _ in range(30)]
     texts += [f"{prose(draw, draw.randrange(20))} {passage}\n{prose(draw, draw.randrange(20))}" for _ in range(12)]
-    texts += [story, story, story.upper(), story.replace(" ", "\t \r\n"), f"{story} and more", story[:700] + story[720:]]
-    texts += [None, None, "", " \n\t", "one", "two words", "É é İ K ß 漢字 🙂 " * 9, "É é İ K ß 漢字 🙂 " * 8]
+    texts += [story, story, story.upper(), story.replace(" ", "\t \r\n"), f"{story} and more"]
+    texts += [story[:700] + story[720:], None, None, "", " \n\t", "one", "two words"]
+    texts += ["É é İ K ß 漢字 🙂 " * 9, "É é İ K ß 漢字 🙂 " * 8]
     texts += ["a" * 500, "a" * 50, "a" * 49, "la " * 400, "la " * 13, "x" * 70_000, prose(draw, 30_000), "\0 \0\0"]
     draw.shuffle(texts)
-    rows = [(3 * place - 20, text, draw.choice(["web", "web", "web", "Books", "é", None])) for place, text in enumerate(texts)]
-    return [*rows, rows[3], (rows[5][0], story, "web"), (None, story, None), (None, None, None), (2**63 - 2, passage, "web")]
+    sources = ["web", "web", "web", "Books", "é", None]
+    rows = [(3 * place - 20, text, draw.choice(sources)) for place, text in enumerate(texts)]
+    rows += [rows[3], (rows[5][0], story, "web")]
+    return [*rows, (None, story, None), (None, None, None), (2**63 - 2, passage, "web")]
 
 
 @pytest.fixture(scope="session")
 def odd_documents(spark, odd_rows):
     """The odd rows, beside columns named like those that the operators work with or return."""
     clashing = ["id", "row", "part", "size", "score", "n_words", "words", "code", "document", "`a.b`"]
-    return spark.createDataFrame(odd_rows, DOCUMENTS).coalesce(3).selectExpr("*", *(f"'x' AS {name}" for name in clashing))
+    rows = spark.createDataFrame(odd_rows, DOCUMENTS).coalesce(3)
+    return rows.selectExpr("*", *(f"'x' AS {name}" for name in clashing))
 
 
 @pytest.fixture(scope="session")

@@ -26,8 +26,9 @@ def chain():
 
 
 def path_probabilities(chain, sequence):
+    start, transition, emission = chain
     return {
-        path: chain.start[path[0]] * chain.transition[path[:-1], path[1:]].prod() * chain.emission[path, sequence].prod()
+        path: start[path[0]] * transition[path[:-1], path[1:]].prod() * emission[path, sequence].prod()
         for path in product(range(3), repeat=len(sequence))
     }
 
@@ -95,7 +96,8 @@ def test_odd_rows_get_exact_counts_and_whole_text_scores(odd_documents, odd_rows
             state, total = state / state.sum() @ model.chain.transition, total + math.log10(state.sum())
         return total
 
-    assert_same_rows(model.score(odd_documents).select("doc_id", "score"), [(key, likelihood(text)) for key, text in rows])
+    expected = [(key, likelihood(text)) for key, text in rows]
+    assert_same_rows(model.score(odd_documents).select("doc_id", "score"), expected)
     assert all(part.sum(axis=-1) == pytest.approx(1) for part in model.chain)
 
 

@@ -16,7 +16,9 @@ MIT_WORDS = re.findall(WORD, next(notice.text for notice in NOTICES if notice.la
 
 def base_figures(key, text):
     tokens = re.findall(WORD, ascii_lower(text))
-    found = [(at, label) for label, one in PHRASES.items() for at in range(len(tokens)) if tokens[at : at + len(one)] == one]
+    found = [
+        (at, label) for label, one in PHRASES.items() for at in range(len(tokens)) if tokens[at : at + len(one)] == one
+    ]
     places, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
     return key, len(tokens), len(found), min(places, default=None), max(places, default=None), labels
 

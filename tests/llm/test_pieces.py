@@ -45,7 +45,8 @@ def test_ids_and_decoded_texts_equal_the_original_librarys(spark, piece_model, o
     model = hand_written_unigram_model() if unigram else piece_model
     original = SentencePieceProcessor(model_proto=model.serialized)
     texts = [*AWKWARD_TEXTS, *(text for _, text, _ in odd_rows)]
-    encoded = encode_texts(spark.createDataFrame([(*pair, None) for pair in enumerate(texts)], DOCUMENTS).coalesce(2), model)
+    rows = spark.createDataFrame([(*pair, None) for pair in enumerate(texts)], DOCUMENTS).coalesce(2)
+    encoded = encode_texts(rows, model)
     for text, row, decoded in zip(texts, encoded.collect(), decode_ids(encoded, model).collect(), strict=True):
         expected = original.encode(text or "")
         assert (row.token_ids, row.n_tokens, row.parity) == (expected, len(expected), True)
@@ -58,7 +59,8 @@ def test_a_wrongly_rebuilt_model_fails_parity(spark):
     model = hand_written_unigram_model()
     model.pieces[:] = [piece._replace(score=-99) if piece.text == "ab" else piece for piece in model.pieces]
     rows = spark.createDataFrame([(1, "a aab", None), (2, "a b", None)], DOCUMENTS).coalesce(1)
-    assert [(row.parity, row.round_trip) for row in encode_texts(rows, model).collect()] == [(False, True), (True, True)]
+    encoded = encode_texts(rows, model).collect()
+    assert [(row.parity, row.round_trip) for row in encoded] == [(False, True), (True, True)]
 
 
 def test_decoding_odd_ids(spark, piece_model):

@@ -17,13 +17,18 @@ from scoreframe.llm.count_min import CountMin
 from scoreframe.llm.substring_dedup import remove_repeated_windows
 from scoreframe.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpora import DOCUMENTS, covered_by_earlier, words
-from tests.support import records
+from tests.support import assert_same_rows, records, run_sql
+
+
+def spans(row):
+    return tuple(map(tuple, row.removed))
 
 
 def cut(sequences, length):
     """Yield each sequence's id, length, number of removed items, removed spans and kept items."""
     for (key, items), gone in zip(sequences, covered_by_earlier(sequences, length)):
-        starts, ends = sorted(at for at in gone if at - 1 not in gone), sorted(at + 1 for at in gone if at + 1 not in gone)
+        starts = sorted(at for at in gone if at - 1 not in gone)
+        ends = sorted(at + 1 for at in gone if at + 1 not in gone)
         kept = tuple(item for at, item in enumerate(items) if at not in gone)
         yield key, len(items), len(gone), tuple(zip(starts, ends)), kept
 
@@ -33,7 +38,7 @@ def cut(sequences, length):
 )
 def test_windows_match_brute_force_whatever_the_sketch(odd_documents, odd_rows, window, sketch):
     result = remove_repeated_windows(odd_documents, window, sketch=sketch, part_bytes=20_000).collect()
-    found = [(r.doc_id, r.n_words, r.n_removed, tuple(map(tuple, r.removed)), tuple(words(r.kept_text))) for r in result]
+    found = [(r.doc_id, r.n_words, r.n_removed, spans(r), tuple(words(r.kept_text))) for r in result]
     assert Counter(found) == Counter(cut([(key, tuple(words(text))) for key, text, _ in odd_rows], window))
     assert {row.kept_text for row in result if not row.n_removed} <= {text or "" for _, text, _ in odd_rows}
     assert {(row["a.b"], row.part) for row in result} == {("x", "x")}
@@ -42,7 +47,7 @@ def test_windows_match_brute_force_whatever_the_sketch(odd_documents, odd_rows,
 @pytest.mark.parametrize("length, hot", [(50, 20_000), (50, 3), (9, 40), (100, 5)])
 def test_bytes_match_brute_force_with_or_without_hot_anchors(odd_documents, odd_rows, length, hot):
     result = remove_repeated_bytes(odd_documents, length, hot_anchor_pieces=hot, part_bytes=30_000).collect()
-    found = [(r.doc_id, r.n_bytes, r.n_removed, tuple(map(tuple, r.removed)), tuple(r.kept)) for r in result]
+    found = [(r.doc_id, r.n_bytes, r.n_removed, spans(r), tuple(r.kept)) for r in result]
     assert Counter(found) == Counter(cut([(key, (text or "").encode()) for key, text, _ in odd_rows], length))
 
 
@@ -56,7 +61,9 @@ def test_matches_of_just_the_length_are_found_in_different_surroundings(spark):
 
 def test_reports_on_the_sample_corpus(spark, corpus_dir):
     texts = records(queries.read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
-    assert sorted(records(queries.repeated_words_report(spark, corpus_dir))) == sorted(
+    by_words = records(queries.repeated_words_report(spark, corpus_dir))
+    assert_same_rows(by_words, run_sql(queries.REPEATED_WORDS_SQL, corpus_dir))
+    assert sorted(by_words) == sorted(
         (key, size, gone, hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for key, size, gone, _, kept in cut([(key, tuple(words(text))) for key, text in texts], 13)
     )

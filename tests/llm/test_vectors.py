@@ -1,6 +1,7 @@
 """Exact top-k search and near-duplicate vectors, against brute force."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -9,14 +10,14 @@ from scoreframe.llm import queries
 from scoreframe.llm.block_search import BlockIndex, Segment, quantized
 from scoreframe.llm.projection_forest import Forest, ForestSettings, near_duplicate_vectors
 from tests.llm.corpora import VECTORS, smallest_reachable
-from tests.support import assert_same_rows, physical_plan, records
+from tests.support import assert_same_rows, physical_plan, records, run_sql
 
 UNUSABLE = [(-1, None), (-2, [1.0, None]), (-3, [math.nan, 1.0]), (-4, [-math.inf, 1.0]), (None, [1.0, 1.0])]
 
 
 def best_by_brute_force(vectors, asked, k):
     for query in asked:
-        scores = [(-sum(a * b for a, b in zip(vectors[query], one)), key) for key, one in vectors.items() if key != query]
+        scores = [(-sum(map(mul, vectors[query], one)), key) for key, one in vectors.items() if key != query]
         yield from ((query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], start=1))
 
 
@@ -35,8 +36,8 @@ def test_search_matches_brute_force_with_ties_and_odd_vectors(spark, k):
     draw = np.random.default_rng(0)
     usable = [(7 * key, (draw.integers(-2, 3, 4) / 4 + 0.01).tolist()) for key in range(150)]
     usable += [(1, []), (2, [0.0] * 4), (3, [-9.5]), (4, [0.3] * 9)]
-    rows = spark.createDataFrame([*usable, usable[0], *UNUSABLE], VECTORS)
-    rows = rows.withColumn("embedding", quantized("embedding", 4)).selectExpr("*", "0 AS id", "0 AS score", "0 AS vector")
+    rows = spark.createDataFrame([*usable, usable[0], *UNUSABLE], VECTORS).selectExpr("*", "0 AS id", "0 AS score")
+    rows = rows.withColumns({"embedding": quantized("embedding", 4), "vector": rows.id})
     found = BlockIndex.build(rows, block_size=4, segment_size=40).search(rows, k, queries_per_batch=50)
     vectors = {key: [math.floor(4 * value) for value in vector] for key, vector in usable}
     assert_same_rows(found, best_by_brute_force(vectors, vectors, k))
@@ -47,7 +48,9 @@ def test_search_report_on_the_sample_vectors(spark, corpus_dir):
     rows = records(queries.read_table(spark, corpus_dir, "embeddings").select("vec_id", "embedding"))
     vectors = {key: [math.floor(256 * value) for value in vector] for key, vector in rows}
     expected = best_by_brute_force(vectors, [key for key in vectors if key % 50 == 0], 5)
-    assert_same_rows(queries.nearest_vectors(spark, corpus_dir), expected)
+    found = records(queries.nearest_vectors(spark, corpus_dir))
+    assert_same_rows(found, expected)
+    assert_same_rows(found, run_sql(queries.NEAREST_VECTORS_SQL, corpus_dir))
 
 
 def test_bounds_spare_most_blocks_when_neighbouring_ids_are_alike():
@@ -70,7 +73,8 @@ def test_links_are_counted_once_across_trees_spills_and_tiles(spark):
 
     matrix[10:12] *= [[1e300], [1e-300]]
     lonely = [*UNUSABLE, (-5, [0.0] * 16), (-6, [0.0] * 16), (-7, [])]
-    rows = spark.createDataFrame([*enumerate(matrix.tolist()), *lonely], VECTORS).selectExpr("*", "0 AS row", "0 AS kept")
+    rows = spark.createDataFrame([*enumerate(matrix.tolist()), *lonely], VECTORS)
+    rows = rows.selectExpr("*", "0 AS row", "0 AS kept")
     found = near_duplicate_vectors(rows, 0.9, ForestSettings(recall=0.99999, leaf_size=64, tile_size=64))
     assert_same_rows(found, [*expected, *((key, 0, key, True) for key, _ in lonely)])
 
