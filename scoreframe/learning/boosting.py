@@ -30,6 +30,8 @@ FEATURES = "#features"
 INPUT = "#input"
 """The same features in the form that the trees read; see :func:`as_examples`."""
 
+Forest = RandomForestRegressionModel
+
 MAX_ROUNDS = 10_000
 
 # A forest runs a job per tree level, so a task should have enough rows to be worth starting
@@ -117,7 +119,7 @@ class BoostedTrees:
 
     @classmethod
     def of(
-        cls, spark: SparkSession, forests: Sequence[RandomForestRegressionModel], rounds: int, settings: BoostingSettings
+        cls, spark: SparkSession, forests: Sequence[Forest], rounds: int, settings: BoostingSettings
     ) -> BoostedTrees:
         """Join the first ``rounds`` trees of forests into one model, which only MLlib's JVM classes can do."""
         java, gateway = spark._jvm, spark.sparkContext._gateway
@@ -238,7 +240,7 @@ class Booster:
         kept, run = (BoostedTrees.of(self._spark, forests, end, settings) for end in (best, stopped or rounds))
         return Fit(kept, kept.leaf_rows(self._training), run.losses(self._training), valid_losses[:stopped])
 
-    def _forests(self, settings: BoostingSettings) -> Iterator[tuple[RandomForestRegressionModel, int]]:
+    def _forests(self, settings: BoostingSettings) -> Iterator[tuple[Forest, int]]:
         """Yield forest after forest, each with the number of rounds so far."""
         rows = self._training.withColumn(_LOG_ODDS, F.lit(0.0))
         for before in range(0, settings.round_limit, settings.forest_rounds):
@@ -273,7 +275,7 @@ def split_counts(spark: SparkSession, path: str) -> DataFrame:
     return splits.groupBy(F.expr("feature + 1 AS position")).agg(F.count("*").alias("importance"))
 
 
-def _grow_forest(rows: DataFrame, size: int, seed: int, settings: BoostingSettings) -> RandomForestRegressionModel:
+def _grow_forest(rows: DataFrame, size: int, seed: int, settings: BoostingSettings) -> Forest:
     """Least squares on each row's Newton step, weighted by its curvature, is second-order boosting."""
     chance = 1 / (1 + F.exp(-F.col(_LOG_ODDS)))
     curvature = F.greatest(chance * (1 - chance), F.lit(_MIN_CURVATURE))

@@ -129,7 +129,8 @@ def history_categories(tables: Tables) -> dict[str, Categories]:
     prefixes = share_prefixes(tables)
 
     def categories_of(table: schemas.TableSchema) -> tuple[str, Categories]:
-        return table.name, vocabulary(tables[table], [name for name in tables[table].columns if name in prefixes[table]])
+        rows = tables[table]
+        return table.name, vocabulary(rows, [name for name in rows.columns if name in prefixes[table]])
 
     return dict(map_concurrently(tables[schemas.BUREAU].sparkSession, categories_of, prefixes))
 

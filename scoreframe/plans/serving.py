@@ -91,7 +91,8 @@ def validate_requests(deliveries: DataFrame, output: Output) -> DataFrame:
     The folders of requests that are not 'ok' are the quarantine: their rows keep the payload.
     Copies are merged after parsing, so no accepted payload is shuffled.
     """
-    verdicts = parse_requests(deliveries).groupBy("request_id", "customer_id", "key_count", rejected_payload(), "status")
+    parsed = parse_requests(deliveries)
+    verdicts = parsed.groupBy("request_id", "customer_id", "key_count", rejected_payload(), "status")
     return output.write(verdicts.agg(F.count("*").alias("deliveries")), partition_by=["status"])
 
 

@@ -138,7 +138,14 @@ def test_any_damage_to_an_object_is_judged_as_by_a_strict_parser(spark):
 
 @pytest.mark.parametrize(
     ("core", "tail", "valid"),
-    [('"]\\"}"', "", True), ("1,", "", False), ("{]", "", False), ('"open', "", False), ("1", "}", False), ("1", "{}", False)],
+    [
+        ('"]\\"}"', "", True),
+        ("1,", "", False),
+        ("{]", "", False),
+        ('"open', "", False),
+        ("1", "}", False),
+        ("1", "{}", False),
+    ],
 )
 def test_payloads_are_judged_at_any_depth(core, tail, valid):
     nested = '[{"k": ' * 20_000 + f"[{core}]" + "}]" * 20_000

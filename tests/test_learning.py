@@ -74,7 +74,8 @@ def test_huge_values_stay_at_their_end_of_the_scale(spark, validation):
 
 
 def test_too_few_rows_for_two_leaves_give_one_score_for_all(spark):
-    trees = Booster(draw_of(examples(spark).where("id < 200")), "id", "label").fit(BoostingSettings(round_limit=3)).trees
+    few = examples(spark).where("id < 200")
+    trees = Booster(draw_of(few), "id", "label").fit(BoostingSettings(round_limit=3)).trees
     assert trees.score(examples(spark), "p").select("p").distinct().count() == 1
 
 

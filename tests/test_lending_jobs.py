@@ -112,16 +112,16 @@ def test_whole_run_copes_with_awkward_tables(spark, awkward_dir, output):
     scores = scoring.credit_scoring_run(spark, awkward_dir, output.path, protocol=BRIEF)
     attributes = run_sql(result_sql("display_attributes"), awkward_dir)
     assert scores.where("prediction BETWEEN 0 AND 1").count() == len(attributes)
-    assert_same_rows(
-        scoring.dashboard_extract(spark, awkward_dir, output.path, protocol=BRIEF).drop("prediction", "target"), attributes
-    )
+    extract = scoring.dashboard_extract(spark, awkward_dir, output.path, protocol=BRIEF)
+    assert_same_rows(extract.drop("prediction", "target"), attributes)
     assert scoring.serving_skew_check(spark, awkward_dir, output.path, protocol=BRIEF).dropna().count() == 27
     accepted = sum(form is not None for *_, form in brute_force.upload_lines(awkward_dir))
     assert uploads.score_uploads_from_saved_model(spark, awkward_dir, output.path).dropna().count() == accepted
 
 
 def test_batch_scoring_alone_gives_the_scores_of_the_whole_run(spark, lender_dir, all_scores):
-    assert sorted(records(scoring.batch_scoring(spark, lender_dir, protocol=BRIEF))) == sorted(records(new_scores(all_scores)))
+    alone = scoring.batch_scoring(spark, lender_dir, protocol=BRIEF)
+    assert sorted(records(alone)) == sorted(records(new_scores(all_scores)))
 
 
 def test_a_model_under_other_feature_names_is_refused(spark, trained_dir, tmp_path):
@@ -182,7 +182,8 @@ def test_score_bands_hold_every_applicant(spark, lender_dir, trained, held_out):
 
 def test_learning_curve_and_early_stopping_agree(spark, lender_dir, trained):
     stops = records(models.early_stopping(spark, lender_dir, trained.path, protocol=BRIEF))
-    curves = models.learning_curve(spark, lender_dir, trained.path, protocol=BRIEF).toPandas().set_index("round_no").groupby("fold")
+    curves = models.learning_curve(spark, lender_dir, trained.path, protocol=BRIEF).toPandas()
+    curves = curves.set_index("round_no").groupby("fold")
     expected = [
         (fold, 20, len(curve), curve.valid_loss.idxmin(), curve.valid_loss.min(), curve.valid_loss.iloc[-1])
         for fold, curve in curves
@@ -279,7 +280,8 @@ def test_requests_prepared_as_trained_have_the_features_of_the_batch(spark, lend
 @pytest.mark.parametrize("job", [requests.record_scoring, requests.record_scoring_saved_state])
 def test_scores_of_requests_rise_with_the_agency_score_they_carry(spark, lender_dir, trained, job):
     sent = {number: members.get("ext_risk_2") for number, members in brute_force.scorable_requests(lender_dir).items()}
-    answers = records(job(spark, lender_dir, trained.path, protocol=BRIEF).where("status = 'ok'").select("request_id", "score"))
+    answered = job(spark, lender_dir, trained.path, protocol=BRIEF)
+    answers = records(answered.where("status = 'ok'").select("request_id", "score"))
     pairs = [(score, float(sent[number])) for number, score in answers if isinstance(sent[number], Decimal)]
     assert statistics.correlation(*zip(*pairs)) > 0.1
 

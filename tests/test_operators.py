@@ -75,7 +75,8 @@ def test_shares_of_hundreds_of_categories(spark):
     table = small_table(spark, [*rows, (0, 9, None)], "sk_id_prev bigint, sk_id_curr bigint, purpose string")
     sizes, held = Counter(key for _, key, _ in rows), Counter(row[1:] for row in rows)
     purposes = {purpose for *_, purpose in rows} - {None}
-    expected = [(key, f"purpose_{one}", held[key, one] / (sizes[key] or 1)) for key in (*range(1, 7), 9) for one in purposes]
+    keys = [*range(1, 7), 9]
+    expected = [(key, f"purpose_{one}", held[key, one] / (sizes[key] or 1)) for key in keys for one in purposes]
     assert_same_rows(summarize_previous(table).melted().where("feature != 'sk_id_prev'"), expected)
 
 

@@ -57,7 +57,8 @@ def test_history_counts(spark, awkward_dir, tables):
 def test_feature_screen(spark, awkward_dir, tables):
     forms = [form | history_counts(tables, form["sk_id_curr"]) for form in tables["application_train"]]
     numeric = [name for name, kind in APPLICATION_TABLES[0].types.items() if kind != "string"][2:]
-    expected = [(name, *pair_auc([one for one in forms if one[name] is not None], name)) for name in (*numeric, *COUNTED)]
+    filled = {name: [form for form in forms if form[name] is not None] for name in (*numeric, *COUNTED)}
+    expected = [(name, *pair_auc(judged, name)) for name, judged in filled.items()]
     assert_same_rows(metrics.feature_auc_screen(spark, awkward_dir), expected)
 
 
@@ -105,4 +106,5 @@ def test_estimated_payment_medians_lie_in_the_middle(spark, awkward_dir, tables)
     for name, filled, median in medians:
         values = [row[name] for row in tables["installments_payments"] if row[name] is not None]
         assert filled == len(values)
-        assert max(sum(one < median for one in values), sum(one > median for one in values)) <= math.ceil(0.501 * filled)
+        below, above = sum(one < median for one in values), sum(one > median for one in values)
+        assert max(below, above) <= math.ceil(0.501 * filled)

@@ -14,17 +14,20 @@ from scoreframe.plans.history import History
 from scoreframe.plans.rescoring import merge_history, rescore
 from scoreframe.plans.training import TrainingSet, train_scoring_model
 from scoreframe.queries import models, result_sql, scoring
+from scoreframe.sources import schemas
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output
-from scoreframe.sources.schemas import APPLICATION_TEST, APPLICATION_TRAIN, HISTORY_TABLES
+from scoreframe.sources.schemas import APPLICATION_TEST, APPLICATION_TRAIN
 from tests.support import BRIEF, assert_same_rows, records, run_sql
 
-NEWEST = dict(
-    zip(
-        HISTORY_TABLES,
-        ["days_credit > -99", "months_balance = 0", "days_decision > -99", *["months_balance = -1"] * 2, "amt_payment < 9"],
-    )
-)
+NEWEST = {
+    schemas.BUREAU: "days_credit > -99",
+    schemas.BUREAU_BALANCE: "months_balance = 0",
+    schemas.PREVIOUS_APPLICATION: "days_decision > -99",
+    schemas.POS_CASH_BALANCE: "months_balance = -1",
+    schemas.CREDIT_CARD_BALANCE: "months_balance = -1",
+    schemas.INSTALLMENTS_PAYMENTS: "days_instalment > -30",
+}
 
 
 def test_retraining_needs_no_raw_history_and_runs_until_patience_ends(spark, lender_dir, trained_dir, tmp_path):
@@ -46,12 +49,14 @@ def test_every_fold_stops_a_hundred_rounds_after_its_best(spark, awkward_dir):
     assert len(stops) == 2 and all(row.rounds_run == row.best_round + 100 < row.round_limit == 10_000 for row in stops)
 
 
-def test_a_restart_opens_no_raw_history_but_changed_files_are_noticed(spark, lender_dir, trained_dir, tmp_path, monkeypatch):
+def test_a_restart_opens_no_raw_history(spark, lender_dir, trained_dir, monkeypatch):
     opened, open_table = [], Inputs._open
     monkeypatch.setattr(Inputs, "_open", lambda inputs, table: opened.append(table) or open_table(inputs, table))
     models.cross_validated_training(spark, lender_dir, trained_dir, BRIEF)
     assert opened == [APPLICATION_TRAIN] and len((Output(spark, trained_dir) / "folds").committed()) == 1
 
+
+def test_a_changed_input_file_is_noticed(spark, tmp_path):
     signatures = set()
     for content in ("sk_id_curr\n1\n", "sk_id_curr\n12\n"):
         (tmp_path / "application_train.csv").write_text(content)
