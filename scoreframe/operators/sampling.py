@@ -85,7 +85,8 @@ def holdout_condition(shuffled: Shuffled, key: str, seed: int, share: Fraction)
 
     A wide table can then be filtered where it is read, after only its keys were put in order.
     """
-    ticket = F.xxhash64(F.lit(seed), key)
+    # Tickets are in unsigned order, which flipping the sign bit turns into the usual one.
+    ticket = F.xxhash64(F.lit(seed), key).bitwiseXOR(F.shiftleft(F.lit(1).cast("bigint"), 63))
     held = shuffled.rows.where(shuffled.in_holdout(share))
     last = dict(held.groupBy(shuffled.label).agg(F.max(ticket)).collect())
     return ticket <= shuffled.by_class(last.get(0), last.get(1))

@@ -95,7 +95,8 @@ def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(spark, t
     assert fit.valid_losses[best - 1] == min(fit.valid_losses)
     fit.trees.save(spark, str(tmp_path / "trees"))
     assert sum(grown) < len(fit.valid_losses) + settings.forest_rounds
-    assert GBTClassificationModel.load(str(tmp_path / "trees")).trees[-1].getMinInstancesPerNode() == 23
+    assert GBTClassificationModel.load(str(tmp_path / "trees")).getMinInstancesPerNode() == 23
+    assert spark.read.parquet(str(tmp_path / "trees" / "data")).where("nodeData.rawCount < 23").isEmpty()
     saved = BoostedTrees.load(spark, str(tmp_path / "trees"))
     assert log_loss(saved, held_out) == pytest.approx(fit.valid_losses[best - 1])
     assert log_loss(saved, draw.rows()) == pytest.approx(fit.train_losses[best - 1])
