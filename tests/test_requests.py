@@ -12,7 +12,7 @@ from scoreframe.queries import requests, result_sql
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.requests import parse_requests
 from tests import brute_force
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import BRIEF, assert_same_rows, records, run_sql
 
 
 def clean_names(spark, data_dir):
@@ -112,4 +112,4 @@ def test_every_delivery_is_answered_from_its_payload_alone(spark, data_dir, trai
 
 def test_fitting_only_the_last_fold_gives_the_same_answers(spark, lender_dir, trained_dir):
     from_whole_run = requests.answer_from_saved_model(spark, lender_dir, trained_dir)
-    assert_same_rows(requests.record_scoring(spark, lender_dir), from_whole_run)
+    assert_same_rows(requests.record_scoring(spark, lender_dir, protocol=BRIEF), from_whole_run)
