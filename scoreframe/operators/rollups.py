@@ -22,6 +22,7 @@ from scoreframe.functions.names import clean_name, distinct_names
 from scoreframe.functions.sql_text import as_number, quoted, text_literal
 from scoreframe.operators.profiling import profile_array
 from scoreframe.operators.shaping import melt_array, melt_texts, small_table
+from scoreframe.runtime import shuffle_width
 
 # Up to so many categories are each counted by an aggregate of their own, in the rollup's one shuffle.
 MAX_INLINE_SHARES = 128
@@ -136,8 +137,8 @@ class Rollup:
         if len(shares) <= MAX_INLINE_SHARES or rows.isStreaming:
             return self._aggregated(keyed, self._totals.values())
         others = self._aggregated(keyed, [total for total in self._totals.values() if not total.category])
-        spread = (f"coalesce(`#counts`[{place}], 0) AS {quoted(total.name)}" for place, total in enumerate(shares))
-        counted = others.join(self._category_counts(keyed, shares), self.key, "left")
+        spread = (f"coalesce(get(`#counts`, {place}), 0) AS {quoted(one.name)}" for place, one in enumerate(shares))
+        counted = others.join(self._category_counts(keyed, shares).hint("merge"), self.key, "left")
         return counted.selectExpr(*map(quoted, others.columns), *spread)
 
     def add_totals(self, earlier: DataFrame, later: DataFrame, *also: Column) -> DataFrame:
@@ -158,12 +159,17 @@ class Rollup:
         return rows.groupBy(self.key).agg(*(F.expr(f"{one.aggregate} AS {quoted(one.name)}") for one in totals))
 
     def _category_counts(self, rows: DataFrame, shares: Sequence[Total]) -> DataFrame:
-        """Count only the categories a key has, into a map by their place, so a row's cost doesn't grow with them."""
+        """Count only the categories that a key has, and spread the counts into an array once per key."""
         places = [(*total.category, place) for place, total in enumerate(shares)]
         known = small_table(rows.sparkSession, places, "column_name string, value string, place int")
         values = melt_texts(rows, [self.key], sorted({column for column, *_ in places}), "column_name")
         counts = values.join(F.broadcast(known), ["column_name", "value"]).groupBy(self.key, "place").count()
-        return counts.groupBy(self.key).agg(F.expr("map_from_entries(collect_list(struct(place, count))) AS `#counts`"))
+        # Rows are about to become far wider than adaptive execution can tell, so it mustn't merge their tasks.
+        per_key = counts.repartition(shuffle_width(rows.sparkSession), self.key).groupBy(self.key)
+        held = per_key.agg(F.expr("sort_array(collect_list(struct(place, count))) AS held"))
+        skipped = "array_repeat(0L, one.place - coalesce(get(held, i - 1).place, -1) - 1)"
+        dense = F.expr(f"flatten(transform(held, (one, i) -> array_append({skipped}, one.count)))")
+        return held.select(self.key, dense.alias("#counts"))
 
 
 def _column_names(key: str, features: Sequence[str]) -> list[str]:
