@@ -94,5 +94,10 @@ def padded_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def release_buffers() -> None:
+    """Hand freed Arrow memory back. Python workers outlive their tasks, and would keep it from the executor."""
+    pa.default_memory_pool().release_unused()
+
+
 def _whole(values: pa.Array | pa.ChunkedArray) -> pa.Array:
     return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values

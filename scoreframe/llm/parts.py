@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scoreframe.llm.arrays import binary_array, changes, flat_bytes
+from scoreframe.llm.arrays import binary_array, changes, flat_bytes, release_buffers
 from scoreframe.llm.scratch import stored
 from scoreframe.llm.text import column, whole_text
 from scoreframe.operators.shaping import small_table
@@ -116,6 +116,7 @@ class Parts:
             replies = replies.union(table.withColumn("question", F.lit(number)))
 
         def on_part(rows: pa.Table, parcels: pa.Table) -> pa.Table:
+            release_buffers()
             if not len(rows):
                 return nothing
             rows, parcels = rows.sort_by([("id", "ascending"), ("text", "ascending")]), parcels.sort_by("shard")

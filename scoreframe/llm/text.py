@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scoreframe.functions.sql_text import quoted
-from scoreframe.llm.arrays import binary_array, flat_bytes, offsets_of, slices
+from scoreframe.llm.arrays import binary_array, flat_bytes, offsets_of, release_buffers, slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 """A word is a run of anything but ASCII white space."""
@@ -39,6 +39,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], name: str, budget: int) -> It
     for batch in batches:
         for rows in slices(flat_bytes(batch[name])[1], budget):
             yield batch[rows]
+            release_buffers()
 
 
 class Words(NamedTuple):
