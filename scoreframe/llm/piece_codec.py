@@ -1,15 +1,16 @@
 """Encoding texts as SentencePiece ids and decoding them again, on the ``tokenizers`` library.
 
-No piece crosses from a word into the spaces after it. So a batch is cut at those places, its distinct
-words go through the tokenizer on several threads, and their ids are put back in order. Parity with the
-SentencePiece library is verified the same way for all text: each text's normal form and each word's ids.
+No piece crosses from a word into the spaces after it. So a batch is cut at those places, the words that are
+new to the task go through the tokenizer on several threads, and all ids are put back in order. Parity with
+the SentencePiece library is verified the same way for all text: each text's normal form and each word's ids.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +20,14 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from scoreframe.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of, slices
+from scoreframe.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, release_buffers, slices
 from scoreframe.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel
 from scoreframe.llm.text import column, text_slices, whole_text
 
-_SLICE_BYTES = 8 << 20
-_SLICE_IDS = 4 << 20
-_WORDS_AT_ONCE = 1 << 14
+_SLICE_BYTES = 2 << 20
+_SLICE_IDS = 1 << 20
+_WORDS_AT_ONCE = 1 << 11
+_REMEMBERED_WORDS = 500_000
 _IDS = pa.list_(pa.int32())
 
 
@@ -48,12 +50,15 @@ def encode_texts(
     codec = _Codec(model, threads)
     texts = documents.select(column(key).alias("id"), whole_text(text).alias("text"))
 
+    def encode_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, parity = codec.encode(batch["text"], verify)
+        release_buffers()
+        encoded = {"id": batch["id"], "token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
+        checks = {"parity": parity, "round_trip": pc.equal(codec.decode(ids), batch["text"])} if verify else {}
+        return pa.record_batch(encoded | checks)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", _SLICE_BYTES):
-            ids, parity = codec.encode(batch["text"], verify)
-            encoded = {"id": batch["id"], "token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
-            checks = {"parity": parity, "round_trip": pc.equal(codec.decode(ids), batch["text"])} if verify else {}
-            yield pa.record_batch(encoded | checks)
+        return map(encode_slice, text_slices(batches, "text", _SLICE_BYTES))
 
     ddl = f"{texts.select('id').schema.toDDL()}, token_ids array<int>, n_tokens long"
     return texts.mapInArrow(encode, ddl + verify * ", parity boolean, round_trip boolean").withColumnRenamed("id", key)
@@ -94,6 +99,25 @@ class _Cut(NamedTuple):
         return cls(words.dictionary, words.indices, np.searchsorted(bounds, offsets))
 
 
+class _Memo:
+    """The results for the first so many distinct words that a task meets, which include the frequent ones."""
+
+    def __init__(self, result: pa.DataType) -> None:
+        self._words, self._results = pa.array([], pa.binary()), pa.array([], result)
+
+    def results(self, distinct: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        # The table of the lookup is built from the batch, so that it doesn't grow with the memo.
+        asked_at = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_at.drop_null().to_numpy()] = np.flatnonzero(asked_at.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        results = pa.concat_arrays([self._results, compute(distinct.take(new))])
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._words, self._results = pa.concat_arrays([self._words, distinct.take(new)]), results
+        return results.take(places)
+
+
 class _Codec:
     """What a task needs of a model. The libraries' objects are made there, on first use."""
 
@@ -103,6 +127,7 @@ class _Codec:
         self._model_files = model.serialized, model.without_normalizing()
         self._opens_word = np.array([piece.text.startswith(MARKER) for piece in model.pieces])
         self._kinds = np.array([piece.kind for piece in model.pieces], np.uint8)
+        self._encoded, self._decoded = _Memo(pa.struct({"ids": _IDS, "wrong": pa.bool_()})), _Memo(pa.string())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -120,18 +145,14 @@ class _Codec:
         opens = data == ord(" ")
         opens[1:] &= ~opens[:-1]
         cut = _Cut.at(opens, data, offsets)
-        words = cut.distinct.cast(pa.string())
-        pieces = _in_portions(words, self._encode_words, _IDS)
+        pieces, wrong = self._encoded.results(cut.distinct, lambda words: self._encode_words(words, verify)).flatten()
         ids, bounds = flat_lists(pieces.take(cut.which))
         encoded = list_array(ids, bounds[cut.offsets])
         if not verify:
             return encoded, None
 
-        whole, bare = self._originals
-        expected = _in_portions(words, lambda some: bare.encode(some, num_threads=1), _IDS)
-        wrong = pc.not_equal(binary_array(*flat_lists(pieces)), binary_array(*flat_lists(expected))).take(cut.which)
-        same_ids = np.diff(offsets_of(wrong.to_numpy(zero_copy_only=False))[cut.offsets]) == 0
-        forms = (whole.normalize(text.as_py()).replace(MARKER, " ") for text in texts)
+        same_ids = np.diff(np.searchsorted(np.flatnonzero(wrong.take(cut.which)), cut.offsets)) == 0
+        forms = (self._originals[0].normalize(text.as_py()).replace(MARKER, " ") for text in texts)
         return encoded, same_ids & [form == ours.as_py() for form, ours in zip(forms, normal)]
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -144,10 +165,7 @@ class _Codec:
 
         opens = self._opens_word[ids]
         cut = _Cut.at(opens, ids, offsets)
-        distinct, bounds = flat_bytes(cut.distinct)
-        spellings = list_array(distinct.view(np.int32), bounds // 4)
-        words = _in_portions(spellings, self._tokenizer.decode_batch, pa.string())
-        data, bounds = flat_bytes(words.take(cut.which))
+        data, bounds = flat_bytes(self._decoded.results(cut.distinct, self._decode_words).take(cut.which))
         texts = binary_array(data, bounds[cut.offsets])
         prefixed = np.append(opens, False)[offsets[:-1]] & self._prefix
         return pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, b""), texts).cast(pa.string())
@@ -160,11 +178,30 @@ class _Codec:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return pc.replace_substring(texts, MARKER, " ")
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode_words(self, words: pa.Array, verify: bool) -> pa.Array:
+        def encode(some: list[str]) -> list[list[int]]:
+            return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+
+        words = words.cast(pa.string())
+        ids = _in_portions(words, encode, _IDS)
+        expected = _in_portions(words, partial(self._originals[1].encode, num_threads=1), _IDS) if verify else ids
+        wrong = pc.not_equal(binary_array(*flat_lists(ids)), binary_array(*flat_lists(expected)))
+        return pa.StructArray.from_arrays([ids, wrong], ["ids", "wrong"])
+
+    def _decode_words(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        return _in_portions(list_array(data.view(np.int32), offsets // 4), self._tokenizer.decode_batch, pa.string())
 
 
 def _in_portions(items: pa.Array, convert: Callable[[list], list], result: pa.DataType) -> pa.Array:
     """Convert items through Python objects, of which only a bounded number exist at a time."""
-    portions = (items.slice(first, _WORDS_AT_ONCE).to_pylist() for first in range(0, len(items), _WORDS_AT_ONCE))
+    portions = (_as_python(items.slice(first, _WORDS_AT_ONCE)) for first in range(0, len(items), _WORDS_AT_ONCE))
     return pa.chunked_array([pa.array(convert(portion), result) for portion in portions], result).combine_chunks()
+
+
+def _as_python(items: pa.Array) -> list:
+    """Return strings or lists of ids as ``to_pylist`` does, but without making an Arrow scalar of each."""
+    if not pa.types.is_list(items.type):
+        return items.to_numpy(zero_copy_only=False).tolist()
+    ids, offsets = (values.tolist() for values in flat_lists(items))
+    return [ids[start:stop] for start, stop in pairwise(offsets)]
