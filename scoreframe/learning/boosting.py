@@ -8,14 +8,16 @@ scores so far. No tree is grown twice, and the result is an ordinary MLlib boost
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,6 @@ FEATURES = "#features"
 INPUT = "#input"
 """The same features in the form that the trees read; see :func:`as_examples`."""
 
-Forest = RandomForestRegressionModel
-
 MAX_ROUNDS = 10_000
 
 # A forest runs a job per tree level, so a task should have enough rows to be worth starting
@@ -117,27 +117,6 @@ class BoostedTrees:
     def __init__(self, model: GBTClassificationModel) -> None:
         self._model = model
 
-    @classmethod
-    def of(
-        cls, spark: SparkSession, forests: Sequence[Forest], rounds: int, settings: BoostingSettings
-    ) -> BoostedTrees:
-        """Join the first ``rounds`` trees of forests into one model, which only MLlib's JVM classes can do."""
-        java, gateway = spark._jvm, spark.sparkContext._gateway
-        trees = gateway.new_array(java.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
-        for first, forest in zip(range(0, rounds, settings.forest_rounds), forests):
-            taken = min(settings.forest_rounds, rounds - first)
-            java.System.arraycopy(forest._java_obj.trees(), 0, trees, first, taken)
-        # MLlib's trees add up to half the log-odds.
-        weights = gateway.new_array(java.double, rounds)
-        java.java.util.Arrays.fill(weights, settings.learning_rate / 2)
-        joined = java.org.apache.spark.ml.classification.GBTClassificationModel
-        model = GBTClassificationModel(joined(f"gbtc_{uuid.uuid4().hex}", trees, weights, forests[0].numFeatures, 2))
-        grown_with = ("featuresCol", "maxDepth", "minInstancesPerNode", "featureSubsetStrategy", "subsamplingRate")
-        parameters = {name: forests[0].getOrDefault(name) for name in grown_with}
-        parameters |= {"stepSize": settings.learning_rate, "labelCol": _LABEL, "weightCol": COPIES}
-        parameters |= {"probabilityCol": _PROBABILITY, "predictionCol": "", "rawPredictionCol": ""}
-        return cls(model.copy({model.getParam(name): value for name, value in parameters.items()}))
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         """Read a model that :meth:`save` wrote."""
@@ -178,10 +157,6 @@ class BoostedTrees:
         scored = self._model.transform(rows.withColumn(_VECTOR, vector))
         return scored.withColumn(name, probability).drop(_VECTOR, _PROBABILITY)
 
-    def losses(self, examples: DataFrame) -> list[float]:
-        """Return the mean natural log loss after each round, which is half of MLlib's logistic loss."""
-        return [loss / 2 for loss in self._model.evaluateEachIteration(examples)]
-
     def leaf_rows(self, examples: DataFrame) -> DataFrame:
         """Return the ``row_count``, copies included, of each ``tree`` and ``leaf``; leaves count in preorder from 0."""
         placed = self._model.copy({self._model.leafCol: "#leaves"}).transform(examples)
@@ -220,35 +195,108 @@ class Booster:
 
     def __init__(self, draw: Rebalanced, key: str, label: str, held_out: DataFrame | None = None) -> None:
         weighted = as_examples(draw.weighted())
-        self._spark = weighted.sparkSession
-        laid_out = weighted.repartition(_task_count(self._spark, draw.distinct_rows), key).sortWithinPartitions(key)
+        tasks = _task_count(weighted.sparkSession, draw.distinct_rows)
+        laid_out = weighted.repartition(tasks, key).sortWithinPartitions(key)
         self._training = checkpointed(_labelled(laid_out, label, F.col(COPIES)))
         self._held_out = None if held_out is None else _labelled(as_examples(held_out), label, F.lit(1))
 
     def fit(self, settings: BoostingSettings) -> Fit:
         """Grow forests until patience runs out or the round limit is reached."""
-        forests, valid_losses = [], []
+        ensemble, valid_losses = _Ensemble(self._training, settings), []
         best, stopped = (settings.round_limit if self._held_out is None else 1), None
-        for forest, rounds in self._forests(settings):
-            forests.append(forest)
-            may_stop = rounds >= min(best + settings.patience, settings.round_limit)
-            if may_stop and self._held_out is not None:
-                valid_losses = BoostedTrees.of(self._spark, forests, rounds, settings).losses(self._held_out)
+        while not stopped and ensemble.rounds < settings.round_limit:
+            while ensemble.rounds < min(best + settings.patience, settings.round_limit):
+                ensemble.grow(min(settings.forest_rounds, settings.round_limit - ensemble.rounds))
+            if self._held_out is not None:
+                valid_losses = ensemble.losses(self._held_out)
                 best, stopped = stopping_point(valid_losses, settings.patience)
-                if stopped:
-                    break
-        kept, run = (BoostedTrees.of(self._spark, forests, end, settings) for end in (best, stopped or rounds))
-        return Fit(kept, kept.leaf_rows(self._training), run.losses(self._training), valid_losses[:stopped])
-
-    def _forests(self, settings: BoostingSettings) -> Iterator[tuple[Forest, int]]:
-        """Yield forest after forest, each with the number of rounds so far."""
-        rows = self._training.withColumn(_LOG_ODDS, F.lit(0.0))
-        for before in range(0, settings.round_limit, settings.forest_rounds):
-            size = min(settings.forest_rounds, settings.round_limit - before)
-            forest = _grow_forest(rows, size, settings.seed * MAX_ROUNDS + before, settings)
-            yield forest, before + size
-            advanced = F.col(_LOG_ODDS) + settings.learning_rate * size * F.col("prediction")
-            rows = checkpointed(forest.transform(rows).withColumn(_LOG_ODDS, advanced).drop("prediction"))
+        kept, train_losses = ensemble.model(best), ensemble.losses(self._training)
+        return Fit(kept, kept.leaf_rows(self._training), train_losses[:stopped], valid_losses[:stopped])
+
+
+class _Ensemble:
+    """The trees of one fit so far.
+
+    They stay MLlib's JVM objects: only those can be joined into one model, and wrapping every forest
+    for Python takes longer than growing it on small data.
+    """
+
+    def __init__(self, training: DataFrame, settings: BoostingSettings) -> None:
+        self.rounds, self._settings, self._spark = 0, settings, training.sparkSession
+        self._rows, self._forest = training.withColumn(_LOG_ODDS, F.lit(0.0)), None
+        self._java, self._new_array = self._spark._jvm, self._spark.sparkContext._gateway.new_array
+        self._mllib = self._java.org.apache.spark.ml
+        self._trees = self._room_for_trees(settings.round_limit)
+        # The JVM's learner lives only as long as its Python wrapper does.
+        self._wrapper = RandomForestRegressor(
+            featuresCol=_VECTOR,
+            labelCol=_STEP,
+            weightCol=_WEIGHT,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            subsamplingRate=settings.row_share,
+            maxBins=settings.max_bins,
+        )
+        self._learner = self._wrapper._to_java()
+
+    def grow(self, size: int) -> None:
+        """Add a forest. Least squares on each row's Newton step, weighted by curvature, is second-order boosting."""
+        if self._forest is not None:
+            scored = DataFrame(self._forest.transform(self._rows._jdf), self._spark)
+            step = self._settings.learning_rate * self._forest.getNumTrees()
+            advanced = f"{quoted(_LOG_ODDS)} + prediction * {step}D"
+            self._rows = checkpointed(scored.withColumn(_LOG_ODDS, F.expr(advanced)).drop("prediction"))
+        chance = f"(1 / (1 + exp(-{quoted(_LOG_ODDS)})))"
+        curvature = f"greatest({chance} * (1 - {chance}), {_MIN_CURVATURE}D)"
+        targets = self._rows.selectExpr(
+            quoted(_VECTOR),
+            f"({quoted(_LABEL)} - {chance}) / {curvature} AS {quoted(_STEP)}",
+            f"{quoted(COPIES)} * {curvature} AS {quoted(_WEIGHT)}",
+        )
+        leaf_share = self._settings.min_leaf_curvature / targets.selectExpr(f"sum({quoted(_WEIGHT)})").collect()[0][0]
+        if leaf_share < 0.5:
+            self._learner.setMaxDepth(self._settings.max_depth).setMinWeightFractionPerNode(leaf_share)
+        else:
+            self._learner.setMaxDepth(0)
+        self._learner.setNumTrees(size).setSeed(self._settings.seed * MAX_ROUNDS + self.rounds)
+        self._forest = self._learner.fit(targets._jdf)
+        self._java.System.arraycopy(self._forest.trees(), 0, self._trees, self.rounds, size)
+        self.rounds += size
+
+    def losses(self, examples: DataFrame) -> list[float]:
+        """Return the mean natural log loss after each round, which is half of MLlib's logistic loss."""
+        losses = self._joined(self.rounds).evaluateEachIteration(examples._jdf)
+        return [loss / 2 for loss in json.loads(self._java.java.util.Arrays.toString(losses))]
+
+    def model(self, rounds: int) -> BoostedTrees:
+        """Return the model as it was after so many rounds."""
+        return BoostedTrees(GBTClassificationModel._from_java(self._joined(rounds)))
+
+    def _room_for_trees(self, count: int) -> JavaObject:
+        return self._new_array(self._mllib.regression.DecisionTreeRegressionModel, count)
+
+    def _joined(self, rounds: int) -> JavaObject:
+        trees, weights = self._room_for_trees(rounds), self._new_array(self._java.double, rounds)
+        self._java.System.arraycopy(self._trees, 0, trees, 0, rounds)
+        # MLlib's trees add up to half the log-odds.
+        self._java.java.util.Arrays.fill(weights, self._settings.learning_rate / 2)
+        name = f"gbtc_{uuid.uuid4().hex}"
+        model = self._mllib.classification.GBTClassificationModel(name, trees, weights, self._forest.numFeatures(), 2)
+        parameters = {
+            "featuresCol": _VECTOR,
+            "labelCol": _LABEL,
+            "weightCol": COPIES,
+            "probabilityCol": _PROBABILITY,
+            "predictionCol": "",
+            "rawPredictionCol": "",
+            "stepSize": float(self._settings.learning_rate),
+            "maxDepth": self._settings.max_depth,
+            "minInstancesPerNode": self._forest.getMinInstancesPerNode(),
+        }
+        for parameter, value in parameters.items():
+            model.set(model.getParam(parameter).w(value))
+        return model
 
 
 def tree_nodes(spark: SparkSession, path: str) -> DataFrame:
@@ -275,28 +323,6 @@ def split_counts(spark: SparkSession, path: str) -> DataFrame:
     return splits.groupBy(F.expr("feature + 1 AS position")).agg(F.count("*").alias("importance"))
 
 
-def _grow_forest(rows: DataFrame, size: int, seed: int, settings: BoostingSettings) -> Forest:
-    """Least squares on each row's Newton step, weighted by its curvature, is second-order boosting."""
-    chance = 1 / (1 + F.exp(-F.col(_LOG_ODDS)))
-    curvature = F.greatest(chance * (1 - chance), F.lit(_MIN_CURVATURE))
-    targets = rows.withColumns({_STEP: (F.col(_LABEL) - chance) / curvature, _WEIGHT: F.col(COPIES) * curvature})
-    leaf_share = settings.min_leaf_curvature / targets.agg(F.sum(_WEIGHT)).first()[0]
-    leaf_limit = {"minWeightFractionPerNode": leaf_share} if leaf_share < 0.5 else {"minInfoGain": math.inf}
-    return RandomForestRegressor(
-        featuresCol=_VECTOR,
-        labelCol=_STEP,
-        weightCol=_WEIGHT,
-        numTrees=size,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        subsamplingRate=settings.row_share,
-        maxBins=settings.max_bins,
-        seed=seed,
-        **leaf_limit,
-    ).fit(targets)
-
-
 def _task_count(spark: SparkSession, rows: int) -> int:
     worthwhile = min(rows // MIN_ROWS_PER_TASK, shuffle_width(spark))
     return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))

@@ -80,12 +80,12 @@ def test_too_few_rows_for_two_leaves_give_one_score_for_all(spark):
 
 
 def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(spark, tmp_path, monkeypatch):
-    def counting(rows, size, *arguments):
+    def counting(ensemble, size):
         grown.append(size)
-        return grow(rows, size, *arguments)
+        grow(ensemble, size)
 
-    grow, grown, rows = boosting._grow_forest, [], examples(spark)
-    monkeypatch.setattr(boosting, "_grow_forest", counting)
+    grow, grown, rows = boosting._Ensemble.grow, [], examples(spark)
+    monkeypatch.setattr(boosting._Ensemble, "grow", counting)
     draw, held_out = draw_of(rows.where("id < 600")), rows.where("id >= 600")
     settings = replace(EAGER, min_leaf_rows=23)
     fit = Booster(draw, "id", "label", held_out).fit(settings)
