@@ -7,7 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from scoreframe.functions.sql_text import quoted
 from scoreframe.operators.shaping import small_table
 from scoreframe.runtime import shuffle_width
 
@@ -17,6 +19,9 @@ HOT_KEY_ROWS = 100_000
 # The most keys that are ever broadcast as a filter.
 MAX_BROADCAST_KEYS = 200_000
 
+# The most ids that are spelled out in a filter, which a scan uses to skip buckets and row groups.
+MAX_LISTED_IDS = 2_000
+
 _SALTS_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
@@ -61,13 +66,16 @@ def matching(rows: DataFrame, others: DataFrame, key: str, hot_key_rows: int = H
 def key_filter(wanted: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS) -> Callable[[DataFrame], DataFrame]:
     """Return a filter that spares a later join or aggregate the rows whose key is not in ``wanted``.
 
-    Up to ``limit`` keys are broadcast, so that a table is filtered where it is read. With more,
-    the filter leaves the table whole and the later step does the same work by shuffling.
+    A few ids go into the scan itself. Up to ``limit`` keys are broadcast, so that a table is filtered where
+    it is read. With more, the filter leaves the table whole and the later step does the same work.
     """
     keys = wanted.select(key).distinct()
     few = keys.limit(limit + 1).toArrow()
     if len(few) > limit:
         return lambda table: table
+    if len(few) <= MAX_LISTED_IDS and isinstance(keys.schema[0].dataType, IntegralType):
+        ids = ", ".join(map(str, few[0].drop_null().to_pylist()))
+        return lambda table: table.where(f"{quoted(key)} IN ({ids})" if ids else "false")
     known = F.broadcast(wanted.sparkSession.createDataFrame(few, keys.schema))
     return lambda table: table.join(known, key, "left_semi")
 

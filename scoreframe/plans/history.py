@@ -26,6 +26,7 @@ from scoreframe.operators.rollups import (
 from scoreframe.operators.shaping import stack, text_columns
 from scoreframe.runtime import map_concurrently, run_concurrently
 from scoreframe.sources import schemas
+from scoreframe.sources.buckets import Buckets
 from scoreframe.sources.inputs import Inputs
 from scoreframe.sources.outputs import Output, Version
 from scoreframe.sources.schemas import APPLICANT, CREDIT, LOAN
@@ -289,14 +290,15 @@ class History:
         return cls(blocks, version.facts.get("identity"))
 
     def write_to(self, version: Version) -> History:
-        """Store the five tables in a version, and return them as read back."""
-        version.write_all({block: summary.rows for block, summary in self.blocks.items()})
+        """Store the five tables in a version, bucketed so that no join shuffles them again, and read them back."""
+        buckets = Buckets.like_a_shuffle(version.folder.spark, APPLICANT)
+        version.write_all({block: summary.rows for block, summary in self.blocks.items()}, buckets)
         version.facts["features"] = {block: summary.features for block, summary in self.blocks.items()}
         version.facts["identity"] = uuid.uuid4().hex
         return self.read_from(version)
 
     def narrowed_to(self, forms: DataFrame) -> History:
-        """Keep a small batch of forms from shuffling the stored history of everybody else."""
+        """Keep a small batch of forms from sorting the stored history of everybody else."""
         narrow = key_filter(forms, APPLICANT)
         return History({block: replace(summary, rows=narrow(summary.rows)) for block, summary in self.blocks.items()})
 

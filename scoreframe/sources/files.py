@@ -17,6 +17,16 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that this one lies in."""
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
+    def qualified_path(self) -> str:
+        """Return the absolute path, with its file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Tell whether anything is at this path."""
         file_system, path = self._resolve()

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoreframe.runtime import map_concurrently, new_work_folder
+from scoreframe.sources.buckets import Buckets
 from scoreframe.sources.files import Folder
 
 MANIFEST = "_manifest.json"
@@ -38,32 +39,51 @@ class Version:
     folder: Folder
     facts: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, Any] = field(default_factory=dict)
+    buckets: dict[str, Buckets] = field(default_factory=dict)
 
     @classmethod
     def open(cls, folder: Folder) -> Version:
         """Return the committed version in ``folder``."""
-        return cls(folder, **json.loads(folder.read_text(MANIFEST)))
-
-    def write(self, rows: DataFrame, table: str = ONLY_TABLE, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write one table and return it as read back, which also cuts its lineage."""
-        files = rows.coalesce(1) if rows.isLocal() else rows
-        files.write.partitionBy(*partition_by).parquet(self.path_of(table))
+        manifest = json.loads(folder.read_text(MANIFEST))
+        buckets = {table: Buckets(*layout) for table, layout in manifest.pop("buckets", {}).items()}
+        return cls(folder, **manifest, buckets=buckets)
+
+    def sibling(self, number: int) -> Version:
+        """Return this version, or the committed one of the same output that has this number."""
+        return self if number == self.number else Version.open(self.folder.parent / _version_name(number))
+
+    def write(
+        self, rows: DataFrame, table: str = ONLY_TABLE, partition_by: Sequence[str] = (), buckets: Buckets | None = None
+    ) -> DataFrame:
+        """Write one table, in partitions or in buckets, and return it as read back, which also cuts its lineage."""
+        if buckets:
+            buckets.write(rows, self.folder / table)
+            self.buckets[table] = buckets
+        else:
+            files = rows.coalesce(1) if rows.isLocal() else rows
+            files.write.partitionBy(*partition_by).parquet(self.path_of(table))
         self.schemas[table] = rows.schema.jsonValue()
         return self.read(table)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(self, tables: Mapping[str, DataFrame], buckets: Buckets | None = None) -> dict[str, DataFrame]:
         """Write independent tables side by side and return them as read back."""
-        written = map_concurrently(self.folder.spark, lambda name: self.write(tables[name], name), tables)
-        return dict(zip(tables, written))
+
+        def write(table: str) -> DataFrame:
+            return self.write(tables[table], table, buckets=buckets)
+
+        return dict(zip(tables, map_concurrently(self.folder.spark, write, tables)))
 
     def commit(self, **facts: Any) -> Version:
         """Record ``facts``, which must fit in JSON, and make the version visible to readers."""
         self.facts.update(facts)
-        self.folder.write_text(MANIFEST, json.dumps({"facts": self.facts, "schemas": self.schemas}))
+        manifest = {"facts": self.facts, "schemas": self.schemas, "buckets": self.buckets}
+        self.folder.write_text(MANIFEST, json.dumps(manifest))
         return self
 
     def read(self, table: str = ONLY_TABLE) -> DataFrame:
         """Read one table of this version."""
+        if table in self.buckets:
+            return self.buckets[table].read(self.folder / table, StructType.fromJson(self.schemas[table]))
         return self.read_like(table, [self.path_of(table)])
 
     def read_like(self, table: str, paths: Sequence[str]) -> DataFrame:
@@ -168,4 +188,8 @@ class Output:
         return self._known
 
     def _version_folder(self, number: int) -> Folder:
-        return self.folder / f"v{number:06d}"
+        return self.folder / _version_name(number)
+
+
+def _version_name(number: int) -> str:
+    return f"v{number:06d}"
