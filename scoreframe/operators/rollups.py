@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -141,13 +141,14 @@ class Rollup:
         counted = others.join(self._category_counts(keyed, shares).hint("merge"), self.key, "left")
         return counted.selectExpr(*map(quoted, others.columns), *spread)
 
-    def add_totals(self, earlier: DataFrame, later: DataFrame, *also: Column) -> DataFrame:
-        """Add up two tables of totals, computing the aggregates ``also`` on the way.
+    def add_totals(self, *parts: DataFrame) -> DataFrame:
+        """Add up tables of totals, and any further counts that they carry.
 
-        ``earlier`` may come from before some categories were first seen; it then has none of them.
+        A part may come from before some categories were first seen; it then has none of them.
         """
-        sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in map(quoted, self._totals))
-        return later.unionByName(earlier, allowMissingColumns=True).groupBy(self.key).agg(*sums, *also)
+        together = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+        names = map(quoted, together.drop(self.key).columns)
+        return together.groupBy(self.key).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names))
 
     def finish(self, totals: DataFrame, *keep: str) -> Summary:
         """Turn totals into features, carrying the columns ``keep`` along."""

@@ -1,12 +1,17 @@
 """Stored history features that take in monthly deliveries without old rows being read again.
 
-A store keeps additive totals. Every delivery makes a new version of it, so a merge that stops
-halfway leaves the earlier tables readable, and a delivery that is offered again is recognised by
-its name and changes nothing. The first delivery is the history so far.
+A store keeps additive totals. Every delivery makes a new version of it, which holds only the rows
+that the delivery touches. So a merge that stops halfway leaves the earlier tables readable, and a
+delivery that is offered again is recognised by its name and changes nothing. The first delivery is
+the history so far.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +20,7 @@ from scoreframe.functions.sql_text import quoted
 from scoreframe.operators.indicators import vocabulary
 from scoreframe.operators.joins import lookup, matching
 from scoreframe.operators.rollups import Rollup, Summary
+from scoreframe.operators.shaping import stack
 from scoreframe.plans.history import (
     BALANCE_MONTH_COUNT,
     BALANCE_SHARE_PREFIXES,
@@ -25,6 +31,7 @@ from scoreframe.plans.history import (
     pos_rollup,
 )
 from scoreframe.runtime import checkpointed
+from scoreframe.sources.layers import MAX_LAYERS, LayeredTable
 from scoreframe.sources.outputs import Output, Version
 from scoreframe.sources.schemas import APPLICANT, CREDIT
 
@@ -32,8 +39,9 @@ from scoreframe.sources.schemas import APPLICANT, CREDIT
 class PosFeatureStore:
     """The shop and cash loan features of every applicant."""
 
-    def __init__(self, output: Output) -> None:
+    def __init__(self, output: Output, max_layers: int = MAX_LAYERS) -> None:
         self._output = output
+        self._totals = LayeredTable("totals", APPLICANT, max_layers)
 
     def merge(self, balances: DataFrame, delivery: str) -> None:
         """Take in a delivery. A status first seen in it becomes a feature of every applicant."""
@@ -41,14 +49,10 @@ class PosFeatureStore:
         if delivery in _deliveries(earlier):
             return
         statuses = _statuses(earlier, balances, list(POS_SHARE_PREFIXES))
-        rollup = pos_rollup(balances.schema, statuses)
-        totals = rollup.totals(balances).withColumn("outcome", F.lit("inserted"))
-        if earlier:
-            # Each side has one row per applicant, and only the delivery's has an outcome.
-            outcome = "CASE WHEN count(outcome) = 0 THEN 'kept' WHEN count(*) = 1 THEN 'inserted' ELSE 'updated' END"
-            totals = rollup.add_totals(earlier.read().drop("outcome"), totals, F.expr(outcome).alias("outcome"))
-        self._output.write(
-            totals, deliveries=[*_deliveries(earlier), delivery], statuses=statuses, source=balances.schema.jsonValue()
+        rollup, version = pos_rollup(balances.schema, statuses), self._output.draft()
+        self._totals.add(rollup.totals(balances), earlier, version, rollup.add_totals)
+        version.commit(
+            deliveries=[*_deliveries(earlier), delivery], statuses=statuses, source=balances.schema.jsonValue()
         )
 
     def features(self) -> DataFrame:
@@ -62,7 +66,10 @@ class PosFeatureStore:
     def _summary(self, *keep: str) -> Summary:
         version = self._output.current()
         rollup = pos_rollup(StructType.fromJson(version.facts["source"]), version.facts["statuses"])
-        return rollup.finish(version.read().withColumnRenamed("outcome", "#outcome"), *keep)
+        *earlier, delivered = (layer.withColumn("#layers", F.lit(1)) for layer in self._totals.layers(version))
+        totals = rollup.add_totals(*earlier, delivered.withColumn("#delivered", F.lit(1)))
+        outcome = "CASE WHEN `#delivered` = 0 THEN 'kept' WHEN `#layers` = 1 THEN 'inserted' ELSE 'updated' END"
+        return rollup.finish(totals.withColumn("#outcome", F.expr(outcome)), *keep)
 
 
 class BalanceFeatureStore:
@@ -72,8 +79,10 @@ class BalanceFeatureStore:
     credits must stay the same from one delivery to the next.
     """
 
-    def __init__(self, output: Output) -> None:
+    def __init__(self, output: Output, max_layers: int = MAX_LAYERS) -> None:
         self._output = output
+        self._credits = LayeredTable("credits", CREDIT, max_layers)
+        self._applicants = LayeredTable("applicants", APPLICANT, max_layers)
 
     def merge(self, credits: DataFrame, balances: DataFrame, delivery: str) -> None:
         """Take in a delivery of balances, and refresh the applicants whose credits it covers."""
@@ -81,36 +90,41 @@ class BalanceFeatureStore:
         if delivery in _deliveries(earlier):
             return
         statuses = _statuses(earlier, balances, list(BALANCE_SHARE_PREFIXES))
-        rollup = balance_rollup(statuses)
-        totals = rollup.totals(balances).withColumn("delivered", F.lit(True))
-        if earlier:
-            delivered = F.expr("count(delivered) > 0 AS delivered")
-            totals = rollup.add_totals(earlier.read("credits").drop("delivered"), totals, delivered)
-        version = self._output.draft()
-        totals = version.write(totals, "credits")
+        rollup, version = balance_rollup(statuses), self._output.draft()
+        delivered = self._credits.add(rollup.totals(balances), earlier, version, rollup.add_totals)
 
         held = credits.select(APPLICANT, CREDIT)
         if earlier:
-            holders = matching(held, totals.where("delivered"), CREDIT)
-            held = checkpointed(matching(held, holders, APPLICANT))
-        per_credit = rollup.finish(totals)
+            held = checkpointed(matching(held, matching(held, delivered, CREDIT), APPLICANT))
+        per_credit = self._per_credit(version, rollup)
         fresh = Rollup(APPLICANT, means_over_credits(per_credit)).summarize(lookup(held, per_credit.rows, CREDIT))
-        applicants = fresh.rows.withColumn("refreshed", F.lit(True))
-        if earlier:
-            stored = _widened(_applicants_of(earlier), fresh)
-            others = stored.join(held.select(APPLICANT).distinct(), APPLICANT, "left_anti")
-            applicants = applicants.unionByName(others.withColumn("refreshed", F.lit(False)))
-        version.write(applicants, "applicants")
+        self._applicants.add(fresh.rows, earlier, version, partial(self._newest_rows, earlier, fresh.features))
         version.commit(deliveries=[*_deliveries(earlier), delivery], statuses=statuses, features=fresh.features)
 
     def credit_summary(self) -> Summary:
         """Return the features of every credit."""
         version = self._output.current()
-        return balance_rollup(version.facts["statuses"]).finish(version.read("credits"))
+        return self._per_credit(version, balance_rollup(version.facts["statuses"]))
 
     def applicant_features(self) -> DataFrame:
         """Return ``sk_id_curr, feature, value`` and whether the last merge ``refreshed`` the applicant."""
-        return _applicants_of(self._output.current()).melted("refreshed")
+        version = self._output.current()
+        features = version.facts["features"]
+        newest = self._newest_rows(version, features, *self._applicants.layers(version))
+        return Summary(newest, APPLICANT, features).melted("refreshed")
+
+    def _per_credit(self, version: Version, rollup: Rollup) -> Summary:
+        return rollup.finish(rollup.add_totals(*self._credits.layers(version)))
+
+    def _newest_rows(self, version: Version, features: Sequence[str], *layers: DataFrame) -> DataFrame:
+        """Take each applicant from the last layer that has them, and tell whether that is the last of all."""
+        numbered = stack(
+            _widened(Summary(rows, APPLICANT, facts["features"]), features).withColumn("layer", F.lit(number))
+            for number, (rows, facts) in enumerate(zip(layers, self._applicants.facts(version)), start=1)
+        )
+        refreshed = (F.max("layer") == len(layers)).alias("refreshed")
+        newest = numbered.groupBy(APPLICANT).agg(F.max_by("features", "layer").alias("features"), refreshed)
+        return newest.select(APPLICANT, "features.*", "refreshed")
 
 
 def _deliveries(version: Version | None) -> list[str]:
@@ -122,15 +136,11 @@ def _statuses(earlier: Version | None, rows: DataFrame, columns: list[str]) -> C
     return {column: sorted({*values, *known.get(column, ())}) for column, values in vocabulary(rows, columns).items()}
 
 
-def _applicants_of(version: Version) -> Summary:
-    return Summary(version.read("applicants"), APPLICANT, version.facts["features"])
-
-
-def _widened(stored: Summary, like: Summary) -> DataFrame:
-    """Give stored applicants the shares of new statuses: 0 if they have balances, else null."""
+def _widened(stored: Summary, features: Sequence[str]) -> DataFrame:
+    """Pack ``features`` into a struct. The share of a new status is 0 for applicants with balances, else null."""
     never_seen = f"IF({quoted(stored.columns[BALANCE_MONTH_COUNT])} IS NULL, NULL, 0D)"
     values = (
         f"{quoted(stored.columns[feature]) if feature in stored.columns else never_seen} AS {quoted(column)}"
-        for feature, column in like.columns.items()
+        for feature, column in replace(stored, features=features).columns.items()
     )
-    return stored.rows.selectExpr(APPLICANT, *values)
+    return stored.rows.selectExpr(APPLICANT, f"struct({', '.join(values)}) AS features")

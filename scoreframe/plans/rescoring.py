@@ -26,6 +26,8 @@ from scoreframe.plans.history import (
     table_rollups,
 )
 from scoreframe.plans.model import MODEL, RiskModel
+from scoreframe.runtime import map_concurrently
+from scoreframe.sources.layers import LayeredTable
 from scoreframe.sources.outputs import Output, Version
 from scoreframe.sources.schemas import APPLICANT, BUREAU, BUREAU_BALANCE, CREDIT, TableSchema
 
@@ -49,18 +51,21 @@ def merge_history(tables: Tables, delivery: str, output: Output) -> History:
     for table, columns in (earlier.facts["categories"] if earlier else {}).items():
         categories[table] = {name: sorted({*values, *columns[name]}) for name, values in categories[table].items()}
     rollups = table_rollups(tables, categories)
-    totals = {table: rollup.totals(tables[table]) for table, rollup in rollups.items()}
     holdings = tables[BUREAU].select(APPLICANT, CREDIT).dropna()
-    if earlier:
-        totals = {table: rollups[table].add_totals(earlier.read(_totals(table)), new) for table, new in totals.items()}
-        holdings = holdings.unionByName(earlier.read(_HOLDINGS))
-
     version = output.draft()
-    stored = version.write_all({_totals(table): rows for table, rows in totals.items()} | {_HOLDINGS: holdings})
-    blocks = {block: rollups[table].finish(stored[_totals(table)]) for block, table in BLOCK_TABLES.items()}
-    history = History(blocks | {"bureau": _bureau_block(rollups, version)}).write_to(version)
+    holdings = version.write(holdings.unionByName(earlier.read(_HOLDINGS)) if earlier else holdings, _HOLDINGS)
+
+    def merged_totals(table: TableSchema) -> DataFrame:
+        rollup = rollups[table]
+        stored = LayeredTable(f"{table.name}_totals", rollup.key)
+        stored.add(rollup.totals(tables[table]), earlier, version, rollup.add_totals)
+        return rollup.add_totals(*stored.layers(version))
+
+    totals = dict(zip(rollups, map_concurrently(output.spark, merged_totals, rollups)))
+    blocks = {block: rollups[table].finish(totals[table]) for block, table in BLOCK_TABLES.items()}
+    history = History(blocks | {"bureau": _bureau_block(rollups, totals, holdings)}).write_to(version)
     touched = [tables[table] for table in BLOCK_TABLES.values()]
-    touched.append(matching(stored[_HOLDINGS], tables[BUREAU_BALANCE], CREDIT))
+    touched.append(matching(holdings, tables[BUREAU_BALANCE], CREDIT))
     version.write(stack(rows.select(APPLICANT) for rows in touched).distinct(), _REFRESHED)
     version.commit(deliveries=[*deliveries, delivery], categories=categories)
     return history
@@ -94,14 +99,11 @@ def rescore(forms: DataFrame, tables: Tables, delivery: str, trained: Output) ->
     return (trained / RESCORED).write(marked.select(columns), **origin)
 
 
-def _totals(table: TableSchema) -> str:
-    return f"{table.name}_totals"
-
-
-def _bureau_block(rollups: Mapping[TableSchema, Rollup], version: Version) -> Summary:
+def _bureau_block(
+    rollups: Mapping[TableSchema, Rollup], totals: Mapping[TableSchema, DataFrame], holdings: DataFrame
+) -> Summary:
     """Means of the credits' monthly summaries don't add up, so they are taken anew from the stored summaries."""
-    per_credit = rollups[BUREAU_BALANCE].finish(version.read(_totals(BUREAU_BALANCE)))
+    per_credit = rollups[BUREAU_BALANCE].finish(totals[BUREAU_BALANCE])
     months = Rollup(APPLICANT, means_over_credits(per_credit))
-    monthly = months.totals(lookup(version.read(_HOLDINGS), per_credit.rows, CREDIT))
-    together = version.read(_totals(BUREAU)).join(monthly, APPLICANT, "left")
+    together = totals[BUREAU].join(months.totals(lookup(holdings, per_credit.rows, CREDIT)), APPLICANT, "left")
     return Rollup(APPLICANT, [*rollups[BUREAU].measures, *months.measures]).finish(together)
