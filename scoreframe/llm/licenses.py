@@ -106,7 +106,7 @@ def _grams(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
 def _merge_diagonals(votes: DataFrame, known: DataFrame) -> DataFrame:
     """Gather the ``hits`` of each diagonal, and then of each band of neighbouring diagonals."""
     pair = ["document", "n_words", "template"]
-    votes = votes.repartition("document").distinct()
+    votes = votes.distinct().repartition("document")
     diagonals = votes.groupBy(*pair, "diagonal").agg(F.collect_list("hit").alias("hits"))
     diagonals = diagonals.join(F.broadcast(known.select("template", "drift")), "template", "left")
     ascending = Window.partitionBy(*pair).orderBy("diagonal")

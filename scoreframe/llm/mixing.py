@@ -196,7 +196,7 @@ class Mix:
         return used.select(*((text if name == self.text else F.col("others")[name]).alias(name) for name in names))
 
     def _distinct_corpus(self) -> DataFrame:
-        return self.corpus.repartition("document").dropDuplicates(["document"])
+        return self.corpus.dropDuplicates(["document"])
 
 
 class _Schedule:

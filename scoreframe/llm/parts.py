@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from scoreframe.llm.arrays import binary_array, changes, flat_bytes, release_buffers
 from scoreframe.llm.scratch import stored
 from scoreframe.llm.text import column, whole_text
+from scoreframe.operators.joins import lookup
 from scoreframe.operators.shaping import small_table
 
 PART_BYTES = 8 << 20
@@ -44,11 +45,16 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Parts:
-    """A corpus dealt into parts, with the replies that each has collected so far."""
+    """A corpus dealt into parts, with the replies that each has collected so far.
+
+    Where repeated rows would overfill a part, only one ``original`` of each is dealt. All rows then
+    wait in ``copies``, without their texts, for the result of their original.
+    """
 
     rows: DataFrame
     count: int
     carried: list[str]
+    copies: DataFrame | None = None
     replies: tuple[DataFrame, ...] = ()
 
     @classmethod
@@ -63,9 +69,16 @@ class Parts:
             whole_text(text).alias("text"),
             *(column(name).alias(f"carried_{number}") for number, name in enumerate(carried)),
         )
-        size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+        digest, weight = F.xxhash64("id", "text"), F.octet_length("text") + _ROW_BYTES
+        alike = rows.groupBy(digest).agg(F.sum(weight).alias("together"), F.max(weight).alias("single"))
+        size, surplus = (total or 0 for total in alike.selectExpr("sum(together)", "max(together - single)").first())
+        copies = None
+        if surplus > part_bytes:
+            original = F.concat_ws(" ", "id", F.sha2("text", 256)).alias("original")
+            copies = rows.select("*", original).drop("id", "text")
+            rows = stored(rows.select("id", "text").distinct().select("*", original))
         count = max(math.ceil(size / part_bytes), documents.sparkSession.sparkContext.defaultParallelism)
-        return cls(rows.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(count))), count, carried)
+        return cls(rows.withColumn("part", F.pmod(digest, F.lit(count))), count, carried, copies)
 
     def ask(
         self,
@@ -102,12 +115,16 @@ class Parts:
         """Return the documents' columns but the text, then those from ``work``, which replace namesakes."""
         made = StructType.fromDDL(ddl)
         kept = {f"carried_{number}": name for number, name in enumerate(self.carried) if name.lower() not in made.names}
-        schema = StructType([*(self.rows.schema[name] for name in kept), *made.fields])
+        along = list(kept) if self.copies is None else ["original"]
+        schema = StructType([*(self.rows.schema[name] for name in along), *made.fields])
 
         def results(part: Part, rows: pa.Table) -> pa.Table:
-            return pa.table([*(rows[name] for name in kept), *work(part)], schema.names)
+            return pa.table([*(rows[name] for name in along), *work(part)], schema.names)
 
-        return self._each(results, schema).toDF(*kept.values(), *made.names)
+        finished = self._each(results, schema)
+        if self.copies is not None:
+            finished = lookup(self.copies, finished, "original").select(*kept, *made.names)
+        return finished.toDF(*kept.values(), *made.names)
 
     def _each(self, work: Callable[[Part, pa.Table], pa.Table], schema: StructType) -> DataFrame:
         asked, nothing = len(self.replies), to_arrow_schema(schema).empty_table()

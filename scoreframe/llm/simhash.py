@@ -101,8 +101,8 @@ def drop_near_duplicates(
     """Keep one row of each group of near duplicates, with the smallest id. Rows with a null id all stay."""
     pair = documents.select(column(key).alias("doc_id"), column(text).alias("text"))
     groups = near_duplicate_groups(pair, shingle, max_distance)
-    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
-    kept = documents.join(firsts, key, "left_semi").dropDuplicates([key])
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    kept = documents.dropDuplicates([key]).join(firsts, key, "left_semi")
     return documents.where(column(key).isNull()).unionByName(kept)
 
 
