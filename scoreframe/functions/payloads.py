@@ -33,10 +33,16 @@ _STRING_BRACKET_OR_REST = re.compile(r'"(?:[^"\\]|\\.)*"?|[][{}]|[^][{}"]+', re.
 
 
 class Extract(NamedTuple):
-    """What to take from the members of every payload, and its type."""
+    """What to take from the members of every payload, its type, and what to make of a whole batch of those."""
 
     take: Callable[[Members], Any]
     arrow_type: pa.DataType
+    finish: Callable[[pa.Array], pa.Array] | None = None
+    finished_type: pa.DataType | None = None
+
+    def then(self, finish: Callable[[pa.Array], pa.Array], finished_type: pa.DataType) -> Extract:
+        """Pass every batch through ``finish`` where it was parsed, so that only the outcome goes back to Spark."""
+        return self._replace(finish=finish, finished_type=finished_type)
 
 
 def key_count() -> Extract:
@@ -81,13 +87,18 @@ def read_payloads(payload: Column, id_key: str, extract: Extract) -> Column:
 
     The struct is null unless the payload is exactly one JSON object.
     """
-    result_type = pa.struct({"id": pa.int64(), "extracted": extract.arrow_type})
-    take = extract.take
+    take, finish = extract.take, extract.finish
+    read_type = pa.struct({"id": pa.int64(), "extracted": extract.arrow_type})
+    result_type = pa.struct({"id": pa.int64(), "extracted": extract.finished_type}) if finish else read_type
 
     def read_batch(payloads: pa.Array) -> pa.Array:
         objects = map(members_reader(), payloads.to_pylist())
         readings = [None if one is None else (_id_from(one.get(id_key)), take(one)) for one in objects]
-        return pa.array(readings, result_type)
+        read = pa.array(readings, read_type)
+        if not finish:
+            return read
+        ids, extracted = read.flatten()
+        return pa.StructArray.from_arrays([ids, finish(extracted)], fields=list(result_type), mask=read.is_null())
 
     return F.arrow_udf(read_batch, from_arrow_type(result_type))(payload)
 

@@ -1,30 +1,41 @@
 """Gradient-boosted trees for a binary label, with missing values and early stopping.
 
-MLlib's own booster can't be continued and knows no patience, and it passes over the rows once per level of
-every tree. So boosting is a loop around MLlib's forest instead. Each forest is a run of consecutive rounds:
-its trees are grown in the same passes, on resampled rows, towards the Newton step of the log loss at the
-scores so far. No tree is grown twice, and the result is an ordinary MLlib boosted-tree model.
+MLlib's own booster can't be continued and knows no patience, and its forests prepare their rows anew for every
+call. So the rows are binned once and stay cached with their scores so far. Each forest is a run of consecutive
+rounds: its trees are grown in the same passes, on resampled rows, towards the Newton step of the log loss at
+those scores. A round costs the same however many came before it, and the result is saved as an ordinary MLlib
+boosted-tree model.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from py4j.java_gateway import JavaObject
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreframe.functions.columns import constant_array
 from scoreframe.functions.sql_text import quoted
+from scoreframe.learning.binning import MISSING, Ranges, as_blocks, binned, find_ranges
+from scoreframe.learning.forests import advanced, grow_forest, totals_by_side
+from scoreframe.learning.trees import (
+    Trees,
+    joined,
+    leaf_table,
+    part_of,
+    read_trees,
+    summed_leaves,
+    tree_nodes,
+    write_trees,
+)
 from scoreframe.operators.rebalancing import COPIES, Rebalanced
-from scoreframe.runtime import checkpointed, shuffle_width
+from scoreframe.runtime import shared_folder
 
 FEATURES = "#features"
 """The column in which rows carry their features: an array of numbers, null where missing."""
@@ -34,23 +45,14 @@ INPUT = "#input"
 
 MAX_ROUNDS = 10_000
 
-# A forest runs a job per tree level, so a task should have enough rows to be worth starting
-# and few enough for them to stay cached.
-MIN_ROWS_PER_TASK = 1_000
-MAX_ROWS_PER_TASK = 500_000
+# Every task hands in a histogram per node, so it should have enough rows to outweigh those
+# and few enough to hold them all at once.
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 150_000
 
-_LABEL = "#label"
-_VECTOR = "#vector"
-_PROBABILITY = "#probability"
-_LOG_ODDS = "#log_odds"
-_STEP = "#step"
-_WEIGHT = "#weight"
+_FORESTS_PER_CHECKPOINT = 16
 
-# A row that the model is sure of still has this much curvature, which bounds its Newton step.
-_MIN_CURVATURE = 0.01
-
-_LARGEST = "1e38F"
-_MISSING = "-3.4e38F"
+_LARGEST = 1e38
 
 
 @dataclass(frozen=True)
@@ -88,6 +90,12 @@ class BoostingSettings:
             raise ValueError(f"round_limit must be between 1 and {MAX_ROUNDS}, not {self.round_limit}.")
         if self.patience < 1:
             raise ValueError(f"patience must be at least 1, not {self.patience}.")
+        for name, least in {"max_depth": 0, "min_leaf_rows": 1, "min_leaf_curvature": 0, "max_bins": 2}.items():
+            if getattr(self, name) < least:
+                raise ValueError(f"{name} must be at least {least}, not {getattr(self, name)}.")
+        for name in ("feature_share", "row_share"):
+            if not 0 < getattr(self, name) <= 1:
+                raise ValueError(f"{name} must be above 0 and at most 1, not {getattr(self, name)}.")
 
     @property
     def forest_rounds(self) -> int:
@@ -96,13 +104,13 @@ class BoostingSettings:
 
 
 def model_input(features: str = FEATURES) -> Column:
-    """Turn features into the finite numbers that MLlib insists on.
+    """Turn features into the finite numbers that the trees read.
 
     Null and NaN are put far below all others, where one split can tell them from every real value,
     0 included. Huge and infinite values stay at their end of the scale. Single precision halves the
     size, and hides the last-bit noise of sums that were added up in another order.
     """
-    finite = f"IF(x IS NULL OR isnan(x), {_MISSING}, greatest(-{_LARGEST}, least(x, {_LARGEST})))"
+    finite = f"IF(x IS NULL OR isnan(x), {MISSING}F, greatest(-{_LARGEST}F, least(x, {_LARGEST}F)))"
     return F.expr(f"transform(CAST({quoted(features)} AS ARRAY<FLOAT>), x -> {finite})")
 
 
@@ -112,56 +120,62 @@ def as_examples(rows: DataFrame) -> DataFrame:
 
 
 class BoostedTrees:
-    """A fitted model. It scores tables and streams alike, inside the JVM and without a shuffle."""
+    """A fitted model. It scores tables and streams alike, in Arrow batches and without a shuffle."""
 
-    def __init__(self, model: GBTClassificationModel) -> None:
-        self._model = model
+    def __init__(self, trees: Trees, figures: np.ndarray, header: Mapping) -> None:
+        self._trees, self._figures, self._header = trees, figures, header
+        # One function for all uses, so that Spark broadcasts the trees once.
+        self._probability = F.arrow_udf(self.scorer(from_features=False), "double")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         """Read a model that :meth:`save` wrote."""
-        return cls(GBTClassificationModel.read().session(spark).load(path))
+        return cls(*read_trees(spark, path))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, in MLlib's format."""
-        self._model.write().session(spark).save(path)
+        write_trees(spark, path, self._trees, self._figures, self._header)
 
     @property
     def identity(self) -> str:
         """What tells this fit from any other, also after saving and loading."""
-        return self._model.uid
+        return self._header["uid"]
 
     @property
     def feature_count(self) -> int:
         """How many features the model reads."""
-        return self._model.numFeatures
+        return self._header["numFeatures"]
 
     @property
     def rounds(self) -> int:
         """How many trees the model has."""
-        return self._model.getNumTrees
+        return len(self._trees.roots)
 
     @property
     def learning_rate(self) -> float:
         """What a leaf adds to the log-odds, over its value."""
-        return self._model.getStepSize()
+        return self._header["paramMap"]["stepSize"]
 
     def score(self, rows: DataFrame, name: str, features: str = FEATURES) -> DataFrame:
         """Add the probability of class 1, as column ``name``, to examples or to rows with ``features``.
 
-        A row whose whole array is null gets null, where MLlib would stop the job.
+        A row whose whole array is null gets null.
         """
-        source, values = (INPUT, F.col(INPUT)) if INPUT in rows.columns else (features, model_input(features))
-        vector = array_to_vector(F.coalesce(values, constant_array([0] * self.feature_count, "float")))
-        probability = F.when(F.col(source).isNotNull(), vector_to_array(F.col(_PROBABILITY))[1])
-        scored = self._model.transform(rows.withColumn(_VECTOR, vector))
-        return scored.withColumn(name, probability).drop(_VECTOR, _PROBABILITY)
+        return rows.withColumn(name, self._probability(INPUT if INPUT in rows.columns else model_input(features)))
+
+    def scorer(self, from_features: bool = True) -> Callable[[pa.Array], pa.Array]:
+        """Return what :meth:`score` does to an Arrow batch of features or model inputs, for a task that has one."""
+        trees, width, rate = self._trees, self.feature_count, self.learning_rate
 
-    def leaf_rows(self, examples: DataFrame) -> DataFrame:
-        """Return the ``row_count``, copies included, of each ``tree`` and ``leaf``; leaves count in preorder from 0."""
-        placed = self._model.copy({self._model.leafCol: "#leaves"}).transform(examples)
-        visits = placed.select(F.posexplode(vector_to_array(F.col("#leaves"))).alias("tree", "leaf"), COPIES)
-        return visits.groupBy("tree", F.col("leaf").cast("int").alias("leaf")).agg(F.sum(COPIES).alias("row_count"))
+        def probabilities(lists: pa.Array) -> pa.Array:
+            given, log_odds = lists.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(lists))
+            inputs = lists.flatten().to_numpy(zero_copy_only=False).reshape(given.sum(), width)
+            if from_features:
+                inputs = np.nan_to_num(np.clip(inputs, -_LARGEST, _LARGEST), nan=MISSING).astype(np.float32)
+            log_odds[given] = rate * summed_leaves(trees, inputs)
+            return pa.array(np.exp(-np.logaddexp(0, -log_odds)), mask=~given)
+
+        return probabilities
 
 
 @dataclass(frozen=True)
@@ -188,133 +202,94 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int | N
 class Booster:
     """Fits trees on one draw of rows, under any number of settings.
 
-    Redrawn rows weigh more instead of being repeated. The rows are laid out by ``key`` and
+    Redrawn rows weigh more instead of being repeated. The rows are laid out by ``key``, binned and
     checkpointed, so a model depends neither on the layout of the input nor on an executor's life.
     With ``held_out`` rows, fits stop early.
     """
 
     def __init__(self, draw: Rebalanced, key: str, label: str, held_out: DataFrame | None = None) -> None:
-        weighted = as_examples(draw.weighted())
-        tasks = _task_count(weighted.sparkSession, draw.distinct_rows)
-        laid_out = weighted.repartition(tasks, key).sortWithinPartitions(key)
-        self._training = checkpointed(_labelled(laid_out, label, F.col(COPIES)))
-        self._held_out = None if held_out is None else _labelled(as_examples(held_out), label, F.lit(1))
+        rows = _labelled(draw.weighted(), key, label, F.col(COPIES), held_out=False)
+        self._spark, self._stops_early, self._binned = rows.sparkSession, held_out is not None, {}
+        held_out_rows = held_out.count() if self._stops_early else 0
+        if self._stops_early:
+            if not held_out_rows:
+                raise ValueError("Stopping early needs at least one held-out row.")
+            rows = rows.unionByName(_labelled(held_out, key, label, F.lit(1), held_out=True))
+        tasks = _task_count(self._spark, max(draw.distinct_rows, held_out_rows))
+        self._rows = rows.repartition(tasks, "ticket").sortWithinPartitions("held_out", "ticket")
 
     def fit(self, settings: BoostingSettings) -> Fit:
         """Grow forests until patience runs out or the round limit is reached."""
-        ensemble, valid_losses = _Ensemble(self._training, settings), []
-        best, stopped = (settings.round_limit if self._held_out is None else 1), None
-        while not stopped and ensemble.rounds < settings.round_limit:
-            while ensemble.rounds < min(best + settings.patience, settings.round_limit):
+        ensemble = _Ensemble(*self._binned_rows(settings.max_bins), settings)
+        best, stopped = settings.round_limit, None
+        try:
+            while not stopped and ensemble.rounds < settings.round_limit:
                 ensemble.grow(min(settings.forest_rounds, settings.round_limit - ensemble.rounds))
-            if self._held_out is not None:
-                valid_losses = ensemble.losses(self._held_out)
-                best, stopped = stopping_point(valid_losses, settings.patience)
-        kept, train_losses = ensemble.model(best), ensemble.losses(self._training)
-        return Fit(kept, kept.leaf_rows(self._training), train_losses[:stopped], valid_losses[:stopped])
+                if self._stops_early:
+                    best, stopped = stopping_point(ensemble.valid_losses, settings.patience)
+        finally:
+            ensemble.release()
+        return Fit(*ensemble.model(self._spark, best), ensemble.train_losses[:stopped], ensemble.valid_losses[:stopped])
 
+    def _binned_rows(self, max_bins: int) -> tuple[RDD, Ranges]:
+        if max_bins not in self._binned:
+            shared_folder(self._spark)
+            blocks = as_blocks(self._rows)
+            ranges = find_ranges(blocks, max_bins)
+            self._binned[max_bins] = _checkpointed(binned(blocks, ranges)), ranges
+        return self._binned[max_bins]
 
-class _Ensemble:
-    """The trees of one fit so far.
 
-    They stay MLlib's JVM objects: only those can be joined into one model, and wrapping every forest
-    for Python takes longer than growing it on small data.
-    """
+class _Ensemble:
+    """The trees of one fit so far, their mean natural log losses, and the log-odds they give every row."""
 
-    def __init__(self, training: DataFrame, settings: BoostingSettings) -> None:
-        self.rounds, self._settings, self._spark = 0, settings, training.sparkSession
-        self._rows, self._forest = training.withColumn(_LOG_ODDS, F.lit(0.0)), None
-        self._java, self._new_array = self._spark._jvm, self._spark.sparkContext._gateway.new_array
-        self._mllib = self._java.org.apache.spark.ml
-        self._trees = self._room_for_trees(settings.round_limit)
-        # The JVM's learner lives only as long as its Python wrapper does.
-        self._wrapper = RandomForestRegressor(
-            featuresCol=_VECTOR,
-            labelCol=_STEP,
-            weightCol=_WEIGHT,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            subsamplingRate=settings.row_share,
-            maxBins=settings.max_bins,
-        )
-        self._learner = self._wrapper._to_java()
+    def __init__(self, blocks: RDD, ranges: Ranges, settings: BoostingSettings) -> None:
+        self.rounds, self.train_losses, self.valid_losses = 0, [], []
+        self._blocks, self._ranges, self._settings = blocks, ranges, settings
+        self._forests, self._figures, self._leaf_rows = [], [], []
+        self._scored = blocks.map(lambda block: block | {"log_odds": np.zeros(len(block["label"]))})
+        self._scored.persist(StorageLevel.MEMORY_AND_DISK)
 
     def grow(self, size: int) -> None:
         """Add a forest. Least squares on each row's Newton step, weighted by curvature, is second-order boosting."""
-        if self._forest is not None:
-            scored = DataFrame(self._forest.transform(self._rows._jdf), self._spark)
-            step = self._settings.learning_rate * self._forest.getNumTrees()
-            advanced = f"{quoted(_LOG_ODDS)} + prediction * {step}D"
-            self._rows = checkpointed(scored.withColumn(_LOG_ODDS, F.expr(advanced)).drop("prediction"))
-        chance = f"(1 / (1 + exp(-{quoted(_LOG_ODDS)})))"
-        curvature = f"greatest({chance} * (1 - {chance}), {_MIN_CURVATURE}D)"
-        targets = self._rows.selectExpr(
-            quoted(_VECTOR),
-            f"({quoted(_LABEL)} - {chance}) / {curvature} AS {quoted(_STEP)}",
-            f"{quoted(COPIES)} * {curvature} AS {quoted(_WEIGHT)}",
-        )
-        leaf_share = self._settings.min_leaf_curvature / targets.selectExpr(f"sum({quoted(_WEIGHT)})").collect()[0][0]
-        if leaf_share < 0.5:
-            self._learner.setMaxDepth(self._settings.max_depth).setMinWeightFractionPerNode(leaf_share)
-        else:
-            self._learner.setMaxDepth(0)
-        self._learner.setNumTrees(size).setSeed(self._settings.seed * MAX_ROUNDS + self.rounds)
-        self._forest = self._learner.fit(targets._jdf)
-        self._java.System.arraycopy(self._forest.trees(), 0, self._trees, self.rounds, size)
+        seed = self._settings.seed * MAX_ROUNDS + self.rounds
+        forest, figures = grow_forest(self._scored, self._ranges, self._settings, size, seed)
+        self._forests.append(forest)
+        self._figures.append(figures)
+        for held_out, (rows, losses, leaf_rows) in self._advance(forest).items():
+            (self.valid_losses if held_out else self.train_losses).extend((losses / rows).tolist())
+            if not held_out:
+                self._leaf_rows.append(leaf_rows)
         self.rounds += size
 
-    def losses(self, examples: DataFrame) -> list[float]:
-        """Return the mean natural log loss after each round, which is half of MLlib's logistic loss."""
-        losses = self._joined(self.rounds).evaluateEachIteration(examples._jdf)
-        return [loss / 2 for loss in json.loads(self._java.java.util.Arrays.toString(losses))]
-
-    def model(self, rounds: int) -> BoostedTrees:
-        """Return the model as it was after so many rounds."""
-        return BoostedTrees(GBTClassificationModel._from_java(self._joined(rounds)))
-
-    def _room_for_trees(self, count: int) -> JavaObject:
-        return self._new_array(self._mllib.regression.DecisionTreeRegressionModel, count)
-
-    def _joined(self, rounds: int) -> JavaObject:
-        trees, weights = self._room_for_trees(rounds), self._new_array(self._java.double, rounds)
-        self._java.System.arraycopy(self._trees, 0, trees, 0, rounds)
-        # MLlib's trees add up to half the log-odds.
-        self._java.java.util.Arrays.fill(weights, self._settings.learning_rate / 2)
-        name = f"gbtc_{uuid.uuid4().hex}"
-        model = self._mllib.classification.GBTClassificationModel(name, trees, weights, self._forest.numFeatures(), 2)
+    def release(self) -> None:
+        """Free the cached rows."""
+        self._scored.unpersist()
+
+    def model(self, spark: SparkSession, rounds: int) -> tuple[BoostedTrees, DataFrame]:
+        """Return the model as it was after so many rounds, and its training rows per leaf, copies included."""
+        trees, nodes = part_of(joined(self._forests), 0, rounds)
+        trees = trees._replace(threshold=self._ranges.upper[self._ranges.starts[trees.feature] + trees.threshold])
         parameters = {
-            "featuresCol": _VECTOR,
-            "labelCol": _LABEL,
-            "weightCol": COPIES,
-            "probabilityCol": _PROBABILITY,
-            "predictionCol": "",
-            "rawPredictionCol": "",
+            "impurity": "variance",
             "stepSize": float(self._settings.learning_rate),
             "maxDepth": self._settings.max_depth,
-            "minInstancesPerNode": self._forest.getMinInstancesPerNode(),
+            "minInstancesPerNode": self._settings.min_leaf_rows,
         }
-        for parameter, value in parameters.items():
-            model.set(model.getParam(parameter).w(value))
-        return model
-
-
-def tree_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """Read a saved model as ``tree, node, value``, and of a split ``feature, threshold, left, right``.
-
-    Nodes count in preorder from 0, and the children of a leaf are -1.
-    """
-    split = "struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
-    node = f"struct<id: int, prediction: double, leftChild: int, rightChild: int, split: {split}>"
-    return spark.read.schema(f"treeID int, nodeData {node}").parquet(f"{path}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id AS node",
-        "nodeData.prediction AS value",
-        "nodeData.split.featureIndex AS feature",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-    )
+        header = {"uid": f"gbtc_{uuid.uuid4().hex}", "numFeatures": len(self._ranges.common), "paramMap": parameters}
+        model = BoostedTrees(trees, np.concatenate(self._figures)[nodes], header)
+        return model, leaf_table(spark, trees, np.concatenate(self._leaf_rows)[nodes])
+
+    def _advance(self, forest: Trees) -> dict[bool, tuple]:
+        earlier = source = self._scored
+        if len(self._forests) % _FORESTS_PER_CHECKPOINT == 0:
+            log_odds = _checkpointed(earlier.map(lambda block: block["log_odds"]))
+            source = self._blocks.zip(log_odds).map(lambda pair: pair[0] | {"log_odds": pair[1]})
+        self._scored = source.map(partial(advanced, forest, self._settings.learning_rate))
+        try:
+            return totals_by_side(self._scored.persist(StorageLevel.MEMORY_AND_DISK))
+        finally:
+            earlier.unpersist()
 
 
 def split_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -324,10 +299,21 @@ def split_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(rows // MIN_ROWS_PER_TASK, shuffle_width(spark))
+    worthwhile = min(rows // MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
     return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
-def _labelled(examples: DataFrame, label: str, copies: Column) -> DataFrame:
-    vector = array_to_vector(F.col(INPUT))
-    return examples.select(F.col(label).alias(_LABEL), copies.alias(COPIES), vector.alias(_VECTOR))
+def _labelled(rows: DataFrame, key: str, label: str, copies: Column, held_out: bool) -> DataFrame:
+    return as_examples(rows).select(
+        F.lit(held_out).alias("held_out"),
+        F.xxhash64(F.lit("draw"), key).alias("ticket"),
+        F.col(label).cast("int").alias("label"),
+        copies.cast("bigint").alias("copies"),
+        F.col(INPUT).alias("inputs"),
+    )
+
+
+def _checkpointed(blocks: RDD) -> RDD:
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.count()
+    return blocks.unpersist()

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from scoreframe.learning.boosting import BoostedTrees, tree_nodes
+from scoreframe.learning.boosting import BoostedTrees
 from scoreframe.learning.explanations import Explainer
+from scoreframe.learning.trees import tree_nodes
 from scoreframe.learning.validation import LEAF_ROWS, TREES, load_fit
 from scoreframe.plans.preparation import Preparation
 from scoreframe.sources.outputs import Output, Version

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,13 +67,13 @@ def answer_requests(requests: DataFrame, model: RiskModel, *keep: str, as_traine
     """Answer every row of a table or a stream without a shuffle, carrying the columns ``keep`` along.
 
     A request that can't be scored gets no score and keeps its payload, for its caller to look into.
-    ``as_trained`` chooses :func:`prepare_requests_as_trained` over :func:`prepare_requests`.
+    ``as_trained`` chooses the features of :func:`prepare_requests_as_trained` over those of :func:`prepare_requests`.
     """
     if as_trained:
-        prepared = prepare_requests_as_trained(requests, model.preparation)
+        scored = model.trees.score(prepare_requests_as_trained(requests, model.preparation), "score")
     else:
-        prepared = prepare_requests(requests, model.preparation.contract)
-    scored = model.trees.score(prepared, "score")
+        features = numbers_under(model.preparation.contract.request_keys)
+        scored = parse_requests(requests, "score", features.then(model.trees.scorer(), pa.float64()))
     score = F.when(F.col("status") == OK, F.col("score")).alias("score")
     return scored.select("request_id", "status", "customer_id", score, rejected_payload(), *keep)
 

@@ -20,7 +20,7 @@ MAX_CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     # Generated methods beyond this size are never compiled by the JVM; wide tables can reach it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A fit checkpoints its training rows after every forest, and only ever reads the latest.
+    # A fit checkpoints its rows' scores again and again, and only ever reads the latest.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
