@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +11,19 @@ from pyspark.sql import functions as F
 
 from scoreframe.functions.sql_text import quoted, text_literal
 from scoreframe.operators.shaping import nan_to_null, stack, text_columns
+from scoreframe.runtime import shuffle_width
 
 MAX_MISSING_SHARE = 0.4
 
+# About the most rows that one task tells apart at a time.
+DISTINCT_ROWS_PER_TASK = 1_000_000
+
+_SAMPLED_ROWS_PER_TASK = 500
+_SAMPLED_COPIES_OF_FREQUENT_ROW = 25
+
+_HASH = "#hash"
+_WEIGHT = "#weight"
+
 
 def missing_shares(rows: DataFrame, columns: Sequence[str], max_share: float = MAX_MISSING_SHARE) -> DataFrame:
     """Return ``column_name, categorical, missing, missing_share, dropped`` from one scan.
@@ -50,9 +62,32 @@ def profile_array(rows: DataFrame, values: Column, labels: DataFrame) -> DataFra
     return labels.join(figures, "position", "left").fillna(0, ["row_count", "filled"])
 
 
-def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
-    """Keep each distinct row once, with its number of copies. NaN equals null, which equals null."""
-    return nan_to_null(rows).groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(name))
+def count_copies(rows: DataFrame, name: str = "copies", rows_per_task: int = DISTINCT_ROWS_PER_TASK) -> DataFrame:
+    """Keep each distinct row once, with its number of copies. NaN equals null, which equals null.
+
+    Where most rows differ, an aggregate ahead of the shuffle holds a task's whole input and saves nothing.
+    So a table of more than ``rows_per_task`` rows is first dealt out by hash, to as many tasks as that takes.
+    Only rows that a thin sample shows to be frequent are merged beforehand, which affects the plan and
+    never the counts.
+    """
+    cleaned, columns = nan_to_null(rows), list(map(quoted, rows.columns))
+    tasks = 1 if rows.isStreaming else math.ceil(rows.count() / rows_per_task)
+    # Maps have no hash, and texts that a collation calls equal have different ones.
+    hashable = [quoted(column) for column, kind in rows.dtypes if not re.search("map<| collate ", kind)]
+    if tasks <= 1 or not hashable:
+        return cleaned.groupBy(*columns).agg(F.count("*").alias(name))
+
+    hashed = cleaned.withColumn(_HASH, F.hash(*hashable))
+    sampled = hashed.sample(min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task), seed=0).groupBy(_HASH).count()
+    frequent = [row[_HASH] for row in sampled.where(F.col("count") >= _SAMPLED_COPIES_OF_FREQUENT_ROW).collect()]
+    copies = F.count("*")
+    if frequent:
+        is_frequent = F.expr(f"{quoted(_HASH)} IN ({', '.join(map(str, frequent))})")
+        merged = hashed.where(is_frequent).groupBy(_HASH, *columns).agg(copies.alias(_WEIGHT))
+        hashed = stack([hashed.where(~is_frequent).withColumn(_WEIGHT, F.lit(1)), merged])
+        copies = F.sum(_WEIGHT)
+    dealt = hashed.repartition(max(tasks, shuffle_width(rows.sparkSession)), _HASH)
+    return dealt.groupBy(_HASH, *columns).agg(copies.alias(name)).drop(_HASH)
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
