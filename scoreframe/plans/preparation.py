@@ -176,11 +176,15 @@ class Preparation:
         return {block: names for block, names in self.contract.blocks.items() if block != APPLICATION_BLOCK}
 
     def _joined(self, applicants: DataFrame, history: History) -> DataFrame:
-        """Attach each block as one array. Joining hundreds of columns would be too wide for code generation."""
+        """Attach each block as one array. Joining hundreds of columns would be too wide for code generation.
+
+        Spark takes an array for a single number when it estimates sizes. Left to choose, it would broadcast
+        blocks of many hundred megabytes.
+        """
         for block, names in self._history_features.items():
             summary = history.blocks[block]
             packed = summary.rows.select(APPLICANT, summary.values(names).alias(f"#{block}"))
-            applicants = applicants.join(packed, APPLICANT, "left")
+            applicants = applicants.join(packed.hint("merge"), APPLICANT, "left")
         return applicants
 
     def _assembled(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
