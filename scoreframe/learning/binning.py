@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MISSING = -3.4e38
 """What stands for a missing value, far below all real ones."""
 
-_BLOCK_ROWS = 1_024
+_BLOCK_ROWS = 32_768
 _QUANTILES_PER_RANGE = 32
 
 
@@ -85,31 +86,39 @@ def find_ranges(blocks: RDD, max_bins: int) -> Ranges:
 
 
 def binned(blocks: RDD, ranges: Ranges) -> RDD:
-    """Replace the inputs by ``bins``, the number of each value's range.
+    """Replace the inputs by ``bins``, the number of each value's range by feature and row, in a few large blocks.
 
     Training rows also list the ``cells`` they count in: first one for totals, after all others, and then
-    those that are not their feature's fullest. Rows with about equally many share a block, and are filled
-    up with fullest cells, whose sums therefore mean nothing.
+    those that are not their feature's fullest. They are ordered by how many these are, their ``width``, and
+    filled up with fullest cells, whose sums therefore mean nothing.
     """
     uppers, cell_count = np.split(ranges.upper, ranges.starts[1:-1]), ranges.starts[-1]
-    bin_type, cell_type = np.min_scalar_type(max(map(len, uppers))), np.min_scalar_type(cell_count)
+    bin_type, cell_type = np.min_scalar_type(max(map(len, uppers))), np.min_scalar_type(cell_count + 1)
 
-    def convert(block: dict) -> Iterator[dict]:
+    def convert(block: dict) -> dict:
         bins = np.empty(block["inputs"].shape, bin_type)
         for feature, upper in enumerate(uppers):
             bins[:, feature] = np.searchsorted(upper, block["inputs"][:, feature])
-        is_common = bins == ranges.common - ranges.starts[:-1]
-        widths = (~is_common).sum(axis=1)
-        for rows in np.array_split(np.argsort(widths, kind="stable"), -(-len(bins) // _BLOCK_ROWS)):
-            part = {name: block[name][rows] for name in ("label", "copies")}
-            if not block["held_out"]:
-                listed = np.argsort(is_common[rows], axis=1, kind="stable")[:, : widths[rows].max()]
-                cells = np.take_along_axis(bins[rows] + ranges.starts[:-1], listed, axis=1)
-                part["cells"] = np.insert(cells, 0, cell_count, axis=1).astype(cell_type, order="C")
-                part["ticket"] = block["ticket"][rows]
-            yield part | {"bins": bins[rows], "held_out": block["held_out"]}
-
-    return blocks.flatMap(convert)
+        part = {"bins": bins, "label": block["label"], "copies": block["copies"]}
+        if not block["held_out"]:
+            is_common = bins == ranges.common - ranges.starts[:-1]
+            cells = np.take_along_axis(bins + ranges.starts[:-1], np.argsort(is_common, kind="stable"), axis=1)
+            part["cells"] = np.insert(cells.astype(cell_type), 0, cell_count, axis=1)
+            part["width"], part["ticket"] = 1 + (~is_common).sum(axis=1, dtype=cell_type), block["ticket"]
+        return part
+
+    def regroup(partition: Iterator[dict]) -> Iterator[dict]:
+        for held_out, side in groupby(partition, lambda block: block["held_out"]):
+            parts = list(map(convert, side))
+            columns = {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
+            order = np.arange(len(columns["label"])) if held_out else np.argsort(columns["width"], kind="stable")
+            for rows in np.array_split(order, -(-len(order) // _BLOCK_ROWS)):
+                block = {name: column[rows] for name, column in columns.items()}
+                if not held_out:
+                    block["cells"] = np.ascontiguousarray(block["cells"][:, : block["width"][-1]])
+                yield block | {"bins": np.ascontiguousarray(block["bins"].T), "held_out": held_out}
+
+    return blocks.mapPartitions(regroup)
 
 
 def _tally(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

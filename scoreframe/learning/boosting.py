@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from scoreframe.functions.sql_text import quoted
 from scoreframe.learning.binning import MISSING, Ranges, as_blocks, binned, find_ranges
-from scoreframe.learning.forests import advanced, grow_forest, totals_by_side
+from scoreframe.learning.forests import Pieces, advanced, grow_forest, totals_and_root_sums
 from scoreframe.learning.trees import (
     Trees,
     joined,
@@ -52,6 +52,9 @@ MAX_ROWS_PER_TASK = 150_000
 
 _FORESTS_PER_CHECKPOINT = 16
 
+# PySpark compresses the serialized levels, and every pass would have to unpack all rows again.
+_UNCOMPRESSED = StorageLevel.MEMORY_AND_DISK_DESER
+
 _LARGEST = 1e38
 
 
@@ -223,8 +226,8 @@ class Booster:
         ensemble = _Ensemble(*self._binned_rows(settings.max_bins), settings)
         best, stopped = settings.round_limit, None
         try:
-            while not stopped and ensemble.rounds < settings.round_limit:
-                ensemble.grow(min(settings.forest_rounds, settings.round_limit - ensemble.rounds))
+            while not stopped and ensemble.next_size:
+                ensemble.grow(ensemble.next_size)
                 if self._stops_early:
                     best, stopped = stopping_point(ensemble.valid_losses, settings.patience)
         finally:
@@ -247,20 +250,28 @@ class _Ensemble:
         self.rounds, self.train_losses, self.valid_losses = 0, [], []
         self._blocks, self._ranges, self._settings = blocks, ranges, settings
         self._forests, self._figures, self._leaf_rows = [], [], []
+        self._root_sums = None
         self._scored = blocks.map(lambda block: block | {"log_odds": np.zeros(len(block["label"]))})
-        self._scored.persist(StorageLevel.MEMORY_AND_DISK)
+        self._scored.persist(_UNCOMPRESSED)
+
+    @property
+    def next_size(self) -> int:
+        """How many trees the settings give the next forest; 0 at the round limit."""
+        return min(self._settings.forest_rounds, self._settings.round_limit - self.rounds)
 
     def grow(self, size: int) -> None:
         """Add a forest. Least squares on each row's Newton step, weighted by curvature, is second-order boosting."""
-        seed = self._settings.seed * MAX_ROUNDS + self.rounds
-        forest, figures = grow_forest(self._scored, self._ranges, self._settings, size, seed)
+        root_sums = self._root_sums if size == self.next_size else None
+        forest, figures = grow_forest(self._scored, self._ranges, self._settings, size, self._next_seed(), root_sums)
         self._forests.append(forest)
         self._figures.append(figures)
-        for held_out, (rows, losses, leaf_rows) in self._advance(forest).items():
+        self.rounds += size
+        totals, self._root_sums = self._advance(forest)
+        for held_out, sums in totals.items():
+            rows, losses, leaf_rows = np.split(sums, [1, 1 + size])
             (self.valid_losses if held_out else self.train_losses).extend((losses / rows).tolist())
             if not held_out:
                 self._leaf_rows.append(leaf_rows)
-        self.rounds += size
 
     def release(self) -> None:
         """Free the cached rows."""
@@ -280,14 +291,18 @@ class _Ensemble:
         model = BoostedTrees(trees, np.concatenate(self._figures)[nodes], header)
         return model, leaf_table(spark, trees, np.concatenate(self._leaf_rows)[nodes])
 
-    def _advance(self, forest: Trees) -> dict[bool, tuple]:
+    def _next_seed(self) -> int:
+        return self._settings.seed * MAX_ROUNDS + self.rounds
+
+    def _advance(self, forest: Trees) -> tuple[dict[bool, np.ndarray], Pieces]:
         earlier = source = self._scored
         if len(self._forests) % _FORESTS_PER_CHECKPOINT == 0:
             log_odds = _checkpointed(earlier.map(lambda block: block["log_odds"]))
             source = self._blocks.zip(log_odds).map(lambda pair: pair[0] | {"log_odds": pair[1]})
         self._scored = source.map(partial(advanced, forest, self._settings.learning_rate))
         try:
-            return totals_by_side(self._scored.persist(StorageLevel.MEMORY_AND_DISK))
+            scored, row_share = self._scored.persist(_UNCOMPRESSED), self._settings.row_share
+            return totals_and_root_sums(scored, self._ranges, row_share, self.next_size, self._next_seed())
         finally:
             earlier.unpersist()
 

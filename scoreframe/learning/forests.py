@@ -3,22 +3,24 @@
 Every task sums the gradient, the curvature and the number of its drawn rows per node and range. Spark adds these
 histograms up, and the splits are read from the sums, whose size doesn't depend on the number of rows. Only the
 smaller child of a split is summed, and no feature's fullest range: both are what the others leave of a total.
+The roots are summed in the job that adds the forest before them to the rows' scores.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import TYPE_CHECKING
 
 import numpy as np
 from pyspark import RDD, cloudpickle
 
 from scoreframe.learning.binning import Ranges
-from scoreframe.learning.trees import Trees, walk
+from scoreframe.learning.trees import Trees, leaves_by_tree
 
 if TYPE_CHECKING:
     from scoreframe.learning.boosting import BoostingSettings
@@ -39,9 +41,15 @@ _GRAIN = 2.0**-20
 _MIN_GAIN = 1e-10
 
 _NODES_AT_ONCE = 8
-_VISITS_AT_ONCE = 512
+_VISITS_AT_ONCE = 192
 _DRAW_BITS = 16
 
+Pieces = Iterable[tuple[int, np.ndarray]]
+"""Histograms by node, figure and cell, a few nodes at a time and under the number of the first."""
+
+# The keys under which totals travel with the pieces.
+_TRAINING_TOTALS, _HELD_OUT_TOTALS = -1, -2
+
 
 @dataclass
 class _Node:
@@ -56,34 +64,34 @@ class _Node:
 
 
 def grow_forest(
-    blocks: RDD, ranges: Ranges, settings: BoostingSettings, size: int, seed: int
+    blocks: RDD, ranges: Ranges, settings: BoostingSettings, size: int, seed: int, root_sums: Pieces | None = None
 ) -> tuple[Trees, np.ndarray]:
     """Fit ``size`` trees to the Newton step of the log loss at the ``log_odds`` of persisted blocks.
 
+    ``root_sums`` from :func:`totals_and_root_sums` spare the first pass.
     Returns the trees, whose thresholds are range numbers, and each node's curvature, drawn rows and gain.
     """
-    dice = np.random.default_rng(seed % 2**64)
-    salts = dice.integers(2**64, size=size, dtype=np.uint64) | np.uint64(1)
-    roots = [_Node() for _ in range(size)]
-    # A node to sum, its sibling, and the histogram of their parent.
+    dice, salts = _dice_and_salts(size, seed)
+    roots, draw = [_Node() for _ in range(size)], (ranges, salts, settings.row_share)
+    # A node to sum, its sibling, and the running sums of their parent.
     pending = [(root, None, None) for root in roots]
+    pieces = root_sums or _added_up(blocks.mapPartitions(partial(_root_histograms, *draw)))
     for depth in range(max(settings.max_depth, 1)):
-        trees, _ = _flattened(roots, depth)
-        places = np.array([node.place for node, _, _ in pending])
-        task = partial(_histograms, trees, places, salts, settings.row_share, ranges.starts[-1] + 1)
+        if depth:
+            trees, _ = _flattened(roots, depth)
+            places = np.array([node.place for node, _, _ in pending])
+            pieces = _added_up(blocks.mapPartitions(partial(_histograms, trees, places, *draw)))
         level, pending = pending, []
-        for first, sums in _added_up(blocks.mapPartitions(task)):
+        for first, sums in pieces:
             nodes, siblings, parents = zip(*level[first : first + len(sums)])
-            sums = _with_common_cells(sums, ranges)
-            if depth:
-                nodes, sums = nodes + siblings, np.concatenate([sums, np.stack(parents) - sums])
-            _split(nodes, sums, ranges, settings, dice)
+            nodes, parents = (nodes + siblings, parents) if depth else (nodes, ())
+            running = _running_sums(sums, parents, ranges)
+            _split(nodes, running, ranges, settings, dice)
             if depth + 1 < settings.max_depth:
-                split = ((node.children, histogram) for node, histogram in zip(nodes, sums) if node.children)
                 pending += [
-                    (*sorted(children, key=lambda child: child.drawn), histogram)
-                    for children, histogram in split
-                    if any(_fills_two_leaves(child, settings) for child in children)
+                    (*sorted(node.children, key=lambda child: child.drawn), running[:, index])
+                    for index, node in enumerate(nodes)
+                    if any(_fills_two_leaves(child, settings) for child in node.children)
                 ]
         if not pending:
             break
@@ -91,55 +99,96 @@ def grow_forest(
 
 
 def advanced(forest: Trees, learning_rate: float, block: dict) -> dict:
-    """Add a forest to a block's ``log_odds``, noting its ``losses`` after each tree and its ``leaf_rows``."""
-    leaves = walk(forest, block["bins"])
-    log_odds = block["log_odds"] + learning_rate * np.cumsum(forest.value.take(leaves), axis=0)
-    against = log_odds * (1.0 - 2 * block["label"])
-    losses = ((np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))) * block["copies"]).sum(axis=1)
-    leaf_rows = np.bincount(leaves.ravel(), np.tile(block["copies"], len(leaves)), len(forest.value))
-    return block | {"log_odds": log_odds[-1].copy(), "losses": losses, "leaf_rows": leaf_rows}
+    """Add a forest to a block's ``log_odds``, noting its ``losses`` after each tree and its training ``leaf_rows``."""
+    signs, copies = 1.0 - 2 * block["label"], block["copies"].astype(np.float64)
+    added, losses, leaf_rows = np.zeros(len(signs)), [], np.zeros(len(forest.value))
+    for root, leaves in zip(forest.roots, leaves_by_tree(forest, block["bins"])):
+        leaves = leaves.astype(np.intp)
+        added += forest.value[root:].take(leaves)
+        log_odds = block["log_odds"] + learning_rate * added
+        against = log_odds * signs
+        losses.append(((np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))) * copies).sum())
+        if not block["held_out"]:
+            leaf_rows[root:] += np.bincount(leaves, copies, len(leaf_rows) - root)
+    return block | {"log_odds": log_odds, "losses": np.array(losses), "leaf_rows": leaf_rows}
+
+
+def totals_and_root_sums(
+    blocks: RDD, ranges: Ranges, row_share: float, size: int, seed: int
+) -> tuple[dict[bool, np.ndarray], Pieces]:
+    """Total :func:`advanced` blocks, and in the same pass sum the roots of a next forest of ``size`` trees.
+
+    The totals go by whether rows are held out, and list their copies, then their losses, then their leaf rows.
+    """
+    _, salts = _dice_and_salts(size, seed)
 
+    def sums(partition: Iterator[dict]) -> Pieces:
+        partition = list(partition)
+        for block in partition:
+            totals = np.concatenate([[block["copies"].sum()], block["losses"], block["leaf_rows"]])
+            yield _HELD_OUT_TOTALS if block["held_out"] else _TRAINING_TOTALS, totals
+        if size:
+            yield from _root_histograms(ranges, salts, row_share, partition)
 
-def totals_by_side(blocks: RDD) -> dict[bool, tuple]:
-    """Sum the copies, losses and leaf rows of :func:`advanced` blocks, by whether they are held out."""
+    pieces = list(_added_up(blocks.mapPartitions(sums)))
+    totals = {key == _HELD_OUT_TOTALS: piece for key, piece in pieces if key < 0}
+    return totals, pieces[len(totals) :]
+
+
+def _dice_and_salts(size: int, seed: int) -> tuple[np.random.Generator, np.ndarray]:
+    dice = np.random.default_rng(seed % 2**64)
+    return dice, dice.integers(2**64, size=size, dtype=np.uint64) | np.uint64(1)
 
-    def add(figures: Iterator[tuple]) -> dict[bool, tuple]:
-        totals = {}
-        for side, more in figures:
-            totals[side] = tuple(total + one for total, one in zip(totals.get(side, (0, 0, 0)), more))
-        return totals
 
-    figures = blocks.map(lambda one: (one["held_out"], (one["copies"].sum(), one["losses"], one["leaf_rows"])))
-    return add(figures.mapPartitions(lambda partition: add(partition).items()).collect())
+def _slopes(block: dict) -> np.ndarray:
+    """Return each row's gradient and curvature, copies included, as one complex number."""
+    chance = (1 + np.tanh(block["log_odds"] / 2)) / 2
+    slopes = block["label"] - chance + 1j * np.maximum(chance * (1 - chance), _MIN_CURVATURE)
+    return np.rint(slopes / _GRAIN) * _GRAIN * block["copies"]
+
+
+def _root_histograms(ranges: Ranges, salts: np.ndarray, row_share: float, blocks: Iterable[dict]) -> Pieces:
+    roots, _ = _flattened([_Node() for _ in salts], 0)
+    return _histograms(roots, roots.roots, ranges, salts, row_share, blocks)
 
 
 def _histograms(
-    trees: Trees, places: np.ndarray, salts: np.ndarray, row_share: float, cells: int, blocks: Iterator[dict]
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Sum a partition for the nodes at ``places``, in pieces that are indexed by node, figure and cell."""
+    trees: Trees, places: np.ndarray, ranges: Ranges, salts: np.ndarray, row_share: float, blocks: Iterable[dict]
+) -> Pieces:
+    """Sum a partition for the nodes at ``places``, one at a time, so that its sums stay in the processor's cache."""
+    _freeze_modules()
     training, draw_counts = [block for block in blocks if not block["held_out"]], _draw_counts(row_share)
-    offsets = np.full(len(trees.value), -1)
-    offsets[places] = np.arange(len(places)) * cells
     # One complex addition carries all three figures: a draw counts as more than all curvature together.
     unit = 2.0 ** int(sum(block["copies"].sum() for block in training) / 4 * draw_counts[-1]).bit_length()
-    sums = np.zeros(len(places) * cells, np.complex128)
-    for block in training:
-        chance = (1 + np.tanh(block["log_odds"] / 2)) / 2
-        slopes = block["label"] - chance + 1j * np.maximum(chance * (1 - chance), _MIN_CURVATURE)
-        figures = np.rint(slopes / _GRAIN) * _GRAIN * block["copies"] + 1j * unit
-        draws = draw_counts.take((salts[:, None] * block["ticket"] >> np.uint64(64 - _DRAW_BITS)).view(np.int64))
-        starts = offsets.take(walk(trees, block["bins"]))
-        visits = np.flatnonzero((starts >= 0) & (draws > 0))
-        rows, width = visits % len(figures), block["cells"].shape[1]
-        starts, weights = starts.take(visits), figures.take(rows) * draws.take(visits)
-        for first in range(0, len(visits), _VISITS_AT_ONCE):
-            some = slice(first, first + _VISITS_AT_ONCE)
-            targets = block["cells"].take(rows[some], axis=0) + starts[some, None]
-            np.add.at(sums, targets.ravel(), weights[some].repeat(width))
-    for first in range(0, len(places), _NODES_AT_ONCE):
-        piece = sums.reshape(-1, cells)[first : first + _NODES_AT_ONCE]
-        drawn = np.floor(piece.imag / unit)
-        yield first, np.stack([piece.real, piece.imag - drawn * unit, drawn], axis=1, dtype=np.float32)
+    routed = [(block, _slopes(block) + 1j * unit, list(leaves_by_tree(trees, block["bins"]))) for block in training]
+    owners = np.searchsorted(trees.roots, places, side="right") - 1
+    nodes = list(zip(owners.tolist(), (places - trees.roots[owners]).tolist()))
+
+    def histogram(tree: int, node: int) -> tuple[np.ndarray, ...]:
+        sums = np.zeros(ranges.starts[-1] + 1, np.complex128)
+        for block, figures, leaves in routed:
+            rows = np.flatnonzero(leaves[tree] == node)
+            lots = salts[tree] * block["ticket"].take(rows) >> np.uint64(64 - _DRAW_BITS)
+            draws = draw_counts.take(lots.view(np.int64))
+            visits = np.flatnonzero(draws > 0)
+            rows = rows.take(visits)
+            weights = figures.take(rows) * draws.take(visits)
+            for first in range(0, len(rows), _VISITS_AT_ONCE):
+                some = slice(first, first + _VISITS_AT_ONCE)
+                width = block["width"][rows[some][-1]]
+                targets = block["cells"].take(rows[some], axis=0)[:, :width].astype(np.intp)
+                np.add.at(sums, targets.ravel(), weights[some].repeat(width))
+        drawn = np.floor(sums.imag / unit)
+        return sums.real, sums.imag - drawn * unit, drawn
+
+    for first in range(0, len(nodes), _NODES_AT_ONCE):
+        yield first, np.array([histogram(*node) for node in nodes[first : first + _NODES_AT_ONCE]], np.float32)
+
+
+def _freeze_modules() -> None:
+    """Spare a worker from searching its loaded modules for garbage after each of a fit's many short tasks."""
+    if not gc.get_freeze_count():
+        gc.freeze()
 
 
 def _draw_counts(mean: float) -> np.ndarray:
@@ -149,48 +198,62 @@ def _draw_counts(mean: float) -> np.ndarray:
     return np.arange(len(chances), dtype=np.uint8).repeat(np.diff(ends, prepend=0))
 
 
-def _added_up(pieces: RDD) -> list[tuple[int, np.ndarray]]:
+def _added_up(pieces: RDD) -> Pieces:
     add, tasks = partial(np.add, dtype=np.float64), pieces.getNumPartitions()
     if tasks > MAX_UNMERGED_TASKS:
-        merged = pieces.reduceByKey(add, math.ceil(tasks / MAX_UNMERGED_TASKS), lambda first: first // _NODES_AT_ONCE)
-        sums = merged.collectAsMap()
-        merged.cleanShuffleDependencies()
-    else:
-        sums = {}
-        for first, piece in pieces.collect():
-            sums[first] = add(sums[first], piece) if first in sums else piece
-    return sorted(sums.items())
-
-
-def _with_common_cells(sums: np.ndarray, ranges: Ranges) -> np.ndarray:
-    totals, cells = sums[..., -1:], sums[..., :-1].astype(np.float64)
+        pieces = pieces.reduceByKey(add, math.ceil(tasks / MAX_UNMERGED_TASKS), lambda first: first // _NODES_AT_ONCE)
+    by_key = {}
+    for key, piece in pieces.collect():
+        by_key.setdefault(key, []).append(piece)
+    if tasks > MAX_UNMERGED_TASKS:
+        pieces.cleanShuffleDependencies()
+    return ((key, reduce(add, by_key.pop(key))) for key in sorted(by_key))
+
+
+def _running_sums(sums: np.ndarray, parents: tuple[np.ndarray, ...], ranges: Ranges) -> np.ndarray:
+    """Return what lies in each range of a feature or below it, by figure, node and cell; siblings come last."""
+    running = np.empty((3, len(sums) + len(parents), ranges.starts[-1]))
+    sums, cells = sums.swapaxes(0, 1), running[:, : len(sums)]
+    totals, cells[:] = sums[..., -1:], sums[..., :-1]
     cells[..., ranges.common] = 0
     cells[..., ranges.common] = totals - np.add.reduceat(cells, ranges.starts[:-1], axis=-1)
-    return cells
+    cells[..., ranges.starts[1:-1]] -= totals
+    np.cumsum(cells, axis=-1, out=cells)
+    for index, parent in enumerate(parents):
+        np.subtract(parent, cells[:, index], out=running[:, len(parents) + index])
+    return running
 
 
 def _split(
-    nodes: tuple[_Node, ...], sums: np.ndarray, ranges: Ranges, settings: BoostingSettings, dice: np.random.Generator
+    nodes: tuple[_Node, ...], left: np.ndarray, ranges: Ranges, settings: BoostingSettings, dice: np.random.Generator
 ) -> None:
     """Give each node the split, among a random share of the features, that leaves the least weighted variance."""
-    sizes = np.diff(ranges.starts)
-    totals, left = sums[..., : sizes[0]].sum(axis=-1, keepdims=True), sums.copy()
-    left[..., ranges.starts[1:-1]] -= totals
-    np.cumsum(left, axis=-1, out=left)
-    right = totals - left
-
+    sizes, totals = np.diff(ranges.starts), left[..., -1:]
+    (gradient, curvature, drawn), (all_gradient, all_curvature, all_drawn) = left, totals
+    right_curvature, least = all_curvature - curvature, max(settings.min_leaf_curvature, _GRAIN)
+
+    # A split follows a range that holds rows.
+    allowed = np.empty(drawn.shape, bool)
+    np.greater(drawn[:, 1:], drawn[:, :-1], out=allowed[:, 1:])
+    allowed[:, ranges.starts[:-1]] = True
     chosen = np.arange(len(sizes)) < math.ceil(settings.feature_share * len(sizes))
-    allowed = dice.permuted(np.tile(chosen, (len(nodes), 1)), axis=1).repeat(sizes, axis=1) & (sums[:, 2] > 0)
-    allowed &= np.minimum(left[:, 1], right[:, 1]) >= max(settings.min_leaf_curvature, _GRAIN)
-    allowed &= np.minimum(left[:, 2], right[:, 2]) >= settings.min_leaf_rows
-    gap = left[:, 0] * right[:, 1] - right[:, 0] * left[:, 1]
-    gains = gap**2 * allowed / np.maximum(left[:, 1] * right[:, 1] * totals[:, 1] ** 2, _GRAIN**4)
-
-    best = gains.argmax(axis=1)
-    index, features = np.arange(len(nodes)), np.searchsorted(ranges.starts, best, side="right") - 1
-    splits = gains[index, best], features, best - ranges.starts[features], left[index, :, best], right[index, :, best]
-    columns = (column.tolist() for column in (totals[..., 0], *splits))
-    for node, total, gain, feature, last_bin, *sides in zip(nodes, *columns):
+    allowed &= dice.permuted(np.tile(chosen, (len(nodes), 1)), axis=1).repeat(sizes, axis=1)
+    allowed &= (curvature >= least) & (right_curvature >= least)
+    allowed &= (drawn >= settings.min_leaf_rows) & (drawn <= all_drawn - settings.min_leaf_rows)
+
+    gains, other = gradient * right_curvature, all_gradient - gradient
+    gains -= np.multiply(other, curvature, out=other)
+    gains *= gains
+    gains *= allowed
+    weights = np.multiply(curvature, right_curvature, out=other)
+    weights *= all_curvature**2
+    gains /= np.maximum(weights, _GRAIN**4, out=weights)
+
+    index, best = np.arange(len(nodes)), gains.argmax(axis=1)
+    features = np.searchsorted(ranges.starts, best, side="right") - 1
+    whole, below = totals[..., 0], left[:, index, best]
+    columns = whole.T, gains[index, best], features, best - ranges.starts[features], below.T, (whole - below).T
+    for node, total, gain, feature, last_bin, *sides in zip(nodes, *(column.tolist() for column in columns)):
         node.gradient, node.curvature, node.drawn = total
         if gain > _MIN_GAIN and settings.max_depth:
             node.gain, node.feature, node.last_bin = gain, feature, last_bin

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 # The functions that run in tasks travel with them, so executors don't need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# So many rows walk so many trees at once, which keeps the work in the processor's cache.
-_ROWS_AT_ONCE = 1_024
-_TREES_AT_ONCE = 16
+# So many pairs of a row and a tree take a step at once, which keeps the work in the processor's cache.
+_STEPS_AT_ONCE = 16_384
+
+# Comparing a whole column for every split beats following each row's own path, unless rows are few or trees deep.
+_MIN_COMPARED_ROWS = 3_000
+_MAX_COMPARED_DEPTH = 7
 
 _TREES_PER_FILE = 2_000
 
@@ -50,29 +53,39 @@ class Trees(NamedTuple):
         return self.children[:, 0] == self.children[:, 1]
 
 
-def walk(trees: Trees, rows: np.ndarray, only: slice = slice(None)) -> np.ndarray:
-    """Return the leaf that each row of a matrix ends in, by tree and row."""
-    values, children = rows.ravel(), trees.children.ravel()
-    starts = np.arange(len(rows)) * rows.shape[1]
-    at = trees.roots[only, None]
-    for _ in range(trees.depth):
-        above = values.take(trees.feature.take(at) + starts) > trees.threshold.take(at)
-        at = children.take(2 * at + above)
-    return np.broadcast_to(at, (len(at), len(rows)))
+def leaves_by_tree(trees: Trees, columns: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield for each tree the leaf that every row ends in, counting nodes from its root.
+
+    ``columns`` holds the values by feature and row.
+    """
+    if columns.shape[1] >= _MIN_COMPARED_ROWS and trees.depth <= _MAX_COMPARED_DEPTH:
+        return _compared(trees, columns)
+    return _walked(trees, columns)
 
 
 def summed_leaves(trees: Trees, rows: np.ndarray) -> np.ndarray:
     """Add up each row's leaves in the order of the trees, so that equal rows get the very same sum."""
     sums = np.zeros(len(rows))
-    for first in range(0, len(rows), _ROWS_AT_ONCE):
-        some = slice(first, first + _ROWS_AT_ONCE)
-        values, total = rows[some].astype(np.float64), sums[some]
-        for tree in range(0, len(trees.roots), _TREES_AT_ONCE):
-            for leaves in trees.value.take(walk(trees, values, slice(tree, tree + _TREES_AT_ONCE))):
-                total += leaves
+    for root, leaves in zip(trees.roots, leaves_of_inputs(trees, rows)):
+        sums += trees.value[root:].take(leaves)
     return sums
 
 
+def leaves_of_inputs(trees: Trees, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Do :func:`leaves_by_tree` for model inputs. Rounded down to their precision, a threshold parts them alike."""
+    nearest = trees.threshold.astype(rows.dtype)
+    threshold = np.where(nearest > trees.threshold, np.nextafter(nearest, rows.dtype.type(-np.inf)), nearest)
+    return leaves_by_tree(trees._replace(threshold=threshold), np.ascontiguousarray(rows.T))
+
+
+def depth_of(roots: np.ndarray, children: np.ndarray) -> int:
+    """Return how many splits the longest path from a root has."""
+    depth, level = 0, children[roots]
+    while len(level := children[level[level[:, 0] != level[:, 1]].ravel()]):
+        depth += 1
+    return depth
+
+
 def joined(forests: Sequence[Trees]) -> Trees:
     """Return the trees of all forests, one after the other."""
     starts = np.cumsum([0, *(len(forest.value) for forest in forests)])
@@ -126,11 +139,8 @@ def read_trees(spark: SparkSession, path: str) -> tuple[Trees, np.ndarray, dict]
     place, is_leaf = np.arange(len(table)), nodes["left"] < 0
     sides = [np.where(is_leaf, place, place - nodes["node"] + nodes[side]) for side in ("left", "right")]
     roots, children = place[nodes["node"] == 0], np.column_stack(sides)
-    depth, level = 0, roots
-    while len(level := children[level[~is_leaf[level]]].ravel()):
-        depth += 1
     feature = np.maximum(nodes["feature"], 0).astype(np.intp)
-    trees = Trees(depth, roots, children, feature, nodes["threshold"], nodes["value"])
+    trees = Trees(depth_of(roots, children), roots, children, feature, nodes["threshold"], nodes["value"])
     return trees, np.column_stack([nodes["weight"], nodes["drawn"], nodes["gain"]]), header
 
 
@@ -153,6 +163,30 @@ def tree_nodes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _compared(trees: Trees, columns: np.ndarray) -> Iterator[np.ndarray]:
+    for index in range(len(trees.roots)):
+        tree, _ = part_of(trees, index, 1)
+        # Where each row would end if it started at a node. Children come after their parent.
+        ends = list(np.arange(len(tree.value), dtype=np.uint8))
+        splits = np.flatnonzero(~tree.is_leaf)[::-1]
+        for node, (left, right) in zip(splits.tolist(), tree.children[splits].tolist()):
+            end = ends[node] = (columns[tree.feature[node]] > tree.threshold[node]).view(np.uint8)
+            end *= ends[right] - ends[left]
+            end += ends[left]
+            ends[left] = ends[right] = None
+        yield np.broadcast_to(ends[0], columns.shape[1])
+
+
+def _walked(trees: Trees, columns: np.ndarray) -> Iterator[np.ndarray]:
+    values, children, rows = columns.ravel(), trees.children.ravel(), np.arange(columns.shape[1])
+    starts, at_once = trees.feature.astype(np.intp) * len(rows), _STEPS_AT_ONCE // (len(rows) + 1) + 1
+    for first in range(0, len(trees.roots), at_once):
+        at = roots = trees.roots[first : first + at_once, None]
+        for _ in range(trees.depth):
+            at = children.take(2 * at + (values.take(starts.take(at) + rows) > trees.threshold.take(at)))
+        yield from np.broadcast_to(at - roots, (len(roots), len(rows)))
+
+
 def _per_tree(spark: SparkSession, trees: Trees, figures: np.ndarray, records: Callable, schema: str) -> DataFrame:
     """Spell trees out as rows inside tasks, so that the session only ever holds the arrays."""
 

@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from scoreframe.learning import boosting, forests
+from scoreframe.learning import binning, boosting, forests, trees
 from scoreframe.learning.binning import MISSING, binned, find_ranges
 from scoreframe.learning.boosting import FEATURES, Booster, BoostingSettings, model_input
 from scoreframe.operators.rebalancing import Balance, Rebalanced
@@ -54,6 +54,44 @@ def test_a_further_forest_costs_one_pass_per_level_and_one_for_its_losses(spark,
     assert jobs(4) - jobs(1) <= 3 * (SETTINGS.max_depth + 1)
 
 
+def test_the_pass_for_a_forests_losses_also_sums_the_next_roots(spark, booster, fit):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "shared passes")
+    booster.fit(replace(SETTINGS, round_limit=3 * SETTINGS.forest_rounds))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("shared passes")) == 3 * SETTINGS.max_depth + 1
+
+
+def test_roots_summed_ahead_give_the_same_fit_also_for_a_short_last_forest(booster, monkeypatch):
+    settings = replace(SETTINGS, round_limit=2 * SETTINGS.forest_rounds + 1, row_share=0.7)
+    ahead = booster.fit(settings)
+    monkeypatch.setattr(boosting, "grow_forest", lambda *given: forests.grow_forest(*given[:-1]))
+    afresh = booster.fit(settings)
+    assert (ahead.train_losses, ahead.valid_losses) == (afresh.train_losses, afresh.valid_losses)
+    assert len(ahead.valid_losses) == settings.round_limit
+
+
+def test_no_pass_has_to_unpack_the_cached_rows(booster, monkeypatch):
+    def noting(blocks, *others):
+        levels.append(blocks.getStorageLevel())
+        return forests.grow_forest(blocks, *others)
+
+    levels = []
+    monkeypatch.setattr(boosting, "grow_forest", noting)
+    booster.fit(replace(SETTINGS, round_limit=2 * SETTINGS.forest_rounds))
+    assert len(levels) == 2 and all(level.deserialized and level.useDisk for level in levels)
+
+
+def test_several_blocks_in_a_task_and_compared_columns_change_nothing(spark, fit, monkeypatch):
+    monkeypatch.setattr(binning, "_BLOCK_ROWS", 100)
+    monkeypatch.setattr(trees, "_MIN_COMPARED_ROWS", 1)
+    compared = new_booster(spark).fit(SETTINGS)
+    assert compared.train_losses == pytest.approx(fit.train_losses, rel=1e-12)
+    assert compared.valid_losses == pytest.approx(fit.valid_losses, rel=1e-12)
+    assert sorted(records(compared.leaf_rows)) == sorted(records(fit.leaf_rows))
+
+
 def test_mllib_gives_the_saved_model_the_same_scores(spark, fit, tmp_path):
     fit.trees.save(spark, str(tmp_path / "trees"))
     scored = fit.trees.score(examples(spark), "p").withColumn("features", array_to_vector(model_input()))
