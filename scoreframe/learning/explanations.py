@@ -8,7 +8,7 @@ expectations, the baseline, add up to the row's log-odds exactly.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,19 +17,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreframe.learning.trees import Trees, depth_of, leaves_of_inputs, part_of
+
 # The functions that run in tasks travel with them, so executors don't need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Explainer(NamedTuple):
-    """The nodes of all trees, each tree in preorder. Both children of a leaf are the leaf itself."""
+    """A model's trees, with each node's expectation as its value."""
 
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    expectation: np.ndarray
+    trees: Trees
 
     @classmethod
     def of(cls, nodes: DataFrame, leaf_rows: DataFrame, learning_rate: float) -> Explainer:
@@ -49,12 +46,13 @@ class Explainer(NamedTuple):
             children = [left[split], right[split]]
             rows[split] = rows[children].sum()
             expectation[split] = rows[children] @ expectation[children] / rows[split]
-        return cls(roots, np.maximum(feature, 0), threshold, left, right, expectation)
+        children = np.column_stack([left, right])
+        return cls(Trees(depth_of(roots, children), roots, children, np.maximum(feature, 0), threshold, expectation))
 
     @property
     def baseline(self) -> float:
         """The log-odds before any feature is known."""
-        return float(self.expectation[self.roots].sum())
+        return float(self.trees.value[self.trees.roots].sum())
 
     def explain(self, model_input: Column, tie_order: Sequence[int]) -> Column:
         """Return a struct of two arrays in feature order: each ``contribution``, and its ``reason_rank`` from 1.
@@ -73,12 +71,20 @@ class Explainer(NamedTuple):
         return F.arrow_udf(explain_batch, "contribution array<double>, reason_rank array<int>")(model_input)
 
     def _contributions(self, inputs: np.ndarray) -> np.ndarray:
-        rows, credits = np.arange(len(inputs)), np.zeros(inputs.shape)
-        for root in self.roots:
-            at = np.full(len(inputs), root)
-            while (self.left[at] != at).any():
-                feature = self.feature[at]
-                child = np.where(inputs[rows, feature] <= self.threshold[at], self.left[at], self.right[at])
-                credits[rows, feature] += self.expectation[child] - self.expectation[at]
-                at = child
-        return credits
+        rows, credits = np.arange(len(inputs)), np.zeros(inputs.size)
+        for index, leaves in enumerate(leaves_of_inputs(self.trees, inputs)):
+            leaves = leaves.astype(np.intp)
+            for feature, credit in _paths(part_of(self.trees, index, 1)[0]):
+                np.add.at(credits, (feature * len(rows)).take(leaves) + rows, credit.take(leaves))
+        return credits.reshape(inputs.shape[::-1]).T
+
+
+def _paths(tree: Trees) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield, level by level, which feature is credited with how much on the way to each leaf."""
+    ends = np.arange(len(tree.value))
+    at = np.zeros_like(ends)
+    for _ in range(tree.depth):
+        left, right = tree.children[at].T
+        child = np.where(ends < right, left, right)
+        yield tree.feature[at].astype(np.intp), tree.value[child] - tree.value[at]
+        at = child
