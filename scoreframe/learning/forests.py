@@ -46,6 +46,9 @@ _MIN_GAIN = 1e-10
 _MIN_JOINT_ROOTS = 20
 _MIN_JOINT_ROWS = 10_000
 
+# A task makes far fewer objects than this; a worker's modules hold more.
+_MAX_UNFROZEN_OBJECTS = 20_000
+
 _NODES_AT_ONCE = 8
 _VISITS_AT_ONCE = 288
 _DRAW_BITS = 16
@@ -109,6 +112,7 @@ def grow_forest(
 
 def advanced(forest: Trees, learning_rate: float, block: dict) -> dict:
     """Add a forest to a block's ``log_odds``, noting its ``losses`` after each tree and its training ``leaf_rows``."""
+    _freeze_modules()
     signs, copies = 1.0 - 2 * block["label"], block["copies"].astype(np.float64)
     added, losses, leaf_rows = np.zeros(len(signs)), [], np.zeros(len(forest.value))
     for root, leaves in zip(forest.roots, leaves_by_tree(forest, block["bins"])):
@@ -263,7 +267,8 @@ def _unpacked(piece: tuple | np.ndarray) -> np.ndarray:
 
 def _freeze_modules() -> None:
     """Spare a worker from searching its loaded modules for garbage after each of a fit's many short tasks."""
-    if not gc.get_freeze_count():
+    # Counting the frozen objects instead would walk through all of them.
+    if len(gc.get_objects()) > _MAX_UNFROZEN_OBJECTS:
         gc.freeze()
 
 
