@@ -150,8 +150,9 @@ class Holdout:
         return cls(shuffle_classes(applicants, APPLICANT, TARGET, seed), share)
 
     def stored(self, output: Output) -> Holdout:
-        """Write the rows out as examples, so that fitting and scoring don't each prepare them again."""
-        return replace(self, shuffled=replace(self.shuffled, rows=output.write(as_examples(self.shuffled.rows))))
+        """Write the rows out as examples, by class, so that fitting and scoring don't each prepare them again."""
+        rows = output.write(as_examples(self.shuffled.rows), partition_by=[self.shuffled.label])
+        return replace(self, shuffled=replace(self.shuffled, rows=rows))
 
     @property
     def test_sizes(self) -> tuple[int, int]:
