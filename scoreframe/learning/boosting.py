@@ -127,8 +127,9 @@ class BoostedTrees:
 
     def __init__(self, trees: Trees, figures: np.ndarray, header: Mapping) -> None:
         self._trees, self._figures, self._header = trees, figures, header
-        # One function for all uses, so that Spark broadcasts the trees once.
-        self._probability = F.arrow_udf(self.scorer(from_features=False), "double")
+        # One function for all uses of a kind, so that Spark broadcasts the trees once for them.
+        self._of_input = F.arrow_udf(self.scorer(from_features=False), "double")
+        self._of_features = F.arrow_udf(self.scorer(), "double")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
@@ -164,7 +165,10 @@ class BoostedTrees:
 
         A row whose whole array is null gets null.
         """
-        return rows.withColumn(name, self._probability(INPUT if INPUT in rows.columns else model_input(features)))
+        if INPUT in rows.columns:
+            return rows.withColumn(name, self._of_input(INPUT))
+        # Spark would interpret model_input value by value, while the task cleans a whole batch at once.
+        return rows.withColumn(name, self._of_features(F.col(quoted(features)).cast("array<float>")))
 
     def scorer(self, from_features: bool = True) -> Callable[[pa.Array], pa.Array]:
         """Return what :meth:`score` does to an Arrow batch of features or model inputs, for a task that has one."""
