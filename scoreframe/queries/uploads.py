@@ -41,13 +41,25 @@ def score_uploads_from_saved_model(
     forms, model = run_concurrently(
         spark, lambda: upload_ingest(spark, data_dir, output.path), lambda: RiskModel.load(trained / MODEL)
     )
-    return (output / "upload_scores").write(score_uploaded_forms(forms, model, History.load(trained / HISTORY)))
+    return _stored_scores(forms, model, trained, output)
 
 
 def upload_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, protocol: Protocol = Protocol()
 ) -> DataFrame:
-    """Save the scoring model, then take every uploaded form from raw file to score with the saved files."""
+    """Save the scoring model, and take every uploaded form from raw file to score with the saved files.
+
+    The files are loaded during the fit, whose short jobs leave the cores idle between them.
+    """
     output = Output(spark, output_dir)
-    train_scoring_model(TrainingSet.build(Inputs(spark, data_dir), output / HISTORY), protocol, output)
-    return score_uploads_from_saved_model(spark, data_dir, output.path, output.path)
+    training = TrainingSet.build(Inputs(spark, data_dir), output / HISTORY)
+    _, forms = run_concurrently(
+        spark,
+        lambda: train_scoring_model(training, protocol, output),
+        lambda: upload_ingest(spark, data_dir, output.path),
+    )
+    return _stored_scores(forms, RiskModel.load(output / MODEL), output, output)
+
+
+def _stored_scores(forms: DataFrame, model: RiskModel, trained: Output, output: Output) -> DataFrame:
+    return (output / "upload_scores").write(score_uploaded_forms(forms, model, History.load(trained / HISTORY)))
